@@ -1,0 +1,197 @@
+"""Loads of a data folder's saved responses, each into a new warehouse."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditlake.functions.times import instant, utc_day
+from auditlake.loads import merge, quarantine, replies
+from auditlake.loads.append import append_if_complete, append_responses
+from auditlake.loads.audit import LOAD_AUDIT
+from auditlake.loads.backfill import backfill, pending_days, stored_totals
+from auditlake.loads.daily_rollup import DAILY_COUNTS, refresh_daily_counts
+from auditlake.loads.feeds import run_feeds
+from auditlake.loads.organization_settings import ORGANIZATION_SETTINGS, upsert_settings
+from auditlake.loads.snapshot import apply_snapshots
+from auditlake.plans.context import CLOCK, fill, new_warehouse, responses, table
+from auditlake.schemas import (
+    CONFIG_DOCUMENTS,
+    DETAILS,
+    HEADERS,
+    LOAD_REQUESTS,
+    PROGRAMS,
+    SITES,
+    STORED_TABLES,
+    STRICT_HEADERS,
+    SUMMARY,
+    TRACERS,
+)
+from auditlake.scratch import materialize, scratch_folder
+from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW, http_ok
+from auditlake.sources.fetch import fetch_snapshots, fetch_windows
+from auditlake.sources.service import RecordedService
+from auditlake.warehouse.catalog import Warehouse
+
+
+def source_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one call per window request and site, with the saved responses as the service."""
+    service = RecordedService(table(spark, data_dir, WINDOW.responses))
+    requests = table(spark, data_dir, LOAD_REQUESTS)
+    answers = fetch_windows(requests, service, scratch_folder(spark, "answers").path)
+    return _outcomes(answers, "request_id", "site_id", "from_date", "thru_date")
+
+
+def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the summary of each day on which it was asked for, from the saved responses."""
+    service = RecordedService(table(spark, data_dir, SNAPSHOT.responses))
+    requests = table(spark, data_dir, LOAD_REQUESTS)
+    answers = fetch_snapshots(requests, service, scratch_folder(spark, "answers").path)
+    return _outcomes(answers, "request_id", "snapshot_id", "hco_id")
+
+
+def summary_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table after every loadable snapshot has replaced it in turn."""
+    warehouse = fill(new_warehouse(spark), data_dir, SUMMARY)
+    apply_snapshots(responses(spark, data_dir, SNAPSHOT), warehouse)
+    return warehouse.read(SUMMARY)
+
+
+def window_load_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header table after the sound window responses were appended to both tables."""
+    return _load_windows(spark, data_dir).read(HEADERS)
+
+
+def window_load_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer table after the sound window responses were appended to both tables."""
+    return _load_windows(spark, data_dir).read(DETAILS)
+
+
+def master_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load programs, sites and tracers into empty tables, and list the stored entities."""
+    warehouse = new_warehouse(spark)
+    append_responses(responses(spark, data_dir, MASTER), MASTER, warehouse)
+    entities = [
+        warehouse.read(spec).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(f"{entity}_id").alias("entity_id"),
+            F.col(f"{entity}_name").alias("entity_name"),
+            "is_active" if spec == PROGRAMS else F.lit(None).cast("boolean").alias("is_active"),
+            "created_at",
+            "last_updated",
+            "environment",
+        )
+        for spec, entity in ((PROGRAMS, "program"), (SITES, "site"), (TRACERS, "tracer"))
+    ]
+    return reduce(DataFrame.union, entities)
+
+
+def feeds_to_reports(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Load both feeds over the stored tables and read the program report through its view."""
+    warehouse = new_warehouse(spark)
+    fill(warehouse, data_dir, *STORED_TABLES)
+    run_feeds(responses(spark, data_dir, SNAPSHOT), responses(spark, data_dir, WINDOW), warehouse, clock)
+    return warehouse.view("program_summary")
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds and read what the audit table says about every run."""
+    warehouse = new_warehouse(spark)
+    apply_snapshots(responses(spark, data_dir, SNAPSHOT), warehouse)
+    append_responses(responses(spark, data_dir, WINDOW), WINDOW, warehouse)
+    return warehouse.read(LOAD_AUDIT)
+
+
+def window_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: backfill, stop between a day's two tables, resume, and count each day."""
+    warehouse, saved = new_warehouse(spark, track_origin=True), responses(spark, data_dir, WINDOW)
+    last_days = pending_days(saved, warehouse)[-2:]
+    backfill(saved, warehouse, should_stop=lambda day, spec: day in last_days and spec == DETAILS)
+
+    restarted = warehouse.reopened()
+    backfill(saved, restarted)
+    return stored_totals(restarted, utc_day("fetched_at").alias("fetch_day")).drop("last_loaded_at")
+
+
+def window_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every call of the window loader."""
+    requests = table(spark, data_dir, LOAD_REQUESTS)
+    return replies.window_replies(requests, responses(spark, data_dir, WINDOW))
+
+
+def summary_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every call of the summary loader."""
+    requests = table(spark, data_dir, LOAD_REQUESTS)
+    return replies.snapshot_replies(requests, responses(spark, data_dir, SNAPSHOT))
+
+
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bad records of the window feed and list their offending fields."""
+    warehouse = new_warehouse(spark)
+    quarantine.quarantine_records(responses(spark, data_dir, WINDOW), WINDOW, warehouse)
+    return quarantine.quarantined_faults(warehouse)
+
+
+def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all headers to the strict table, and report the nulls that decide the write."""
+    return append_if_complete(table(spark, data_dir, HEADERS), new_warehouse(spark).table(STRICT_HEADERS))
+
+
+def header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the latest version of each observation, then merge the fetched windows in."""
+    warehouse = new_warehouse(spark)
+    merge.upsert_headers(table(spark, data_dir, HEADERS), warehouse)
+    with merge.fetched_rows(responses(spark, data_dir, WINDOW), WINDOW, HEADERS, warehouse) as fetched:
+        merge.upsert_headers(fetched, warehouse)
+    return warehouse.read(merge.CURRENT_HEADERS)
+
+
+def answer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored answers after each fetched observation has replaced its own."""
+    warehouse = new_warehouse(spark)
+    warehouse.table(merge.CURRENT_ANSWERS).append(table(spark, data_dir, DETAILS))
+    with merge.fetched_rows(responses(spark, data_dir, WINDOW), WINDOW, DETAILS, warehouse) as fetched:
+        merge.replace_answers(fetched, warehouse)
+    return warehouse.read(merge.CURRENT_ANSWERS).select(DETAILS.columns)
+
+
+def tracer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge fetched checklists into the stored ones, and tell what happened to each."""
+    warehouse = new_warehouse(spark)
+    warehouse.table(merge.CURRENT_TRACERS).append(table(spark, data_dir, TRACERS))
+    with merge.fetched_rows(responses(spark, data_dir, MASTER), MASTER, TRACERS, warehouse) as fetched:
+        return merge.upsert_tracers(fetched, warehouse)
+
+
+def config_settings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organization's latest valid settings, after all submissions were merged."""
+    warehouse = new_warehouse(spark)
+    upsert_settings(table(spark, data_dir, CONFIG_DOCUMENTS), warehouse)
+    return warehouse.read(ORGANIZATION_SETTINGS)
+
+
+def daily_rollup_refresh(
+    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2024, 1, 16, tzinfo=UTC)
+) -> DataFrame:
+    """The daily counts as they stood at ``built_at``, and after a refresh with the later entries."""
+    warehouse, headers = new_warehouse(spark), table(spark, data_dir, HEADERS)
+    is_early = F.col("last_updated") < instant(built_at)
+    refresh_daily_counts(headers.where(is_early), warehouse)
+    before = materialize(warehouse.read(DAILY_COUNTS).withColumnRenamed("observations", "observations_before"))
+    refresh_daily_counts(headers.where(~is_early), warehouse)
+    after = warehouse.read(DAILY_COUNTS).withColumnRenamed("observations", "observations_after")
+    return before.join(after, ["observation_day", "site_id"], "full").fillna(0)
+
+
+def _load_windows(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = fill(new_warehouse(spark), data_dir, *WINDOW.tables)
+    append_responses(responses(spark, data_dir, WINDOW), WINDOW, warehouse)
+    return warehouse
+
+
+def _outcomes(answers: DataFrame, *call: str) -> DataFrame:
+    body = F.when(http_ok(), F.col("body"))
+    return answers.select(*call, "response_id", "http_status", http_ok().alias("ok"), body.alias("body"))

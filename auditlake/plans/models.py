@@ -1,0 +1,52 @@
+"""Models fitted to the production records of a data folder."""
+
+from __future__ import annotations
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from auditlake.models import (
+    accreditation_risk,
+    adjusted_scores,
+    finding_risk,
+    site_clusters,
+    themes,
+    volume_forecast,
+)
+from auditlake.plans.context import production
+from auditlake.scratch import scratch_folder
+
+
+def adjusted_site_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site scores with the difficulty of their questions taken out."""
+    return adjusted_scores.adjusted_site_scores(production(spark, data_dir))
+
+
+def finding_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The risk of failure that a model trained before the cutoff gives each later check."""
+    return finding_risk.backtest(production(spark, data_dir), cutoff, scratch_folder(spark, "model").path)
+
+
+def accreditation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's risk of a conditional or denied accreditation."""
+    return accreditation_risk.accreditation_risk(production(spark, data_dir))
+
+
+def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of sites that could share their training."""
+    return site_clusters.site_profile_clusters(production(spark, data_dir))
+
+
+def observation_volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 8)
+) -> DataFrame:
+    """Two weeks of forecast observations per site, next to what happened."""
+    return volume_forecast.observation_volume_forecast(production(spark, data_dir), first_day)
+
+
+def finding_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes of the comments on findings, per site and month."""
+    return themes.finding_themes(production(spark, data_dir))

@@ -1,0 +1,154 @@
+"""Reports on the production records of a data folder."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from auditlake.plans.context import CLOCK, new_warehouse, production, responses
+from auditlake.reports import activity, compliance, estimates, history, identity, questions, standard
+from auditlake.reports.answer_facts import ANSWER_FACTS, build_answer_facts
+from auditlake.sources.envelopes import MASTER, SNAPSHOT
+
+
+def active_tracers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published checklists."""
+    return standard.active_tracers(production(spark, data_dir))
+
+
+def recent_observations(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """The observation headers of the last seven days."""
+    return standard.recent_observations(production(spark, data_dir), clock)
+
+
+def accredited_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accredited sites with each program for which they hold a licence."""
+    return standard.accredited_organizations(production(spark, data_dir))
+
+
+def program_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's sites, observations, and first and last observation time."""
+    return standard.program_summary(production(spark, data_dir))
+
+
+def observation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compliance of every observation."""
+    return compliance.observation_scores(production(spark, data_dir))
+
+
+def program_monthly_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's compliance from month to month."""
+    return compliance.program_monthly_compliance(production(spark, data_dir))
+
+
+def department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance at every level of each site's department hierarchy."""
+    return compliance.department_rollup(production(spark, data_dir))
+
+
+def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organization against all the others, per checklist category."""
+    return compliance.category_scorecard(production(spark, data_dir))
+
+
+def weakest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five questions on which each site does worst."""
+    return compliance.weakest_questions(production(spark, data_dir))
+
+
+def site_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's rank among sites of its type."""
+    return compliance.site_peer_ranking(production(spark, data_dir))
+
+
+def compliance_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a site fell well below its own recent level."""
+    return compliance.compliance_drop_alerts(production(spark, data_dir))
+
+
+def answer_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide table of scored answers and read it back."""
+    warehouse = new_warehouse(spark)
+    build_answer_facts(production(spark, data_dir), warehouse)
+    return warehouse.read(ANSWER_FACTS)
+
+
+def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed question at a site, from its first finding until it passed again."""
+    return questions.finding_episodes(production(spark, data_dir))
+
+
+def question_cofailure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of questions that fail together and so may share a cause."""
+    return questions.question_cofailure(production(spark, data_dir))
+
+
+def choice_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each option of a multiple-choice question is picked."""
+    return questions.choice_distribution(production(spark, data_dir))
+
+
+def accredited_site_activity(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Whether accredited sites used the checklists of their licensed programs in the last week."""
+    return activity.accredited_site_activity(production(spark, data_dir), clock)
+
+
+def overdue_tracers(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """The published checklists that were not used in the last 30 days."""
+    return activity.overdue_tracers(production(spark, data_dir), clock)
+
+
+def auditor_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auditor's unbroken stretches of observations at a site."""
+    return activity.auditor_rounds(production(spark, data_dir))
+
+
+def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each site enters its observations, by month."""
+    return activity.late_entry_report(production(spark, data_dir))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable draw of five observations per site."""
+    return activity.review_sample(production(spark, data_dir))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of enrolment that a replacing load would lose."""
+    return history.snapshot_changes(responses(spark, data_dir, SNAPSHOT))
+
+
+def accreditation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each site's periods of accreditation status and read them back."""
+    periods = new_warehouse(spark).table(history.ACCREDITATION_HISTORY)
+    fetched = responses(spark, data_dir, MASTER)
+    periods.replace(history.accreditation_history(production(spark, data_dir), fetched))
+    return periods.rows()
+
+
+def header_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each revision of an observation changed."""
+    return history.header_revision_log(production(spark, data_dir))
+
+
+def site_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site ids that stand for one facility."""
+    return identity.site_identity_groups(production(spark, data_dir))
+
+
+def program_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program report with estimated distinct observations."""
+    return estimates.program_summary(production(spark, data_dir))
+
+
+def distinct_counts_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one sketch per day, and estimate days, weeks and months from the stored sketches."""
+    sketches = new_warehouse(spark).table(estimates.DAILY_SKETCHES)
+    sketches.replace(estimates.daily_sketches(production(spark, data_dir)))
+    return estimates.distinct_counts_rollup(sketches.rows())
+
+
+def entry_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of the time from an observation to its entries and revisions."""
+    return estimates.entry_lag_quantiles(production(spark, data_dir))

@@ -1,0 +1,2 @@
+-- uses: scorable_answers
+SELECT DISTINCT * FROM scorable_answers

@@ -1,0 +1,2 @@
+-- uses: feed_health_daily
+SELECT * FROM feed_health_daily

@@ -1,0 +1,2 @@
+-- uses: program_summary
+SELECT * FROM program_summary

@@ -1,0 +1,2 @@
+-- uses: validate_structure
+SELECT * FROM validate_structure WHERE rule = 'type'

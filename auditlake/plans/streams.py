@@ -1,0 +1,81 @@
+"""The streaming jobs, each run until it has taken all of a data folder's files."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from auditlake.loads.backfill import stored_totals
+from auditlake.loads.merge import CURRENT_HEADERS
+from auditlake.plans.context import CLOCK, new_warehouse, production
+from auditlake.schemas import DETAILS, HEADERS, LOAD_REQUESTS, WINDOW_RESPONSES
+from auditlake.sources.data_folder import DataFolder
+from auditlake.sources.envelopes import FEEDS
+from auditlake.streaming import alerts, closed_days, counts, ingest, monitors
+
+
+def stream_window_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the window responses, and count per site what was stored."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark, track_origin=True)
+    ingest.ingest_windows(data.stream(WINDOW_RESPONSES), warehouse).awaitTermination()
+    return stored_totals(warehouse, "site_id")
+
+
+def stream_current_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every observation in the header stream."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    ingest.keep_current_headers(data.stream(HEADERS), warehouse).awaitTermination()
+    return warehouse.read(CURRENT_HEADERS)
+
+
+def stream_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding seven-day counts of observations per site."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    counts.keep_recent_counts(data.stream(HEADERS), warehouse).awaitTermination()
+    return warehouse.read(counts.RECENT_COUNTS)
+
+
+def stream_program_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program report, built up from the header stream."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    audits = production(spark, data_dir)
+    counts.keep_program_report(data.stream(HEADERS), audits, warehouse).awaitTermination()
+    return warehouse.read(counts.PROGRAM_REPORT)
+
+
+def stream_closed_day_counts(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """The daily counts that have been published, with the headers that came too late for each."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    closed_days.publish_closed_days(data.stream(HEADERS), warehouse, clock=clock).awaitTermination()
+    return closed_days.published_days(warehouse)
+
+
+def stream_finding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per failed question whose header has arrived."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    alerts.raise_finding_alerts(data.stream(HEADERS), data.stream(DETAILS), warehouse).awaitTermination()
+    return warehouse.read(alerts.FINDING_ALERTS)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily health report of the three feeds, built up from their streams."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    streams = {feed: data.stream(feed.responses) for feed in FEEDS}
+    monitors.track_feed_health(streams, warehouse).awaitTermination()
+    return warehouse.read(monitors.FEED_HEALTH)
+
+
+def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a site's fetches kept failing."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    monitors.track_outages(data.stream(WINDOW_RESPONSES), warehouse).awaitTermination()
+    return warehouse.read(monitors.FEED_OUTAGES)
+
+
+def stream_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window requests without a good answer in time, once every deadline has passed."""
+    data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    requests, responses = data.stream(LOAD_REQUESTS), data.stream(WINDOW_RESPONSES)
+    monitors.track_unanswered_requests(requests, responses, warehouse).awaitTermination()
+    return monitors.timed_out_requests(warehouse, datetime.max)

@@ -1,0 +1,109 @@
+"""Setting up and maintaining a warehouse, shown on a stored copy of a data folder's tables."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditlake.plans.context import CLOCK, fill, new_warehouse, production, table
+from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS, TableSpec
+from auditlake.scratch import materialize, scratch_folder
+from auditlake.session import side_by_side
+from auditlake.settings import ENVIRONMENTS
+from auditlake.warehouse import export, upkeep
+from auditlake.warehouse.table import StoredTable
+
+
+def warehouse_setup(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Set up the tables and views, fill them, set up again, and describe every stored column."""
+    warehouse = new_warehouse(spark)
+    warehouse.set_up(clock)
+    fill(warehouse, data_dir, *STORED_TABLES)
+    rerun = warehouse.reopened()
+    rerun.set_up(clock)
+    return rerun.describe_tables()
+
+
+def environment_views(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Publish every environment's views over empty tables, load them, and count what shows."""
+    warehouse = new_warehouse(spark)
+    for environment in ENVIRONMENTS:
+        warehouse.publish_views(environment, clock)
+    fill(warehouse, data_dir, PROGRAMS, SITES, TRACERS, SUMMARY, HEADERS)
+    return warehouse.describe_views(ENVIRONMENTS)
+
+
+def partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the headers by day and list the stored days."""
+    return upkeep.stored_days(_stored(spark, data_dir, HEADERS))
+
+
+def partition_expiry(
+    spark: SparkSession, data_dir: str, retention_days: int = 90, clock: datetime = CLOCK
+) -> DataFrame:
+    """The rows of each stored header day before and after the retention was applied."""
+    first_day = upkeep.first_retained_day(retention_days, clock)
+    headers = _stored(spark, data_dir, HEADERS)
+
+    def rows_per_day(name: str) -> DataFrame:
+        return upkeep.stored_days(headers).select("observation_day", F.col("n_rows").alias(name))
+
+    before = materialize(rows_per_day("rows_before"))
+    upkeep.expire_days(headers, retention_days, clock)
+    return (
+        before.withColumn("expired", F.col("observation_day") < first_day)
+        .join(rows_per_day("rows_after"), "observation_day", "left")
+        .fillna({"rows_after": 0})
+    )
+
+
+def bounded_scan(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = datetime(2023, 12, 15, 6, tzinfo=UTC),
+    end: datetime | None = datetime(2024, 1, 15, 18, tzinfo=UTC),
+) -> DataFrame:
+    """Store the headers by day and read a range of time without touching the other days."""
+    return _stored(spark, data_dir, HEADERS).between(start, end)
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write four tables with like keys together, and summarize them by their clustering columns."""
+    warehouse = new_warehouse(spark)
+
+    def rewrite(spec: TableSpec) -> DataFrame:
+        upkeep.write_clustered(warehouse.table(spec), table(spark, data_dir, spec))
+        return upkeep.cluster_ranges(warehouse.table(spec))
+
+    return reduce(DataFrame.union, side_by_side(spark, rewrite, (HEADERS, TRACERS, SITES, PROGRAMS)))
+
+
+def duplicate_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the exact copies from the two appended tables and report how many there were."""
+
+    def compact(spec: TableSpec) -> DataFrame:
+        return upkeep.compact_copies(_stored(spark, data_dir, spec))
+
+    return reduce(DataFrame.union, side_by_side(spark, compact, (HEADERS, DETAILS)))
+
+
+def expired_answer_purge(
+    spark: SparkSession, data_dir: str, retention_days: int = 90, clock: datetime = CLOCK
+) -> DataFrame:
+    """Remove the answers of expired observations and report the rows by outcome."""
+    details, headers = _stored(spark, data_dir, DETAILS), table(spark, data_dir, HEADERS)
+    return upkeep.purge_expired_answers(details, headers, retention_days, clock)
+
+
+def observation_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each observation with its answers as JSON, and read the files back."""
+    path = scratch_folder(spark, "export").path
+    export.write_documents(export.observation_documents(production(spark, data_dir)), path)
+    return export.read_documents(spark, path)
+
+
+def _stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> StoredTable:
+    return fill(new_warehouse(spark), data_dir, spec).table(spec)
