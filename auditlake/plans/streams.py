@@ -40,7 +40,7 @@ def stream_program_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program report, built up from the header stream."""
     data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
     audits = production(spark, data_dir)
-    counts.keep_program_report(data.stream(HEADERS), audits, warehouse).awaitTermination()
+    counts.keep_program_report(data.stream(HEADERS), warehouse, audits=audits).awaitTermination()
     return warehouse.read(counts.PROGRAM_REPORT)
 
 
@@ -61,8 +61,8 @@ def stream_finding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily health report of the three feeds, built up from their streams."""
     data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
-    streams = {feed: data.stream(feed.responses) for feed in FEEDS}
-    monitors.track_feed_health(streams, warehouse).awaitTermination()
+    streams = [data.stream(feed.responses) for feed in FEEDS]
+    monitors.track_feed_health(*streams, warehouse).awaitTermination()
     return warehouse.read(monitors.FEED_HEALTH)
 
 

@@ -55,30 +55,28 @@ class RecordedService:
 
 @dataclass(frozen=True)
 class HttpService:
-    """Calls the real service. There is no retry: a failed call is an answer like any other.
+    """Calls one feed of the real service. There is no retry: a failed call is an answer too.
 
     Attributes:
-        window_url: Takes a POST with a site and a range of dates.
-        snapshot_url: Takes a GET and returns the whole summary.
+        url: The feed's address. Windows are asked for by POST, the summary by GET.
         connections: The most calls in flight at once, over the whole cluster.
         timeout_seconds: How long a call may stay silent before it counts as unanswered.
         open_url: Sends a request; replace it to add a proxy or another transport.
     """
 
-    window_url: str
-    snapshot_url: str
+    url: str
     connections: int = 32
     timeout_seconds: float = 60
     open_url: Callable = urllib.request.urlopen
 
     def answer_windows(self, calls: DataFrame) -> DataFrame:
         payload = F.struct(F.col("site_id").cast("string").alias("site_id"), "from_date", "thru_date")
-        answers = self._send(calls, self.window_url, F.to_json(payload))
+        answers = self._send(calls, F.to_json(payload))
         return answers.withColumn("response_id", F.xxhash64("request_id", "site_id", "fetched_at"))
 
     def answer_snapshots(self, calls: DataFrame) -> DataFrame:
         """The live summary is one response for all organizations, numbered by its time."""
-        return self._send(calls, self.snapshot_url, F.lit(None).cast("string")).withColumns(
+        return self._send(calls, F.lit(None).cast("string")).withColumns(
             {
                 "response_id": F.xxhash64("request_id", "fetched_at"),
                 "snapshot_id": F.unix_micros("fetched_at"),
@@ -86,8 +84,8 @@ class HttpService:
             }
         )
 
-    def _send(self, calls: DataFrame, url: str, payload: Column) -> DataFrame:
-        open_url, timeout = self.open_url, self.timeout_seconds
+    def _send(self, calls: DataFrame, payload: Column) -> DataFrame:
+        url, open_url, timeout = self.url, self.open_url, self.timeout_seconds
 
         def send(auth_headers: str, body: str | None) -> tuple[int | None, str | None]:
             request = urllib.request.Request(url, body.encode() if body else None)

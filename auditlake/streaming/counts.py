@@ -106,13 +106,17 @@ def keep_recent_counts(
 
 
 def keep_program_report(
-    headers: DataFrame, audits: Audits, warehouse: Warehouse, interval: str | None = None
+    headers: DataFrame, warehouse: Warehouse, interval: str | None = None, audits: Audits | None = None
 ) -> StreamingQuery:
-    """Keep the program report by adding each batch to it; ``audits`` gives the fixed enrolments.
+    """Keep the program report by adding each batch to it.
+
+    Programs and enrolments come from ``audits``, by default the warehouse's own. They are taken to
+    be fixed: a change of enrolment is not applied to the observations of earlier batches.
 
     The job remembers which observations each program was credited with. It commits the report
     first, so that a replayed batch never finds its own credits and takes them for old ones.
     """
+    audits = audits or Audits(warehouse.read, warehouse.settings.environment)
     report, credited = warehouse.table(PROGRAM_REPORT), warehouse.table(CREDITED_OBSERVATIONS)
     sites = audits.enrolments.groupBy("program_id").agg(F.count("*").alias("total_sites"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from auditlake.operators.joins import split_join
 from auditlake.operators.runs import join_segments, slot_segments
 from auditlake.quality.feeds import feed_health_daily
 from auditlake.schemas import Field, Partitioning, TableSpec, id_blocks, required
-from auditlake.sources.envelopes import FAULTS, WINDOW, Feed, http_ok
+from auditlake.sources.envelopes import FAULTS, MASTER, SNAPSHOT, WINDOW, http_ok
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
 
@@ -91,11 +90,11 @@ UNANSWERED_REQUESTS = TableSpec(
 
 
 def track_feed_health(
-    responses: Mapping[Feed, DataFrame], warehouse: Warehouse, interval: str | None = None
+    window: DataFrame, summary: DataFrame, master: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily health report current. Spark's state is a single row per feed and day."""
     health = warehouse.table(FEED_HEALTH)
-    report = feed_health_daily(responses)
+    report = feed_health_daily({WINDOW: window, SNAPSHOT: summary, MASTER: master})
     return start_stream(
         report, warehouse, "feed_health", lambda rows, _: health.replace(rows), interval, "complete"
     )

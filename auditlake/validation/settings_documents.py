@@ -1,19 +1,19 @@
 """Checks of the settings documents that organizations submit.
 
-Every function takes rows with a ``config_id`` and the document's text in ``body``.
+Submissions are rows with a ``config_id`` and the document's text in ``body``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.json_values import integer_at, string_at
+from auditlake.functions.json_values import integer_at, string_at, value_at
 from auditlake.operators.columns import with_costly_column
-from auditlake.schemas import MAX_CLUSTER_COLUMNS
-from auditlake.settings import ENVIRONMENTS, MAX_RETENTION_DAYS, MIN_RETENTION_DAYS
+from auditlake.schemas import MAX_CLUSTER_COLUMNS, STORED_TABLES
+from auditlake.settings import ENVIRONMENTS, MAX_RETENTION_DAYS, MIN_RETENTION_DAYS, Settings
 from auditlake.validation import rules
 from auditlake.validation.rules import DOCUMENT
 
@@ -122,3 +122,32 @@ def typed_settings() -> list[Column]:
         string_at(DOCUMENT, ENVIRONMENT).alias("environment"),
         integer_at(DOCUMENT, RETENTION).try_cast("int").alias("partition_expiration_days"),
     ]
+
+
+def settings_from_document(spark: SparkSession, text: str) -> Settings:
+    """The warehouse settings of one document. Raises ``ValueError`` with all errors of a bad one.
+
+    The document has one clustering list for all tables, which share few columns. Each clustered
+    table takes those of the listed columns that it has, or keeps its own if it has none.
+    """
+    document = rules.with_documents(spark.range(1).select(F.lit(text).alias("body")))
+    read = document.select(
+        F.col(DOCUMENT).isNull().alias("unreadable"),
+        rules.found(structure_rules()).alias("structure"),
+        rules.found(value_rules()).alias("values"),
+        value_at(DOCUMENT, CLUSTERING, "array<string>").alias("clustering"),
+        *typed_settings(),
+    ).head()
+    if read["unreadable"]:
+        raise ValueError("the settings are not a JSON object")
+    if errors := read["structure"] or read["values"]:
+        raise ValueError("; ".join(error["message"] for error in errors))
+    listed = dict.fromkeys(read["clustering"])
+    usable = {t.name: [c for c in listed if c in t.columns] for t in STORED_TABLES if t.cluster_by}
+    return Settings(
+        read["project_id"],
+        read["dataset_id"],
+        read["environment"],
+        read["partition_expiration_days"],
+        {name: columns for name, columns in usable.items() if columns},
+    )

@@ -14,6 +14,7 @@ from auditlake.functions.text import sql_string
 from auditlake.schemas import STORED_TABLES, TableSpec
 from auditlake.session import side_by_side
 from auditlake.settings import Settings, check_environment
+from auditlake.warehouse.commits import Commits
 from auditlake.warehouse.table import StoredTable
 from auditlake.warehouse.views import VIEWS, view_name, view_sql
 
@@ -95,6 +96,10 @@ class Warehouse:
         for table in list(self._tables.values()):
             table.remove_own_retired_folders()
 
+    def retired_folders(self) -> list[str]:
+        """Folders that no table reads any more. Those of earlier runs are the operator's to delete."""
+        return [path for name in self.folder.names() for path in Commits(self.folder / name).retired_folders()]
+
     def describe_tables(self, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
         """Each column as the catalog declares it, with the number of stored rows that fill it."""
 

@@ -14,14 +14,11 @@ time.
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.folders import Folder
@@ -29,6 +26,7 @@ from auditlake.functions.text import sql_string
 from auditlake.functions.times import instant
 from auditlake.schemas import Field, TableSpec
 from auditlake.session import side_by_side
+from auditlake.warehouse.commits import Commit, Commits
 from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defaults
 
 # A table that is not partitioned is recorded as a single partition with this value.
@@ -47,14 +45,6 @@ class Draft:
         return Draft(self.folder / f"{column}={value}")
 
 
-@dataclass(frozen=True)
-class _Commit:
-    """Folders by partition value: those to read, and those whose files are to be moved in."""
-
-    live: dict[str, str] = field(default_factory=dict)
-    incoming: dict[str, str] = field(default_factory=dict)
-
-
 class StoredTable:
     """One table of a warehouse. Partition values are given as text, such as ``2024-01-30``."""
 
@@ -66,7 +56,7 @@ class StoredTable:
         self.name = name
         self.folder = folder
         self.environment = environment
-        self._commits = folder / "commits"
+        self._commits = Commits(folder)
         self._own_folders: dict[str, Folder] = {}
         self._published = 0
 
@@ -119,7 +109,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows."""
-        return sorted(self._read_commit(self._commits.names()).live)
+        return sorted(self._commits.last().live)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that rows belong to: days, or one of a fixed number of id blocks."""
@@ -128,7 +118,7 @@ class StoredTable:
 
     def loads(self) -> set[str]:
         """The load ids of all writes that were committed."""
-        return {name.partition("-")[2].removesuffix(".json") for name in self._commits.names()}
+        return self._commits.load_ids()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. A ``load_id`` that was committed before is skipped, so a retry adds nothing."""
@@ -144,8 +134,8 @@ class StoredTable:
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the others."""
-        live = self._read_commit(self._commits.names()).live
-        self._commit(_Commit({v: path for v, path in live.items() if v not in partitions}), None)
+        live = self._commits.last().live
+        self._commit(Commit({v: path for v, path in live.items() if v not in partitions}), None)
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether a load was committed. If so, it is also made sure to be visible."""
@@ -188,37 +178,29 @@ class StoredTable:
 
     def commit_append(self, draft: Draft, load_id: str | None = None) -> None:
         """Add a draft's rows to the table."""
-        live, added = self._read_commit(self._commits.names()).live, self._folders_of(draft)
+        live, added = self._commits.last().live, self._folders_of(draft)
         incoming = {value: path for value, path in added.items() if value in live}
-        self._commit(_Commit(added | live, incoming), load_id)
+        self._commit(Commit(added | live, incoming), load_id)
 
     def commit_replace(
         self, draft: Draft, partitions: Collection[str] | None = None, load_id: str | None = None
     ) -> None:
         """Put a draft's rows in the place of all rows, or of those in some partitions."""
-        live, added = self._read_commit(self._commits.names()).live, self._folders_of(draft)
+        live, added = self._commits.last().live, self._folders_of(draft)
         if partitions is None:
             live = {}
         elif stray := sorted(set(added) - set(partitions)):
             raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {stray}")
         kept = {value: path for value, path in live.items() if value not in partitions}
-        self._commit(_Commit(kept | added), load_id)
+        self._commit(Commit(kept | added), load_id)
 
     def remove_own_retired_folders(self) -> None:
         """Delete the folders that this object wrote and that the table no longer reads."""
         self._publish()
-        live = set(self._read_commit(self._commits.names()).live.values())
+        live = set(self._commits.last().live.values())
         for path in set(self._own_folders) - live:
             self._own_folders.pop(path).remove()
 
-    def retired_folders(self) -> list[str]:
-        """Folders of earlier commits that still exist. Removing them is left to the operator."""
-        history = self._commits.names()
-        commits = [self._read_commit([name]) for name in history]
-        used = {path for c in commits for path in (*c.live.values(), *c.incoming.values())}
-        retired = [self.folder / path for path in used - set(self._read_commit(history).live.values())]
-        return sorted(folder.path for folder in retired if folder.exists())
-
     def _column_ddl(self, column: Field) -> str:
         not_null = " NOT NULL" if column.required else ""
         default = f" DEFAULT {column.default.sql(self.environment)}" if column.default else ""
@@ -234,32 +216,23 @@ class StoredTable:
         self._own_folders |= {paths[value]: folder for value, folder in folders.items()}
         return paths
 
-    def _read_commit(self, history: list[str]) -> _Commit:
-        """The last commit of a history."""
-        return _Commit(**json.loads(self._commits.read_text(history[-1]))) if history else _Commit()
-
-    def _commit(self, commit: _Commit, load_id: str | None) -> None:
-        load_id = load_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.+-]+", load_id):
-            raise ValueError(f"load id {load_id!r} may hold only letters, digits and . _ + -")
-        number = self._publish() + 1
-        self._commits.write_text(f"{number:010d}-{load_id}.json", json.dumps(asdict(commit)))
+    def _commit(self, commit: Commit, load_id: str | None) -> None:
+        self._publish()
+        self._commits.add(commit, load_id)
         self._publish()
 
-    def _publish(self) -> int:
-        """Bring the catalog up to the last commit and return its number. Safe to repeat."""
-        history = self._commits.names()
-        if len(history) == self._published:
-            return len(history)
-        shown = self._read_commit(history[: int(self.catalog_property("commits"))])
-        last = self._read_commit(history)
+    def _publish(self) -> None:
+        """Bring the catalog up to the last commit. Every step of this is safe to repeat."""
+        count = self._commits.count()
+        if count == self._published:
+            return
+        shown, last = self._commits.last(int(self.catalog_property("commits"))), self._commits.last()
         for value, path in last.incoming.items():
             (self.folder / path).move_files_to(self.folder / last.live[value])
         self._repoint(shown.live, last.live)
-        self._alter(f"SET TBLPROPERTIES ('commits' = '{len(history)}')")
+        self._alter(f"SET TBLPROPERTIES ('commits' = '{count}')")
         self.spark.catalog.refreshTable(self.name)
-        self._published = len(history)
-        return len(history)
+        self._published = count
 
     def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
         def location(value: str) -> str:
