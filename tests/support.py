@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake import Audits, schemas
+from auditlake import Audits, Warehouse, schemas
 from auditlake.schemas import TableSpec
 
 ALL_TABLES = (
@@ -114,6 +120,55 @@ def assert_same_as_sql(rows: DataFrame, connection: duckdb.DuckDBPyConnection, s
         assert all(map(_is_close, mine, theirs)), (mine, theirs)
 
 
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1) -> Iterator[list]:
+    """Make the given call of a method raise :class:`Stopped` instead. Yields the calls seen."""
+    original, calls = getattr(owner, method), []
+
+    def interrupted(*arguments, **keywords):
+        calls.append(arguments)
+        if len(calls) == call:
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, method, interrupted):
+        yield calls
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def after_restart(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process finds it when the catalog was not persistent."""
+    settings = replace(warehouse.settings, dataset_id=uuid.uuid4().hex)
+    return Warehouse(warehouse.spark, warehouse.folder.path, settings)
+
+
+def local_path(uri: str) -> Path:
+    """A file URI, as Spark reports them, as a path."""
+    return Path(unquote(urlparse(uri).path))
+
+
+def header(observation_id: int = 1, **fields) -> dict:
+    """A header record with just its required fields."""
+    times = {"observation_date": "2024-01-10T08:00:00", "last_updated": "2024-01-10T09:00:00"}
+    return {"tracer_id": 1, "observation_id": observation_id, "observation_title": "t", **times, **fields}
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     rows = zip(*(column.to_pylist() for column in columns))
