@@ -1,15 +1,20 @@
-"""Expressions over untrusted JSON, held as variant values.
+"""SQL expressions over untrusted JSON documents, held as variant values.
 
-Paths are dotted keys such as ``a.b``; the empty path is the document itself. Keys are
+Paths are dotted keys such as ``a.b``; the empty path is the document's own object. Keys are
 case-sensitive. An absent value is SQL null, which differs from a JSON ``null`` that is present.
+
+A contract needs hundreds of these expressions. They are put together as text and handed to Spark in
+one piece, which takes a fraction of the time that building as many ``Column`` objects does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from auditlake.functions.text import sql_string, sql_strings
+
+# The column that holds the parsed document.
+DOCUMENT = "document"
 
 # Names for the kinds of value that parsing JSON text into a variant can produce.
 JSON_TYPE_NAMES = {
@@ -23,50 +28,43 @@ JSON_TYPE_NAMES = {
     "OBJECT": "object",
 }
 
-_END_MARK = "end of document"
-
 
-def parse_object(text: Column | str) -> Column:
+def parse_document(text: str) -> str:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     Spark's parser stops after the first value and would accept ``{} junk``. Parsing the text as
     the first item of a two-item array makes it account for everything up to the end.
     """
-
-    def is_whole(items: Column) -> Column:
-        return (
-            F.try_variant_get(items, "$[0]", "struct<>").isNotNull()
-            & (F.try_variant_get(items, "$[1]", "string") == _END_MARK)
-            & F.try_variant_get(items, "$[2]", "variant").isNull()
-        )
-
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(F.get(F.filter(F.array(parsed), is_whole), 0), "$[0]", "variant")
+    return f"""get(filter(
+        array(try_parse_json('[' || {text} || ',"end of document"]')),
+        items -> try_variant_get(items, '$[0]', 'struct<>') IS NOT NULL
+             AND try_variant_get(items, '$[1]', 'string') = 'end of document'
+             AND try_variant_get(items, '$[2]') IS NULL), 0)"""
 
 
-def value_at(document: Column | str, path: str, as_type: str = "variant") -> Column:
+def value_at(path: str, as_type: str = "variant") -> str:
     """The value at a path, or null if it is absent or cannot be cast to ``as_type``."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", as_type)
+    return f"try_variant_get({DOCUMENT}, {sql_string(f'$[0].{path}' if path else '$[0]')}, '{as_type}')"
 
 
-def is_object(document: Column | str, path: str) -> Column:
+def is_object(path: str) -> str:
     """Whether the path holds a JSON object."""
-    return value_at(document, path, "struct<>").isNotNull()
+    return f"{value_at(path, 'struct<>')} IS NOT NULL"
 
 
-def string_at(document: Column | str, path: str) -> Column:
+def string_at(path: str) -> str:
     """The text at a path if it holds a JSON string, else null."""
-    value = value_at(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"IF(schema_of_variant({value_at(path)}) = 'STRING', {value_at(path, 'string')}, NULL)"
 
 
-def integer_at(document: Column | str, path: str) -> Column:
+def integer_at(path: str) -> str:
     """The number at a path if it holds a JSON integer or boolean (as 1 or 0), else null."""
-    value = value_at(document, path)
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "BOOLEAN"), value.try_cast("bigint"))
+    is_integer = f"schema_of_variant({value_at(path)}) IN ('BIGINT', 'BOOLEAN')"
+    return f"IF({is_integer}, {value_at(path, 'bigint')}, NULL)"
 
 
-def type_name(value: Column | str, names: Mapping[str, str] = JSON_TYPE_NAMES) -> Column:
-    """The name of a value's type in the given vocabulary, or null if the value is absent."""
-    lookup = F.expr("map(" + ", ".join(f"'{kind}', '{name}'" for kind, name in names.items()) + ")")
-    return F.try_element_at(lookup, F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+def type_name(value: str, names: Mapping[str, str] = JSON_TYPE_NAMES) -> str:
+    """The name of a variant's type in the given vocabulary, or null if the value is absent."""
+    # Three letters tell the kinds apart and cut off details such as a decimal's precision.
+    lookup = sql_strings(text for kind, name in names.items() for text in (kind[:3], name))
+    return f"try_element_at(map({lookup}), substring(schema_of_variant({value}), 1, 3))"

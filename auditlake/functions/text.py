@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,8 @@ def normalized(text: Column | str) -> Column:
 def sql_string(value: str) -> str:
     """Quote a value as a Spark SQL string literal, for statements that take no parameters."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_strings(values: Iterable[str]) -> str:
+    """Several quoted values, separated by commas."""
+    return ", ".join(map(sql_string, values))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.columns import with_costly_column
 from auditlake.schemas import WINDOW_RESPONSES, TableSpec, required
-from auditlake.settings import PRODUCTION
-from auditlake.sources.envelopes import Feed, raw_records
-from auditlake.sources.records import faults_sql, typed_row_sql
+from auditlake.sources.envelopes import Feed, judge, raw_records
+from auditlake.sources.records import faults_sql
 from auditlake.warehouse.catalog import Warehouse
 
 BAD_RECORDS = TableSpec(
@@ -28,14 +27,13 @@ REFUSED_RESPONSES = WINDOW_RESPONSES.named("quarantined_responses").extended(req
 
 
 def bad_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Every record that fails the typed load, with its origin, its JSON and all its faults."""
-    # The one-element array binds the typed row to a name, so that it is computed once.
-    by_table = " ".join(
-        f"WHEN '{spec.name}' THEN transform(array({typed_row_sql('fields', spec, PRODUCTION)}),"
-        f" typed -> {faults_sql('fields', 'typed', spec)})[0]"
-        for spec in feed.tables
-    )
-    records = raw_records(responses, feed, "response_id", "fetched_at")
+    """Every record that fails the typed load, with its origin, its JSON and all its faults.
+
+    Naming the faults means judging every value alone, so it is done only within faulty responses.
+    """
+    faulty = judge(responses, feed).where(F.col("fault").isin("shape", "record"))
+    records = raw_records(faulty, feed, "response_id")
+    by_table = " ".join(f"WHEN '{spec.name}' THEN {faults_sql('fields', spec)}" for spec in feed.tables)
     return (
         with_costly_column(records, "faults", F.expr(f"CASE table_name {by_table} END"))
         .where(F.array_size("faults") > 0)

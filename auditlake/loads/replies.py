@@ -55,7 +55,7 @@ def snapshot_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def _replies(requests: DataFrame, feed: Feed, outcomes: DataFrame, key: str) -> DataFrame:
     checked = (
         with_documents(requests.where(F.col("feed") == feed.name))
-        .withColumn("refusal", request_rule()["message"])
+        .withColumn("refusal", F.expr(request_rule())["message"])
         .drop("body", "document")
     )
     reason = F.coalesce("refusal", F.when(F.col("answered").isNull(), NO_RESPONSE), "fault")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.json_values import string_at
+from auditlake.functions.json_values import DOCUMENT, string_at
 from auditlake.functions.times import instant, shifted
 from auditlake.loads.append import append_responses
 from auditlake.operators.joins import split_join
@@ -17,7 +17,7 @@ from auditlake.plans.context import CLOCK, fill, new_warehouse, production, resp
 from auditlake.reports import standard
 from auditlake.schemas import HEADERS, LOAD_REQUESTS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS
 from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW, Feed, judge, raw_records, sound_rows
-from auditlake.validation.rules import DOCUMENT, with_documents
+from auditlake.validation.rules import with_documents
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_documents(table(spark, data_dir, LOAD_REQUESTS)).select(
         "request_id",
         F.col(DOCUMENT).isNotNull().alias("is_readable"),
-        *[string_at(DOCUMENT, key).alias(key) for key in ("site_ids", "from_date", "thru_date")],
+        *[F.expr(string_at(key)).alias(key) for key in ("site_ids", "from_date", "thru_date")],
     )
 
 

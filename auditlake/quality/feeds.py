@@ -102,7 +102,7 @@ def schema_drift_report(responses: Mapping[Feed, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, records)
         .select("table_name", "response_id", "fetched_at", F.explode_outer("fields").alias("field", "value"))
         .where(F.col("field").isNotNull())
-        .groupBy("table_name", "field", type_name("value").alias("json_type"))
+        .groupBy("table_name", "field", F.expr(type_name("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("response_id").alias("responses"),

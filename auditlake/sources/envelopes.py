@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake import schemas
-from auditlake.functions.json_values import parse_object, type_name, value_at
+from auditlake.functions.json_values import DOCUMENT, parse_document, value_at
 from auditlake.operators.columns import with_costly_column
 from auditlake.schemas import TableSpec
 from auditlake.settings import PRODUCTION
-from auditlake.sources.records import FIELDS_TYPE, is_bad_sql, typed_row_sql
+from auditlake.sources.records import has_bad_record_sql, record_type, typed_rows_sql
 
 FAULTS = ("http", "parse", "shape", "record")
 
@@ -68,7 +68,7 @@ def raw_records(responses: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     arrays = [
         F.struct(
             F.lit(spec.name).alias("table_name"),
-            value_at("document", spec.name, "array<variant>").alias("records"),
+            F.expr(value_at(spec.name, "array<variant>")).alias("records"),
         )
         for spec in feed.tables
     ]
@@ -76,24 +76,25 @@ def raw_records(responses: DataFrame, feed: Feed, *keep: str) -> DataFrame:
         _with_document(responses)
         .select(*keep, F.inline(F.array(*arrays)))
         .select(*keep, "table_name", F.posexplode("records").alias("position", "record"))
-        .withColumn("fields", value_at("record", "", FIELDS_TYPE))
+        .withColumn("fields", F.col("record").try_cast("map<string, variant>"))
     )
 
 
 def judge(responses: DataFrame, feed: Feed, environment: str = PRODUCTION) -> DataFrame:
     """Add the response's ``fault``, and its typed rows in one ``<table>_rows`` column per table."""
-    names = [spec.name for spec in feed.tables]
+    envelope = ", ".join(f"{t.name} array<{record_type(t)}>" for t in feed.tables)
+    types = [f"schema_of_variant({value_at(t.name)}) AS {t.name}" for t in feed.tables]
+    rows = [f"{typed_rows_sql(f'records.{t.name}', t, environment)} AS {t.name}_rows" for t in feed.tables]
     typed = (
         _with_document(responses)
-        .withColumns({name: value_at("document", name, f"array<{FIELDS_TYPE}>") for name in names})
-        .withColumns({f"{spec.name}_rows": _typed_rows(spec, environment) for spec in feed.tables})
+        .selectExpr(
+            *responses.columns,
+            f"IF({DOCUMENT} IS NULL, NULL, struct({', '.join(types)})) AS types",
+            f"IF({DOCUMENT} IS NULL, NULL, from_json(body, '{envelope}')) AS records",
+        )
+        .selectExpr("*", *rows)
     )
-    fault = F.when(~http_ok(), "http").when(F.col("document").isNull(), "parse")
-    for spec in feed.tables:
-        fault = fault.when(_is_misshapen(spec, feed), "shape")
-    for spec in feed.tables:
-        fault = fault.when(_has_bad_record(spec), "record")
-    return with_costly_column(typed, "fault", fault).drop("document", *names)
+    return with_costly_column(typed, "fault", _fault(feed)).drop("types", "records")
 
 
 def record_count(spec: TableSpec) -> Column:
@@ -112,20 +113,16 @@ def sound_rows(judged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", F.when(http_ok(), parse_object("body")))
-
-
-def _typed_rows(spec: TableSpec, environment: str) -> Column:
-    return F.expr(f"transform({spec.name}, record -> {typed_row_sql('record', spec, environment)})")
-
+    return responses.withColumn(DOCUMENT, F.when(http_ok(), F.expr(parse_document("body"))))
 
-def _is_misshapen(spec: TableSpec, feed: Feed) -> Column:
-    no_array = F.col(spec.name).isNull()
-    if feed.needs_every_table:
-        return no_array
-    return no_array & (type_name(value_at("document", spec.name)) != "null")
 
-
-def _has_bad_record(spec: TableSpec) -> Column:
-    is_bad = f"(record, typed) -> {is_bad_sql('record', 'typed', spec)}"
-    return F.expr(f"array_contains(zip_with({spec.name}, {spec.name}_rows, {is_bad}), true)")
+def _fault(feed: Feed) -> Column:
+    shapes = "ARRAY" if feed.needs_every_table else "ARRAY|VOID"
+    misshapen = [f"coalesce(types.{t.name}, 'VOID') NOT RLIKE '^({shapes})'" for t in feed.tables]
+    bad = [has_bad_record_sql(f"types.{t.name}", f"records.{t.name}", f"{t.name}_rows", t) for t in feed.tables]
+    return (
+        F.when(~http_ok(), "http")
+        .when(F.col("types").isNull(), "parse")
+        .when(F.expr(" OR ".join(misshapen)), "shape")
+        .when(F.expr(" OR ".join(bad)), "record")
+    )

@@ -16,7 +16,7 @@ from auditlake.scratch import save
 from auditlake.sources.envelopes import SNAPSHOT, WINDOW, Feed
 from auditlake.sources.service import Service
 from auditlake.validation.requests import AUTH_HEADERS, request_rule
-from auditlake.validation.rules import DOCUMENT, with_documents
+from auditlake.validation.rules import with_documents
 
 _SITE_NUMBER = r"\A[0-9]{1,18}\z"
 
@@ -30,7 +30,7 @@ def window_calls(requests: DataFrame) -> DataFrame:
     listed = _accepted(requests, WINDOW).select(
         "request_id",
         AUTH_HEADERS,
-        *[string_at(DOCUMENT, key).alias(key) for key in ("site_ids", "from_date", "thru_date")],
+        *[F.expr(string_at(key)).alias(key) for key in ("site_ids", "from_date", "thru_date")],
     )
     entries = F.transform(F.split("site_ids", ","), lambda entry: F.trim(entry))
     numbers = F.filter(entries, lambda entry: entry.rlike(_SITE_NUMBER)).cast("array<bigint>")
@@ -64,6 +64,6 @@ def _accepted(requests: DataFrame, feed: Feed) -> DataFrame:
     """A feed's requests that pass their check. One without auth headers never leads to a call."""
     return (
         with_documents(requests.where(F.col("feed") == feed.name))
-        .where(request_rule().isNull())
-        .withColumn(AUTH_HEADERS, F.to_json(value_at(DOCUMENT, AUTH_HEADERS)))
+        .where(f"{request_rule()} IS NULL")
+        .withColumn(AUTH_HEADERS, F.to_json(F.expr(value_at(AUTH_HEADERS))))
     )

@@ -1,88 +1,118 @@
 """Strict typing of JSON records against a table description.
 
-A record arrives as a map from field name to variant, or as null if it was not a JSON object. The
-rules are generated as SQL over such a map, so they run inside the JVM and can be applied to all the
-records of a response in place.
+``from_json`` is fast but lenient: it ignores unknown fields and takes any value for a string. So it
+only supplies the values, and what it would overlook is read from the variant type of the whole
+array. The rules are SQL that is generated from the description and runs inside the JVM.
 """
 
 from __future__ import annotations
 
+from auditlake.functions.text import sql_strings
 from auditlake.schemas import Field, TableSpec
 
-FIELDS_TYPE = "map<string, variant>"
+# The kinds of JSON value that can fit a column of each type, as variants name them.
+_KINDS = {
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "bigint": ("BIGINT", "STRING"),
+    "timestamp": ("STRING",),
+}
 
-# The spellings accepted for quoted integers and for times. A time without a zone is UTC.
-_INTEGER = r"-?\d+"
-_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
+# How integers and times must be spelled. Spark's casts alone would also take " 1" or "2024".
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
+_SPELLINGS = {
+    "bigint": r"-?\d+",
+    "timestamp": rf"(?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?{_ZONE}?",
+}
 
 
-def typed_row_sql(record: str, spec: TableSpec, environment: str) -> str:
-    """A struct of the table's columns. Values that do not fit their column become null.
+def record_type(spec: TableSpec) -> str:
+    """The struct as which ``from_json`` reads a record.
 
-    An absent field takes its default, with the row's ``fetched_at`` as the load time. An explicit
-    null does not.
+    Integers and times are read as text, to have their spelling checked. A field with a default is
+    read as a variant, because only that tells an absent field from an explicit null.
     """
+    fields = (f"{f.name}: {'variant' if f.default else _read_as(f.type)}" for f in spec.fields)
+    return f"struct<{', '.join(fields)}>"
 
-    def column(field: Field) -> str:
-        value = f"{record}['{field.name}']"
-        typed = _converted_sql(value, field.type)
-        if field.default:
-            typed = f"IF({value} IS NULL, {field.default.sql(environment, 'fetched_at')}, {typed})"
-        return f"'{field.name}', {typed}"
 
-    return f"named_struct({', '.join(map(column, spec.fields))})"
+def typed_rows_sql(records: str, spec: TableSpec, environment: str) -> str:
+    """The table rows for an array of :func:`record_type`. A misspelled value becomes null.
 
+    An absent field takes its default, with the response's ``fetched_at`` as the load time. An
+    explicit null does not.
+    """
 
-def is_bad_sql(record: str, row: str, spec: TableSpec) -> str:
-    """Whether a record has any fault, given its :func:`typed_row_sql`."""
-    first_fault = ", ".join(_field_fault_sql(record, row, field) for field in spec.fields)
-    return (
-        f"{record} IS NULL OR size({_unknown_fields_sql(record, spec)}) > 0"
-        f" OR coalesce({first_fault}) IS NOT NULL"
-    )
+    def column(field: Field) -> str:
+        value = f"record.{field.name}"
+        if not field.default:
+            return _converted_sql(value, field.type)
+        default = field.default.sql(environment, "fetched_at")
+        return f"IF({value} IS NULL, {default}, {_converted_variant_sql(value, field.type)})"
 
+    row = ", ".join(f"{column(field)} AS {field.name}" for field in spec.fields)
+    return f"transform({records}, record -> struct({row}))"
 
-def faults_sql(record: str, row: str, spec: TableSpec) -> str:
-    """All ``(field, fault)`` of a record, given its :func:`typed_row_sql`."""
 
-    def entry(field: str, fault: str) -> str:
-        return f"named_struct('field', {field}, 'fault', {fault})"
+def has_bad_record_sql(array_type: str, records: str, rows: str, spec: TableSpec) -> str:
+    """Whether any record of an array has :func:`faults_sql`, without judging each value alone.
 
-    declared = ", ".join(entry(f"'{f.name}'", _field_fault_sql(record, row, f)) for f in spec.fields)
-    not_object = entry("''", "'not_object'")
-    unknown = entry("name", "'unknown_field'")
-    return f"""
-        IF({record} IS NULL, array({not_object}), concat(
-            transform({_unknown_fields_sql(record, spec)}, name -> {unknown}),
-            filter(array({declared}), entry -> entry.fault IS NOT NULL)))
+    ``array_type`` is the array's ``schema_of_variant``, which merges the types of all its elements.
+    It shows elements that are no objects, unknown fields and values of the wrong kind. Comparing
+    the ``records`` with their typed ``rows`` shows the rest.
     """
 
+    def allowed(field: Field) -> str:
+        # Quoted and plain integers in one array merge to VARIANT.
+        mixed = ["VARIANT"] if len(_KINDS[field.type]) > 1 else []
+        return f"{field.name}: ({'|'.join(['VOID', *_KINDS[field.type], *mixed])})"
 
-def _converted_sql(value: str, column_type: str) -> str:
-    kind, text = f"schema_of_variant({value})", f"CAST({value} AS string)"
+    declared = f"(VOID|ARRAY<(VOID|OBJECT<(({'|'.join(map(allowed, spec.fields))})(, )?)*>)>)"
+    lost = [
+        f"typed.{f.name} IS NULL" + ("" if f.required else f" AND record.{f.name} IS NOT NULL")
+        for f in spec.fields
+        if f.required or f.type in _SPELLINGS
+    ]
+    is_bad = f"(record, typed) -> {' OR '.join(['record IS NULL', *lost])}"
+    return rf"""{array_type} NOT RLIKE r'\A{declared}\z'
+                OR array_contains(zip_with({records}, {rows}, {is_bad}), true)"""
+
+
+def faults_sql(fields: str, spec: TableSpec) -> str:
+    """All ``(field, fault)`` of a record, given as a map of variants or as null if it is no object."""
+
+    def misfit(column_type: str) -> str:
+        return f"""item.key IN ({sql_strings(f.name for f in spec.fields if f.type == column_type)})
+                   AND (schema_of_variant(item.value) NOT IN ({sql_strings(_KINDS[column_type])})
+                        OR {_converted_variant_sql("item.value", column_type)} IS NULL)"""
 
-    def spelled(pattern: str) -> str:
-        return rf"{text} RLIKE r'\A{pattern}\z'"
+    fault = f"""CASE
+        WHEN item.key NOT IN ({sql_strings(spec.columns)}) THEN 'unknown_field'
+        WHEN is_variant_null(item.value)
+            THEN IF(item.key IN ({sql_strings(spec.required_columns)}), 'missing_value', NULL)
+        WHEN {" OR ".join(map(misfit, dict.fromkeys(f.type for f in spec.fields)))} THEN 'bad_value'
+    END"""
+    needed = sql_strings(f.name for f in spec.fields if f.required and not f.default)
+    return f"""IF({fields} IS NULL, array(struct('' AS field, 'not_object' AS fault)), concat(
+        filter(transform(map_entries({fields}), item -> struct(item.key AS field, {fault} AS fault)),
+               found -> found.fault IS NOT NULL),
+        transform(array_except(CAST(array({needed}) AS array<string>), map_keys({fields})),
+                  name -> struct(name AS field, 'missing_value' AS fault))))"""
 
+
+def _read_as(column_type: str) -> str:
+    return "string" if column_type in _SPELLINGS else column_type
+
+
+def _converted_sql(value: str, column_type: str) -> str:
+    if column_type not in _SPELLINGS:
+        return value
+    text = value
     if column_type == "timestamp":
-        return f"""try_cast(CASE WHEN {spelled(_LOCAL_TIME + _ZONE)} THEN {text}
-                                 WHEN {spelled(_LOCAL_TIME)} THEN {text} || 'Z' END AS timestamp)"""
-    fits = {
-        "string": f"{kind} = 'STRING'",
-        "boolean": f"{kind} = 'BOOLEAN'",
-        "bigint": f"{kind} = 'BIGINT' OR {kind} = 'STRING' AND {spelled(_INTEGER)}",
-    }[column_type]
-    return f"CASE WHEN {fits} THEN try_cast({value} AS {column_type}) END"
-
-
-def _field_fault_sql(record: str, row: str, field: Field) -> str:
-    when_null = "'missing_value'" if field.required else "NULL"
-    return f"""CASE WHEN {row}.{field.name} IS NOT NULL THEN NULL
-                    WHEN schema_of_variant({record}['{field.name}']) <> 'VOID' THEN 'bad_value'
-                    ELSE {when_null} END"""
-
-
-def _unknown_fields_sql(record: str, spec: TableSpec) -> str:
-    known = ", ".join(f"'{column}'" for column in spec.columns)
-    return f"filter(map_keys({record}), name -> name NOT IN ({known}))"
+        # A time without a zone is UTC, whatever the session's zone is.
+        text = rf"IF(substring({value}, -6) RLIKE r'{_ZONE}\z', {value}, {value} || 'Z')"
+    return rf"IF({value} RLIKE r'\A{_SPELLINGS[column_type]}\z', try_cast({text} AS {column_type}), NULL)"
+
+
+def _converted_variant_sql(value: str, column_type: str) -> str:
+    return _converted_sql(f"try_cast({value} AS {_read_as(column_type)})", column_type)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from auditlake.functions.json_values import value_at
 from auditlake.sources.envelopes import SNAPSHOT, WINDOW
 from auditlake.validation import rules
-from auditlake.validation.rules import DOCUMENT
 
 AUTH_HEADERS = "auth_headers"
 
@@ -21,18 +19,16 @@ NO_FIELD = "Missing required field: "
 NO_AUTH_HEADERS = "Missing required authentication headers"
 
 
-def request_rule() -> Column:
-    """The first reason for which a parsed request is refused, according to its feed."""
-    absent = rules.first_absent_key(WINDOW_KEYS)
-    document = F.col(DOCUMENT)
-    unusable = document.isNull() | (F.to_json(document) == "{}")
-    window = F.coalesce(
-        rules.violation(unusable, "required", "", NO_DATA),
-        rules.violation(absent.isNotNull(), "required", absent, F.concat(F.lit(NO_FIELD), absent)),
-    )
-    unauthenticated = value_at(DOCUMENT, AUTH_HEADERS).isNull()
-    snapshot = rules.violation(unauthenticated, "required", AUTH_HEADERS, NO_AUTH_HEADERS)
-    return F.when(F.col("feed") == WINDOW.name, window).when(F.col("feed") == SNAPSHOT.name, snapshot)
+def request_rule() -> str:
+    """The first reason for which a parsed request is refused. A key that holds null is present."""
+
+    def needs(key: str, message: str) -> str:
+        return rules.violation(f"{value_at(key)} IS NULL", "required", key, message)
+
+    has_data = rules.violation(f"coalesce(to_json({value_at('')}), '{{}}') = '{{}}'", "required", "", NO_DATA)
+    window = rules.first_found([has_data, *[needs(key, NO_FIELD + key) for key in WINDOW_KEYS]])
+    snapshot = needs(AUTH_HEADERS, NO_AUTH_HEADERS)
+    return f"CASE feed WHEN '{WINDOW.name}' THEN {window} WHEN '{SNAPSHOT.name}' THEN {snapshot} END"
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rules over a column of JSON documents.
 
-A rule is an expression over the ``document`` column that :func:`with_documents` adds. It gives a
+A rule is a SQL expression over the ``document`` column that :func:`with_documents` adds. It gives a
 violation, a struct of ``rule``, ``path`` and ``message``, or null where the document passes.
 """
 
@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import (
+    DOCUMENT,
     integer_at,
     is_object,
-    parse_object,
+    parse_document,
     string_at,
     type_name,
     value_at,
 )
+from auditlake.functions.text import sql_string, sql_strings
 from auditlake.operators.columns import with_costly_column
 
-DOCUMENT = "document"
-
 # The wording of violations. Callers match on these texts, so they are part of the interface.
 MISSING_KEY = "Missing required key: {path}"
 WRONG_TYPE = "Invalid type for {path}: expected {expected}"
@@ -49,80 +49,87 @@ EMPTY_JSON = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
 def with_documents(rows: DataFrame, text: str = "body") -> DataFrame:
     """Parse a text column once. The document is null unless the text is a JSON object."""
-    return with_costly_column(rows, DOCUMENT, parse_object(text))
+    return with_costly_column(rows, DOCUMENT, F.expr(parse_document(text)))
 
 
-def violation(broken: Column, rule: str, path: Column | str, message: Column | str) -> Column:
-    """A violation where ``broken`` is true, else null."""
-    parts = {"rule": rule, "path": path, "message": message}
-    return F.when(broken, F.struct(*[F.lit(value).alias(name) for name, value in parts.items()]))
+def violation(broken: str, rule: str, path: str, message: str) -> str:
+    """A violation with fixed texts where the SQL condition ``broken`` is true, else null."""
+    return _violation(broken, rule, sql_string(path), sql_string(message))
 
 
-def found(rules: Sequence[Column]) -> Column:
+def found(rules: Sequence[str]) -> str:
     """The array of a document's violations."""
-    return F.array_compact(F.array(*rules))
+    return f"array_compact(array({', '.join(rules)}))"
+
+
+def count_found(rules: Sequence[str]) -> str:
+    """The number of a document's violations."""
+    return " + ".join(f"int({rule} IS NOT NULL)" for rule in rules)
+
+
+def first_found(rules: Sequence[str]) -> str:
+    """The violation of the first rule that is broken."""
+    return f"coalesce({', '.join(rules)})"
 
 
-def list_violations(documents: DataFrame, identifier: str, rules: Sequence[Column]) -> DataFrame:
+def list_violations(documents: DataFrame, identifier: str, rules: Sequence[str]) -> DataFrame:
     """One row per document and violated rule."""
-    return documents.select(identifier, F.inline(found(rules)))
+    return documents.selectExpr(identifier, f"inline({found(rules)})")
 
 
-def has_key(path: str) -> Column:
+def has_key(path: str) -> str:
     """The key must be present. Under a parent that is not an object, only the parent is at fault."""
-    absent = is_object(DOCUMENT, path.rpartition(".")[0]) & value_at(DOCUMENT, path).isNull()
+    absent = f"{is_object(path.rpartition('.')[0])} AND {value_at(path)} IS NULL"
     return violation(absent, "missing", path, MISSING_KEY.format(path=path))
 
 
-def has_type(path: str, expected: str) -> Column:
+def has_type(path: str, expected: str) -> str:
     """A value that is present must be of a type in :data:`TYPE_NAMES`. Booleans pass as ``int``."""
-    actual = type_name(value_at(DOCUMENT, path), TYPE_NAMES)
-    accepted = [expected, "bool"] if expected == "int" else [expected]
     message = WRONG_TYPE.format(path=path, expected=expected)
-    if expected != "dict":
-        message = F.concat(F.lit(f"{message}, got "), actual)
-    return violation(~actual.isin(accepted), "type", path, message)
+    if expected == "dict":
+        return violation(f"NOT {is_object(path)} AND {value_at(path)} IS NOT NULL", "type", path, message)
+    actual = type_name(value_at(path), TYPE_NAMES)
+    is_wrong = f"{actual} NOT IN ({sql_strings([expected, 'bool'] if expected == 'int' else [expected])})"
+    return _violation(is_wrong, "type", sql_string(path), f"{sql_string(message)} || ', got ' || {actual}")
 
 
-def in_range(path: str, low: int, high: int) -> Column:
+def in_range(path: str, low: int, high: int) -> str:
     """The value must be an integer within inclusive bounds."""
     message = OUT_OF_RANGE.format(name=_last_key(path), low=low, high=high)
-    return violation(_unless(integer_at(DOCUMENT, path).between(low, high)), "range", path, message)
+    return violation(_unless(f"{integer_at(path)} BETWEEN {low} AND {high}"), "range", path, message)
 
 
-def one_of(path: str, allowed: Sequence[str]) -> Column:
+def one_of(path: str, allowed: Sequence[str]) -> str:
     """The value must be exactly one of the allowed strings."""
     message = NOT_ALLOWED.format(name=_last_key(path), allowed=", ".join(allowed))
-    return violation(_unless(string_at(DOCUMENT, path).isin(*allowed)), "enum", path, message)
+    return violation(_unless(f"{string_at(path)} IN ({sql_strings(allowed)})"), "enum", path, message)
 
 
-def list_of_size(path: str, low: int, high: int) -> Column:
+def list_of_size(path: str, low: int, high: int) -> str:
     """The value must be a list whose length is within inclusive bounds. Items are not checked."""
-    size = F.array_size(value_at(DOCUMENT, path, "array<variant>"))
+    size = f"array_size({value_at(path, 'array<variant>')})"
     message = WRONG_SIZE.format(name=_last_key(path), low=low, high=high)
-    return violation(_unless(size.between(low, high)), "list_size", path, message)
+    return violation(_unless(f"{size} BETWEEN {low} AND {high}"), "list_size", path, message)
 
 
-def none_empty(labels: Mapping[str, str]) -> Column:
+def none_empty(labels: Mapping[str, str]) -> str:
     """No path may be absent or empty. One violation names all that are, by path and by label."""
 
-    def if_empty(path: str, label: str) -> Column:
-        filled = ~F.to_json(value_at(DOCUMENT, path)).isin(*EMPTY_JSON)
-        return F.when(_unless(filled), F.struct(F.lit(path).alias("path"), F.lit(label).alias("label")))
+    def listed(names: Sequence[str]) -> str:
+        tests = [_unless(f"to_json({value_at(path)}) NOT IN ({sql_strings(EMPTY_JSON)})") for path in labels]
+        entries = [f"IF({is_empty}, {sql_string(name)}, NULL)" for is_empty, name in zip(tests, names)]
+        return f"concat_ws(', ', {', '.join(entries)})"
 
-    empty = [if_empty(path, label) for path, label in labels.items()]
-    paths = F.concat_ws(", ", *[entry["path"] for entry in empty])
-    message = F.concat(F.lit(EMPTY_VALUES), F.concat_ws(", ", *[entry["label"] for entry in empty]))
-    return violation(paths != "", "non_empty", paths, message)
+    paths, message = listed(list(labels)), f"{sql_string(EMPTY_VALUES)} || {listed(list(labels.values()))}"
+    return _violation(f"{paths} <> ''", "non_empty", paths, message)
 
 
-def first_absent_key(keys: Sequence[str]) -> Column:
-    """The first of the top-level keys that the document lacks. A key holding null is present."""
-    return F.coalesce(*[F.when(value_at(DOCUMENT, key).isNull(), key) for key in keys])
+def _violation(broken: str, rule: str, path_sql: str, message_sql: str) -> str:
+    return f"IF({broken}, struct('{rule}' AS rule, {path_sql} AS path, {message_sql} AS message), NULL)"
 
 
-def _unless(holds: Column) -> Column:
-    return ~holds.eqNullSafe(True)
+def _unless(holds: str) -> str:
+    return f"({holds}) IS NOT TRUE"
 
 
 def _last_key(path: str) -> str:

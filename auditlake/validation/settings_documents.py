@@ -10,12 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.json_values import integer_at, string_at, value_at
-from auditlake.operators.columns import with_costly_column
+from auditlake.functions.json_values import DOCUMENT, integer_at, string_at, value_at
 from auditlake.schemas import MAX_CLUSTER_COLUMNS, STORED_TABLES
 from auditlake.settings import ENVIRONMENTS, MAX_RETENTION_DAYS, MIN_RETENTION_DAYS, Settings
 from auditlake.validation import rules
-from auditlake.validation.rules import DOCUMENT
 
 # The keys that a settings document must have, with the type of each.
 REQUIRED_KEYS = {
@@ -47,34 +45,34 @@ CLUSTERING = "gcp.bigquery.default_clustering_fields"
 ESSENTIAL_LABELS = {PROJECT: "Project ID", DATASET: "Dataset ID", ENVIRONMENT: "Environment"}
 
 
-def type_rules() -> list[Column]:
+def type_rules() -> list[str]:
     """Every required key that is present has the right type."""
     return [rules.has_type(path, expected) for path, expected in REQUIRED_KEYS.items()]
 
 
-def structure_rules() -> list[Column]:
+def structure_rules() -> list[str]:
     """Every required key is present and has the right type. Extra keys are allowed."""
     return [rules.has_key(path) for path in REQUIRED_KEYS] + type_rules()
 
 
-def retention_rule() -> Column:
+def retention_rule() -> str:
     return rules.in_range(RETENTION, MIN_RETENTION_DAYS, MAX_RETENTION_DAYS)
 
 
-def environment_rule() -> Column:
+def environment_rule() -> str:
     return rules.one_of(ENVIRONMENT, ENVIRONMENTS)
 
 
-def clustering_rule() -> Column:
+def clustering_rule() -> str:
     return rules.list_of_size(CLUSTERING, 1, MAX_CLUSTER_COLUMNS)
 
 
-def value_rules() -> list[Column]:
+def value_rules() -> list[str]:
     """The retention, the environment and the clustering list are usable."""
     return [retention_rule(), environment_rule(), clustering_rule()]
 
 
-def violations(submissions: DataFrame, checks: Sequence[Column]) -> DataFrame:
+def violations(submissions: DataFrame, checks: Sequence[str]) -> DataFrame:
     """What the readable documents violate of the given rules."""
     readable = rules.with_documents(submissions).where(F.col(DOCUMENT).isNotNull())
     return rules.list_violations(readable, "config_id", checks)
@@ -93,20 +91,19 @@ def with_verdicts(submissions: DataFrame) -> DataFrame:
     consequences of the earlier ones, so they are not counted.
     """
     errors = {
-        "parse": F.col(DOCUMENT).isNull().cast("int"),
-        "structure": F.array_size(rules.found(structure_rules())),
-        "value": F.array_size(rules.found(value_rules())),
+        "parse": f"int({DOCUMENT} IS NULL)",
+        "structure": rules.count_found(structure_rules()),
+        "value": rules.count_found(value_rules()),
     }
-    stages = [F.struct(F.lit(s).alias("stage"), n.alias("errors")) for s, n in errors.items()]
-    first_failure = F.get(F.filter(F.array(*stages), lambda stage: stage["errors"] > 0), 0)
-    judged = with_costly_column(rules.with_documents(submissions), "failure", first_failure)
-    return judged.withColumns(
+    counted = rules.with_documents(submissions).withColumns({s: F.expr(n) for s, n in errors.items()})
+    failed_stage = F.coalesce(*[F.when(F.col(stage) > 0, stage) for stage in errors])
+    return counted.withColumns(
         {
-            "is_valid": F.col("failure").isNull(),
-            "failed_stage": F.col("failure.stage"),
-            "n_errors": F.coalesce("failure.errors", F.lit(0)),
+            "is_valid": failed_stage.isNull(),
+            "failed_stage": failed_stage,
+            "n_errors": F.coalesce(*map(F.nullifzero, errors), F.lit(0)),
         }
-    ).drop("failure")
+    ).drop(*errors)
 
 
 def verdicts(submissions: DataFrame) -> DataFrame:
@@ -117,10 +114,10 @@ def verdicts(submissions: DataFrame) -> DataFrame:
 def typed_settings() -> list[Column]:
     """The settings of a valid document as typed columns."""
     return [
-        string_at(DOCUMENT, PROJECT).alias("project_id"),
-        string_at(DOCUMENT, DATASET).alias("dataset_id"),
-        string_at(DOCUMENT, ENVIRONMENT).alias("environment"),
-        integer_at(DOCUMENT, RETENTION).try_cast("int").alias("partition_expiration_days"),
+        F.expr(string_at(PROJECT)).alias("project_id"),
+        F.expr(string_at(DATASET)).alias("dataset_id"),
+        F.expr(string_at(ENVIRONMENT)).alias("environment"),
+        F.expr(integer_at(RETENTION)).try_cast("int").alias("partition_expiration_days"),
     ]
 
 
@@ -133,9 +130,9 @@ def settings_from_document(spark: SparkSession, text: str) -> Settings:
     document = rules.with_documents(spark.range(1).select(F.lit(text).alias("body")))
     read = document.select(
         F.col(DOCUMENT).isNull().alias("unreadable"),
-        rules.found(structure_rules()).alias("structure"),
-        rules.found(value_rules()).alias("values"),
-        value_at(DOCUMENT, CLUSTERING, "array<string>").alias("clustering"),
+        F.expr(rules.found(structure_rules())).alias("structure"),
+        F.expr(rules.found(value_rules())).alias("values"),
+        F.expr(value_at(CLUSTERING, "array<string>")).alias("clustering"),
         *typed_settings(),
     ).head()
     if read["unreadable"]:
