@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,19 +11,23 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path with the few file operations that tables and scratch space need.
 
+    PySpark has no file API of its own, so these go through the session's Hadoop file system, which
+    knows the same schemes and credentials as Spark's readers and writers.
+
     Only a folder that came from :meth:`fresh`, or one inside it, can be removed. A path that a
     caller passed in or that an earlier run wrote is therefore never deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made_here = False
-        self.path = str(path).rstrip("/")
+        self.path = self._fs.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        child = Folder(self._spark, f"{self.path}/{name}")
-        child._made_here = self._made_here
-        child._hadoop_path, child._fs = self._hadoop_path, self._fs
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
         return child
 
     def fresh(self, label: str) -> Folder:
@@ -32,12 +36,9 @@ class Folder:
         child._made_here = True
         return child
 
-    def qualified(self) -> Folder:
-        """The same folder as an absolute path with its file system's scheme."""
-        return Folder(self._spark, self._fs.makeQualified(self._at()).toString())
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._at())
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the entry of that name in it, exists."""
+        return self._fs.exists(self._at(name))
 
     def make(self) -> None:
         self._fs.mkdirs(self._at())
@@ -46,11 +47,7 @@ class Folder:
         """Sorted names of the entries, without hidden ones. A missing folder has none."""
         if not self.exists():
             return []
-        # The listing crosses over from the JVM as one text, "{path,path}", not entry by entry.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._at()))
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        prefix = self._fs.makeQualified(self._at()).toString()
-        names = f",{listing[1:-1]}".split(f",{prefix}/")[1:]
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
@@ -61,19 +58,21 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file that appears whole or not at all."""
+        """Write a small new file that appears whole or not at all."""
         hidden = self._at(f"_{uuid.uuid4().hex}")
         stream = self._fs.create(hidden, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
         self._rename(hidden, self._at(name))
 
     def move_files_to(self, target: Folder) -> None:
         """Move this folder's files. Calling it again after a stop moves those that are left."""
         for name in self.names():
-            self._rename(self._at(name), target._at(f"{uuid.uuid4().hex[:12]}-{name}"))
+            self._rename(self._at(name), target._at(name))
 
     def remove(self) -> None:
         if not self._made_here:
@@ -86,14 +85,3 @@ class Folder:
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _java(self, class_name: str):
-        return getattr(self._spark._jvm, class_name)
-
-    @cached_property
-    def _hadoop_path(self):
-        return self._java("org.apache.hadoop.fs.Path")
-
-    @cached_property
-    def _fs(self):
-        return self._at().getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())

@@ -1,21 +1,21 @@
-"""Day-by-day loading of saved window responses that can be stopped and resumed."""
+"""Loading saved window responses by day of fetch, in a run that can be stopped and resumed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.times import utc_day
+from auditlake.folders import Folder
+from auditlake.functions.times import DAY, utc_day, utc_midnight
 from auditlake.schemas import DETAILS, HEADERS, Field, TableSpec, required
 from auditlake.scratch import staged
 from auditlake.session import side_by_side
 from auditlake.sources.envelopes import WINDOW, is_sound, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
-from auditlake.warehouse.table import Draft
 
 RESPONSE_LOG = TableSpec(
     "window_response_log",
@@ -28,43 +28,39 @@ RESPONSE_LOG = TableSpec(
 )
 
 
-def window_rows(judged: DataFrame, *keep: str) -> dict[TableSpec, DataFrame]:
+def window_rows(judged: DataFrame) -> dict[TableSpec, DataFrame]:
     """What judged window responses add to each table, in the order in which the tables commit."""
-    rows = {spec: sound_rows(judged, spec, "response_id", *keep) for spec in WINDOW.tables}
-    return rows | {RESPONSE_LOG: judged.select(*RESPONSE_LOG.columns, *keep)}
+    rows = {spec: sound_rows(judged, spec, "response_id", "fetched_at") for spec in WINDOW.tables}
+    return rows | {RESPONSE_LOG: judged.select(RESPONSE_LOG.columns)}
 
 
 def pending_days(responses: DataFrame, warehouse: Warehouse) -> list[date]:
     """The UTC days of ``fetched_at`` that are not finished yet, in order."""
-    finished = warehouse.table(RESPONSE_LOG).loads()
     days = responses.select(utc_day("fetched_at").alias("day")).dropna().distinct().collect()
-    return sorted(day for (day,) in days if _load_id(day) not in finished)
+    return _not_taken(sorted(day for (day,) in days), warehouse, RESPONSE_LOG)
 
 
 def backfill(
     responses: DataFrame,
     warehouse: Warehouse,
-    days_per_pass: int = 31,
-    should_stop: Callable[[date, TableSpec], bool] = lambda day, spec: False,
+    days_per_pass: int = 28,
+    should_stop: Callable[[Sequence[date], TableSpec], bool] = lambda days, spec: False,
 ) -> bool:
-    """Load each unfinished day of responses exactly once. Returns whether all days are done.
+    """Load each unfinished day of responses exactly once, oldest first. Returns whether all are done.
 
-    A day commits its headers, its details and then its entries in the response log, which mark it
-    as finished. Each table remembers the days it has taken, so a run that is stopped between two
-    tables resumes with the second. ``should_stop`` is asked before every commit.
+    A day's headers are committed first, then its details, then its entries in the response log,
+    which mark it as finished. Each table records the days it has taken together with their rows, so
+    a run that is stopped between two tables resumes with the second. ``should_stop`` is asked
+    before every commit.
 
-    Parsing and writing are shared by ``days_per_pass`` days, so the cluster stays busy and the
-    responses are not scanned once per day; only the commits go day by day.
+    Up to ``days_per_pass`` days share their parsing and their files. That keeps the cluster busy,
+    and a header day does not end up with one small file for every day of fetching.
     """
     for days in batched(pending_days(responses, warehouse), days_per_pass):
-        drafts = _draft_days(responses, warehouse, days)
-        for day in days:
-            for spec, draft in drafts.items():
-                if should_stop(day, spec):
-                    return False
-                table = warehouse.table(spec)
-                if not table.has_load(_load_id(day)):
-                    table.commit_append(draft.part("fetch_day", day), _load_id(day))
+        for spec, draft in _draft_days(responses, warehouse, days).items():
+            if should_stop(days, spec):
+                return False
+            warehouse.table(spec).commit_append(draft, *map(_load_id, days))
     return True
 
 
@@ -89,14 +85,24 @@ def _load_id(day: date) -> str:
     return f"backfill-{day}"
 
 
-def _draft_days(
-    responses: DataFrame, warehouse: Warehouse, days: tuple[date, ...]
-) -> dict[TableSpec, Draft]:
-    chosen = responses.withColumn("fetch_day", utc_day("fetched_at")).where(F.col("fetch_day").isin(*days))
-    with staged(judge(chosen, WINDOW, warehouse.settings.environment).drop("body")) as judged:
-        rows = window_rows(judged, "fetch_day")
+def _not_taken(days: Sequence[date], warehouse: Warehouse, spec: TableSpec) -> list[date]:
+    taken = warehouse.table(spec).loads()
+    return [day for day in days if _load_id(day) not in taken]
 
-        def draft(spec: TableSpec) -> Draft:
-            return warehouse.table(spec).draft(rows[spec], split_by="fetch_day")
 
-        return dict(zip(rows, side_by_side(warehouse.spark, draft, rows)))
+def _fetched_on(days: Sequence[date]) -> Column:
+    """The plain range lets the scan skip files, and the list leaves out finished days within it."""
+    time, start, end = F.col("fetched_at"), F.lit(min(days)), F.lit(max(days) + DAY)
+    return (time >= utc_midnight(start)) & (time < utc_midnight(end)) & utc_day(time).isin(*days)
+
+
+def _draft_days(responses: DataFrame, warehouse: Warehouse, days: Sequence[date]) -> dict[TableSpec, Folder]:
+    """For each table that lacks some of the days, a draft of their rows."""
+    parsed = judge(responses.where(_fetched_on(days)), WINDOW, warehouse.settings.environment)
+    with staged(parsed.drop("body")) as judged:
+        rows = {}
+        for spec, offered in window_rows(judged).items():
+            if lacking := _not_taken(days, warehouse, spec):
+                rows[spec] = offered if len(lacking) == len(days) else offered.where(_fetched_on(lacking))
+        drafts = side_by_side(warehouse.spark, lambda spec: warehouse.table(spec).draft(rows[spec]), rows)
+        return dict(zip(rows, drafts))

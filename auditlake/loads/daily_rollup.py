@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import utc_day
-from auditlake.operators.versions import version_of
+from auditlake.operators.versions import latest
 from auditlake.schemas import HEADERS, Partitioning, TableSpec, id_blocks, required
-from auditlake.scratch import staged
 from auditlake.warehouse.catalog import Warehouse
 
 DAILY_COUNTS = TableSpec(
@@ -36,33 +35,27 @@ def refresh_daily_counts(headers: DataFrame, warehouse: Warehouse) -> None:
     """Take in header rows and rewrite the days whose counts they change.
 
     A revision can move an observation, so it affects the day it leaves as well as the day it
-    joins. Those days are counted afresh rather than adjusted, and the counted versions are saved
-    last. A refresh that is stopped or repeated therefore arrives at the same counts.
+    joins. Those days are counted afresh rather than adjusted, and the counted versions are
+    committed last. A refresh that is stopped or repeated therefore arrives at the same counts.
     """
     counted, counts = warehouse.table(COUNTED_HEADERS), warehouse.table(DAILY_COUNTS)
-    headers = headers.where(F.col("environment") == warehouse.settings.environment)
+    headers = headers.where(F.col("environment") == warehouse.settings.environment).select(HEADERS.columns)
     blocks = counted.partitions_of(headers)
-    version = version_of(HEADERS.columns, ["observation_id"])
-    place = F.struct(utc_day("observation_date").alias("observation_day"), "site_id")
-    merged = (
-        counted.rows(blocks)
-        .withColumn("old_place", place)
-        .unionByName(headers.select(HEADERS.columns), allowMissingColumns=True)
-        .groupBy("observation_id")
-        .agg(F.max(version).alias("version"), F.max("old_place").alias("old_place"))
-        .select("observation_id", "version.*", "old_place")
+    before, untouched = counted.rows(blocks), counted.rows(set(counted.partitions()) - blocks)
+    draft = counted.draft(latest(before.union(headers), "observation_id"))
+    after = _tally(counted.read_draft(draft), +1)
+
+    if days := counts.partitions_of(_totals(after.union(_tally(before, -1)))):
+        counts.replace(_totals(DAILY_COUNTS.partitioning.only(after.union(_tally(untouched, +1)), days)), days)
+    counted.commit_replace(draft, blocks)
+
+
+def _tally(headers: DataFrame, weight: int) -> DataFrame:
+    return headers.where(F.col("site_id").isNotNull()).select(
+        utc_day("observation_date").alias("observation_day"), "site_id", F.lit(weight).alias("weight")
     )
-    with staged(merged) as current:
-        moves = current.where(~place.eqNullSafe(F.col("old_place")))
-        days = counts.partitions_of(moves.select(F.inline(F.array(place, "old_place"))).dropna())
-        if days:
-            untouched = counted.rows(set(counted.partitions()) - blocks)
-            places = current.select(HEADERS.columns).union(untouched).select(place.alias("place"))
-            recounted = (
-                places.select("place.*")
-                .where(DAILY_COUNTS.partitioning.holds(days) & F.col("site_id").isNotNull())
-                .groupBy("observation_day", "site_id")
-                .agg(F.count("*").alias("observations"))
-            )
-            counts.replace(recounted, days)
-        counted.replace(current, blocks)
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    totals = tallies.groupBy("observation_day", "site_id").agg(F.sum("weight").alias("observations"))
+    return totals.where(F.col("observations") != 0)

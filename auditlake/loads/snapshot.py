@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.folders import Folder
 from auditlake.loads.audit import LOAD_AUDIT, snapshot_audit, snapshot_verdicts
 from auditlake.schemas import SUMMARY
 from auditlake.scratch import staged
+from auditlake.session import side_by_side
 from auditlake.sources.envelopes import SNAPSHOT, is_sound, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
 
@@ -23,22 +25,21 @@ def apply_snapshots(responses: DataFrame, warehouse: Warehouse) -> None:
     a repeated run changes nothing and a late one cannot roll the table back.
     """
     summary, audit = warehouse.table(SUMMARY), warehouse.table(LOAD_AUDIT)
-    applied = [
-        int(load.removeprefix(_LOAD_PREFIX)) for load in summary.loads() if load.startswith(_LOAD_PREFIX)
-    ]
-    is_newer = F.col("snapshot_id") > max(applied) if applied else F.lit(True)
+    snapshot = F.col("snapshot_id")
+    applied = [int(load.removeprefix(_LOAD_PREFIX)) for load in summary.loads() if load.startswith(_LOAD_PREFIX)]
+    is_newer = snapshot > max(applied) if applied else F.lit(True)
 
     with staged(judge(responses, SNAPSHOT, warehouse.settings.environment).drop("body")) as judged:
+
+        def draft(snapshot_id: int) -> Folder:
+            return summary.draft(sound_rows(judged.where(snapshot == snapshot_id), SUMMARY))
+
         verdicts = snapshot_verdicts(judged)
         # One id per commit to be made; the records themselves stay on the executors.
-        due = sorted(row["snapshot_id"] for row in verdicts.where(is_sound() & is_newer).collect())
-        if due:
-            rows = sound_rows(judged.where(F.col("snapshot_id").isin(due)), SUMMARY, "snapshot_id")
-            draft = summary.draft(rows, split_by="snapshot_id")
-            for snapshot_id in due:
-                part = draft.part("snapshot_id", snapshot_id)
-                summary.commit_replace(part, load_id=f"{_LOAD_PREFIX}{snapshot_id}")
-
-        settled = verdicts.where(~is_sound() | F.col("snapshot_id").isin(applied + due))
+        due = sorted(number for (number,) in verdicts.where(is_sound() & is_newer).select(snapshot).collect())
+        for snapshot_id, rows in zip(due, side_by_side(warehouse.spark, draft, due)):
+            summary.commit_replace(rows, None, f"{_LOAD_PREFIX}{snapshot_id}")
+
+        settled = verdicts.where(~is_sound() | snapshot.isin(applied + due))
         recorded = audit.rows().where(F.col("feed") == SNAPSHOT.name)
         audit.append(snapshot_audit(settled).join(recorded, ["run_id", "success"], "anti"))

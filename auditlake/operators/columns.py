@@ -18,6 +18,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that has too few splits. Large scans are untouched."""
+    """Give every core a share of a scan that is too small to have a Parquet row group for each.
+
+    A scan with more splits than there are cores is left as it is, so large inputs are not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

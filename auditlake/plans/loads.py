@@ -108,8 +108,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: backfill, stop between a day's two tables, resume, and count each day."""
     warehouse, saved = new_warehouse(spark, track_origin=True), responses(spark, data_dir, WINDOW)
-    last_days = pending_days(saved, warehouse)[-2:]
-    backfill(saved, warehouse, should_stop=lambda day, spec: day in last_days and spec == DETAILS)
+    last_day = max(pending_days(saved, warehouse), default=None)
+    backfill(saved, warehouse, should_stop=lambda days, spec: last_day in days and spec == DETAILS)
 
     restarted = warehouse.reopened()
     backfill(saved, restarted)

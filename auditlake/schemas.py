@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.text import sql_string
@@ -61,9 +61,14 @@ class Partitioning:
     def value(self) -> Column:
         return self.derive(F.col(self.source))
 
-    def holds(self, values: Collection[str]) -> Column:
-        """Whether a row that is not stored yet belongs to one of the given partitions."""
-        return self.value.cast("string").isin(sorted(values))
+    def is_one_of(self, values: Collection[str]) -> str:
+        """The SQL condition on the partition column that selects the given partitions."""
+        literals = [f"CAST({sql_string(value)} AS {self.type})" for value in sorted(values)]
+        return f"{self.column} IN ({', '.join(literals)})" if literals else "false"
+
+    def only(self, rows: DataFrame, values: Collection[str]) -> DataFrame:
+        """Of rows that are not stored yet, those that belong to the given partitions."""
+        return rows.withColumn(self.column, self.value).where(self.is_one_of(values)).drop(self.column)
 
 
 def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 4096) -> Partitioning:

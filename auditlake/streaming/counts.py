@@ -98,8 +98,7 @@ def keep_recent_counts(
         weeks = [date.fromisoformat(week) for week in seen.partitions_of(batch)]
         affected = {str(week + shift * WEEK) for week in weeks for shift in (-1, 0)}
         needed = affected | {str(week + WEEK) for week in weeks}
-        recounted = sliding_counts(seen.rows(needed)).where(RECENT_COUNTS.partitioning.holds(affected))
-        counts.replace(recounted, affected)
+        counts.replace(RECENT_COUNTS.partitioning.only(sliding_counts(seen.rows(needed)), affected), affected)
 
     stream = _sightings(headers, warehouse.settings.environment)
     return start_stream(stream, warehouse, "recent_counts", apply_batch, interval)

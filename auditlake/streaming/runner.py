@@ -29,7 +29,7 @@ def start_stream(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # What the last batch replaced was left until now for readers that were still using it.
         warehouse.remove_own_retired_folders()
-        apply_batch(rows, f"{name}-{batch_id}")
+        apply_batch(rows, f"{name}#{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

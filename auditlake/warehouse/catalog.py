@@ -25,13 +25,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self.folder = Folder(spark, location).qualified()
+        self.folder = Folder(spark, location)
         self.database = f"`{settings.database}`"
         self._tables: dict[str, StoredTable] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.folder.path)}"
         )
-        registered = Folder(spark, spark.catalog.getDatabase(self.database).locationUri).qualified()
+        registered = Folder(spark, spark.catalog.getDatabase(self.database).locationUri)
         if registered.path != self.folder.path:
             raise ValueError(f"database {settings.database} already lies at {registered.path}")
 
@@ -86,7 +86,7 @@ class Warehouse:
         All rows are written and checked before any become visible; then the tables commit in the
         order given. Repeating a stopped load under its ``load_id`` completes it exactly once.
         """
-        pending = [spec for spec in rows if not self.table(spec).has_load(load_id)]
+        pending = [spec for spec in rows if load_id not in self.table(spec).loads()]
         drafts = side_by_side(self.spark, lambda spec: self.table(spec).draft(rows[spec]), pending)
         for spec, draft in zip(pending, drafts):
             self.table(spec).commit_append(draft, load_id)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.times import instant_sql
 from auditlake.schemas import Field, TableSpec
 
 
@@ -16,14 +14,8 @@ class NullValuesError(ValueError):
     """A write was refused because required columns hold nulls."""
 
 
-def with_defaults(
-    rows: DataFrame,
-    spec: TableSpec,
-    environment: str,
-    load_time: datetime | None = None,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The table's columns in table order, then those in ``keep``.
+def with_defaults(rows: DataFrame, spec: TableSpec, environment: str) -> DataFrame:
+    """The table's columns in table order.
 
     A column that the rows lack takes its default, or null. A null that they hold stays null.
     """
@@ -32,9 +24,9 @@ def with_defaults(
     def value(field: Field) -> str:
         if field.name in present:
             return field.name
-        return field.default.sql(environment, instant_sql(load_time)) if field.default else "NULL"
+        return field.default.sql(environment) if field.default else "NULL"
 
-    return rows.selectExpr(*[f"CAST({value(f)} AS {f.type}) AS {f.name}" for f in spec.fields], *keep)
+    return rows.selectExpr(*[f"CAST({value(f)} AS {f.type}) AS {f.name}" for f in spec.fields])
 
 
 def null_counts(spec: TableSpec) -> list[Column]:

@@ -8,14 +8,12 @@ retried doubles its rows. So every write here takes three steps:
 3. The catalog is pointed at those folders with ``ALTER TABLE``.
 
 A stop before step 2 changes nothing, and step 3 is finished by whoever opens the table next. That
-also restores the table in a session whose catalog is not persistent. A table has one writer at a
-time.
+also restores the table in a session whose catalog is not persistent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,32 +31,22 @@ from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defa
 _WHOLE = ""
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of their table."""
-
-    folder: Folder
-    row_count: int | None = None
-
-    def part(self, column: str, value: object) -> Draft:
-        """The rows with one value of the column by which the draft was split."""
-        return Draft(self.folder / f"{column}={value}")
-
-
 class StoredTable:
-    """One table of a warehouse. Partition values are given as text, such as ``2024-01-30``."""
+    """One table of a warehouse, with one writer at a time.
 
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, name: str, folder: Folder, environment: str
-    ) -> None:
+    Partition values are given as text, such as ``2024-01-30``. A write can be given a ``load_id``;
+    if the table has already taken that load, the write is skipped, so a retry adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, folder: Folder, environment: str) -> None:
         self.spark = spark
         self.spec = spec
         self.name = name
         self.folder = folder
         self.environment = environment
         self._commits = Commits(folder)
+        self._published = Commit()
         self._own_folders: dict[str, Folder] = {}
-        self._published = 0
 
     def create(self) -> None:
         """Create the table if it is absent, and finish a write that was stopped after its commit."""
@@ -74,7 +62,9 @@ class StoredTable:
                            'clustered_by' = '{",".join(self.spec.cluster_by)}',
                            'commits' = '0')
         """)
-        self._publish()
+        if self._commits.last.number:
+            self._published = self._commits.numbered(int(self.catalog_property("commits")))
+            self._publish()
 
     def catalog_property(self, key: str) -> str:
         """A property of the table as the catalog holds it."""
@@ -83,11 +73,11 @@ class StoredTable:
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without the helper column of the partitioning."""
         stored = self.spark.table(self.name)
+        if not (partitioning := self.spec.partitioning):
+            return stored
         if partitions is not None:
-            partitioning = self.spec.partitioning
-            values = [f"CAST({sql_string(value)} AS {partitioning.type})" for value in partitions]
-            stored = stored.where(f"{partitioning.column} IN ({', '.join(values) or 'NULL'})")
-        return stored.select(self.spec.columns)
+            stored = stored.where(partitioning.is_one_of(partitions))
+        return stored.drop(partitioning.column)
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Rows from ``start`` to just before ``end``, reading only the partitions in that range.
@@ -105,11 +95,11 @@ class StoredTable:
         if end is not None:
             bound = instant(end)
             stored = stored.where((time < bound) & (partition <= partitioning.derive(bound)))
-        return stored.select(self.spec.columns)
+        return stored.drop(partitioning.column)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows."""
-        return sorted(self._commits.last().live)
+        return sorted(self._commits.last.live)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that rows belong to: days, or one of a fixed number of id blocks."""
@@ -117,44 +107,36 @@ class StoredTable:
         return {value for (value,) in values.collect()}
 
     def loads(self) -> set[str]:
-        """The load ids of all writes that were committed."""
-        return self._commits.load_ids()
+        """The ids of the loads that the table has taken."""
+        self._commits.catch_up()
+        self._publish()
+        return set(self._commits.last.loads)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows. A ``load_id`` that was committed before is skipped, so a retry adds nothing."""
-        if not self.has_load(load_id):
+        """Add rows."""
+        if load_id is None or load_id not in self.loads():
             self.commit_append(self.draft(rows), load_id)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: str | None = None
     ) -> None:
         """Replace all rows, or those of some partitions. ``rows`` may read this very table."""
-        if not self.has_load(load_id):
+        if load_id is None or load_id not in self.loads():
             self.commit_replace(self.draft(rows), partitions, load_id)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the others."""
-        live = self._commits.last().live
-        self._commit(Commit({v: path for v, path in live.items() if v not in partitions}), None)
+        self._commit({value: path for value, path in self._commits.last.live.items() if value not in partitions})
 
-    def has_load(self, load_id: str | None) -> bool:
-        """Whether a load was committed. If so, it is also made sure to be visible."""
-        if load_id is None or load_id not in self.loads():
-            return False
-        self._publish()
-        return True
-
-    def draft(self, rows: DataFrame, split_by: str | None = None, by_range: bool = False) -> Draft:
+    def draft(self, rows: DataFrame, by_range: bool = False) -> Folder:
         """Fill defaults and write rows in the table's layout, without making them visible.
 
-        ``split_by`` names an extra column whose values will be committed one by one, so that many
-        loads share a single pass. ``by_range`` gives each file its own range of the clustering
-        columns, at the price of a sampling pass. A null in a required column raises
+        ``by_range`` gives each file its own range of the clustering columns, at the price of a
+        sampling pass. A null in a required column raises
         :class:`~auditlake.warehouse.constraints.NullValuesError`.
         """
-        extra = [split_by] if split_by else []
-        rows = with_defaults(rows, self.spec, self.environment, keep=extra)
-        folders = list(extra)
+        rows = with_defaults(rows, self.spec, self.environment)
+        folders = []
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.column, partitioning.value)
             folders.append(partitioning.column)
@@ -168,37 +150,42 @@ class StoredTable:
         if order:
             rows = rows.sortWithinPartitions(*order)
 
-        folder, written = self.folder.fresh("data"), Observation()
-        counted = rows.observe(written, F.count("*").alias("row count"), *null_counts(self.spec))
-        counted.write.partitionBy(*folders).parquet(folder.path)
-        counts = dict(written.get)
-        row_count = counts.pop("row count")
-        refuse_nulls(self.spec, counts)
-        return Draft(folder, row_count)
+        draft, nulls = self.folder.fresh("data"), Observation()
+        try:
+            rows.observe(nulls, *null_counts(self.spec)).write.partitionBy(*folders).parquet(draft.path)
+            refuse_nulls(self.spec, nulls.get)
+        except Exception:
+            draft.remove()
+            raise
+        return draft
+
+    def read_draft(self, draft: Folder) -> DataFrame:
+        """The rows of a draft, for a job that has more to derive from them before it commits."""
+        return self.spark.read.schema(self.spec.schema).parquet(draft.path, recursiveFileLookup=True)
 
-    def commit_append(self, draft: Draft, load_id: str | None = None) -> None:
+    def commit_append(self, draft: Folder, *load_ids: str | None) -> None:
         """Add a draft's rows to the table."""
-        live, added = self._commits.last().live, self._folders_of(draft)
-        incoming = {value: path for value, path in added.items() if value in live}
-        self._commit(Commit(added | live, incoming), load_id)
+        self._commits.catch_up()
+        live, added = self._commits.last.live, self._folders_of(draft)
+        self._commit(added | live, {value: path for value, path in added.items() if value in live}, load_ids)
 
-    def commit_replace(
-        self, draft: Draft, partitions: Collection[str] | None = None, load_id: str | None = None
-    ) -> None:
-        """Put a draft's rows in the place of all rows, or of those in some partitions."""
-        live, added = self._commits.last().live, self._folders_of(draft)
-        if partitions is None:
-            live = {}
-        elif stray := sorted(set(added) - set(partitions)):
-            raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {stray}")
-        kept = {value: path for value, path in live.items() if value not in partitions}
-        self._commit(Commit(kept | added), load_id)
+    def commit_replace(self, draft: Folder, partitions: Collection[str] | None, *load_ids: str | None) -> None:
+        """Put a draft's rows in the place of those in some partitions, or of all rows.
+
+        This would undo what another job has written since the table was opened, so it then raises
+        :class:`~auditlake.warehouse.commits.ConcurrentWriteError`.
+        """
+        kept, added = {}, self._folders_of(draft)
+        if partitions is not None:
+            if stray := sorted(set(added) - set(partitions)):
+                raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {stray}")
+            kept = {value: path for value, path in self._commits.last.live.items() if value not in partitions}
+        self._commit(kept | added, load_ids=load_ids)
 
     def remove_own_retired_folders(self) -> None:
         """Delete the folders that this object wrote and that the table no longer reads."""
         self._publish()
-        live = set(self._commits.last().live.values())
-        for path in set(self._own_folders) - live:
+        for path in set(self._own_folders) - set(self._commits.last.live.values()):
             self._own_folders.pop(path).remove()
 
     def _column_ddl(self, column: Field) -> str:
@@ -206,33 +193,35 @@ class StoredTable:
         default = f" DEFAULT {column.default.sql(self.environment)}" if column.default else ""
         return f"{column.name} {column.type}{not_null}{default}"
 
-    def _folders_of(self, draft: Draft) -> dict[str, str]:
+    def _folders_of(self, draft: Folder) -> dict[str, str]:
+        folders = {_WHOLE: draft}
         if self.spec.partitioning:
-            folders = {name.partition("=")[2]: draft.folder / name for name in draft.folder.names()}
-        else:
-            draft.folder.make()
-            folders = {_WHOLE: draft.folder}
+            folders = {name.partition("=")[2]: draft / name for name in draft.names()}
         paths = {value: f.path.removeprefix(f"{self.folder.path}/") for value, f in folders.items()}
         self._own_folders |= {paths[value]: folder for value, folder in folders.items()}
         return paths
 
-    def _commit(self, commit: Commit, load_id: str | None) -> None:
+    def _commit(
+        self, live: dict[str, str], incoming: dict[str, str] | None = None, load_ids: Collection[str | None] = ()
+    ) -> None:
         self._publish()
-        self._commits.add(commit, load_id)
+        self._commits.add(live, incoming or {}, [load_id for load_id in load_ids if load_id])
         self._publish()
 
     def _publish(self) -> None:
         """Bring the catalog up to the last commit. Every step of this is safe to repeat."""
-        count = self._commits.count()
-        if count == self._published:
+        last = self._commits.last
+        if last.number == self._published.number:
             return
-        shown, last = self._commits.last(int(self.catalog_property("commits"))), self._commits.last()
-        for value, path in last.incoming.items():
-            (self.folder / path).move_files_to(self.folder / last.live[value])
-        self._repoint(shown.live, last.live)
-        self._alter(f"SET TBLPROPERTIES ('commits' = '{count}')")
+
+        def move_in(value: str) -> None:
+            (self.folder / last.incoming[value]).move_files_to(self.folder / last.live[value])
+
+        side_by_side(self.spark, move_in, last.incoming)
+        self._repoint(self._published.live, last.live)
+        self._alter(f"SET TBLPROPERTIES ('commits' = '{last.number}')")
         self.spark.catalog.refreshTable(self.name)
-        self._published = count
+        self._published = last
 
     def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
         def location(value: str) -> str:

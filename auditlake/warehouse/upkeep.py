@@ -41,7 +41,7 @@ def expire_days(table: StoredTable, retention_days: int, clock: datetime | None
     """Drop the days that are past their retention, and return them. No row is read or rewritten.
 
     Their files are deleted if this run wrote them. Files from earlier runs are only detached and
-    show up in :meth:`~auditlake.warehouse.table.StoredTable.retired_folders`.
+    show up in :meth:`~auditlake.warehouse.catalog.Warehouse.retired_folders`.
     """
     first_day = first_retained_day(retention_days, clock).isoformat()
     # Days sort as text, except that years beyond 9999 are written with a leading plus.
@@ -105,7 +105,7 @@ def compact_copies(table: StoredTable) -> DataFrame:
             if not repeated.isEmpty():
                 table.replace(distinct)
         elif touched := table.partitions_of(repeated):
-            table.replace(distinct.where(table.spec.partitioning.holds(touched)), touched)
+            table.replace(table.spec.partitioning.only(distinct, touched), touched)
 
         before = distinct.groupBy("environment").agg(
             F.sum("copies").alias("rows_before"),
@@ -126,7 +126,7 @@ def write_clustered(table: StoredTable, rows: DataFrame | None = None) -> None:
     Every write sorts within its files, but the files of different loads overlap. After this
     rewrite a lookup by the clustering columns can skip all but a few of them.
     """
-    table.commit_replace(table.draft(table.rows() if rows is None else rows, by_range=True))
+    table.commit_replace(table.draft(table.rows() if rows is None else rows, by_range=True), None)
 
 
 def cluster_ranges(table: StoredTable) -> DataFrame:

@@ -64,8 +64,8 @@ def run_with_crashes(start, specs, folder, warehouse, monkeypatch) -> None:
     """Die right after each table's commit in turn, and restart until the batch gets through."""
     add, crashed = Commits.add, set()
 
-    def add_and_die(commits, commit, load_id):
-        add(commits, commit, load_id)
+    def add_and_die(commits, *state):
+        add(commits, *state)
         if commits._folder.path not in crashed:
             crashed.add(commits._folder.path)
             raise Stopped
