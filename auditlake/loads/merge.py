@@ -45,33 +45,26 @@ def fetched_rows(
         yield rows
 
 
-def merged_header_days(table: StoredTable, headers: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The days of a table of current headers that new versions affect, and their rows afterwards.
+def upsert_headers(headers: DataFrame, warehouse: Warehouse) -> None:
+    """Keep the latest version of each observation, rewriting only the days that can change.
 
     A version affects its own day and, since it may move the observation, the day of the version it
-    replaces. Stale versions affect nothing. Finding these days reads four narrow columns.
+    replaces. Stale versions affect nothing. Finding these days takes one pass over four narrow
+    columns of the table, which is not shuffled unless the incoming rows are many.
     """
-    headers = headers.select(table.spec.columns)
-    stored = table.rows().select(
-        *OBSERVATION_KEY, F.struct("last_updated", "observation_date").alias("stored")
-    )
-    contenders = split_join(headers, stored, OBSERVATION_KEY, "left").where(
-        F.col("stored").isNull() | (F.col("last_updated") >= F.col("stored.last_updated"))
-    )
-    dates = F.explode(F.array("observation_date", "stored.observation_date"))
-    days = table.partitions_of(contenders.select(dates.alias("observation_date")).dropna())
-    return latest(table.rows(days).unionByName(contenders.drop("stored")), *OBSERVATION_KEY), days
-
-
-def upsert_headers(headers: DataFrame, warehouse: Warehouse) -> None:
-    """Keep the latest version of each observation, rewriting only the days that can change."""
     table = warehouse.table(CURRENT_HEADERS)
+    headers = headers.select(table.spec.columns)
     if not table.partitions():
-        table.replace(latest(headers.select(table.spec.columns), *OBSERVATION_KEY))
+        table.replace(latest(headers, *OBSERVATION_KEY))
         return
-    merged, days = merged_header_days(table, headers)
-    if days:
-        table.replace(merged, days)
+    stored = table.rows().select(*OBSERVATION_KEY, F.struct("last_updated", "observation_date").alias("stored"))
+    with staged(split_join(stored, headers.select(*OBSERVATION_KEY).distinct(), OBSERVATION_KEY, "semi")) as known:
+        contenders = split_join(headers, known, OBSERVATION_KEY, "left").where(
+            "stored IS NULL OR last_updated >= stored.last_updated"
+        )
+        dates = F.explode(F.array("observation_date", "stored.observation_date"))
+        if days := table.partitions_of(contenders.select(dates.alias("observation_date")).dropna()):
+            table.replace(latest(table.rows(days).unionByName(contenders.drop("stored")), *OBSERVATION_KEY), days)
 
 
 def replace_answers(answers: DataFrame, warehouse: Warehouse) -> None:
@@ -90,13 +83,10 @@ def replace_answers(answers: DataFrame, warehouse: Warehouse) -> None:
 
     # Stored rows win against the very fetch that they came from, so a repeat changes nothing.
     fetch = F.struct("fetched_at", "response_id", "is_stored")
-    winners = (
-        incoming.union(stored.where(F.col("response_id").isNotNull()))
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max(fetch).alias("winner"))
-    )
-    merged = split_join(stored.union(incoming.distinct()), winners, OBSERVATION_KEY, "left")
-    table.replace(merged.where(F.col("winner").isNull() | (fetch == F.col("winner"))), blocks)
+    fetched = incoming.union(stored.where("response_id IS NOT NULL"))
+    with staged(fetched.groupBy(*OBSERVATION_KEY).agg(F.max(fetch).alias("winner"))) as winners:
+        merged = split_join(stored.union(incoming.distinct()), winners, OBSERVATION_KEY, "left")
+        table.replace(merged.where(F.col("winner").isNull() | (fetch == F.col("winner"))), blocks)
 
 
 def upsert_tracers(tracers: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -30,29 +30,11 @@ from auditlake.schemas import (
     SUMMARY,
     TRACERS,
 )
-from auditlake.scratch import materialize, scratch_folder
-from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW, http_ok
-from auditlake.sources.fetch import fetch_snapshots, fetch_windows
-from auditlake.sources.service import RecordedService
+from auditlake.scratch import materialize
+from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW
 from auditlake.warehouse.catalog import Warehouse
 
 
-def source_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make one call per window request and site, with the saved responses as the service."""
-    service = RecordedService(table(spark, data_dir, WINDOW.responses))
-    requests = table(spark, data_dir, LOAD_REQUESTS)
-    answers = fetch_windows(requests, service, scratch_folder(spark, "answers").path)
-    return _outcomes(answers, "request_id", "site_id", "from_date", "thru_date")
-
-
-def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the summary of each day on which it was asked for, from the saved responses."""
-    service = RecordedService(table(spark, data_dir, SNAPSHOT.responses))
-    requests = table(spark, data_dir, LOAD_REQUESTS)
-    answers = fetch_snapshots(requests, service, scratch_folder(spark, "answers").path)
-    return _outcomes(answers, "request_id", "snapshot_id", "hco_id")
-
-
 def summary_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after every loadable snapshot has replaced it in turn."""
     warehouse = fill(new_warehouse(spark), data_dir, SUMMARY)
@@ -190,8 +172,3 @@ def _load_windows(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = fill(new_warehouse(spark), data_dir, *WINDOW.tables)
     append_responses(responses(spark, data_dir, WINDOW), WINDOW, warehouse)
     return warehouse
-
-
-def _outcomes(answers: DataFrame, *call: str) -> DataFrame:
-    body = F.when(http_ok(), F.col("body"))
-    return answers.select(*call, "response_id", "http_status", http_ok().alias("ok"), body.alias("body"))

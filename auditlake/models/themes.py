@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from auditlake.audits import Audits, is_finding, is_scorable, with_header
 from auditlake.functions.times import utc_month
 from auditlake.operators.joins import split_join
-from auditlake.scratch import materialize_and_measure
+from auditlake.scratch import materialize, materialize_and_measure
 
 NO_THEME = "(other)"
 
@@ -43,15 +43,15 @@ def finding_themes(audits: Audits, min_findings: int = 5, min_lift: float = 3.0)
     mentions = comments.select(*check, "failed", F.explode_outer("phrases").alias("phrase"))
     in_findings, in_passes = F.col("in_findings"), F.col("in_passes")
     stands_out = in_findings * float(seen["passes"]) >= min_lift * seen["findings"] * in_passes
-    themes = (
+    themes = materialize(
         mentions.groupBy("phrase")
         .agg(F.count_if("failed").alias("in_findings"), F.count_if(~F.col("failed")).alias("in_passes"))
         .where((in_findings >= min_findings) & stands_out)
         .select("phrase", F.col("phrase").alias("theme"))
     )
-    tagged = split_join(mentions.where("failed"), themes, "phrase", "left").select(*check, "theme").distinct()
-    themed = tagged.where(F.col("theme").isNotNull())
-    findings = themed.union(split_join(tagged, themed, check, "anti").fillna({"theme": NO_THEME}))
+    tagged = split_join(mentions.where("failed"), themes, "phrase", "left").select(*check, "theme")
+    unthemed = tagged.groupBy(*check).agg(F.count("theme").alias("themes")).where("themes = 0")
+    findings = tagged.where("theme IS NOT NULL").distinct().union(unthemed.select(*check, F.lit(NO_THEME)))
     return (
         with_header(findings, audits.site_headers, "site_id", utc_month("observation_date").alias("month"))
         .groupBy("site_id", "month", "theme")

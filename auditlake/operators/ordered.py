@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BEFORE = (Window.unboundedPreceding, -1)
+from auditlake.functions.times import DAY, time_slot
 
 
 @dataclass(frozen=True)
@@ -21,58 +21,72 @@ class Scan:
     """An aggregate over the rows that come before a row, or after it if ``backward``."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
     backward: bool = False
-
-    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.backward else F.asc
-        window = Window.partitionBy(*group).orderBy(*map(direction, order))
-        return self.aggregate(value).over(window.rowsBetween(*_BEFORE))
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    if_none: int | None = None
 
 
 def sum_before(value: Column) -> Scan:
     """The sum over earlier rows, 0 for the first."""
-    return Scan(value, F.sum, _add)
+    return Scan(value, F.sum, if_none=0)
 
 
 def sum_after(value: Column) -> Scan:
     """The sum over later rows, 0 for the last."""
-    return Scan(value, F.sum, _add, backward=True)
+    return Scan(value, F.sum, backward=True, if_none=0)
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value of earlier rows: the previous one, if it grows along the order."""
-    return Scan(value, F.max, F.greatest)
+    return Scan(value, F.max)
 
 
 def min_after(value: Column) -> Scan:
     """The least value of later rows: the next one, if it grows along the order."""
-    return Scan(value, F.min, F.least, backward=True)
+    return Scan(value, F.min, backward=True)
 
 
-def with_scans(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, computed within each group of ``keys``. Null keys form a group."""
-    blocked = rows.withColumn("block", F.struct(*keys, bucket.alias("bucket")))
-    summaries = blocked.groupBy("block").agg(
-        *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
+def with_scans(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **scans: Scan) -> DataFrame:
+    """Add one column per scan, computed within each group of ``keys``. Null keys form a group.
+
+    What the other buckets contribute enters each bucket as one extra row ahead of its own.
+    """
+
+    def scanned(group: Sequence[str], along: Sequence[str]) -> dict[str, Column]:
+        columns = {}
+        for name, scan in scans.items():
+            window = Window.partitionBy(*group).orderBy("is_own", *map(F.desc if scan.backward else F.asc, along))
+            so_far = scan.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+            columns[name] = F.coalesce(so_far, F.lit(scan.if_none))
+        return columns
+
+    values = {name: scan.value for name, scan in scans.items()}
+    own = rows.withColumns({"bucket": bucket, "is_own": F.lit(True), **values})
+    carried = (
+        own.groupBy(*keys, "bucket")
+        .agg(F.lit(False).alias("is_own"), *[scan.aggregate(name).alias(name) for name, scan in scans.items()])
+        .withColumns(scanned(keys, ["bucket"]))
+    )
+    return (
+        own.unionByName(carried, allowMissingColumns=True)
+        .withColumns(scanned([*keys, "bucket"], order))
+        .where("is_own")
+        .drop("bucket", "is_own")
     )
-    group = [f"block.{key}" for key in keys]
-    carried = summaries.select(
-        "block",
-        *[scan.over(F.col(name), group, ["block.bucket"]).alias(name) for name, scan in scans.items()],
+
+
+def with_value_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Give each event the ``value`` of its key's latest version at or before the event's ``time``.
+
+    Events and versions are put on one timeline, so no event is paired with more than one version.
+    Of versions with equal times the greatest value counts. Before the first version it is null.
+    """
+    changes = versions.select(*keys, time, value).distinct().withColumn("version", F.struct(time, value))
+    timeline = events.withColumn("is_event", F.lit(True)).unionByName(
+        changes.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
-    results = {
-        name: scan.combine(F.col(name), scan.over(scan.value, ["block"], order))
-        for name, scan in scans.items()
-    }
-    return blocked.join(carried, "block").withColumns(results).drop("block")
+    scanned = with_scans(timeline, keys, [time, "is_event"], time_slot(time, DAY), last=max_before(F.col("version")))
+    return scanned.where("is_event").select(*events.columns, f"last.{value}")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, bucket_width: float) -> DataFrame:

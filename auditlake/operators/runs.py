@@ -5,8 +5,8 @@ there has been one. A single check is a segment, and neighbouring segments fold
 Folding first within each time slot and then across slots means that no task ever holds a key's
 whole history, only one slot of it or at most two segments per slot.
 
-Segment columns, besides the keys: ``start`` (time and id of the first check), ``failures``,
-``last_failed_at`` and ``closed_at``.
+Segment columns, besides the keys: ``started_at`` and ``first_id`` (of the first check),
+``failures``, ``last_failed_at`` and ``closed_at``.
 """
 
 from __future__ import annotations
@@ -20,57 +20,51 @@ from pyspark.sql import functions as F
 from auditlake.functions.times import HOUR, time_slot
 
 
-def failure_runs(
-    checks: DataFrame, keys: Sequence[str], time: str, identifier: str, failed: Column
-) -> DataFrame:
+def failure_runs(checks: DataFrame, keys: Sequence[str], time: str, identifier: str, failed: Column) -> DataFrame:
     """One segment per maximal run of failures, with checks ordered by time, then identifier."""
     return join_segments(slot_segments(checks, keys, time, identifier, failed), keys)
 
 
 def slot_segments(
-    checks: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    identifier: str,
-    failed: Column,
-    slot: timedelta = HOUR,
+    checks: DataFrame, keys: Sequence[str], time: str, identifier: str, failed: Column, slot: timedelta = HOUR
 ) -> DataFrame:
     """Fold checks within time slots. ``at_edge`` marks segments that may continue outside theirs."""
     singles = checks.select(
         *keys,
-        F.struct(F.col(time).alias("time"), F.col(identifier).alias("id")).alias("start"),
+        F.col(time).alias("started_at"),
+        F.col(identifier).alias("first_id"),
         failed.cast("bigint").alias("failures"),
         F.when(failed, F.col(time)).alias("last_failed_at"),
         F.when(~failed, F.col(time)).alias("closed_at"),
     )
-    at_edge = (F.col("closed_before") == 0) | F.col("closed_at").isNull()
     return (
-        _fold(singles, keys, time_slot("start.time", slot))
-        .withColumn("at_edge", at_edge)
-        .where(F.col("at_edge") | (F.col("failures") > 0))
+        _fold(singles, keys, time_slot("started_at", slot))
+        .withColumn("at_edge", F.expr("closed_before = 0 OR closed_at IS NULL"))
+        .where("at_edge OR failures > 0")
         .drop("closed_before")
     )
 
 
 def join_segments(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold :func:`slot_segments` into whole runs. Only a key's edge segments need to meet."""
-    runs = _fold(segments, keys, F.when(~F.col("at_edge"), F.col("start")))
-    return runs.where(F.col("failures") > 0).drop("closed_before")
+    runs = _fold(segments, keys, F.when(~F.col("at_edge"), F.col("first_id")))
+    return runs.where("failures > 0").drop("closed_before")
 
 
 def _fold(segments: DataFrame, keys: Sequence[str], scope: Column) -> DataFrame:
     """Within each key and scope, merge every stretch of segments up to the next closed one."""
-    earlier = (
-        Window.partitionBy(*keys, "scope")
-        .orderBy("start.time", "start.id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_time = Window.partitionBy(*keys, "scope").orderBy("started_at", "first_id")
+    position = {
+        "closed_before": F.count("closed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+        "is_first": F.lag(F.col("closed_at").isNotNull(), default=True).over(in_time),
+    }
     return (
         segments.withColumn("scope", scope)
-        .withColumn("closed_before", F.count("closed_at").over(earlier))
+        .withColumns(position)
         .groupBy(*keys, "scope", "closed_before")
         .agg(
-            F.min("start").alias("start"),
+            F.min("started_at").alias("started_at"),
+            F.max_by("first_id", "is_first").alias("first_id"),
             F.sum("failures").alias("failures"),
             F.max("last_failed_at").alias("last_failed_at"),
             F.max("closed_at").alias("closed_at"),

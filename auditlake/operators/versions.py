@@ -26,3 +26,9 @@ def latest(rows: DataFrame, *keys: str) -> DataFrame:
     """
     winners = rows.groupBy(*keys).agg(F.max(version_of(rows.columns, keys)).alias("version"))
     return winners.select([c if c in keys else f"version.{c}" for c in rows.columns])
+
+
+def changed_columns(new: str, old: str, columns: Sequence[str]) -> Column:
+    """The names of the fields in which two structs differ, joined by commas. Null equals null."""
+    names = ", ".join(f"IF({new}.{column} <=> {old}.{column}, NULL, '{column}')" for column in columns)
+    return F.expr(f"concat_ws(',', {names})")

@@ -2,5 +2,8 @@
 
 A plan reads the folder's tables and never changes them. One that writes does so in a warehouse of
 its own under ``spark.checkpoint.dir`` and returns what it reads back, so plans also serve as dry
-runs and as worked examples. Where SQL can state a plan's result, ``sql/<plan>.sql`` does.
+runs and as worked examples.
+
+Each package keeps its plans in ``plans.py``, and in ``sql/<plan>.sql`` a plain statement of their
+results. This package holds what the plans share, and the single steps that they are made of.
 """

@@ -8,15 +8,14 @@ tests hold every plan to its statement. A file can build on others by naming the
 from __future__ import annotations
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {file.stem: file for file in Path(__file__).parents[1].glob("*/sql/*.sql")}
 
 
 def has_statement(plan: str) -> bool:
     """Whether SQL can state the result of the plan with this name."""
-    return (_FOLDER / f"{plan}.sql").is_file()
+    return plan in _FILES
 
 
 def statement(plan: str) -> str:
@@ -24,7 +23,7 @@ def statement(plan: str) -> str:
     texts: dict[str, str] = {}
 
     def gather(name: str) -> None:
-        text = _file(name).read_text(encoding="utf-8")
+        text = _FILES[name].read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE))):
             gather(used)
         texts.setdefault(name, text)
@@ -32,7 +31,3 @@ def statement(plan: str) -> str:
     gather(plan)
     expressions = ",\n".join(f'"{name}" AS (\n{text})' for name, text in texts.items())
     return f'WITH {expressions}\nSELECT * FROM "{plan}"'
-
-
-def _file(name: str) -> Traversable:
-    return _FOLDER / f"{name}.sql" if has_statement(name) else _FOLDER / "shared" / f"{name}.sql"

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from auditlake.audits import Audits
 from auditlake.functions.json_values import type_name
 from auditlake.functions.times import DAY, utc_day
-from auditlake.sources.envelopes import FAULTS, WINDOW, Feed, is_sound, judge, raw_records
+from auditlake.schemas import HEADERS
+from auditlake.scratch import materialize
+from auditlake.sources.envelopes import FAULTS, WINDOW, Feed, is_sound, judge, raw_records, sound_rows
 
 
 def feed_health_daily(responses: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -94,6 +96,36 @@ def fetch_coverage_gaps(
     )
 
 
+def fetch_yield_daily(audits: Audits, window_responses: DataFrame) -> DataFrame:
+    """Per day of fetch: how many of the loadable headers bring news, and how many are repeats.
+
+    Windows overlap so that late entries are not missed, and an appending load stores every repeat.
+    This shows what the overlap costs and gains. A version, that is an id with its ``last_updated``,
+    is news on the first day on which it was fetched, unless it is stored already.
+    """
+    loadable = sound_rows(judge(window_responses, WINDOW, audits.environment), HEADERS, "fetched_at")
+    version = ["observation_id", "last_updated"]
+    fetched = materialize(audits.in_environment(loadable).select(*version, utc_day("fetched_at").alias("fetch_day")))
+
+    first_seen = [F.min("fetch_day").alias("fetch_day"), F.max("is_stored").alias("is_stored")]
+    stored = audits.headers.select(*version, F.lit(True).alias("is_stored"))
+    versions = fetched.unionByName(stored, allowMissingColumns=True).groupBy(*version).agg(*first_seen)
+    observations = versions.groupBy("observation_id").agg(*first_seen)
+    kind = F.col("kind")
+    return (
+        fetched.select("fetch_day", F.lit("row").alias("kind"))
+        .union(versions.where("is_stored IS NULL").select("fetch_day", F.lit("version")))
+        .union(observations.where("is_stored IS NULL").select("fetch_day", F.lit("observation")))
+        .groupBy("fetch_day")
+        .agg(
+            F.count_if(kind == "row").alias("header_rows"),
+            F.count_if(kind == "observation").alias("new_observations"),
+            (F.count_if(kind == "version") - F.count_if(kind == "observation")).alias("new_revisions"),
+            (F.count_if(kind == "row") - F.count_if(kind == "version")).alias("repeats"),
+        )
+    )
+
+
 def schema_drift_report(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """The fields and JSON types that records really have, and whether their table declares them."""
     records = [raw_records(rows, feed, "response_id", "fetched_at") for feed, rows in responses.items()]

@@ -1,4 +1,4 @@
-"""Checks of a data folder's requests, settings, responses and stored tables."""
+"""Checks of a data folder's responses and stored tables."""
 
 from __future__ import annotations
 
@@ -9,56 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlake.functions.times import DAY, as_utc
 from auditlake.plans.context import CLOCK, production, responses, table
 from auditlake.quality import feeds, tables
-from auditlake.schemas import CONFIG_DOCUMENTS, LOAD_REQUESTS
 from auditlake.sources.data_folder import DataFolder
 from auditlake.sources.envelopes import FEEDS, WINDOW
-from auditlake.validation import settings_documents as documents
-from auditlake.validation.requests import refused_requests
-
-
-def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loader requests that are unreadable or lack a required key."""
-    return refused_requests(table(spark, data_dir, LOAD_REQUESTS))
-
-
-def validate_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings documents without a project, a dataset or an environment."""
-    return documents.empty_essentials(table(spark, data_dir, CONFIG_DOCUMENTS))
-
-
-def validate_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings that are present but of the wrong type."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), documents.type_rules())
-
-
-def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing key and wrong type in the settings documents."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), documents.structure_rules())
-
-
-def validate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings documents whose retention is out of range."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), [documents.retention_rule()])
-
-
-def validate_enum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings documents that name an unknown environment."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), [documents.environment_rule()])
-
-
-def validate_list_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings documents with too few or too many clustering columns."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), [documents.clustering_rule()])
-
-
-def validate_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every setting that breaks a range, allowed-value or list-size rule."""
-    return documents.violations(table(spark, data_dir, CONFIG_DOCUMENTS), documents.value_rules())
-
-
-def validate_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each settings document."""
-    return documents.verdicts(table(spark, data_dir, CONFIG_DOCUMENTS))
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +30,11 @@ def fetch_coverage_gaps(spark: SparkSession, data_dir: str, clock: datetime = CL
     return feeds.fetch_coverage_gaps(production(spark, data_dir), fetched, yesterday.replace(day=1), yesterday)
 
 
+def fetch_yield_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's fetched headers are new, revised or repeated."""
+    return feeds.fetch_yield_daily(production(spark, data_dir), responses(spark, data_dir, WINDOW))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the source really sends."""
     return feeds.schema_drift_report({feed: responses(spark, data_dir, feed) for feed in FEEDS})
@@ -93,6 +50,11 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.summary_reconciliation(production(spark, data_dir))
 
 
+def environment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master data of other environments that does not match production."""
+    return tables.environment_drift(DataFolder(spark, data_dir).read)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every stored column."""
     return tables.column_profile(DataFolder(spark, data_dir).read)

@@ -12,17 +12,9 @@ from pyspark.sql import functions as F
 
 from auditlake.audits import Audits, is_applicable
 from auditlake.operators.joins import split_join
-from auditlake.schemas import (
-    DETAILS,
-    HEADERS,
-    PROGRAMS,
-    SITES,
-    STORED_TABLES,
-    SUMMARY,
-    TRACERS,
-    Field,
-    TableSpec,
-)
+from auditlake.operators.versions import changed_columns, version_of
+from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS, Field, TableSpec
+from auditlake.settings import PRODUCTION
 
 
 class Relation(NamedTuple):
@@ -126,6 +118,32 @@ def summary_reconciliation(audits: Audits) -> DataFrame:
     )
 
 
+def environment_drift(read: Callable[[TableSpec], DataFrame], baseline: str = PRODUCTION) -> DataFrame:
+    """The programs, sites and checklists of other environments that are not as in the baseline.
+
+    A trial in such an environment says little about them. The latest version of each is either
+    ``missing`` from the baseline or ``differs`` from the one there; load times are not compared.
+    """
+
+    def drift(spec: TableSpec, *key: str) -> DataFrame:
+        compared = [c for c in spec.columns if c not in (*key, "created_at", "last_updated", "environment")]
+        current = read(spec).groupBy("environment", *key).agg(F.max(version_of(spec.columns, key)).alias("own"))
+        is_baseline = F.col("environment") == baseline
+        usual = current.where(is_baseline).select(*key, F.col("own").alias("usual"))
+        is_known = F.col("usual").isNotNull()
+        return split_join(current.where(~is_baseline), usual, key, "left").select(
+            F.lit(spec.name).alias("table_name"),
+            "environment",
+            F.expr("site_id" if "site_id" in key else "bigint(NULL)").alias("site_id"),
+            F.col(key[-1]).alias("entity_id"),
+            F.when(is_known, "differs").otherwise("missing").alias("drift"),
+            F.when(is_known, changed_columns("own", "usual", compared)).alias("changed_columns"),
+        )
+
+    drifts = [drift(PROGRAMS, "program_id"), drift(SITES, "site_id"), drift(TRACERS, "site_id", "tracer_id")]
+    return reduce(DataFrame.union, drifts).where("changed_columns IS DISTINCT FROM ''")
+
+
 def column_profile(
     read: Callable[[TableSpec], DataFrame], specs: Sequence[TableSpec] = STORED_TABLES
 ) -> DataFrame:

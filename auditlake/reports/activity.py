@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.audits import Audits
+from auditlake.audits import Audits, with_header
 from auditlake.functions.text import normalized
 from auditlake.functions.times import (
     HOUR,
@@ -20,8 +20,9 @@ from auditlake.functions.times import (
     utc_month,
 )
 from auditlake.operators.joins import split_join
-from auditlake.operators.ordered import distribution, first_per_group, median_of_distribution
+from auditlake.operators.ordered import distribution, first_per_group, median_of_distribution, with_value_as_of
 from auditlake.reports import standard
+from auditlake.scratch import materialize
 
 
 def auditor() -> Column:
@@ -77,6 +78,51 @@ def overdue_tracers(
     )
 
 
+def unpublished_tracer_use(audits: Audits) -> DataFrame:
+    """Observations made with a checklist that was not published at the time, by site and checklist.
+
+    The ``tracer_status`` is that of the version in force when the observation took place. It is
+    null if no version of the checklist is known from before then.
+    """
+    key = ["site_id", "tracer_id"]
+    observations = materialize(audits.site_headers.select(*key, "observation_date"))
+    versions = audits.tracers.withColumnRenamed("last_updated", "observation_date")
+    return (
+        with_value_as_of(observations, versions, key, "observation_date", "tracer_status")
+        .where(~F.col("tracer_status").eqNullSafe(standard.PUBLISHED))
+        .groupBy(*key, "tracer_status")
+        .agg(F.count("*").alias("observations"), *standard.observation_span())
+    )
+
+
+def auditor_leniency(audits: Audits) -> DataFrame:
+    """Each auditor's findings against those that colleagues would have made in the same checks.
+
+    A check is expected to fail as often as the same question does at the same site with other
+    auditors, so a ``finding_ratio`` well below 1 suggests leniency rather than an easy assignment.
+    Checks that nobody else made there cannot be compared and are left out.
+    """
+    place = ["site_id", "question_id"]
+    cells = materialize(
+        with_header(audits.checks, audits.site_headers, "site_id", auditor().alias("auditor"))
+        .where("auditor IS NOT NULL")
+        .groupBy(*place, "auditor")
+        .agg(F.count("*").alias("checks"), F.count_if("failed").alias("findings"))
+    )
+    everyone = cells.groupBy(*place).agg(F.sum("checks").alias("all_checks"), F.sum("findings").alias("all_findings"))
+    return (
+        split_join(cells, everyone, place)
+        .where("all_checks > checks")
+        .groupBy("auditor")
+        .agg(
+            F.sum("checks").alias("checks"),
+            F.sum("findings").alias("findings"),
+            F.expr("sum(checks * ((all_findings - findings) / (all_checks - checks)))").alias("expected_findings"),
+        )
+        .withColumn("finding_ratio", F.try_divide("findings", "expected_findings"))
+    )
+
+
 def auditor_rounds(audits: Audits, max_pause: timedelta = HOUR) -> DataFrame:
     """An auditor's observations at a site, grouped wherever no pause is longer than ``max_pause``.
 

@@ -1,4 +1,4 @@
-"""How enrolments, accreditations and observations changed over time."""
+"""How enrolments, accreditations, observations and settings changed over time."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.audits import Audits
+from auditlake.functions.json_values import value_at
 from auditlake.functions.times import DAY, HOUR, time_slot
 from auditlake.operators.joins import split_join
 from auditlake.operators.ordered import max_before, min_after, sum_before, with_scans
-from auditlake.operators.versions import version_of
+from auditlake.operators.versions import changed_columns, version_of
 from auditlake.schemas import HEADERS, SITES, SUMMARY, Field, TableSpec, required
 from auditlake.scratch import materialize
 from auditlake.sources.envelopes import MASTER, SNAPSHOT, is_sound, judge, sound_rows
+from auditlake.validation.settings_documents import REQUIRED_KEYS, with_verdicts
 
 ACCREDITATION_HISTORY = TableSpec(
     "accreditation_history",
@@ -143,7 +145,6 @@ def header_revision_log(audits: Audits) -> DataFrame:
         earlier=sum_before(F.lit(1)),
         previous_updated=max_before(F.col("last_updated")),
     )
-    changed = [f"IF(new.{c} <=> old.{c}, NULL, '{c}')" for c in HEADERS.columns if c not in key]
     return (
         revisions.join(versions, key)
         .join(versions.toDF("observation_id", "previous_updated", "old"), ["observation_id", "previous_updated"])
@@ -153,6 +154,34 @@ def header_revision_log(audits: Audits) -> DataFrame:
             "last_updated",
             "previous_updated",
             "new.updated_by_email",
-            F.concat_ws(",", *map(F.expr, changed)).alias("changed_columns"),
+            changed_columns("new", "old", [c for c in HEADERS.columns if c not in key]).alias("changed_columns"),
         )
     )
+
+
+def settings_change_log(submissions: DataFrame) -> DataFrame:
+    """Every setting that a valid submission changed, with its old and new value as text.
+
+    A submission is compared with the last valid one of its organization and target. Invalid ones
+    never took effect and play no part.
+    """
+    keys, order = ["hco_id", "target"], ["submitted_at", "config_id"]
+    paths = [path for path, expected in REQUIRED_KEYS.items() if expected != "dict"]
+    settings = ", ".join(f"struct('{path}' AS path, {value_at(path, 'string')} AS value)" for path in paths)
+    valid = materialize(
+        with_verdicts(submissions).where("is_valid").selectExpr(*keys, *order, f"array({settings}) AS settings")
+    )
+    before = max_before(F.struct(*order, F.col("settings.value").alias("values")))
+    return (
+        with_scans(valid, keys, order, time_slot("submitted_at", HOUR), before=before)
+        .select("*", F.posexplode("settings").alias("position", "setting"))
+        .selectExpr(
+            *keys,
+            *order,
+            "before.config_id AS previous_config_id",
+            "setting.path",
+            "before.values[position] AS old_value",
+            "setting.value AS new_value",
+        )
+        .where("old_value <> new_value")
+    )

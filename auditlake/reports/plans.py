@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlake.plans.context import CLOCK, new_warehouse, production, responses
 from auditlake.reports import activity, compliance, estimates, history, identity, questions, standard
 from auditlake.reports.answer_facts import ANSWER_FACTS, build_answer_facts
+from auditlake.schemas import CONFIG_DOCUMENTS
+from auditlake.sources.data_folder import DataFolder
 from auditlake.sources.envelopes import MASTER, SNAPSHOT
 
 
@@ -79,6 +81,11 @@ def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.finding_episodes(production(spark, data_dir))
 
 
+def finding_resolution_curve(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """How quickly each type of organization resolves its findings."""
+    return questions.finding_resolution_curve(production(spark, data_dir), clock)
+
+
 def question_cofailure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of questions that fail together and so may share a cause."""
     return questions.question_cofailure(production(spark, data_dir))
@@ -99,6 +106,16 @@ def overdue_tracers(spark: SparkSession, data_dir: str, clock: datetime = CLOCK)
     return activity.overdue_tracers(production(spark, data_dir), clock)
 
 
+def unpublished_tracer_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that used a checklist while it was not published."""
+    return activity.unpublished_tracer_use(production(spark, data_dir))
+
+
+def auditor_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each auditor finds more or less than colleagues do in the same checks."""
+    return activity.auditor_leniency(production(spark, data_dir))
+
+
 def auditor_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auditor's unbroken stretches of observations at a site."""
     return activity.auditor_rounds(production(spark, data_dir))
@@ -132,6 +149,11 @@ def header_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.header_revision_log(production(spark, data_dir))
 
 
+def settings_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each valid settings document changed."""
+    return history.settings_change_log(DataFolder(spark, data_dir).read_spread(CONFIG_DOCUMENTS))
+
+
 def site_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site ids that stand for one facility."""
     return identity.site_identity_groups(production(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.audits import Audits, is_applicable, with_header
 from auditlake.functions.text import normalized
+from auditlake.functions.times import WEEK, elapsed_micros, instant, micros
 from auditlake.operators.joins import split_join
 from auditlake.operators.ordered import first_per_group
 from auditlake.operators.runs import failure_runs
@@ -19,14 +22,34 @@ def finding_episodes(audits: Audits) -> DataFrame:
     keys = ["site_id", "question_id"]
     return failure_runs(checks, keys, "observation_date", "observation_id", F.col("failed")).select(
         *keys,
-        F.col("start.id").alias("first_observation_id"),
-        F.col("start.time").alias("opened_at"),
+        F.col("first_id").alias("first_observation_id"),
+        F.col("started_at").alias("opened_at"),
         "last_failed_at",
         F.col("failures").alias("failed_checks"),
         F.col("closed_at").alias("resolved_at"),
     )
 
 
+def finding_resolution_curve(audits: Audits, clock: datetime | None = None) -> DataFrame:
+    """Per organization type: the share of findings that is still open after each week.
+
+    Averaging the resolved episodes would ignore the ones that last. This is the Kaplan-Meier
+    estimate instead, in which an episode that is open at the clock counts for as long as it has run.
+    """
+    now = instant(clock)
+    week = F.floor(elapsed_micros("opened_at", F.least("resolved_at", now)) / micros(WEEK)) + 1
+    types = audits.current_sites.select("site_id", "organization_type")
+    weeks = Window.partitionBy("organization_type")
+    return (
+        split_join(finding_episodes(audits).where(F.col("opened_at") <= now), types, "site_id")
+        .groupBy("organization_type", week.alias("week"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col("resolved_at") <= now).alias("resolved"))
+        .withColumn("open_at_start", F.sum("leaving").over(weeks.orderBy(F.desc("week"))))
+        .withColumn("still_open", F.product(F.expr("1 - resolved / open_at_start")).over(weeks.orderBy("week")))
+        .select("organization_type", "week", "open_at_start", "resolved", "still_open")
+    )
+
+
 def question_cofailure(audits: Audits, min_together: int = 3, wide: int = 64) -> DataFrame:
     """Pairs of questions that failed together in at least ``min_together`` observations.
 

@@ -1,4 +1,8 @@
-"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors.
+
+They are written as Parquet rather than cached or checkpointed, because Spark then knows their true
+size when it chooses a join, and reads only the columns that each later step needs.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,9 @@ from auditlake.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process made for itself, by application and shared folder.
+_own_folders: dict[tuple[str, str], Folder] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir``.
@@ -27,7 +34,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="auditlake-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).fresh(label)
+    key = (context.applicationId, shared)
+    own = _own_folders.get(key) or _own_folders.setdefault(key, Folder(spark, shared).fresh("auditlake"))
+    return own.fresh(label)
+
+
+def clear_scratch() -> None:
+    """Delete all scratch folders that this process made. Results that read from them stop working."""
+    while _own_folders:
+        _own_folders.popitem()[1].remove()
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -37,7 +52,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The files stay, as the result is read from them."""
+    """Compute rows once and cut their lineage. The files stay until :func:`clear_scratch`."""
     return save(rows, scratch_folder(rows.sparkSession, "result").path)
 
 

@@ -44,13 +44,14 @@ FETCH_SEGMENTS = TableSpec(
     "fetch_segments",
     (
         required("site_id", "bigint"),
-        required("start", "struct<time: timestamp, id: bigint>"),
+        required("started_at", "timestamp"),
+        required("first_id", "bigint"),
         required("failures", "bigint"),
         Field("last_failed_at", "timestamp"),
         Field("closed_at", "timestamp"),
         required("at_edge", "boolean"),
     ),
-    Partitioning("week", "date", "start.time", utc_week),
+    Partitioning("week", "date", "started_at", utc_week),
 )
 
 FEED_OUTAGES = TableSpec(
@@ -121,7 +122,7 @@ def track_outages(
         sites = batch.select("site_id").distinct()
         runs = join_segments(split_join(segments.rows(), sites, "site_id", "semi"), ["site_id"])
         refreshed = runs.where(F.col("failures") >= min_failures).select(
-            "site_id", "start.id", "start.time", "last_failed_at", "failures", "closed_at"
+            "site_id", "first_id", "started_at", "last_failed_at", "failures", "closed_at"
         )
         outages.replace(split_join(outages.rows(), sites, "site_id", "anti").union(refreshed))
 

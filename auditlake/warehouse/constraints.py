@@ -30,13 +30,14 @@ def with_defaults(rows: DataFrame, spec: TableSpec, environment: str) -> DataFra
 
 
 def null_counts(spec: TableSpec) -> list[Column]:
-    """One aggregate per required column, named after it, that counts its nulls."""
-    return [F.expr(f"count_if({column} IS NULL) AS {column}") for column in spec.required_columns]
+    """Aggregates for ``total_rows`` and, under each required column's name, for its nulls."""
+    nulls = [f"count_if({column} IS NULL) AS {column}" for column in spec.required_columns]
+    return [F.expr(count) for count in ("count(*) AS total_rows", *nulls)]
 
 
 def refuse_nulls(spec: TableSpec, counts: Mapping[str, int]) -> None:
-    """Raise :class:`NullValuesError` if any of the :func:`null_counts` is not zero."""
-    if found := [f"{column} ({count})" for column, count in counts.items() if count]:
+    """Raise :class:`NullValuesError` if the :func:`null_counts` show any null."""
+    if found := [f"{column} ({counts[column]})" for column in spec.required_columns if counts[column]]:
         raise NullValuesError(f"nulls in required columns of {spec.name}: {', '.join(found)}")
 
 
@@ -44,7 +45,7 @@ def null_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per required column: its nulls, the rows offered, and whether the table would accept them."""
     columns = spec.required_columns
     return (
-        rows.agg(F.count("*").alias("total_rows"), *null_counts(spec))
+        rows.agg(*null_counts(spec))
         .withColumn("write_accepted", F.array_max(F.array(*columns)) == 0)
         .unpivot(["total_rows", "write_accepted"], columns, "column_name", "null_rows")
         .select("column_name", "null_rows", "total_rows", "write_accepted")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.audits import Audits
+from auditlake.operators.joins import split_join
 
 DOCUMENT_SCHEMA = """
     observation_id bigint, site_id bigint, tracer_id bigint, observation_date timestamp,
@@ -23,15 +24,13 @@ _ANSWER_FIELDS = ("question_id", "numerator", "denominator", "is_not_applicable"
 def observation_documents(audits: Audits) -> DataFrame:
     """Each current header with the sorted list of its distinct answers.
 
-    Copies and answers without an observation are removed before the lists are built, so a list is
-    never longer than the document that has to hold it.
+    Answers without a header are dropped before the lists are built, and copies while they are, so
+    a list is never longer than a document that has to be written.
     """
     answers = (
-        audits.details.where(F.col("observation_id").isNotNull())
-        .select("observation_id", *_ANSWER_FIELDS)
-        .distinct()
+        split_join(audits.details, audits.headers.select("observation_id").distinct(), "observation_id", "semi")
         .groupBy("observation_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ANSWER_FIELDS))).alias("answers"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ANSWER_FIELDS))).alias("answers"))
     )
     return audits.current_headers.join(answers, "observation_id", "left").select(
         *_HEADER_FIELDS, F.coalesce("answers", F.array()).alias("answers")

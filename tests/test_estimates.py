@@ -6,8 +6,8 @@ import math
 
 import pytest
 
-from auditlake.plans import reports
 from auditlake.plans.statements import statement
+from auditlake.reports import plans as reports
 from tests.support import duckdb_over, values
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from auditlake import Audits, DataFolder
 from auditlake.models import finding_risk, site_clusters
+from auditlake.models import plans as models
 from auditlake.models.accreditation_risk import accreditation_risk
 from auditlake.models.themes import finding_themes
 from auditlake.models.volume_forecast import observation_volume_forecast, project_totals
-from auditlake.plans import models
 from auditlake.plans.statements import statement
 from auditlake.schemas import DETAILS, HEADERS, SITES
 from tests.awkward import awkward_tables

@@ -106,7 +106,7 @@ def test_runs_of_failures_are_joined_across_time_slots(spark):
 
     rows = spark.createDataFrame(checks, "key int, time timestamp, number int, failed boolean")
     found = failure_runs(rows, ["key"], "time", "number", F.col("failed"))
-    assert values(found, "key", "start.id", "failures", "last_failed_at", "closed_at") == bag(*expected)
+    assert values(found, "key", "first_id", "failures", "last_failed_at", "closed_at") == bag(*expected)
 
 
 def test_components_follow_a_long_scrambled_chain_and_a_hub(spark):
