@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake import schemas
+from auditlake.functions.times import instant
 from auditlake.operators.joins import split_join
 from auditlake.operators.versions import latest
 from auditlake.schemas import TableSpec
@@ -55,6 +57,10 @@ class Audits:
     def details(self) -> DataFrame:
         return self.in_environment(self._read(schemas.DETAILS))
 
+    def headers_since(self, start: datetime) -> DataFrame:
+        """The headers, of any version, that are dated at or after ``start``."""
+        return self.headers.where(F.col("observation_date") >= instant(start))
+
     @property
     def current_programs(self) -> DataFrame:
         return latest(self.programs, "program_id")

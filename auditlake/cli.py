@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -10,26 +12,45 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlake.loads import merge
 from auditlake.loads.append import append_responses
-from auditlake.loads.backfill import backfill
-from auditlake.loads.quarantine import quarantine_records
+from auditlake.loads.audit import LOAD_AUDIT
+from auditlake.loads.backfill import RESPONSE_LOG, backfill
+from auditlake.loads.daily_rollup import refresh_daily_counts
+from auditlake.loads.organization_settings import upsert_settings
+from auditlake.loads.quarantine import BAD_RECORDS, REFUSED_RESPONSES, quarantine_records
 from auditlake.loads.snapshot import apply_snapshots
+from auditlake.models import accreditation_risk, adjusted_scores, site_clusters, themes
 from auditlake.plans.listing import all_plans
-from auditlake.schemas import DETAILS, HEADERS, LOAD_REQUESTS, STORED_TABLES, WINDOW_RESPONSES
+from auditlake.quality import tables
+from auditlake.reports import activity, compliance, estimates, history, identity, questions, standard
+from auditlake.reports.answer_facts import build_answer_facts
+from auditlake.reports.stored import StoredAudits
+from auditlake.schemas import CONFIG_DOCUMENTS, DETAILS, HEADERS, LOAD_REQUESTS, STORED_TABLES, WINDOW_RESPONSES
+from auditlake.scratch import clear_scratch
 from auditlake.session import build_session
 from auditlake.settings import ENVIRONMENTS, PRODUCTION, Settings
 from auditlake.sources.data_folder import DataFolder
-from auditlake.sources.envelopes import FEEDS, SNAPSHOT, WINDOW
+from auditlake.sources.envelopes import FEEDS, MASTER, SNAPSHOT, WINDOW
 from auditlake.sources.fetch import fetch_snapshots, fetch_windows
 from auditlake.sources.service import HttpService
 from auditlake.streaming import alerts, closed_days, counts, ingest, monitors
 from auditlake.validation.settings_documents import settings_from_document
-from auditlake.warehouse import upkeep
+from auditlake.warehouse import export, upkeep
 from auditlake.warehouse.catalog import Warehouse
-from auditlake.warehouse.views import VIEWS
+from auditlake.warehouse.commits import ConcurrentWriteError
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
+# Each merge's job, and the table that it takes in.
+_MERGES = {
+    "headers": (merge.merge_fetched_headers, WINDOW.responses),
+    "answers": (merge.merge_fetched_answers, WINDOW.responses),
+    "tracers": (merge.merge_fetched_tracers, MASTER.responses),
+    "settings": (upsert_settings, CONFIG_DOCUMENTS),
+    "daily-counts": (refresh_daily_counts, HEADERS),
+}
+
 # Each stream's job, and the tables that it follows.
 _STREAMS = {
     "window-ingest": (ingest.ingest_windows, WINDOW_RESPONSES),
@@ -43,20 +64,92 @@ _STREAMS = {
     "unanswered-requests": (monitors.track_unanswered_requests, LOAD_REQUESTS, WINDOW_RESPONSES),
 }
 
+_BUILDS = {"answer-facts": build_answer_facts, "daily-sketches": estimates.build_daily_sketches}
+
+# The reports that need nothing but the stored tables of one environment.
+_REPORTS = {
+    report.__name__: report
+    for report in (
+        standard.active_tracers,
+        standard.recent_observations,
+        standard.accredited_organizations,
+        standard.program_summary,
+        compliance.observation_scores,
+        compliance.program_monthly_compliance,
+        compliance.department_rollup,
+        compliance.category_scorecard,
+        compliance.weakest_questions,
+        compliance.site_peer_ranking,
+        compliance.compliance_drop_alerts,
+        questions.finding_episodes,
+        questions.finding_resolution_curve,
+        questions.question_cofailure,
+        questions.choice_distribution,
+        activity.accredited_site_activity,
+        activity.overdue_tracers,
+        activity.unpublished_tracer_use,
+        activity.auditor_leniency,
+        activity.auditor_rounds,
+        activity.late_entry_report,
+        activity.review_sample,
+        history.header_revision_log,
+        identity.site_identity_groups,
+        estimates.estimated_program_summary,
+        estimates.entry_lag_quantiles,
+        tables.summary_reconciliation,
+        tables.answer_rule_violations,
+        adjusted_scores.adjusted_site_scores,
+        accreditation_risk.accreditation_risk,
+        site_clusters.site_profile_clusters,
+        themes.finding_themes,
+    )
+}
+
+# The tables besides the six to which every load or batch adds files.
+_GROWING_TABLES = (
+    LOAD_AUDIT,
+    RESPONSE_LOG,
+    BAD_RECORDS,
+    REFUSED_RESPONSES,
+    alerts.FINDING_ALERTS,
+    alerts.ALERT_HALVES,
+    counts.SIGHTINGS,
+    counts.CREDITED_OBSERVATIONS,
+    closed_days.CLOSED_DAY_COUNTS,
+    closed_days.LATE_HEADERS,
+    monitors.FETCH_ATTEMPTS,
+    monitors.REQUEST_EVENTS,
+)
+
+
+def main() -> None:
+    """Run the command on the command line, with a log of its writes, and clean up after it."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("auditlake").setLevel(logging.INFO)
+    try:
+        run()
+    finally:
+        clear_scratch()
+
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Bad settings end it with a message and a non-zero status."""
+def run(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Bad settings or a refused write end it with a message and a non-zero status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         options.command(spark or build_session(), options)
-    except ValueError as error:
+    except (ValueError, ConcurrentWriteError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """check a settings document without touching any warehouse"""
+    print(settings_from_document(spark, options.settings.read_text(encoding="utf-8")))
+
+
 def _setup(spark: SparkSession, options: Namespace) -> None:
     """create missing tables and publish the views"""
-    _open(spark, options)
+    _open(spark, options).set_up(options.clock)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
@@ -67,7 +160,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """call the audit service for a folder's requests and save the answers as a new data folder"""
-    feed, service = _FEEDS[options.feed], HttpService(options.url, options.connections)
+    feed, service = _FEEDS[options.feed], HttpService(options.url, options.connections, options.timeout_seconds)
     fetch = fetch_windows if feed == WINDOW else fetch_snapshots
     requests = DataFolder(spark, options.data).read(LOAD_REQUESTS)
     fetch(requests, service, f"{options.to}/{feed.responses.name}.parquet")
@@ -87,13 +180,39 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """load the days of saved window responses that are not finished yet"""
-    backfill(DataFolder(spark, options.data).read_spread(WINDOW_RESPONSES), _open(spark, options))
+    responses = DataFolder(spark, options.data).read(WINDOW_RESPONSES)
+    backfill(responses, _open(spark, options), options.days_per_pass)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """merge a data folder into a table that holds only what is current"""
+    job, spec = _MERGES[options.name]
+    job(DataFolder(spark, options.data).read_spread(spec), _open(spark, options))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """follow a data folder as files land in it"""
-    (start, *specs), data = _STREAMS[options.name], DataFolder(spark, options.data)
-    start(*map(data.stream, specs), _open(spark, options), options.interval).awaitTermination()
+    start, *specs = _STREAMS[options.name]
+    streams = map(DataFolder(spark, options.data).stream, specs)
+    start(*streams, _open(spark, options), options.interval, **_clock_for(start, options)).awaitTermination()
+
+
+def _build(spark: SparkSession, options: Namespace) -> None:
+    """rebuild a derived table"""
+    warehouse = _open(spark, options)
+    _BUILDS[options.name](StoredAudits(warehouse, options.merged), warehouse)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """run a report or a model on the stored tables"""
+    report, audits = _REPORTS[options.name], StoredAudits(_open(spark, options), options.merged)
+    _deliver(report(audits, **_clock_for(report, options)), options)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """write each observation with its answers as a JSON document"""
+    audits = StoredAudits(_open(spark, options), options.merged)
+    export.write_documents(export.observation_documents(audits), options.to)
 
 
 def _expire(spark: SparkSession, options: Namespace) -> None:
@@ -105,13 +224,16 @@ def _expire(spark: SparkSession, options: Namespace) -> None:
 
 
 def _optimize(spark: SparkSession, options: Namespace) -> None:
-    """remove exact copies from the appended tables and recluster the others"""
+    """remove exact copies from headers and answers, recluster, and merge small files"""
     warehouse = _open(spark, options)
     for spec in WINDOW.tables:
         upkeep.compact_copies(warehouse.table(spec)).show()
     for table in map(warehouse.table, STORED_TABLES):
         if table.spec.cluster_by:
             upkeep.write_clustered(table)
+    for spec in (DETAILS, *_GROWING_TABLES):
+        if warehouse.folder.exists(spec.name):
+            upkeep.merge_small_files(warehouse.table(spec))
 
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
@@ -120,14 +242,10 @@ def _retired(spark: SparkSession, options: Namespace) -> None:
         print(path)
 
 
-def _report(spark: SparkSession, options: Namespace) -> None:
-    """read one of the four published views"""
-    _deliver(_open(spark, options).view(options.name), options)
-
-
 def _plan(spark: SparkSession, options: Namespace) -> None:
     """run a ready-made plan over a data folder"""
-    _deliver(all_plans()[options.name](spark, options.data), options)
+    plan = all_plans()[options.name]
+    _deliver(plan(spark, options.data, **_clock_for(plan, options)), options)
 
 
 def _open(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -135,9 +253,12 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
         settings = settings_from_document(spark, options.settings.read_text(encoding="utf-8"))
     else:
         settings = Settings(options.project, options.dataset, options.environment, options.retention_days)
-    warehouse = Warehouse(spark, options.warehouse, replace(settings, track_origin=options.track_origin))
-    warehouse.set_up(options.clock)
-    return warehouse
+    return Warehouse(spark, options.warehouse, replace(settings, track_origin=options.track_origin))
+
+
+def _clock_for(job: Callable, options: Namespace) -> dict[str, datetime]:
+    """The ``clock`` argument, if one was given and the job depends on the time."""
+    return {"clock": options.clock} if options.clock and "clock" in inspect.signature(job).parameters else {}
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -148,7 +269,14 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, data, output, load_id = (ArgumentParser(add_help=False) for _ in range(4))
+    clock, data, output, load_id, merged = (ArgumentParser(add_help=False) for _ in range(5))
+    clock.add_argument("--clock", type=datetime.fromisoformat, help="fixed time to use instead of now")
+    data.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    output.add_argument("--output", help="new folder for the whole result; else the first rows are shown")
+    load_id.add_argument("--load-id", help="name under which this load is applied at most once")
+    merged.add_argument("--merged", action="store_true", help="read the merged table of current headers")
+
+    warehouse = ArgumentParser(add_help=False, parents=[clock])
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
     warehouse.add_argument("--settings", type=Path, help="JSON settings document, instead of the next four")
     warehouse.add_argument("--project", default="")
@@ -156,10 +284,6 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--environment", choices=ENVIRONMENTS, default=PRODUCTION)
     warehouse.add_argument("--retention-days", type=int, default=Settings.retention_days)
     warehouse.add_argument("--track-origin", action="store_true", help="store each row's response id")
-    warehouse.add_argument("--clock", type=datetime.fromisoformat, help="fixed time to use instead of now")
-    data.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    output.add_argument("--output", help="new folder for the whole result; else the first rows are shown")
-    load_id.add_argument("--load-id", help="name under which this load is applied at most once")
 
     parser = ArgumentParser(prog="auditlake", description="A Spark warehouse for accreditation audits.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,6 +293,7 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
+    add(_validate).add_argument("settings", type=Path)
     add(_setup, warehouse)
     add(_import, warehouse, data, load_id)
     fetch = add(_fetch, data)
@@ -176,15 +301,20 @@ def _parser() -> ArgumentParser:
     fetch.add_argument("--url", required=True, help="address of the feed")
     fetch.add_argument("--to", required=True, help="data folder for the answers")
     fetch.add_argument("--connections", type=int, default=HttpService.connections)
+    fetch.add_argument("--timeout-seconds", type=float, default=HttpService.timeout_seconds)
     load = add(_load, warehouse, data, load_id)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("--quarantine", action="store_true", help="also store the bad records")
-    add(_backfill, warehouse, data)
+    add(_backfill, warehouse, data).add_argument("--days-per-pass", type=int, default=1)
+    add(_merge, warehouse, data).add_argument("name", choices=_MERGES)
     stream = add(_stream, warehouse, data)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help='such as "1 minute"; else stop once all files are taken')
+    add(_build, warehouse, merged).add_argument("name", choices=_BUILDS)
+    report = add(_report, warehouse, merged, output)
+    report.add_argument("name", choices=_REPORTS, metavar="name", help="%(choices)s")
+    add(_export, warehouse, merged).add_argument("--to", required=True, help="new folder for the documents")
     for command in (_expire, _optimize, _retired):
         add(command, warehouse)
-    add(_report, warehouse, output).add_argument("name", choices=VIEWS)
-    add(_plan, data, output).add_argument("name", choices=all_plans(), metavar="name")
+    add(_plan, data, clock, output).add_argument("name", choices=all_plans(), metavar="name", help="%(choices)s")
     return parser

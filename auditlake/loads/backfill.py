@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlake.folders import Folder
 from auditlake.functions.times import DAY, utc_day, utc_midnight
+from auditlake.operators.columns import spread
 from auditlake.schemas import DETAILS, HEADERS, Field, TableSpec, required
 from auditlake.scratch import staged
 from auditlake.session import side_by_side
@@ -43,7 +44,7 @@ def pending_days(responses: DataFrame, warehouse: Warehouse) -> list[date]:
 def backfill(
     responses: DataFrame,
     warehouse: Warehouse,
-    days_per_pass: int = 28,
+    days_per_pass: int = 1,
     should_stop: Callable[[Sequence[date], TableSpec], bool] = lambda days, spec: False,
 ) -> bool:
     """Load each unfinished day of responses exactly once, oldest first. Returns whether all are done.
@@ -53,8 +54,8 @@ def backfill(
     a run that is stopped between two tables resumes with the second. ``should_stop`` is asked
     before every commit.
 
-    Up to ``days_per_pass`` days share their parsing and their files. That keeps the cluster busy,
-    and a header day does not end up with one small file for every day of fetching.
+    Where single days are too small to keep the cluster busy, ``days_per_pass`` of them can share
+    their parsing, their files and their commits. Each is still recorded on its own.
     """
     for days in batched(pending_days(responses, warehouse), days_per_pass):
         for spec, draft in _draft_days(responses, warehouse, days).items():
@@ -98,7 +99,7 @@ def _fetched_on(days: Sequence[date]) -> Column:
 
 def _draft_days(responses: DataFrame, warehouse: Warehouse, days: Sequence[date]) -> dict[TableSpec, Folder]:
     """For each table that lacks some of the days, a draft of their rows."""
-    parsed = judge(responses.where(_fetched_on(days)), WINDOW, warehouse.settings.environment)
+    parsed = judge(spread(responses.where(_fetched_on(days))), WINDOW, warehouse.settings.environment)
     with staged(parsed.drop("body")) as judged:
         rows = {}
         for spec, offered in window_rows(judged).items():

@@ -17,7 +17,7 @@ from auditlake.operators.joins import split_join
 from auditlake.operators.versions import latest, version_of
 from auditlake.schemas import DETAILS, HEADERS, TRACERS, Field, TableSpec, id_blocks
 from auditlake.scratch import materialize, staged
-from auditlake.sources.envelopes import Feed, judge, sound_rows
+from auditlake.sources.envelopes import MASTER, WINDOW, Feed, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
 from auditlake.warehouse.table import StoredTable
 
@@ -45,20 +45,40 @@ def fetched_rows(
         yield rows
 
 
+def merge_fetched_headers(window_responses: DataFrame, warehouse: Warehouse) -> None:
+    """Apply :func:`upsert_headers` to the headers of the sound responses."""
+    with fetched_rows(window_responses, WINDOW, HEADERS, warehouse) as headers:
+        upsert_headers(headers, warehouse)
+
+
+def merge_fetched_answers(window_responses: DataFrame, warehouse: Warehouse) -> None:
+    """Apply :func:`replace_answers` to the answers of the sound responses."""
+    with fetched_rows(window_responses, WINDOW, DETAILS, warehouse) as answers:
+        replace_answers(answers, warehouse)
+
+
+def merge_fetched_tracers(master_responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Apply :func:`upsert_tracers` to the checklists of the sound responses."""
+    with fetched_rows(master_responses, MASTER, TRACERS, warehouse) as tracers:
+        return upsert_tracers(tracers, warehouse)
+
+
 def upsert_headers(headers: DataFrame, warehouse: Warehouse) -> None:
     """Keep the latest version of each observation, rewriting only the days that can change.
 
     A version affects its own day and, since it may move the observation, the day of the version it
-    replaces. Stale versions affect nothing. Finding these days takes one pass over four narrow
-    columns of the table, which is not shuffled unless the incoming rows are many.
+    replaces. Stale versions affect nothing. Finding these days reads four narrow columns of the
+    files that overlap the incoming ids, and does not shuffle them unless those ids are many.
     """
     table = warehouse.table(CURRENT_HEADERS)
     headers = headers.select(table.spec.columns)
     if not table.partitions():
         table.replace(latest(headers, *OBSERVATION_KEY))
         return
-    stored = table.rows().select(*OBSERVATION_KEY, F.struct("last_updated", "observation_date").alias("stored"))
-    with staged(split_join(stored, headers.select(*OBSERVATION_KEY).distinct(), OBSERVATION_KEY, "semi")) as known:
+    in_reach = F.col("observation_id").between(*headers.agg(F.min("observation_id"), F.max("observation_id")).head())
+    stored = split_join(table.rows().where(in_reach), headers.select(*OBSERVATION_KEY).distinct(), OBSERVATION_KEY)
+    version = F.struct("last_updated", "observation_date").alias("stored")
+    with staged(stored.select(*OBSERVATION_KEY, version)) as known:
         contenders = split_join(headers, known, OBSERVATION_KEY, "left").where(
             "stored IS NULL OR last_updated >= stored.last_updated"
         )

@@ -87,14 +87,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOAD_AUDIT)
 
 
-def window_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: backfill, stop between a day's two tables, resume, and count each day."""
-    warehouse, saved = new_warehouse(spark, track_origin=True), responses(spark, data_dir, WINDOW)
+def window_load_resume(spark: SparkSession, data_dir: str, days_per_pass: int = 28) -> DataFrame:
+    """A recovery drill: backfill, stop between the last day's two tables, resume, and count each day."""
+    warehouse, saved = new_warehouse(spark, track_origin=True), table(spark, data_dir, WINDOW.responses)
     last_day = max(pending_days(saved, warehouse), default=None)
-    backfill(saved, warehouse, should_stop=lambda days, spec: last_day in days and spec == DETAILS)
+    backfill(saved, warehouse, days_per_pass, should_stop=lambda days, spec: last_day in days and spec == DETAILS)
 
     restarted = warehouse.reopened()
-    backfill(saved, restarted)
+    backfill(saved, restarted, days_per_pass)
     return stored_totals(restarted, utc_day("fetched_at").alias("fetch_day")).drop("last_loaded_at")
 
 
@@ -126,8 +126,7 @@ def header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest version of each observation, then merge the fetched windows in."""
     warehouse = new_warehouse(spark)
     merge.upsert_headers(table(spark, data_dir, HEADERS), warehouse)
-    with merge.fetched_rows(responses(spark, data_dir, WINDOW), WINDOW, HEADERS, warehouse) as fetched:
-        merge.upsert_headers(fetched, warehouse)
+    merge.merge_fetched_headers(responses(spark, data_dir, WINDOW), warehouse)
     return warehouse.read(merge.CURRENT_HEADERS)
 
 
@@ -135,8 +134,7 @@ def answer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers after each fetched observation has replaced its own."""
     warehouse = new_warehouse(spark)
     warehouse.table(merge.CURRENT_ANSWERS).append(table(spark, data_dir, DETAILS))
-    with merge.fetched_rows(responses(spark, data_dir, WINDOW), WINDOW, DETAILS, warehouse) as fetched:
-        merge.replace_answers(fetched, warehouse)
+    merge.merge_fetched_answers(responses(spark, data_dir, WINDOW), warehouse)
     return warehouse.read(merge.CURRENT_ANSWERS).select(DETAILS.columns)
 
 
@@ -144,8 +142,7 @@ def tracer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fetched checklists into the stored ones, and tell what happened to each."""
     warehouse = new_warehouse(spark)
     warehouse.table(merge.CURRENT_TRACERS).append(table(spark, data_dir, TRACERS))
-    with merge.fetched_rows(responses(spark, data_dir, MASTER), MASTER, TRACERS, warehouse) as fetched:
-        return merge.upsert_tracers(fetched, warehouse)
+    return merge.merge_fetched_tracers(responses(spark, data_dir, MASTER), warehouse)
 
 
 def config_settings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

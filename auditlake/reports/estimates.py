@@ -13,6 +13,7 @@ from auditlake.operators.joins import split_join
 from auditlake.reports import standard
 from auditlake.reports.activity import auditor, entry_lag_hours
 from auditlake.schemas import TableSpec, required
+from auditlake.warehouse.catalog import Warehouse
 
 # A sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -26,7 +27,7 @@ DAILY_SKETCHES = TableSpec(
 )
 
 
-def program_summary(audits: Audits) -> DataFrame:
+def estimated_program_summary(audits: Audits) -> DataFrame:
     """The program report with an estimated number of observations.
 
     The headers are reduced to one sketch per site, so no observation id is shuffled on its own.
@@ -55,6 +56,11 @@ def daily_sketches(audits: Audits) -> DataFrame:
     )
 
 
+def build_daily_sketches(audits: Audits, warehouse: Warehouse) -> None:
+    """Rebuild the table of :func:`daily_sketches`."""
+    warehouse.table(DAILY_SKETCHES).replace(daily_sketches(audits))
+
+
 def distinct_counts_rollup(sketches: DataFrame) -> DataFrame:
     """Active sites, auditors and observations per day, week and month, from the sketches alone."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}

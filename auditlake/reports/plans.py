@@ -161,14 +161,14 @@ def site_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program report with estimated distinct observations."""
-    return estimates.program_summary(production(spark, data_dir))
+    return estimates.estimated_program_summary(production(spark, data_dir))
 
 
 def distinct_counts_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate days, weeks and months from the stored sketches."""
-    sketches = new_warehouse(spark).table(estimates.DAILY_SKETCHES)
-    sketches.replace(estimates.daily_sketches(production(spark, data_dir)))
-    return estimates.distinct_counts_rollup(sketches.rows())
+    warehouse = new_warehouse(spark)
+    estimates.build_daily_sketches(production(spark, data_dir), warehouse)
+    return estimates.distinct_counts_rollup(warehouse.read(estimates.DAILY_SKETCHES))
 
 
 def entry_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.audits import Audits
-from auditlake.functions.times import WEEK, instant, shifted
+from auditlake.functions.times import WEEK, as_utc
 from auditlake.operators.joins import expanding_left_join, split_join
 
 # Statuses as the audit service spells them. Variants in case or spacing do not count.
@@ -25,7 +25,7 @@ def active_tracers(audits: Audits) -> DataFrame:
 
 def recent_observations(audits: Audits, clock: datetime | None = None) -> DataFrame:
     """Headers dated at most seven days before the clock. Future dates and copies stay."""
-    return audits.headers.where(F.col("observation_date") >= shifted(instant(clock), -RECENT))
+    return audits.headers_since(as_utc(clock) - RECENT)
 
 
 def accredited_sites(audits: Audits) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.audits import is_finding, is_scorable
-from auditlake.operators.joins import split_join
 from auditlake.schemas import Field, TableSpec, id_blocks, required
 from auditlake.scratch import staged
 from auditlake.streaming.runner import start_stream
@@ -43,11 +42,9 @@ def raise_finding_alerts(
     halves = warehouse.table(ALERT_HALVES)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        touched = batch.select("observation_id").distinct()
-        stored = split_join(halves.rows(halves.partitions_of(batch)), touched, "observation_id", "semi")
         merged = (
             batch.withColumn("is_new", F.lit(True))
-            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .unionByName(halves.matching(batch).withColumn("is_new", F.lit(False)))
             .groupBy(ALERT_HALVES.columns)
             .agg(F.bool_and("is_new").alias("is_new"))
         )

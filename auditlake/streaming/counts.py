@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.audits import Audits
-from auditlake.functions.times import WEEK, utc_day, utc_midnight, utc_week
+from auditlake.functions.times import DAY, WEEK, shifted, utc_day, utc_midnight, utc_week
 from auditlake.operators.joins import split_join
 from auditlake.reports import standard
 from auditlake.schemas import Field, Partitioning, TableSpec, id_blocks, required
@@ -24,7 +22,7 @@ SIGHTINGS = TableSpec(
         required("observation_id", "bigint"),
         required("observation_date", "timestamp"),
     ),
-    Partitioning("week", "date", "observation_date", utc_week),
+    id_blocks("observation_id"),
 )
 
 RECENT_COUNTS = TableSpec(
@@ -90,15 +88,26 @@ def sliding_counts(sightings: DataFrame, days: int = WEEK.days) -> DataFrame:
 def keep_recent_counts(
     headers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep sliding seven-day counts per site. A batch recounts only the weeks next to its dates."""
+    """Keep sliding seven-day counts per site.
+
+    A batch counts only its own observations: it adds what they contribute now and takes away what
+    they contributed before. The counts commit first, so a replay never sees its own sightings.
+    """
     seen, counts = warehouse.table(SIGHTINGS), warehouse.table(RECENT_COUNTS)
+    outer_windows = F.array("observation_date", shifted("observation_date", DAY - WEEK))
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
+        weeks = counts.partitions_of(batch.select(F.explode(outer_windows).alias("window_start")))
+        earlier = seen.matching(batch)
+        updated = (
+            counts.rows(weeks)
+            .union(sliding_counts(batch.unionByName(earlier)))
+            .union(sliding_counts(earlier).withColumn("observations", -F.col("observations")))
+            .groupBy("site_id", "window_start", "window_end")
+            .agg(F.sum("observations").alias("observations"), F.max("latest_observation").alias("latest_observation"))
+        )
+        counts.replace(RECENT_COUNTS.partitioning.only(updated, weeks), weeks, load_id)
         seen.append(batch.distinct(), load_id)
-        weeks = [date.fromisoformat(week) for week in seen.partitions_of(batch)]
-        affected = {str(week + shift * WEEK) for week in weeks for shift in (-1, 0)}
-        needed = affected | {str(week + WEEK) for week in weeks}
-        counts.replace(RECENT_COUNTS.partitioning.only(sliding_counts(seen.rows(needed)), affected), affected)
 
     stream = _sightings(headers, warehouse.settings.environment)
     return start_stream(stream, warehouse, "recent_counts", apply_batch, interval)
@@ -129,7 +138,7 @@ def keep_program_report(
         report.replace(standard.per_program(audits, sites.join(totals, "program_id", "left")), load_id=load_id)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        known = credited.rows(credited.partitions_of(batch)).withColumn("total_observations", F.lit(0))
+        known = credited.matching(batch).withColumn("total_observations", F.lit(0))
         credits = (
             split_join(batch, audits.enrolments, "site_id")
             .groupBy(*CREDITED_OBSERVATIONS.columns)

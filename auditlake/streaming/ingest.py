@@ -25,7 +25,7 @@ def ingest_windows(responses: DataFrame, warehouse: Warehouse, interval: str | N
             refused = {REFUSED_RESPONSES: judged.where(~is_sound())}
             warehouse.append_all(refused | window_rows(judged), load_id)
 
-    return start_stream(responses, warehouse, "window_ingest", apply_batch, interval)
+    return start_stream(responses, warehouse, "window_ingest", apply_batch, interval, cache_batches=False)
 
 
 def keep_current_headers(

@@ -94,11 +94,13 @@ def track_feed_health(
     window: DataFrame, summary: DataFrame, master: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily health report current. Spark's state is a single row per feed and day."""
-    health = warehouse.table(FEED_HEALTH)
+
+    def apply_batch(whole_report: DataFrame, load_id: str) -> None:
+        # Spark saves its state only as the rows are read, so even a replayed batch must be written.
+        warehouse.table(FEED_HEALTH).replace(whole_report)
+
     report = feed_health_daily({WINDOW: window, SNAPSHOT: summary, MASTER: master})
-    return start_stream(
-        report, warehouse, "feed_health", lambda rows, _: health.replace(rows), interval, "complete"
-    )
+    return start_stream(report, warehouse, "feed_health", apply_batch, interval, "complete", cache_batches=False)
 
 
 def track_outages(
@@ -146,8 +148,7 @@ def track_unanswered_requests(
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
         events.append(batch, load_id)
-        blocks = events.partitions_of(batch)
-        known = events.rows(blocks)
+        known, blocks = events.matching(batch), unanswered.partitions_of(batch)
         asked = known.where(F.col("received_at").isNotNull()).select(
             "request_id", "received_at", shifted("received_at", patience).alias("deadline")
         )
@@ -158,7 +159,8 @@ def track_unanswered_requests(
             .agg(F.bool_or("ok").alias("answered"), F.count("*").alias("failed_attempts"))
         )
         waiting = asked.join(outcomes, "request_id", "left").where("answered IS NOT TRUE")
-        unanswered.replace(waiting.fillna({"failed_attempts": 0}), blocks)
+        others = split_join(unanswered.rows(blocks), asked, "request_id", "anti")
+        unanswered.replace(others.unionByName(waiting.drop("answered").fillna({"failed_attempts": 0})), blocks)
 
     stream = (
         requests.where(F.col("feed") == WINDOW.name)

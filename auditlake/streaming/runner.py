@@ -17,6 +17,7 @@ def start_stream(
     apply_batch: Callable[[DataFrame, str], None],
     interval: str | None = None,
     output_mode: str = "append",
+    cache_batches: bool = True,
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, load_id)`` for every batch, resuming from saved progress.
 
@@ -24,12 +25,17 @@ def start_stream(
     arrived and stops. A batch that was interrupted is replayed with the same rows and the same load
     id, so the tables that already took it skip it. Progress is saved inside the warehouse and so
     cannot get out of step with the tables.
+
+    Every use of a batch would read its files again, so it is cached unless a job needs it only once.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # What the last batch replaced was left until now for readers that were still using it.
         warehouse.remove_own_retired_folders()
-        apply_batch(rows, f"{name}#{batch_id}")
+        try:
+            apply_batch(rows.persist() if cache_batches else rows, f"{name}#{batch_id}")
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

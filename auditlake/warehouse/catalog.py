@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,8 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.database = f"`{settings.database}`"
         self._tables: dict[str, StoredTable] = {}
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.folder.path)}"
-        )
-        registered = Folder(spark, spark.catalog.getDatabase(self.database).locationUri)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.folder.path)}")
+        registered = Folder(spark, unquote(spark.catalog.getDatabase(self.database).locationUri))
         if registered.path != self.folder.path:
             raise ValueError(f"database {settings.database} already lies at {registered.path}")
 

@@ -13,6 +13,7 @@ also restores the table in a session whose catalog is not persistent.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from auditlake.folders import Folder
 from auditlake.functions.text import sql_string
 from auditlake.functions.times import instant
+from auditlake.operators.joins import split_join
 from auditlake.schemas import Field, TableSpec
 from auditlake.session import side_by_side
 from auditlake.warehouse.commits import Commit, Commits
@@ -30,6 +32,8 @@ from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defa
 # A table that is not partitioned is recorded as a single partition with this value.
 _WHOLE = ""
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """One table of a warehouse, with one writer at a time.
@@ -106,6 +110,11 @@ class StoredTable:
         values = rows.select(self.spec.partitioning.value.cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the id of any given row, for a table in blocks of that id."""
+        key = self.spec.partitioning.source
+        return split_join(self.rows(self.partitions_of(rows)), rows.select(key).distinct(), key, "semi")
+
     def loads(self) -> set[str]:
         """The ids of the loads that the table has taken."""
         self._commits.catch_up()
@@ -150,13 +159,14 @@ class StoredTable:
         if order:
             rows = rows.sortWithinPartitions(*order)
 
-        draft, nulls = self.folder.fresh("data"), Observation()
+        draft, counts = self.folder.fresh("data"), Observation()
         try:
-            rows.observe(nulls, *null_counts(self.spec)).write.partitionBy(*folders).parquet(draft.path)
-            refuse_nulls(self.spec, nulls.get)
+            rows.observe(counts, *null_counts(self.spec)).write.partitionBy(*folders).parquet(draft.path)
+            refuse_nulls(self.spec, counts.get)
         except Exception:
             draft.remove()
             raise
+        _log.info("%s: wrote %d rows to %s", self.spec.name, counts.get["total_rows"], draft.path)
         return draft
 
     def read_draft(self, draft: Folder) -> DataFrame:
@@ -207,6 +217,7 @@ class StoredTable:
         self._publish()
         self._commits.add(live, incoming or {}, [load_id for load_id in load_ids if load_id])
         self._publish()
+        _log.info("%s: published commit %d", self.spec.name, self._commits.last.number)
 
     def _publish(self) -> None:
         """Bring the catalog up to the last commit. Every step of this is safe to repeat."""

@@ -120,6 +120,25 @@ def compact_copies(table: StoredTable) -> DataFrame:
         return materialize(report)
 
 
+def merge_small_files(table: StoredTable, min_files: int = 16, small_bytes: int = 8 << 20) -> None:
+    """Rewrite the partitions, or the whole table if it has none, that consist of many small files."""
+    partitioning = table.spec.partitioning
+    partition = F.expr(f"string({partitioning.column})" if partitioning else "''").alias("partition")
+    crumbled = (
+        table.spark.table(table.name)
+        .select(partition, "_metadata.file_name", "_metadata.file_size")
+        .distinct()
+        .groupBy("partition")
+        .agg(((F.count("*") >= min_files) & (F.avg("file_size") < small_bytes)).alias("is_crumbled"))
+        .where("is_crumbled")
+    )
+    if values := {row["partition"] for row in crumbled.collect()}:
+        if partitioning:
+            table.replace(table.rows(values), values)
+        else:
+            table.replace(table.rows().hint("rebalance"))
+
+
 def write_clustered(table: StoredTable, rows: DataFrame | None = None) -> None:
     """Replace a table with ``rows``, by default its own, so that each file has its own key range.
 

@@ -7,9 +7,10 @@ import uuid
 
 import pytest
 
-from auditlake.cli import main
+from auditlake import cli
 from auditlake.plans.statements import statement
 from auditlake.validation.settings_documents import DATASET, ENVIRONMENT, RETENTION
+from auditlake.warehouse.export import read_documents
 from tests.awkward import settings_with
 from tests.support import assert_same_as_sql, duckdb_over
 
@@ -22,7 +23,7 @@ def command(spark, tmp_path):
         document = settings_with({DATASET: uuid.uuid4().hex, ENVIRONMENT: "production"} | changes)
         (tmp_path / "settings.json").write_text(json.dumps(document))
         common = ["--warehouse", tmp_path / "warehouse", "--settings", tmp_path / "settings.json"]
-        main([str(part) for part in (*arguments, *common, "--clock", "2024-01-30T12:00")], spark)
+        cli.run([str(part) for part in (*arguments, *common, "--clock", "2024-01-30T12:00")], spark)
 
     return run
 
@@ -43,6 +44,31 @@ def test_separate_commands_build_on_each_other(spark, command, awkward_dir, tmp_
     assert "expired days: 1969-12-30" in printed and "observation_day=1969-12-30" in printed
 
 
+def test_merges_builds_and_exports_work_on_the_stored_tables(spark, command, awkward_dir, tmp_path):
+    command("import", "--data", awkward_dir)
+    command("stream", "current-headers", "--data", awkward_dir)
+    command("report", "weakest_questions", "--merged", "--output", tmp_path / "weakest")
+    command("report", "overdue_tracers", "--output", tmp_path / "overdue")
+    command("export", "--to", tmp_path / "documents")
+    results = {
+        "weakest_questions": spark.read.parquet(str(tmp_path / "weakest")),
+        "overdue_tracers": spark.read.parquet(str(tmp_path / "overdue")),
+        "observation_export": read_documents(spark, str(tmp_path / "documents")),
+    }
+    for name, result in results.items():
+        assert_same_as_sql(result, duckdb_over(awkward_dir), statement(name))
+
+    command("merge", "settings", "--data", awkward_dir)
+    command("build", "daily-sketches")
+    assert all((tmp_path / "warehouse" / t / "commits").exists() for t in ("organization_settings", "daily_sketches"))
+
+
+def test_settings_can_be_validated_on_their_own(spark, tmp_path, capsys):
+    (tmp_path / "settings.json").write_text(json.dumps(settings_with({})))
+    cli.run(["validate", str(tmp_path / "settings.json")], spark)
+    assert "retention_days=30" in capsys.readouterr().out
+
+
 def test_bad_settings_end_the_command_before_anything_is_created(command, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("setup", **{RETENTION: 0})
@@ -51,5 +77,5 @@ def test_bad_settings_end_the_command_before_anything_is_created(command, tmp_pa
 
 
 def test_a_plan_runs_by_name(spark, awkward_dir, capsys):
-    main(["plan", "validate_required", "--data", awkward_dir], spark)
+    cli.run(["plan", "validate_required", "--data", awkward_dir], spark)
     assert "Missing request data" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import product
 
 from auditlake.loads.quarantine import bad_records
 from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SUMMARY
@@ -87,6 +88,28 @@ def test_an_absent_field_takes_its_default_but_a_null_does_not(spark):
     assert values(loaded) == bag((1, "Lab", None, True, at("2024-01-05"), at("2024-01-05"), "testing"))
 
 
+def test_an_array_is_bad_exactly_if_one_of_its_records_is_bad_on_its_own(spark):
+    spellings = ["null", "1", '"1"', "12.0", "1e2", "true", '"true"', '"x"', "[]", "{}", '"2024-01-01 00:00:00"']
+    columns = ("site_id", "site_name", "has_active_license", "updated_from", "environment", "Site_id")
+    groups = [[f'{{"{column}": {text}}}' for text in spellings] + ["{}", "null", "1", "[]"] for column in columns]
+    records = list(dict.fromkeys(record for group in groups for record in group))
+    pairs = [pair for group in groups for pair in product(group, group)]
+
+    def body(*elements):
+        return f'{{"observation_summary": [{", ".join(elements)}]}}'
+
+    alone = dict(zip(records, faults(spark, SNAPSHOT, map(body, records))))
+    assert faults(spark, SNAPSHOT, [body(*pair) for pair in pairs]) == [alone[a] or alone[b] for a, b in pairs]
+    named = bad_records(frame(spark, SNAPSHOT.responses, [{"body": body(*records)}]), SNAPSHOT)
+    assert {records[position] for position in values(named, "position")} == {r for r in records if alone[r]}
+
+
+def test_other_keys_are_ignored_whatever_they_hold(spark):
+    decoy = {DETAILS.name: [{"unknown": 1}], "types": 1, "Observation_Details": 2}
+    responses = judged(spark, WINDOW, [{"meta": decoy, DETAILS.name: [{"question_id": 5}], "OBSERVATION_DETAILS": 1}])
+    assert values(sound_rows(responses, DETAILS), "question_id") == bag(5)
+
+
 def test_headers_always_take_the_site_that_was_asked_for(spark):
     responses = judged(spark, WINDOW, [{HEADERS.name: [header(1), header(2, site_id=99)]}], site_id=7)
     assert values(sound_rows(responses, HEADERS), "site_id") == bag(7, 7)

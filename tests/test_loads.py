@@ -123,6 +123,20 @@ def test_a_backfill_that_dies_at_any_commit_resumes_exactly(spark, traced_wareho
     assert values(stored_totals(resumed, "site_id")) == bag((1, 3, 1, 3, 3, at("2024-01-02")))
 
 
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_days_that_share_a_pass_are_loaded_once_even_if_more_arrive_before_the_restart(spark, traced_warehouse, commit):
+    def responses(*days):
+        rows = [window(day, [header()], [{}] * day, fetched_at=f"2024-01-0{day}") for day in days]
+        return frame(spark, WINDOW.responses, rows)
+
+    with stop_at(Commits, "add", commit), pytest.raises(Stopped):
+        backfill(responses(2, 4), traced_warehouse, days_per_pass=7)
+    resumed = after_restart(traced_warehouse)
+    assert backfill(responses(1, 2, 3, 4), resumed, days_per_pass=7)
+    stored = values(stored_totals(resumed, "response_id"), "response_id", "responses", "header_rows", "detail_rows")
+    assert stored == bag(*[(day, 1, 1, day) for day in (1, 2, 3, 4)])
+
+
 def test_a_revision_moves_its_observation_and_a_stale_version_does_nothing(spark, warehouse):
     def upsert(*versions):
         rows = [dict(zip(("observation_id", "observation_date", "last_updated"), row)) for row in versions]

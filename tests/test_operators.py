@@ -22,6 +22,7 @@ from auditlake.operators.ordered import (
     min_after,
     sum_before,
     with_scans,
+    with_value_as_of,
 )
 from auditlake.operators.runs import failure_runs
 from auditlake.operators.versions import latest
@@ -54,7 +55,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
             joined, plain = expanding_left_join(lookup, facts, "key"), lookup.join(facts, "key", "left")
         else:
             joined, plain = split_join(facts, lookup, "key", how), facts.join(lookup, "key", how)
-        split, unsplit = (rows.groupBy("key").max("fact") for rows in (joined, plain))
+        checksum = F.sum(F.hash(*sorted(joined.columns)))
+        split, unsplit = (rows.groupBy("key").agg(F.max("fact"), checksum) for rows in (joined, plain))
         assert set(split.collect()) == set(unsplit.collect())
     assert "skew=true" in physical_plan(split)
     assert "skew=true" not in physical_plan(unsplit)
@@ -76,6 +78,25 @@ def test_scans_carry_across_buckets(spark):
     assert values(scanned) == bag(*expected)
 
 
+def test_an_event_gets_the_version_in_force_at_its_time(spark):
+    rng = random.Random(8)
+
+    def moments(count):
+        return [(rng.randint(1, 3), at("2024-01-01") + timedelta(hours=9 * rng.randint(0, 30))) for _ in range(count)]
+
+    events, versions = moments(200), [(key, time, rng.randint(0, 9)) for key, time in moments(40) if key < 3]
+    expected = [
+        (key, time, max([(t, v) for k, t, v in versions if k == key and t <= time], default=(None, None))[1])
+        for key, time in events
+    ]
+    found = with_value_as_of(
+        spark.createDataFrame(events, "key int, time timestamp"),
+        spark.createDataFrame(versions, "key int, time timestamp, value int"),
+        *(["key"], "time", "value"),
+    )
+    assert values(found) == bag(*expected)
+
+
 def test_medians_are_exact_for_odd_even_and_tied_groups(spark):
     rng = random.Random(4)
     groups = {size: [rng.randint(-6, 6) / 2 for _ in range(size)] for size in range(1, 30)}

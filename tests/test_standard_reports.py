@@ -6,7 +6,8 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from auditlake import Audits, DataFolder
+from auditlake import Audits, DataFolder, StoredAudits
+from auditlake.loads.merge import upsert_headers
 from auditlake.plans.context import CLOCK, fill
 from auditlake.reports import standard
 from auditlake.schemas import HEADERS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS
@@ -107,6 +108,18 @@ def test_the_recent_view_follows_the_real_clock_and_prunes_days(spark, warehouse
     assert "PartitionFilters: [isnotnull(observation_day" in physical_plan(view)
 
 
+def test_reports_on_a_warehouse_skip_old_days_and_can_use_the_merged_headers(warehouse, awkward_dir):
+    plain = Audits(fill(warehouse, awkward_dir, HEADERS).read)
+    recent = standard.recent_observations(StoredAudits(warehouse), CLOCK)
+    assert values(recent) == values(standard.recent_observations(plain, CLOCK))
+    assert "PartitionFilters: [isnotnull(observation_day" in physical_plan(recent)
+
+    upsert_headers(warehouse.read(HEADERS), warehouse)
+    merged = StoredAudits(warehouse, merged=True).current_headers
+    assert values(merged) == values(plain.current_headers)
+    assert "Exchange" not in physical_plan(merged)
+
+
 def test_setup_completes_what_is_missing_and_keeps_rows(spark, warehouse):
     warehouse.table(PROGRAMS).append(frame(spark, PROGRAMS, [{}]))
     warehouse.reopened().set_up()

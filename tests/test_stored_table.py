@@ -15,7 +15,7 @@ from auditlake.folders import Folder
 from auditlake.loads.append import append_if_complete
 from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, STRICT_HEADERS, TRACERS
 from auditlake.warehouse import upkeep
-from auditlake.warehouse.commits import Commits
+from auditlake.warehouse.commits import Commits, ConcurrentWriteError
 from auditlake.warehouse.constraints import NullValuesError
 from auditlake.warehouse.table import StoredTable
 from tests.support import (
@@ -64,6 +64,7 @@ def test_a_null_in_a_required_column_refuses_the_whole_write(spark, warehouse):
     with pytest.raises(NullValuesError, match=r"is_active \(1\)"):
         programs.append(frame(spark, PROGRAMS, [{}, {"is_active": None}]))
     assert programs.rows().isEmpty()
+    assert programs.folder.names() == ["empty"]
 
 
 def test_the_strict_table_takes_all_rows_or_none(spark, warehouse):
@@ -116,6 +117,23 @@ def test_a_stopped_append_is_completed_exactly_once(spark, warehouse, point, res
     assert ids(table) == bag(1, 2, 3, 4, 5)
 
 
+def test_a_replacement_cannot_undo_what_another_job_appended(spark, warehouse):
+    first, second = warehouse.table(HEADERS), warehouse.reopened().table(HEADERS)
+    first.append(headers_on(spark, {1: "2024-01-01"}))
+    second.append(headers_on(spark, {2: "2024-01-01"}))
+    with pytest.raises(ConcurrentWriteError):
+        first.replace(headers_on(spark, {3: "2024-01-01"}))
+    assert ids(after_restart(warehouse).table(HEADERS)) == bag(1, 2)
+
+
+def test_the_record_of_a_stream_s_loads_does_not_grow(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    Commits(folder).add({}, {}, ["monday"])
+    for batch in range(12):
+        Commits(folder).add({}, {}, [f"ingest#{batch}"])
+    assert (Commits(folder).last.number, Commits(folder).last.loads) == (13, ["monday", "ingest#11"])
+
+
 def test_one_database_name_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already lies at"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.settings)
@@ -168,6 +186,18 @@ def test_compaction_rewrites_only_the_days_with_copies(spark, warehouse):
     assert files_by_day(table)["2024-01-05"] == untouched
 
 
+@pytest.mark.parametrize("spec", [HEADERS, DETAILS], ids=["partitioned", "plain"])
+def test_many_small_files_are_merged_and_few_are_left_alone(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    for number in (1, 1, 2):
+        table.append(frame(spark, spec, [{"observation_id": number}]))
+    with stop_at(Commits, "add"):
+        upkeep.merge_small_files(table, min_files=4)
+    upkeep.merge_small_files(table, min_files=3)
+    assert ids(table) == bag(1, 1, 2)
+    assert len(values(spark.table(table.name).select("_metadata.file_path"))) == 1
+
+
 def test_rows_that_differ_only_in_their_origin_are_copies(spark, traced_warehouse):
     table = traced_warehouse.table(DETAILS)
     table.append(spark.sql("SELECT 1 AS observation_id, explode(array(8, 7)) AS response_id"))
