@@ -86,7 +86,8 @@ class Audits:
     @property
     def enrolments(self) -> DataFrame:
         """The distinct ``(site_id, program_id)`` of the summary, licensed or not."""
-        return self.summary.select("site_id", "program_id").dropna().distinct()
+        identified = self.summary.where("site_id IS NOT NULL AND program_id IS NOT NULL")
+        return identified.select("site_id", "program_id").distinct()
 
     @property
     def scorable_details(self) -> DataFrame:

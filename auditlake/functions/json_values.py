@@ -3,8 +3,8 @@
 Paths are dotted keys such as ``a.b``; the empty path is the document's own object. Keys are
 case-sensitive. An absent value is SQL null, which differs from a JSON ``null`` that is present.
 
-A contract needs hundreds of these expressions. They are put together as text and handed to Spark in
-one piece, which takes a fraction of the time that building as many ``Column`` objects does.
+Checking a document takes hundreds of these expressions. They are put together as text and handed to
+Spark in one piece, which is much faster than building as many ``Column`` objects.
 """
 
 from __future__ import annotations

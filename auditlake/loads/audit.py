@@ -31,12 +31,12 @@ def response_audit(judged: DataFrame, feed: Feed) -> DataFrame:
     return _audit(judged, feed, "response_id", loaded)
 
 
-def snapshot_verdicts(judged: DataFrame) -> DataFrame:
-    """Per snapshot: ``started_at``, its ``records``, and its first faulty response's ``fault``."""
+def snapshot_verdicts(judged: DataFrame, *more: Column) -> DataFrame:
+    """Per snapshot: its ``records``, its first faulty response's ``fault``, and any further aggregates."""
     return judged.groupBy("snapshot_id").agg(
-        F.min("fetched_at").alias("started_at"),
         F.sum(record_count(SUMMARY)).alias("records"),
         F.min_by("fault", F.when(~is_sound(), F.col("response_id"))).alias("fault"),
+        *more,
     )
 
 

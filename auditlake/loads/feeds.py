@@ -1,4 +1,4 @@
-"""The regular run: from fetched responses to reports that are ready to read."""
+"""Whole runs: from loader requests or saved responses to reports that are ready to read."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from auditlake.loads.append import append_responses
+from auditlake.loads.replies import snapshot_replies, window_replies
 from auditlake.loads.snapshot import apply_snapshots
 from auditlake.sources.envelopes import WINDOW
+from auditlake.sources.fetch import fetch_snapshots, fetch_windows
+from auditlake.sources.service import Service
 from auditlake.warehouse.catalog import Warehouse
 
 
@@ -19,7 +22,31 @@ def run_feeds(
     clock: datetime | None = None,
     load_id: str | None = None,
 ) -> None:
-    """Set up the tables and views, then load and audit both feeds."""
+    """Set up the tables and the views of the warehouse's environment, then load and audit both feeds."""
     warehouse.set_up(clock)
     apply_snapshots(summary_responses, warehouse)
     append_responses(window_responses, WINDOW, warehouse, load_id)
+
+
+def serve_summary_requests(requests: DataFrame, service: Service, answers_path: str, warehouse: Warehouse) -> DataFrame:
+    """Fetch and apply the summary, and return the reply to each request.
+
+    A request without auth headers is refused and causes no call. The raw answers are kept in the
+    new folder ``answers_path``.
+    """
+    responses = fetch_snapshots(requests, service, answers_path)
+    apply_snapshots(responses, warehouse)
+    return snapshot_replies(requests, responses)
+
+
+def serve_window_requests(
+    requests: DataFrame, service: Service, answers_path: str, warehouse: Warehouse, load_id: str | None = None
+) -> DataFrame:
+    """Fetch and append the requested windows, and return the reply to each request.
+
+    A request that lacks a required key is refused and causes no call. The raw answers are kept in
+    the new folder ``answers_path``.
+    """
+    responses = fetch_windows(requests, service, answers_path)
+    append_responses(responses, WINDOW, warehouse, load_id)
+    return window_replies(requests, responses)

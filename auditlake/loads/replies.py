@@ -43,10 +43,15 @@ def window_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def snapshot_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """A summary request succeeds if the last snapshot that began on its UTC day was loadable."""
+    """A summary request succeeds if the last snapshot for its UTC day was loadable.
+
+    That is the ``snapshot_day`` for which it was fetched or, where the responses do not record one,
+    the day on which it began.
+    """
+    day = F.min("snapshot_day" if "snapshot_day" in responses.columns else utc_day("fetched_at"))
     outcomes = (
-        snapshot_verdicts(judge(responses, SNAPSHOT))
-        .groupBy(utc_day("started_at").alias("day"))
+        snapshot_verdicts(judge(responses, SNAPSHOT), day.alias("day"))
+        .groupBy("day")
         .agg(F.max_by("fault", "snapshot_id").alias("fault"))
     )
     return _replies(requests.withColumn("day", utc_day("received_at")), SNAPSHOT, outcomes, "day")

@@ -19,8 +19,8 @@ _LOAD_PREFIX = "snapshot-"
 def apply_snapshots(responses: DataFrame, warehouse: Warehouse) -> None:
     """Replace the summary table with each loadable snapshot in turn, and audit every snapshot.
 
-    ``responses`` are saved ones or come from :func:`auditlake.sources.fetch.fetch_snapshots`. A
-    snapshot is loadable only if all its responses are sound; it then replaces the rows of all
+    ``responses`` are saved ones or come from :func:`auditlake.loads.feeds.serve_summary_requests`.
+    A snapshot is loadable only if all its responses are sound; it then replaces the rows of all
     environments at once. A snapshot that is not newer than the last one applied is passed over, so
     a repeated run changes nothing and a late one cannot roll the table back.
     """

@@ -21,7 +21,7 @@ from auditlake.functions.times import HOUR, time_slot
 
 
 def failure_runs(checks: DataFrame, keys: Sequence[str], time: str, identifier: str, failed: Column) -> DataFrame:
-    """One segment per maximal run of failures, with checks ordered by time, then identifier."""
+    """One segment per maximal run of failures. A key's checks go by time, then by their unique identifier."""
     return join_segments(slot_segments(checks, keys, time, identifier, failed), keys)
 
 

@@ -34,10 +34,9 @@ def responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return DataFolder(spark, data_dir).read_spread(feed.responses)
 
 
-def new_warehouse(spark: SparkSession, track_origin: bool = False) -> Warehouse:
-    """An empty production warehouse under a name and in a folder of its own."""
-    settings = Settings("plan", uuid.uuid4().hex, track_origin=track_origin)
-    return Warehouse(spark, scratch_folder(spark, "warehouse").path, settings)
+def new_warehouse(spark: SparkSession, **settings) -> Warehouse:
+    """An empty warehouse under a name and in a folder of its own, with any further settings."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse").path, Settings("plan", uuid.uuid4().hex, **settings))
 
 
 def fill(warehouse: Warehouse, data_dir: str, *specs: TableSpec) -> Warehouse:

@@ -36,13 +36,9 @@ def estimated_program_summary(audits: Audits) -> DataFrame:
         F.hll_sketch_agg("observation_id", SKETCH_BITS).alias("sketch"), *standard.observation_span()
     )
     totals = (
-        split_join(audits.enrolments, sites, "site_id", "left")
+        split_join(audits.enrolments, sites, "site_id")
         .groupBy("program_id")
-        .agg(
-            F.count("*").alias("total_sites"),
-            _merged_estimate("sketch").alias("total_observations"),
-            *standard.widest_span(),
-        )
+        .agg(_merged_estimate("sketch").alias("total_observations"), *standard.widest_span())
     )
     return standard.per_program(audits, totals)
 

@@ -77,25 +77,20 @@ def program_summary(audits: Audits) -> DataFrame:
     nearly every observation has a single site, so those are counted per site and the counts are
     summed. Only observations seen at several sites take the join, which keeps the total exact.
     """
-    seen, enrolments = sightings(audits), audits.enrolments
+    seen = sightings(audits)
     observations = seen.groupBy("observation_id").agg(
-        F.min("site_id").alias("site_id"), (F.min("site_id") < F.max("site_id")).alias("shared")
+        F.min("site_id").alias("site_id"), (F.min("site_id") < F.max("site_id")).alias("is_shared")
     )
-    own = observations.groupBy("site_id").agg(F.count_if(~F.col("shared")).alias("own"))
-    spans = seen.groupBy("site_id").agg(*observation_span())
-    by_site = (
-        split_join(enrolments, spans.join(own, "site_id", "left"), "site_id", "left")
+    own = observations.where("NOT is_shared").groupBy("site_id").agg(F.count("*").alias("own"))
+    shared = observations.where("is_shared").selectExpr("observation_id", "observation_id AS shared_id")
+    spans = split_join(seen, shared, "observation_id", "left").groupBy("site_id", "shared_id").agg(*observation_span())
+    counted = F.coalesce(F.sum("own"), F.lit(0)) + F.count_distinct("shared_id")
+    totals = (
+        split_join(own.unionByName(spans, allowMissingColumns=True), audits.enrolments, "site_id")
         .groupBy("program_id")
-        .agg(F.count("*").alias("total_sites"), F.sum("own").alias("own"), *widest_span())
+        .agg(counted.alias("total_observations"), *widest_span())
     )
-    shared = split_join(seen, observations.where("shared"), "observation_id", "semi")
-    across_sites = (
-        split_join(shared, enrolments, "site_id")
-        .groupBy("program_id")
-        .agg(F.count_distinct("observation_id").alias("shared"))
-    )
-    totals = by_site.join(across_sites, "program_id", "left").fillna(0, ["own", "shared"])
-    return per_program(audits, totals.withColumn("total_observations", F.col("own") + F.col("shared")))
+    return per_program(audits, totals)
 
 
 def observation_span() -> list[Column]:
@@ -115,10 +110,11 @@ def widest_span() -> list[Column]:
 
 
 def per_program(audits: Audits, totals: DataFrame) -> DataFrame:
-    """Lay out totals by ``program_id`` as the program report, with zeros for idle programs."""
+    """Complete observation totals by ``program_id`` to the program report, with zeros for idle programs."""
     counts = ["total_sites", "total_observations"]
     return (
         program_names(audits)
+        .join(audits.enrolments.groupBy("program_id").agg(F.count("*").alias("total_sites")), "program_id", "left")
         .join(totals, "program_id", "left")
         .select("program_id", "program_name", *counts, "earliest_observation", "latest_observation")
         .fillna(0, counts)

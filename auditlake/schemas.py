@@ -71,7 +71,7 @@ class Partitioning:
         return rows.withColumn(self.column, self.value).where(self.is_one_of(values)).drop(self.column)
 
 
-def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 4096) -> Partitioning:
+def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 256) -> Partitioning:
     """Divide a table that has no date by runs of consecutive ids, wrapping after ``blocks`` runs.
 
     Ids that are issued around the same time share a partition, so an update touches few of them,

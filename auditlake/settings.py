@@ -56,6 +56,8 @@ class Settings:
             raise ValueError(f"settings may not be empty: {', '.join(empty)}")
         check_environment(self.environment)
         check_retention(self.retention_days)
+        if unknown := set(self.clustering) - {spec.name for spec in STORED_TABLES}:
+            raise ValueError(f"clustering names no table: {', '.join(sorted(unknown))}")
         for spec in STORED_TABLES:
             self.adapt(spec)
 

@@ -57,7 +57,7 @@ def fetch_windows(requests: DataFrame, service: Service, path: str) -> DataFrame
 def fetch_snapshots(requests: DataFrame, service: Service, path: str) -> DataFrame:
     """Make the calls of the summary requests and save the responses in a new folder."""
     answers = service.answer_snapshots(snapshot_calls(requests))
-    return save(answers.select("request_id", *SUMMARY_RESPONSES.columns), path)
+    return save(answers.select("request_id", "snapshot_day", *SUMMARY_RESPONSES.columns), path)
 
 
 def _accepted(requests: DataFrame, feed: Feed) -> DataFrame:

@@ -126,7 +126,6 @@ def keep_program_report(
     """
     audits = audits or Audits(warehouse.read, warehouse.settings.environment)
     report, credited = warehouse.table(PROGRAM_REPORT), warehouse.table(CREDITED_OBSERVATIONS)
-    sites = audits.enrolments.groupBy("program_id").agg(F.count("*").alias("total_sites"))
 
     def publish(additions: DataFrame, load_id: str) -> None:
         so_far = report.rows().drop("program_name", "total_sites").distinct()
@@ -135,7 +134,7 @@ def keep_program_report(
             .groupBy("program_id")
             .agg(F.sum("total_observations").alias("total_observations"), *standard.widest_span())
         )
-        report.replace(standard.per_program(audits, sites.join(totals, "program_id", "left")), load_id=load_id)
+        report.replace(standard.per_program(audits, totals), load_id=load_id)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
         known = credited.matching(batch).withColumn("total_observations", F.lit(0))

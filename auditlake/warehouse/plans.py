@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -70,9 +71,12 @@ def bounded_scan(
     return _stored(spark, data_dir, HEADERS).between(start, end)
 
 
-def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write four tables with like keys together, and summarize them by their clustering columns."""
-    warehouse = new_warehouse(spark)
+def clustered_write(spark: SparkSession, data_dir: str, **clustering: Sequence[str]) -> DataFrame:
+    """Write four tables with like keys together, and summarize them by their clustering columns.
+
+    A keyword named after a table gives it 1 to 4 other clustering columns; any other list is refused.
+    """
+    warehouse = new_warehouse(spark, clustering=clustering)
 
     def rewrite(spec: TableSpec) -> DataFrame:
         upkeep.write_clustered(warehouse.table(spec), table(spark, data_dir, spec))

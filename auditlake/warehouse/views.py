@@ -39,7 +39,7 @@ ACCREDITED_ORGANIZATIONS = """
 """
 
 # An observation seen at one site is counted there and then summed per program. Only the few seen
-# at several sites go through the join and a distinct count.
+# at several sites go through the join and a distinct count. The hash serves as in ``split_join``.
 PROGRAM_SUMMARY = """
     WITH enrolments AS (
         SELECT DISTINCT program_id, site_id FROM {database}.observation_summary
@@ -48,33 +48,26 @@ PROGRAM_SUMMARY = """
         SELECT observation_id, site_id, observation_date FROM {database}.observation_headers
         WHERE environment = {environment} AND site_id IS NOT NULL AND observation_id IS NOT NULL
     ), observations AS (
-        SELECT observation_id, min(site_id) AS site_id, min(site_id) < max(site_id) AS shared
+        SELECT observation_id, min(site_id) AS site_id, min(site_id) < max(site_id) AS is_shared
         FROM sightings GROUP BY observation_id
     ), sites AS (
-        SELECT * FROM (
-            SELECT site_id, min(observation_date) AS earliest, max(observation_date) AS latest
-            FROM sightings GROUP BY site_id
-        ) LEFT JOIN (
-            SELECT site_id, count_if(NOT shared) AS own FROM observations GROUP BY site_id
-        ) USING (site_id)
-    ), by_site AS (
-        SELECT program_id, count(*) AS sites, sum(own) AS own,
-               min(earliest) AS earliest, max(latest) AS latest
-        FROM enrolments LEFT JOIN sites USING (site_id) GROUP BY program_id
-    ), across_sites AS (
-        SELECT program_id, count(DISTINCT observation_id) AS shared
+        SELECT site_id, shared_id, 0 AS own, min(observation_date) AS earliest, max(observation_date) AS latest
         FROM sightings
-        LEFT SEMI JOIN (SELECT observation_id FROM observations WHERE shared) USING (observation_id)
-        JOIN enrolments USING (site_id)
-        GROUP BY program_id
+        LEFT JOIN (SELECT observation_id AS shared_id FROM observations WHERE is_shared)
+            ON shared_id = observation_id AND hash(shared_id) = hash(observation_id)
+        GROUP BY site_id, shared_id
+        UNION ALL
+        SELECT site_id, NULL, count(*), NULL, NULL FROM observations WHERE NOT is_shared GROUP BY site_id
+    ), totals AS (
+        SELECT program_id, sum(own) + count(DISTINCT shared_id) AS observations,
+               min(earliest) AS earliest_observation, max(latest) AS latest_observation
+        FROM sites JOIN enrolments USING (site_id) GROUP BY program_id
     )
-    SELECT program_id, program_name, coalesce(sites, 0) AS total_sites,
-           coalesce(own, 0) + coalesce(shared, 0) AS total_observations,
-           earliest AS earliest_observation, latest AS latest_observation
-    FROM (
-        SELECT DISTINCT program_id, program_name FROM {database}.programs
-        WHERE environment = {environment}
-    ) LEFT JOIN by_site USING (program_id) LEFT JOIN across_sites USING (program_id)
+    SELECT program_id, program_name, coalesce(enrolled, 0) AS total_sites,
+           coalesce(observations, 0) AS total_observations, earliest_observation, latest_observation
+    FROM (SELECT DISTINCT program_id, program_name FROM {database}.programs WHERE environment = {environment})
+    LEFT JOIN (SELECT program_id, count(*) AS enrolled FROM enrolments GROUP BY program_id) USING (program_id)
+    LEFT JOIN totals USING (program_id)
 """
 
 VIEWS = {

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from auditlake.loads.append import append_responses
+from auditlake.loads.feeds import serve_summary_requests, serve_window_requests
 from auditlake.loads.snapshot import apply_snapshots
 from auditlake.schemas import DETAILS, LOAD_REQUESTS, SUMMARY
 from auditlake.sources.envelopes import WINDOW
@@ -77,3 +78,17 @@ def test_a_snapshot_is_fetched_only_for_a_request_with_auth_headers(spark, wareh
 
     assert notes(calls) == [["GET", "Bearer made-up-token", {}]]
     assert values(warehouse.read(SUMMARY), "site_id") == bag(6)
+
+
+def test_every_request_is_told_how_its_fetch_and_load_went(spark, warehouse, service, tmp_path):
+    window = AUTH | {"from_date": "2024-01-01", "thru_date": "2024-01-02"}
+    asked = [("window", window | {"site_ids": "1"}), ("window", window | {"site_ids": "1,2"}), ("window", window)]
+    asked += [("summary", AUTH), ("summary", {})]
+    requests = frame(spark, LOAD_REQUESTS, [{"request_id": n, "feed": f, "body": b} for n, (f, b) in enumerate(asked)])
+
+    windows = serve_window_requests(requests, service, str(tmp_path / "windows"), warehouse)
+    summaries = serve_summary_requests(requests, service, str(tmp_path / "summaries"), warehouse)
+    reasons = [None, "http", "Missing required field: site_ids", None, "Missing required authentication headers"]
+    assert values(windows.union(summaries), "request_id", "reason") == bag(*enumerate(reasons))
+    assert values(warehouse.read(DETAILS), "question_id") == bag(5, 5)
+    assert values(warehouse.read(SUMMARY), "site_id") == bag(6)

@@ -93,6 +93,7 @@ def test_an_invalid_document_raises_with_all_its_errors(spark):
         {"environment": "Production"},
         {"retention_days": 0},
         {"retention_days": 366},
+        {"clustering": {"program": ["program_id"]}},
         {"clustering": {"programs": []}},
         {"clustering": {"programs": ["site_id"]}},
         {"clustering": {"hco_details": ["site_id", "hco_id", "zip", "state", "city"]}},
