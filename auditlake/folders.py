@@ -66,6 +66,7 @@ class Folder:
         finally:
             stream.close()
         if self.exists(name):
+            self._fs.delete(hidden, False)
             raise FileExistsError(f"{self.path}/{name}")
         self._rename(hidden, self._at(name))
 

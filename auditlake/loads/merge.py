@@ -19,7 +19,6 @@ from auditlake.schemas import DETAILS, HEADERS, TRACERS, Field, TableSpec, id_bl
 from auditlake.scratch import materialize, staged
 from auditlake.sources.envelopes import MASTER, WINDOW, Feed, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
-from auditlake.warehouse.table import StoredTable
 
 CURRENT_HEADERS = HEADERS.named("current_headers")
 CURRENT_TRACERS = TRACERS.named("current_tracers")

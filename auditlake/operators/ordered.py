@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.times import DAY, time_slot
+from auditlake.functions.times import HOUR, time_slot
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def with_value_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str]
     timeline = events.withColumn("is_event", F.lit(True)).unionByName(
         changes.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
-    scanned = with_scans(timeline, keys, [time, "is_event"], time_slot(time, DAY), last=max_before(F.col("version")))
+    scanned = with_scans(timeline, keys, [time, "is_event"], time_slot(time, HOUR), last=max_before(F.col("version")))
     return scanned.where("is_event").select(*events.columns, f"last.{value}")
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.functions.times import DAY, as_utc
-from auditlake.plans.context import CLOCK, production, responses, table
+from auditlake.plans.context import CLOCK, production, responses
 from auditlake.quality import feeds, tables
 from auditlake.sources.data_folder import DataFolder
 from auditlake.sources.envelopes import FEEDS, WINDOW

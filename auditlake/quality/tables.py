@@ -97,7 +97,7 @@ def summary_reconciliation(audits: Audits) -> DataFrame:
             F.max("updated_thru").alias("updated_thru"),
         )
     )
-    periods = audits.tracers.select(*pair, "tracer_id").distinct().join(reported, pair)
+    periods = split_join(audits.tracers.select(*pair, "tracer_id").distinct(), reported, pair)
     loaded = (
         split_join(audits.headers, periods, ["site_id", "tracer_id"])
         .where(updated.between(F.coalesce("updated_from", updated), F.coalesce("updated_thru", updated)))

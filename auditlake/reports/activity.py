@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.audits import Audits, with_header
 from auditlake.functions.text import normalized
-from auditlake.functions.times import (
-    HOUR,
-    elapsed_micros,
-    instant,
-    micros,
-    shifted,
-    time_slot,
-    utc_day,
-    utc_month,
-)
+from auditlake.functions.times import HOUR, elapsed_micros, instant, micros, shifted, time_slot, utc_day, utc_month
 from auditlake.operators.joins import split_join
 from auditlake.operators.ordered import distribution, first_per_group, median_of_distribution, with_value_as_of
 from auditlake.reports import standard
@@ -179,7 +170,7 @@ def late_entry_report(audits: Audits) -> DataFrame:
         return F.sum(F.when(condition, F.col("equal")).otherwise(0))
 
     return (
-        distribution(first_entries, keys, "lag", bucket_width=0.25)
+        distribution(first_entries, keys, "lag", bucket_width=timedelta(seconds=10) / HOUR)
         .groupBy(*keys)
         .agg(
             F.sum("equal").alias("observations"),

@@ -172,8 +172,6 @@ def compliance_drop_alerts(
         .withColumns({f"baseline_{name}": F.sum(name).over(baseline) for name in ("met", "checked")})
         .where((checked >= min_checked) & (checked_before >= min_checked))
         .where(shortfall * drop.denominator >= checked * checked_before * drop.numerator)
-        .select(
-            *("site_id", "week_start", "checked", compliance(), "baseline_checked"),
-            (F.col("baseline_met") / F.col("baseline_checked")).alias("baseline_compliance"),
-        )
+        .withColumn("baseline_compliance", F.col("baseline_met") / F.col("baseline_checked"))
+        .select("site_id", "week_start", "checked", compliance(), "baseline_checked", "baseline_compliance")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.audits import Audits
 from auditlake.functions.json_values import value_at
-from auditlake.functions.times import DAY, HOUR, time_slot
+from auditlake.functions.times import HOUR, time_slot
 from auditlake.operators.joins import split_join
 from auditlake.operators.ordered import max_before, min_after, sum_before, with_scans
 from auditlake.operators.versions import changed_columns, version_of
@@ -98,7 +98,7 @@ def accreditation_history(audits: Audits, master_responses: DataFrame) -> DataFr
         .agg(F.max(status).alias("accreditation_status"))
     )
     compared = with_scans(
-        versions, ["site_id"], ["time"], time_slot(time, DAY), previous=max_before(F.struct(time, status))
+        versions, ["site_id"], ["time"], time_slot(time, HOUR), previous=max_before(F.struct(time, status))
     )
     is_change = F.col("previous").isNull() | ~status.eqNullSafe(F.col("previous.accreditation_status"))
     changes = materialize(compared.where(is_change).select("site_id", time, status))
@@ -112,7 +112,7 @@ def accreditation_history(audits: Audits, master_responses: DataFrame) -> DataFr
         changes.unionByName(observations.distinct(), allowMissingColumns=True),
         ["site_id"],
         ["time", "observation_id"],
-        time_slot(time, DAY),
+        time_slot(time, HOUR),
         last_change=max_before(changed_at),
         next_change=min_after(changed_at),
     )

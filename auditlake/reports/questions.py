@@ -15,6 +15,8 @@ from auditlake.operators.ordered import first_per_group
 from auditlake.operators.runs import failure_runs
 from auditlake.scratch import materialize
 
+_PAIR = ["question_a", "question_b"]
+
 
 def finding_episodes(audits: Audits) -> DataFrame:
     """Each stretch in which a question kept failing at a site, and when it next passed."""
@@ -53,72 +55,70 @@ def finding_resolution_curve(audits: Audits, clock: datetime | None = None) -> D
 def question_cofailure(audits: Audits, min_together: int = 3, wide: int = 64) -> DataFrame:
     """Pairs of questions that failed together in at least ``min_together`` observations.
 
-    The counts and the lift cover the observations in which both questions were scored. They are
-    taken only for candidate pairs, by walking the checks of a pair's rarer question and looking up
-    the other, so a question that is asked everywhere is never paired with all its companions.
-    ``wide`` affects the cost only; see :func:`_candidate_pairs`.
+    The counts and the lift cover the observations in which both questions were scored. One of up to
+    ``wide`` questions is tallied directly, at a bounded cost per answer. A wider one, such as a
+    placeholder id, is never paired out: only pairs that can still qualify are looked up in it. So
+    ``wide`` affects the cost but not the result.
     """
     checks = materialize(audits.checks)
-    asked = checks.groupBy("question_id").agg(F.count("*").alias("asked"))
-    pairs = _candidate_pairs(checks, min_together, wide)
-    for side in ("a", "b"):
-        pairs = split_join(pairs, asked.toDF(f"question_{side}", f"asked_{side}"), f"question_{side}")
-
-    from_a = F.col("asked_a") <= F.col("asked_b")
-    routes = pairs.select(
-        F.when(from_a, F.col("question_a")).otherwise(F.col("question_b")).alias("question_id"),
-        F.when(from_a, F.col("question_b")).otherwise(F.col("question_a")).alias("partner"),
-    )
-    partners = checks.toDF("observation_id", "partner", "partner_failed")
-    both = split_join(split_join(checks, routes, "question_id"), partners, ["observation_id", "partner"])
+    widths = materialize(checks.groupBy("observation_id").agg(F.count("*").alias("width")).where(F.col("width") > wide))
+    usual = materialize(_tally(_paired(split_join(checks, widths, "observation_id", "anti"))))
 
-    in_order = F.col("question_id") < F.col("partner")
-    failed, partner_failed = F.col("failed"), F.col("partner_failed")
-    expected = F.col("a_failed").cast("double") * F.col("b_failed")
+    in_wide = materialize(split_join(checks, widths, "observation_id"))
+    candidates = usual.where("both_failed > 0").select(_PAIR).union(_may_fail_together(in_wide, min_together))
+    counts = ("both_scored", "a_failed", "b_failed", "both_failed")
     return (
-        both.groupBy(
-            F.least("question_id", "partner").alias("question_a"),
-            F.greatest("question_id", "partner").alias("question_b"),
-        )
-        .agg(
-            F.count("*").alias("both_scored"),
-            F.count_if(F.when(in_order, failed).otherwise(partner_failed)).alias("a_failed"),
-            F.count_if(F.when(in_order, partner_failed).otherwise(failed)).alias("b_failed"),
-            F.count_if(failed & partner_failed).alias("both_failed"),
-        )
+        usual.union(_tally(_looked_up(candidates.distinct(), in_wide)))
+        .groupBy(_PAIR)
+        .agg(*[F.sum(count).alias(count) for count in counts])
         .where(F.col("both_failed") >= min_together)
-        .withColumn("lift", F.col("both_failed").cast("double") * F.col("both_scored") / expected)
+        .withColumn("lift", F.expr("double(both_failed) * both_scored / (double(a_failed) * b_failed)"))
     )
 
 
-def _candidate_pairs(checks: DataFrame, min_together: int, wide: int) -> DataFrame:
-    """A superset of the pairs that failed together often enough, found from the failures alone.
+def _side(checks: DataFrame, side: str) -> DataFrame:
+    return checks.selectExpr("observation_id", f"question_id AS question_{side}", f"failed AS {side}_failed")
 
-    An observation with more than ``wide`` failures, such as a placeholder id, would yield a huge
-    number of pairs. Each question therefore sets aside up to ``min_together - 1`` of its widest
-    ones. This is the prefix filter of set-similarity joins and loses nothing: the narrowest of a
-    qualifying pair's observations cannot be among those that either question set aside.
+
+def _paired(checks: DataFrame) -> DataFrame:
+    return _side(checks, "a").join(_side(checks, "b"), "observation_id").where("question_a < question_b")
+
+
+def _tally(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(
+        F.count("*").alias("both_scored"),
+        F.count_if("a_failed").alias("a_failed"),
+        F.count_if("b_failed").alias("b_failed"),
+        F.count_if(F.col("a_failed") & F.col("b_failed")).alias("both_failed"),
+    )
+
+
+def _may_fail_together(checks: DataFrame, times: int) -> DataFrame:
+    """A superset of the pairs that fail together so many times, by the prefix filter of set joins.
+
+    Each question sets aside the ``times - 1`` widest observations in which it failed. That loses
+    nothing: the narrowest of a qualifying pair's observations cannot be among those of either.
     """
-    failures = checks.where("failed").drop("failed")
-    widths = failures.groupBy("observation_id").count().where(F.col("count") > wide)
-    in_wide = split_join(failures, widths, "observation_id")
-    widest_first = [F.desc("count"), "observation_id"]
-    aside = materialize(first_per_group(in_wide, ["question_id"], widest_first, min_together - 1, "nth"))
-    allowances = aside.groupBy("question_id").agg(F.count("*").alias("unseen"))
-
-    kept = split_join(failures, aside, ["observation_id", "question_id"], "anti")
-    kept = split_join(kept, allowances, "question_id", "left").fillna({"unseen": 0})
-    first, second = (
-        kept.withColumnsRenamed({"question_id": f"question_{side}", "unseen": f"unseen_{side}"})
-        for side in ("a", "b")
+    failures = checks.where("failed")
+    aside = first_per_group(failures, ["question_id"], [F.desc("width"), "observation_id"], times - 1, "nth")
+    return _paired(split_join(failures, aside, ["observation_id", "question_id"], "anti")).select(_PAIR)
+
+
+def _looked_up(pairs: DataFrame, checks: DataFrame) -> DataFrame:
+    """The observations that scored both questions of a pair, found by way of the rarer one."""
+    asked = checks.groupBy("question_id").count()
+    for side in "ab":
+        pairs = split_join(pairs, asked.toDF(f"question_{side}", f"asked_{side}"), f"question_{side}")
+    routes = pairs.selectExpr(
+        *_PAIR,
+        "IF(asked_a <= asked_b, question_a, question_b) AS question_rare",
+        "IF(asked_a <= asked_b, question_b, question_a) AS question_common",
     )
-    return (
-        first.join(second, "observation_id")
-        .where(F.col("question_a") < F.col("question_b"))
-        .groupBy("question_a", "question_b")
-        .agg((F.count("*") + F.max(F.greatest("unseen_a", "unseen_b"))).alias("at_most"))
-        .where(F.col("at_most") >= min_together)
-        .drop("at_most")
+    with_rare = split_join(_side(checks, "rare"), routes, "question_rare")
+    return split_join(with_rare, _side(checks, "common"), ["observation_id", "question_common"]).selectExpr(
+        *_PAIR,
+        "IF(question_a = question_rare, rare_failed, common_failed) AS a_failed",
+        "IF(question_b = question_rare, rare_failed, common_failed) AS b_failed",
     )
 
 

@@ -113,11 +113,10 @@ def compact_copies(table: StoredTable) -> DataFrame:
             F.max("copies").alias("max_copies"),
         )
         after = table.rows().groupBy("environment").agg(F.count("*").alias("rows_after"))
-        report = before.join(after, "environment").select(
-            F.lit(table.spec.name).alias("table_name"),
-            *("environment", "rows_before", "rows_after", "repeated_rows", "max_copies"),
+        report = before.join(after, "environment").withColumn("table_name", F.lit(table.spec.name))
+        return materialize(
+            report.select("table_name", "environment", "rows_before", "rows_after", "repeated_rows", "max_copies")
         )
-        return materialize(report)
 
 
 def merge_small_files(table: StoredTable, min_files: int = 16, small_bytes: int = 8 << 20) -> None:

@@ -89,12 +89,9 @@ def test_an_event_gets_the_version_in_force_at_its_time(spark):
         (key, time, max([(t, v) for k, t, v in versions if k == key and t <= time], default=(None, None))[1])
         for key, time in events
     ]
-    found = with_value_as_of(
-        spark.createDataFrame(events, "key int, time timestamp"),
-        spark.createDataFrame(versions, "key int, time timestamp, value int"),
-        *(["key"], "time", "value"),
-    )
-    assert values(found) == bag(*expected)
+    asked = spark.createDataFrame(events, "key int, time timestamp")
+    known = spark.createDataFrame(versions, "key int, time timestamp, value int")
+    assert values(with_value_as_of(asked, known, ["key"], "time", "value")) == bag(*expected)
 
 
 def test_medians_are_exact_for_odd_even_and_tied_groups(spark):

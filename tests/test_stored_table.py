@@ -236,8 +236,11 @@ def test_a_clustered_write_gives_each_file_its_own_key_range(spark, warehouse, l
 def test_a_day_full_of_one_observation_is_written_by_several_tasks(spark, warehouse, by_range):
     table = warehouse.table(HEADERS)
     rows = spark.range(0, 40_000, 1, 8).selectExpr(
-        *("1 AS tracer_id", "1 AS observation_id", "md5(string(id)) AS observation_title"),
-        *("timestamp_seconds(0) AS observation_date", "timestamp_seconds(0) AS last_updated"),
+        "1 AS tracer_id",
+        "1 AS observation_id",
+        "md5(string(id)) AS observation_title",
+        "timestamp_seconds(0) AS observation_date",
+        "timestamp_seconds(0) AS last_updated",
     )
     with configured(spark, TINY_PARTITIONS):
         table.commit_append(table.draft(rows, by_range=by_range))
