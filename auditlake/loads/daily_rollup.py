@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +22,7 @@ DAILY_COUNTS = TableSpec(
 )
 
 # The version of each observation that the counts reflect.
-COUNTED_HEADERS = replace(
-    HEADERS.named("counted_headers"),
-    partitioning=id_blocks("observation_id"),
-    cluster_by=("observation_id",),
-)
+COUNTED_HEADERS = TableSpec("counted_headers", HEADERS.fields, id_blocks("observation_id"))
 
 
 def refresh_daily_counts(headers: DataFrame, warehouse: Warehouse) -> None:
@@ -42,7 +36,7 @@ def refresh_daily_counts(headers: DataFrame, warehouse: Warehouse) -> None:
     headers = headers.where(F.col("environment") == warehouse.settings.environment).select(HEADERS.columns)
     blocks = counted.partitions_of(headers)
     before, untouched = counted.rows(blocks), counted.rows(set(counted.partitions()) - blocks)
-    draft = counted.draft(latest(before.union(headers), "observation_id"))
+    draft = counted.draft(latest(before.union(headers), "observation_id"), blocks)
     after = _tally(counted.read_draft(draft), +1)
 
     if days := counts.partitions_of(_totals(after.union(_tally(before, -1)))):

@@ -30,8 +30,8 @@ CURRENT_ANSWERS = replace(
     partitioning=id_blocks("observation_id"),
 )
 
-OBSERVATION_KEY = ("environment", "observation_id")
-TRACER_KEY = ("environment", "site_id", "tracer_id")
+OBSERVATION_KEY = ("observation_id", "environment")
+TRACER_KEY = ("site_id", "tracer_id", "environment")
 
 
 @contextmanager

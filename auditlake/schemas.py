@@ -50,12 +50,16 @@ def required(name: str, data_type: str, default: Default | None = None) -> Field
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a table into folders by the value that ``derive`` computes from column ``source``."""
+    """Divides a table into folders by the value that ``derive`` computes from column ``source``.
+
+    Where most rows of a write go to the same folder, ``slice`` is SQL that shares them among tasks.
+    """
 
     column: str
     type: str
     source: str
     derive: Callable[[Column], Column] = lambda source: source
+    slice: str = "0"
 
     @property
     def value(self) -> Column:
@@ -82,7 +86,7 @@ def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 256) -> P
         run = F.floor(F.coalesce(identifier, F.lit(0)) / ids_per_block)
         return F.pmod(run, F.lit(blocks)).cast("int")
 
-    return Partitioning("id_block", "int", source, block)
+    return Partitioning("id_block", "int", source, block, f"pmod(shiftright({source}, 14), 64)")
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,6 @@ ALERT_HALVES = TableSpec(
         Field("question_id", "bigint"),
     ),
     id_blocks("observation_id"),
-    cluster_by=("observation_id",),
 )
 
 

@@ -32,6 +32,9 @@ from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defa
 # A table that is not partitioned is recorded as a single partition with this value.
 _WHOLE = ""
 
+# So many partitions can each get a file from every task without the files becoming small.
+_FEW_PARTITIONS = 4
+
 _log = logging.getLogger(__name__)
 
 
@@ -131,15 +134,16 @@ class StoredTable:
     ) -> None:
         """Replace all rows, or those of some partitions. ``rows`` may read this very table."""
         if load_id is None or load_id not in self.loads():
-            self.commit_replace(self.draft(rows), partitions, load_id)
+            self.commit_replace(self.draft(rows, partitions), partitions, load_id)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the others."""
         self._commit({value: path for value, path in self._commits.last.live.items() if value not in partitions})
 
-    def draft(self, rows: DataFrame, by_range: bool = False) -> Folder:
+    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None, by_range: bool = False) -> Folder:
         """Fill defaults and write rows in the table's layout, without making them visible.
 
+        Rows are shuffled by partition, unless they are known to lie in a few ``partitions``.
         ``by_range`` gives each file its own range of the clustering columns, at the price of a
         sampling pass. A null in a required column raises
         :class:`~auditlake.warehouse.constraints.NullValuesError`.
@@ -153,9 +157,10 @@ class StoredTable:
         if by_range:
             # The last key lets a long stretch of equal rows span several files.
             rows = rows.repartitionByRange(*order, F.spark_partition_id())
-        elif folders:
+        elif partitioning and (partitions is None or len(partitions) > _FEW_PARTITIONS):
             # Unlike a repartition, a rebalance splits a busy day and packs quiet ones together.
-            rows = rows.hint("rebalance", *folders)
+            sliced = rows.withColumn("slice", F.expr(partitioning.slice))
+            rows = sliced.hint("rebalance", *folders, "slice").drop("slice")
         if order:
             rows = rows.sortWithinPartitions(*order)
 

@@ -60,7 +60,7 @@ def purge_expired_answers(
     Answers without a header stay, because it may yet arrive. Run this before :func:`expire_days`,
     which removes the only evidence of an answer's age.
     """
-    keys = ["environment", "observation_id"]
+    keys = ["observation_id", "environment"]
     expired = utc_day(F.max("observation_date")) < F.lit(first_retained_day(retention_days, clock))
     verdicts = headers.groupBy(*keys).agg(F.when(expired, "purged").otherwise("kept").alias("outcome"))
 
@@ -133,7 +133,7 @@ def merge_small_files(table: StoredTable, min_files: int = 16, small_bytes: int
     )
     if values := {row["partition"] for row in crumbled.collect()}:
         if partitioning:
-            table.replace(table.rows(values), values)
+            table.commit_replace(table.draft(table.rows(values)), values)
         else:
             table.replace(table.rows().hint("rebalance"))
 

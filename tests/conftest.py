@@ -10,6 +10,13 @@ from auditlake import Settings, Warehouse, build_session
 from tests.awkward import awkward_tables
 from tests.support import ALL_TABLES, add_file
 
+# With thousands of tiny queries, time goes to compiling code and listing folders rather than to rows.
+QUICK_ON_TINY_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +24,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **QUICK_ON_TINY_DATA,
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries finish before the JVM's optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from auditlake import DataFolder, Warehouse
 from auditlake.folders import Folder
 from auditlake.loads.append import append_if_complete
+from auditlake.loads.merge import CURRENT_ANSWERS
 from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, STRICT_HEADERS, TRACERS
 from auditlake.warehouse import upkeep
 from auditlake.warehouse.commits import Commits, ConcurrentWriteError
@@ -45,7 +46,7 @@ def ids(table):
     return values(table.rows(), "observation_id")
 
 
-def files_by_day(table):
+def files_by_partition(table):
     found = defaultdict(list)
     for uri in values(table.spark.table(table.name).select("_metadata.file_path"), "file_path"):
         found[local_path(uri).parent.name.partition("=")[2]].append(local_path(uri))
@@ -91,11 +92,11 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, warehouse, spec):
 def test_replacing_some_days_leaves_the_files_of_the_others(spark, warehouse):
     table = warehouse.table(HEADERS)
     table.append(headers_on(spark, {1: "2024-01-01", 2: "2024-01-02", 3: "2024-01-03"}))
-    untouched = files_by_day(table)["2024-01-03"]
+    untouched = files_by_partition(table)["2024-01-03"]
     table.replace(headers_on(spark, {4: "2024-01-01"}), {"2024-01-01", "2024-01-02"})
     assert ids(table) == bag(3, 4)
     assert table.partitions() == ["2024-01-01", "2024-01-03"]
-    assert files_by_day(table)["2024-01-03"] == untouched
+    assert files_by_partition(table)["2024-01-03"] == untouched
     with pytest.raises(ValueError, match="outside the replaced partitions"):
         table.replace(headers_on(spark, {5: "2024-01-03"}), {"2024-01-01"})
 
@@ -143,7 +144,7 @@ def test_a_bounded_read_needs_a_bound_and_opens_no_other_day(spark, warehouse):
     table = warehouse.table(HEADERS)
     times = ["2024-01-01 23:59:59", "2024-01-02 05:59:59.999999", "2024-01-02 06:00", "2024-01-03 18:00"]
     table.append(headers_on(spark, dict(enumerate([*times, "2024-01-04"]))))
-    stored = files_by_day(table)
+    stored = files_by_partition(table)
     for path in stored["2024-01-01"] + stored["2024-01-04"]:
         path.write_bytes(b"deliberately corrupted for the test")
     assert values(table.between(at(times[2]), at(times[3])), "observation_id") == bag(2)
@@ -154,11 +155,11 @@ def test_a_bounded_read_needs_a_bound_and_opens_no_other_day(spark, warehouse):
 def test_expiry_deletes_the_expired_days_that_this_run_wrote(spark, warehouse):
     table = warehouse.table(HEADERS)
     table.append(headers_on(spark, {1: "2024-01-22 23:59:59", 2: "2024-01-23", 3: "2030-01-01"}))
-    before = files_by_day(table)
+    before = files_by_partition(table)
     assert upkeep.expire_days(table, 7, CLOCK) == ["2024-01-22"]
     assert upkeep.expire_days(table, 7, CLOCK) == []
     assert not before.pop("2024-01-22")[0].parent.exists()
-    assert files_by_day(table) == before
+    assert files_by_partition(table) == before
     for days in (0, 366):
         with pytest.raises(ValueError):
             upkeep.expire_days(table, days, CLOCK)
@@ -166,7 +167,7 @@ def test_expiry_deletes_the_expired_days_that_this_run_wrote(spark, warehouse):
 
 def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, warehouse):
     warehouse.table(HEADERS).append(headers_on(spark, {1: "2020-01-01", 2: "2024-01-29"}))
-    (old_file,) = files_by_day(warehouse.table(HEADERS))["2020-01-01"]
+    (old_file,) = files_by_partition(warehouse.table(HEADERS))["2020-01-01"]
     later = warehouse.reopened()
     upkeep.expire_days(later.table(HEADERS), 7, CLOCK)
     assert ids(later.table(HEADERS)) == bag(2)
@@ -180,10 +181,10 @@ def test_compaction_rewrites_only_the_days_with_copies(spark, warehouse):
     table = warehouse.table(HEADERS)
     rows = [{}, {}, {}, {"department": ""}, {"observation_date": "2024-01-05"}]
     table.append(frame(spark, HEADERS, rows))
-    untouched = files_by_day(table)["2024-01-05"]
+    untouched = files_by_partition(table)["2024-01-05"]
     assert values(upkeep.compact_copies(table)) == bag((HEADERS.name, "production", 5, 3, 1, 3))
     assert values(upkeep.compact_copies(table)) == bag((HEADERS.name, "production", 3, 3, 0, 1))
-    assert files_by_day(table)["2024-01-05"] == untouched
+    assert files_by_partition(table)["2024-01-05"] == untouched
 
 
 @pytest.mark.parametrize("spec", [HEADERS, DETAILS], ids=["partitioned", "plain"])
@@ -217,7 +218,7 @@ def test_answers_are_purged_only_when_all_their_headers_have_expired(spark, ware
 def test_every_file_is_sorted_by_the_clustering_columns(spark, warehouse, awkward_dir):
     table = warehouse.table(HEADERS)
     table.append(DataFolder(spark, awkward_dir).read(HEADERS))
-    for path in sum(files_by_day(table).values(), []):
+    for path in sum(files_by_partition(table).values(), []):
         keys = [(row["site_id"] or 0, row["observation_id"]) for row in pq.read_table(path).to_pylist()]
         assert keys == sorted(keys)
 
@@ -244,4 +245,13 @@ def test_a_day_full_of_one_observation_is_written_by_several_tasks(spark, wareho
     )
     with configured(spark, TINY_PARTITIONS):
         table.commit_append(table.draft(rows, by_range=by_range))
-    assert len(files_by_day(table)["1970-01-01"]) >= 4
+    assert len(files_by_partition(table)["1970-01-01"]) >= 4
+
+
+def test_a_lookup_by_id_opens_only_the_blocks_of_those_ids(spark, warehouse):
+    table = warehouse.table(CURRENT_ANSWERS)
+    table.append(frame(spark, DETAILS, [{"observation_id": n} for n in (None, 1, 1, 2, -1, 2**24, 2**63 - 1)]))
+    for path in files_by_partition(table)["1"]:
+        path.write_bytes(b"deliberately corrupted for the test")
+    wanted = frame(spark, DETAILS, [{"observation_id": n} for n in (1, 1, -1, 7)])
+    assert values(table.matching(wanted), "observation_id") == bag(1, 1, -1)
