@@ -238,7 +238,8 @@ def _optimize(spark: SparkSession, options: Namespace) -> None:
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
     """list the folders that no table reads any more and that may be deleted"""
-    for path in _open(spark, options).retired_folders():
+    warehouse = _open(spark, options)
+    for path in warehouse.uncommitted_drafts() if options.drafts else warehouse.retired_folders():
         print(path)
 
 
@@ -314,7 +315,8 @@ def _parser() -> ArgumentParser:
     report = add(_report, warehouse, merged, output)
     report.add_argument("name", choices=_REPORTS, metavar="name", help="%(choices)s")
     add(_export, warehouse, merged).add_argument("--to", required=True, help="new folder for the documents")
-    for command in (_expire, _optimize, _retired):
-        add(command, warehouse)
+    add(_expire, warehouse)
+    add(_optimize, warehouse)
+    add(_retired, warehouse).add_argument("--drafts", action="store_true", help="list unfinished writes instead")
     add(_plan, data, clock, output).add_argument("name", choices=all_plans(), metavar="name", help="%(choices)s")
     return parser

@@ -99,6 +99,10 @@ class Warehouse:
         """Folders that no table reads any more. Those of earlier runs are the operator's to delete."""
         return [path for name in self.folder.names() for path in Commits(self.folder / name).retired_folders()]
 
+    def uncommitted_drafts(self) -> list[str]:
+        """Folders of writes that never finished. They may be deleted while no job is running."""
+        return [path for name in self.folder.names() for path in Commits(self.folder / name).uncommitted_drafts()]
+
     def describe_tables(self, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
         """Each column as the catalog declares it, with the number of stored rows that fill it."""
 

@@ -26,7 +26,7 @@ from auditlake.functions.times import instant
 from auditlake.operators.joins import split_join
 from auditlake.schemas import Field, TableSpec
 from auditlake.session import side_by_side
-from auditlake.warehouse.commits import Commit, Commits
+from auditlake.warehouse.commits import DRAFT_LABEL, Commit, Commits
 from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defaults
 
 # A table that is not partitioned is recorded as a single partition with this value.
@@ -120,7 +120,7 @@ class StoredTable:
 
     def loads(self) -> set[str]:
         """The ids of the loads that the table has taken."""
-        self._commits.catch_up()
+        self._catch_up()
         self._publish()
         return set(self._commits.last.loads)
 
@@ -164,7 +164,7 @@ class StoredTable:
         if order:
             rows = rows.sortWithinPartitions(*order)
 
-        draft, counts = self.folder.fresh("data"), Observation()
+        draft, counts = self.folder.fresh(DRAFT_LABEL), Observation()
         try:
             rows.observe(counts, *null_counts(self.spec)).write.partitionBy(*folders).parquet(draft.path)
             refuse_nulls(self.spec, counts.get)
@@ -180,7 +180,7 @@ class StoredTable:
 
     def commit_append(self, draft: Folder, *load_ids: str | None) -> None:
         """Add a draft's rows to the table."""
-        self._commits.catch_up()
+        self._catch_up()
         live, added = self._commits.last.live, self._folders_of(draft)
         self._commit(added | live, {value: path for value, path in added.items() if value in live}, load_ids)
 
@@ -216,6 +216,11 @@ class StoredTable:
         self._own_folders |= {paths[value]: folder for value, folder in folders.items()}
         return paths
 
+    def _catch_up(self) -> None:
+        if self._commits.catch_up():
+            # The other job may have added its files to our folders, so they are no longer ours to delete.
+            self._own_folders.clear()
+
     def _commit(
         self, live: dict[str, str], incoming: dict[str, str] | None = None, load_ids: Collection[str | None] = ()
     ) -> None:

@@ -87,6 +87,8 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, warehouse, spec):
     with stop_at(Commits, "add"), pytest.raises(Stopped):
         table.replace(frame(spark, spec, []))
     assert ids(table) == ids(after_restart(warehouse).table(spec)) == bag(1, 2)
+    (left_behind,) = warehouse.uncommitted_drafts()
+    assert table.read_draft(Folder(spark, left_behind)).isEmpty()
 
 
 def test_replacing_some_days_leaves_the_files_of_the_others(spark, warehouse):
@@ -127,6 +129,17 @@ def test_a_replacement_cannot_undo_what_another_job_appended(spark, warehouse):
     assert ids(after_restart(warehouse).table(HEADERS)) == bag(1, 2)
 
 
+def test_a_folder_that_another_job_added_to_is_never_deleted(spark, warehouse):
+    table = warehouse.table(HEADERS)
+    table.append(headers_on(spark, {1: "2020-01-01"}))
+    warehouse.reopened().table(HEADERS).append(headers_on(spark, {2: "2020-01-01"}))
+    table.append(headers_on(spark, {3: "2024-01-29"}))
+    old_files = files_by_partition(table)["2020-01-01"]
+    upkeep.expire_days(table, 7, CLOCK)
+    assert ids(table) == bag(3)
+    assert len(old_files) == 2 and all(path.exists() for path in old_files)
+
+
 def test_the_record_of_a_stream_s_loads_does_not_grow(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     Commits(folder).add({}, {}, ["monday"])
