@@ -28,18 +28,26 @@ JSON_TYPE_NAMES = {
     "OBJECT": "object",
 }
 
+# An escape of half a surrogate pair, followed by the rest of a key.
+_BROKEN_KEY = r'(?i)\\ud([89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\ud)[c-f]..)([^"\\]|\\.)*+"\s*:'
+
 
 def parse_document(text: str) -> str:
     """Parse text that is exactly one JSON object; anything else gives null.
 
     Spark's parser stops after the first value and would accept ``{} junk``. Parsing the text as
     the first item of a two-item array makes it account for everything up to the end.
+
+    A key twice in one object makes a document unreadable. So does a key that is not valid Unicode,
+    because it could become equal to another once parsed, which would fail the task.
     """
-    return f"""get(filter(
+    return rf"""get(filter(
         array(try_parse_json('[' || {text} || ',"end of document"]')),
         items -> try_variant_get(items, '$[0]', 'struct<>') IS NOT NULL
              AND try_variant_get(items, '$[1]', 'string') = 'end of document'
-             AND try_variant_get(items, '$[2]') IS NULL), 0)"""
+             AND try_variant_get(items, '$[2]') IS NULL
+             AND NOT ((contains({text}, r'\ud') OR contains({text}, r'\uD'))
+                      AND {text} RLIKE r'{_BROKEN_KEY}')), 0)"""
 
 
 def value_at(path: str, as_type: str = "variant") -> str:

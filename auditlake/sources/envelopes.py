@@ -28,7 +28,7 @@ from auditlake.functions.json_values import DOCUMENT, parse_document, value_at
 from auditlake.operators.columns import with_costly_column
 from auditlake.schemas import TableSpec
 from auditlake.settings import PRODUCTION
-from auditlake.sources.records import has_bad_record_sql, record_type, typed_rows_sql
+from auditlake.sources.records import RECORDS_TYPE, has_bad_record_sql, typed_rows_sql
 
 FAULTS = ("http", "parse", "shape", "record")
 
@@ -82,7 +82,7 @@ def raw_records(responses: DataFrame, feed: Feed, *keep: str) -> DataFrame:
 
 def judge(responses: DataFrame, feed: Feed, environment: str = PRODUCTION) -> DataFrame:
     """Add the response's ``fault``, and its typed rows in one ``<table>_rows`` column per table."""
-    envelope = ", ".join(f"{t.name} array<{record_type(t)}>" for t in feed.tables)
+    envelope = ", ".join(f"{t.name} {RECORDS_TYPE}" for t in feed.tables)
     types = [f"schema_of_variant({value_at(t.name)}) AS {t.name}" for t in feed.tables]
     rows = [f"{typed_rows_sql(f'records.{t.name}', t, environment)} AS {t.name}_rows" for t in feed.tables]
     typed = (

@@ -1,8 +1,8 @@
 """Strict typing of JSON records against a table description.
 
-``from_json`` is fast but lenient: it ignores unknown fields and takes any value for a string. So it
-only supplies the values, and what it would overlook is read from the variant type of the whole
-array. The rules are SQL that is generated from the description and runs inside the JVM.
+``from_json`` reads each record as a map of texts. That is fast and keeps the keys as written, but
+cannot tell ``"true"`` from ``true``, so the kinds of the values are read from the variant type of the
+whole array. The rules are SQL that is generated from the description and runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from auditlake.functions.text import sql_strings
 from auditlake.schemas import Field, TableSpec
 
+RECORDS_TYPE = "array<map<string, string>>"
+
 # The kinds of JSON value that can fit a column of each type, as variants name them.
 _KINDS = {
     "string": ("STRING",),
@@ -26,29 +28,18 @@ _SPELLINGS = {
 }
 
 
-def record_type(spec: TableSpec) -> str:
-    """The struct as which ``from_json`` reads a record.
-
-    Integers and times are read as text, to have their spelling checked. A field with a default is
-    read as a variant, because only that tells an absent field from an explicit null.
-    """
-    fields = (f"{f.name}: {'variant' if f.default else _read_as(f.type)}" for f in spec.fields)
-    return f"struct<{', '.join(fields)}>"
-
-
 def typed_rows_sql(records: str, spec: TableSpec, environment: str) -> str:
-    """The table rows for an array of :func:`record_type`. A misspelled value becomes null.
+    """The table rows for an array of :data:`RECORDS_TYPE`. A misspelled value becomes null.
 
     An absent field takes its default, with the response's ``fetched_at`` as the load time. An
     explicit null does not.
     """
 
     def column(field: Field) -> str:
-        value = f"record.{field.name}"
+        value = _converted_sql(f"record['{field.name}']", field.type)
         if not field.default:
-            return _converted_sql(value, field.type)
-        default = field.default.sql(environment, "fetched_at")
-        return f"IF({value} IS NULL, {default}, {_converted_variant_sql(value, field.type)})"
+            return value
+        return f"IF(map_contains_key(record, '{field.name}'), {value}, {field.default.sql(environment, 'fetched_at')})"
 
     row = ", ".join(f"{column(field)} AS {field.name}" for field in spec.fields)
     return f"transform({records}, record -> struct({row}))"
@@ -58,8 +49,8 @@ def has_bad_record_sql(array_type: str, records: str, rows: str, spec: TableSpec
     """Whether any record of an array has :func:`faults_sql`, without judging each value alone.
 
     ``array_type`` is the array's ``schema_of_variant``, which merges the types of all its elements.
-    It shows elements that are no objects, unknown fields and values of the wrong kind. Comparing
-    the ``records`` with their typed ``rows`` shows the rest.
+    It shows elements that are no objects and values of the wrong kind, but may merge keys that differ
+    in case. Comparing the ``records`` with the table and with their typed ``rows`` shows the rest.
     """
 
     def allowed(field: Field) -> str:
@@ -68,14 +59,16 @@ def has_bad_record_sql(array_type: str, records: str, rows: str, spec: TableSpec
         return f"{field.name}: ({'|'.join(['VOID', *_KINDS[field.type], *mixed])})"
 
     declared = f"(VOID|ARRAY<(VOID|OBJECT<(({'|'.join(map(allowed, spec.fields))})(, )?)*>)>)"
+    keys = f"flatten(transform({records}, record -> map_keys(record)))"
     lost = [
-        f"typed.{f.name} IS NULL" + ("" if f.required else f" AND record.{f.name} IS NOT NULL")
+        f"typed.{f.name} IS NULL" + ("" if f.required else f" AND record['{f.name}'] IS NOT NULL")
         for f in spec.fields
         if f.required or f.type in _SPELLINGS
     ]
     is_bad = f"(record, typed) -> {' OR '.join(['record IS NULL', *lost])}"
     return rf"""{array_type} NOT RLIKE r'\A{declared}\z'
-                OR array_contains(zip_with({records}, {rows}, {is_bad}), true)"""
+                OR array_contains(zip_with({records}, {rows}, {is_bad}), true)
+                OR array_size(array_except({keys}, array({sql_strings(spec.columns)}))) > 0"""
 
 
 def faults_sql(fields: str, spec: TableSpec) -> str:
@@ -84,7 +77,7 @@ def faults_sql(fields: str, spec: TableSpec) -> str:
     def misfit(column_type: str) -> str:
         return f"""item.key IN ({sql_strings(f.name for f in spec.fields if f.type == column_type)})
                    AND (schema_of_variant(item.value) NOT IN ({sql_strings(_KINDS[column_type])})
-                        OR {_converted_variant_sql("item.value", column_type)} IS NULL)"""
+                        OR {_converted_sql("string(item.value)", column_type)} IS NULL)"""
 
     fault = f"""CASE
         WHEN item.key NOT IN ({sql_strings(spec.columns)}) THEN 'unknown_field'
@@ -100,19 +93,10 @@ def faults_sql(fields: str, spec: TableSpec) -> str:
                   name -> struct(name AS field, 'missing_value' AS fault))))"""
 
 
-def _read_as(column_type: str) -> str:
-    return "string" if column_type in _SPELLINGS else column_type
-
-
-def _converted_sql(value: str, column_type: str) -> str:
-    if column_type not in _SPELLINGS:
-        return value
-    text = value
+def _converted_sql(text: str, column_type: str) -> str:
     if column_type == "timestamp":
         # A time without a zone is UTC, whatever the session's zone is.
-        text = rf"IF(substring({value}, -6) RLIKE r'{_ZONE}\z', {value}, {value} || 'Z')"
-    return rf"IF({value} RLIKE r'\A{_SPELLINGS[column_type]}\z', try_cast({text} AS {column_type}), NULL)"
-
-
-def _converted_variant_sql(value: str, column_type: str) -> str:
-    return _converted_sql(f"try_cast({value} AS {_read_as(column_type)})", column_type)
+        text = rf"IF(substring({text}, -6) RLIKE r'{_ZONE}\z', {text}, {text} || 'Z')"
+    if column_type in _SPELLINGS:
+        text = rf"regexp_extract({text}, r'\A{_SPELLINGS[column_type]}\z', 0)"
+    return f"try_cast({text} AS {column_type})"

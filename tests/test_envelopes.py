@@ -104,6 +104,18 @@ def test_an_array_is_bad_exactly_if_one_of_its_records_is_bad_on_its_own(spark):
     assert {records[position] for position in values(named, "position")} == {r for r in records if alone[r]}
 
 
+def test_a_key_in_the_wrong_case_cannot_hide_behind_a_right_one(spark):
+    keys = ["site_id", "Site_id", "site_iD", "ſite_id"]
+    bodies = [{SUMMARY.name: [{first: 1}, {second: 1}]} for first, second in product(keys, keys)]
+    assert faults(spark, SNAPSHOT, bodies) == [None] + ["record"] * (len(bodies) - 1)
+
+
+def test_strange_keys_do_not_stop_the_job(spark):
+    strange = [{"": 1}, {"～": 1, "😀": 2}, {"site_id: BIGINT, site_name": "x"}, {"\ud800": 1, "\ud801": 2}]
+    bodies = [{SUMMARY.name: [record]} for record in [*strange, {"site_name": "😀" * 100_000}]]
+    assert faults(spark, SNAPSHOT, bodies) == ["record", "record", "record", "parse", None]
+
+
 def test_other_keys_are_ignored_whatever_they_hold(spark):
     decoy = {DETAILS.name: [{"unknown": 1}], "types": 1, "Observation_Details": 2}
     responses = judged(spark, WINDOW, [{"meta": decoy, DETAILS.name: [{"question_id": 5}], "OBSERVATION_DETAILS": 1}])
