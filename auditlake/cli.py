@@ -64,7 +64,11 @@ _STREAMS = {
     "unanswered-requests": (monitors.track_unanswered_requests, LOAD_REQUESTS, WINDOW_RESPONSES),
 }
 
-_BUILDS = {"answer-facts": build_answer_facts, "daily-sketches": estimates.build_daily_sketches}
+_BUILDS = {
+    "answer-facts": build_answer_facts,
+    "daily-sketches": estimates.build_daily_sketches,
+    "current-headers": lambda audits, warehouse: merge.merge_stored_headers(warehouse),
+}
 
 # The reports that need nothing but the stored tables of one environment.
 _REPORTS = {

@@ -12,9 +12,7 @@ from auditlake.warehouse.constraints import null_report
 from auditlake.warehouse.table import StoredTable
 
 
-def append_responses(
-    responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None
-) -> None:
+def append_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None) -> None:
     """Append the records of every sound response to the feed's tables, and audit each response.
 
     A response is all or nothing: one bad record keeps it out of every table. Nothing is

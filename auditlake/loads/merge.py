@@ -24,9 +24,7 @@ CURRENT_HEADERS = HEADERS.named("current_headers")
 CURRENT_TRACERS = TRACERS.named("current_tracers")
 # Merged answers remember their fetch, so that an older one that arrives late cannot replace them.
 CURRENT_ANSWERS = replace(
-    DETAILS.named("current_answers").extended(
-        Field("fetched_at", "timestamp"), Field("response_id", "bigint")
-    ),
+    DETAILS.named("current_answers").extended(Field("fetched_at", "timestamp"), Field("response_id", "bigint")),
     partitioning=id_blocks("observation_id"),
 )
 
@@ -35,15 +33,18 @@ TRACER_KEY = ("site_id", "tracer_id", "environment")
 
 
 @contextmanager
-def fetched_rows(
-    responses: DataFrame, feed: Feed, spec: TableSpec, warehouse: Warehouse
-) -> Iterator[DataFrame]:
+def fetched_rows(responses: DataFrame, feed: Feed, spec: TableSpec, warehouse: Warehouse) -> Iterator[DataFrame]:
     """A table's rows from the sound responses, parsed once for the passes that a merge makes."""
     judged = judge(responses, feed, warehouse.settings.environment)
     with staged(sound_rows(judged, spec, "fetched_at", "response_id")) as rows:
         yield rows
 
 
+def merge_stored_headers(warehouse: Warehouse) -> None:
+    """Bring the current headers up to date with all appended ones, such as before the first merge."""
+    upsert_headers(warehouse.read(HEADERS), warehouse)
+
+
 def merge_fetched_headers(window_responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply :func:`upsert_headers` to the headers of the sound responses."""
     with fetched_rows(window_responses, WINDOW, HEADERS, warehouse) as headers:

@@ -21,9 +21,7 @@ _SETTINGS = (
 )
 _KEYED_SETTINGS = (required("hco_id", "bigint"), required("target", "string"), *_SETTINGS)
 
-ORGANIZATION_SETTINGS = TableSpec(
-    "organization_settings", (*_KEYED_SETTINGS, required("rejected_since", "bigint"))
-)
+ORGANIZATION_SETTINGS = TableSpec("organization_settings", (*_KEYED_SETTINGS, required("rejected_since", "bigint")))
 
 # The last valid submission and the rejected ones after it. Keeping these lets submissions arrive
 # twice or out of order without a rejection being miscounted.
@@ -36,9 +34,7 @@ STANDING_SUBMISSIONS = TableSpec(
 def upsert_settings(submissions: DataFrame, warehouse: Warehouse) -> None:
     """Validate submitted documents and merge them in. An invalid one never replaces a valid one."""
     standing = warehouse.table(STANDING_SUBMISSIONS)
-    checked = with_verdicts(submissions).select(
-        *_KEY, "config_id", *typed_settings(), "submitted_at", "is_valid"
-    )
+    checked = with_verdicts(submissions).select(*_KEY, "config_id", *typed_settings(), "submitted_at", "is_valid")
     is_valid, order = F.col("is_valid"), F.struct("submitted_at", "config_id")
     with staged(checked) as new:
         known = standing.rows().unionByName(new)

@@ -42,9 +42,7 @@ def bad_records(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def quarantine_records(
-    responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None
-) -> None:
+def quarantine_records(responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None) -> None:
     """Append the feed's bad records to the quarantine table."""
     warehouse.table(BAD_RECORDS).append(bad_records(responses, feed), load_id)
 

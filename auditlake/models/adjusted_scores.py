@@ -87,9 +87,7 @@ def _conjugate_gradients(
                 "residual": residual - step_size * direction_image,
             }
         )
-        error, least_score = sites.agg(
-            F.max(F.abs(residual) / F.col("row_sum")), F.min(F.abs("adjusted_score"))
-        ).head()
+        error, least_score = sites.agg(F.max(F.abs(residual) / F.col("row_sum")), F.min(F.abs("adjusted_score"))).head()
         if error <= tolerance * max(least_score, _NEGLIGIBLE_SCORE):
             return sites
     raise ArithmeticError(f"the site effects did not converge in {max_steps} steps")

@@ -40,9 +40,7 @@ def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_clusters.site_profile_clusters(production(spark, data_dir))
 
 
-def observation_volume_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 8)
-) -> DataFrame:
+def observation_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 8)) -> DataFrame:
     """Two weeks of forecast observations per site, next to what happened."""
     return volume_forecast.observation_volume_forecast(production(spark, data_dir), first_day)
 

@@ -43,9 +43,7 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
         slot = F.pmod(F.hash("category_name"), F.lit(_MAX_DIMENSIONS))
         dimensions = [slot == number for number in range(_MAX_DIMENSIONS)]
     coordinates = [F.sum(F.when(chosen, F.col("gap")).otherwise(0.0)) for chosen in dimensions]
-    vectors = materialize(
-        profiles.groupBy("site_id").agg(array_to_vector(F.array(*coordinates)).alias("features"))
-    )
+    vectors = materialize(profiles.groupBy("site_id").agg(array_to_vector(F.array(*coordinates)).alias("features")))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(vectors)

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def split_join(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which the rows of a hot key are split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a

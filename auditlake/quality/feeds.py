@@ -63,9 +63,7 @@ def refetch_worklist(window_responses: DataFrame) -> DataFrame:
     )
 
 
-def fetch_coverage_gaps(
-    audits: Audits, window_responses: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
+def fetch_coverage_gaps(audits: Audits, window_responses: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each known site's stretches of days in a period that no sound response covered.
 
     Windows are reduced to the longest one per site and starting day, so a site has at most one row

@@ -144,9 +144,7 @@ def environment_drift(read: Callable[[TableSpec], DataFrame], baseline: str = PR
     return reduce(DataFrame.union, drifts).where("changed_columns IS DISTINCT FROM ''")
 
 
-def column_profile(
-    read: Callable[[TableSpec], DataFrame], specs: Sequence[TableSpec] = STORED_TABLES
-) -> DataFrame:
+def column_profile(read: Callable[[TableSpec], DataFrame], specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
     """Nulls, blanks, exact distinct values and lengths of every column, in one scan per table.
 
     Cells are counted by value before anything else, so a column that holds one value in most rows

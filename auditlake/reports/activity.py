@@ -50,9 +50,7 @@ def accredited_site_activity(audits: Audits, clock: datetime | None = None) -> D
     )
 
 
-def overdue_tracers(
-    audits: Audits, clock: datetime | None = None, idle: timedelta = timedelta(days=30)
-) -> DataFrame:
+def overdue_tracers(audits: Audits, clock: datetime | None = None, idle: timedelta = timedelta(days=30)) -> DataFrame:
     """Checklists that are published now but that their site has not used within ``idle``."""
     now, key, last_used = instant(clock), ["site_id", "tracer_id"], F.col("last_used_at")
     uses = (

@@ -102,9 +102,7 @@ def category_scorecard(audits: Audits) -> DataFrame:
         .agg(F.count("*").alias("sites"), *summed("met", "checked"))
     )
     own = materialize(own)
-    overall = own.groupBy("category_name").agg(
-        F.sum("met").alias("all_met"), F.sum("checked").alias("all_checked")
-    )
+    overall = own.groupBy("category_name").agg(F.sum("met").alias("all_met"), F.sum("checked").alias("all_checked"))
     others = F.try_divide(F.col("all_met") - F.col("met"), F.col("all_checked") - F.col("checked"))
     return split_join(own, overall, "category_name").select(
         *own.columns, compliance(), others.alias("others_compliance")

@@ -39,9 +39,7 @@ def snapshot_changes(summary_responses: DataFrame) -> DataFrame:
         f"{SUMMARY.name}_rows",
         lambda row: F.struct(row["site_id"], row["program_id"], row["has_active_license"]),
     )
-    judged = materialize(
-        judge(summary_responses, SNAPSHOT).select("snapshot_id", "fault", records.alias("records"))
-    )
+    judged = materialize(judge(summary_responses, SNAPSHOT).select("snapshot_id", "fault", records.alias("records")))
     snapshot = F.col("snapshot_id")
     loadable = judged.groupBy(snapshot).agg(F.bool_and(is_sound()).alias("sound")).where("sound")
     sequence = with_scans(

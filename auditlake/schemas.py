@@ -127,9 +127,7 @@ class TableSpec:
     def clustered_by(self, columns: Sequence[str]) -> TableSpec:
         """This table with its files ordered by other columns."""
         if not 1 <= len(columns) <= MAX_CLUSTER_COLUMNS or len(set(columns)) < len(columns):
-            raise ValueError(
-                f"{self.name} must be clustered by 1 to {MAX_CLUSTER_COLUMNS} different columns"
-            )
+            raise ValueError(f"{self.name} must be clustered by 1 to {MAX_CLUSTER_COLUMNS} different columns")
         self._check_known(columns)
         return replace(self, cluster_by=tuple(columns))
 

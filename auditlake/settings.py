@@ -25,9 +25,7 @@ def check_environment(environment: str) -> None:
 def check_retention(days: int) -> None:
     """Raise ``ValueError`` unless the retention is a whole number of days within the limits."""
     if not isinstance(days, int) or not MIN_RETENTION_DAYS <= days <= MAX_RETENTION_DAYS:
-        raise ValueError(
-            f"retention must be {MIN_RETENTION_DAYS} to {MAX_RETENTION_DAYS} days, not {days!r}"
-        )
+        raise ValueError(f"retention must be {MIN_RETENTION_DAYS} to {MAX_RETENTION_DAYS} days, not {days!r}")
 
 
 @dataclass(frozen=True)

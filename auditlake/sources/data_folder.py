@@ -14,7 +14,7 @@ DEFAULT_BATCH_BYTES = 256 << 30
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Reads tables with their declared schemas; nothing is inferred from the files."""
+    """Reads tables with their declared schemas. The path may be a pattern that matches many folders."""
 
     spark: SparkSession
     path: str

@@ -85,9 +85,7 @@ def sliding_counts(sightings: DataFrame, days: int = WEEK.days) -> DataFrame:
     )
 
 
-def keep_recent_counts(
-    headers: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def keep_recent_counts(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep sliding seven-day counts per site.
 
     A batch counts only its own observations: it adds what they contribute now and takes away what

@@ -28,9 +28,7 @@ def ingest_windows(responses: DataFrame, warehouse: Warehouse, interval: str | N
     return start_stream(responses, warehouse, "window_ingest", apply_batch, interval, cache_batches=False)
 
 
-def keep_current_headers(
-    headers: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def keep_current_headers(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Upsert a stream of headers. A merge is idempotent, so a replayed batch needs no load id."""
     return start_stream(
         headers, warehouse, "current_headers", lambda batch, _: upsert_headers(batch, warehouse), interval

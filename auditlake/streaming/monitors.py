@@ -116,9 +116,7 @@ def track_outages(
     def apply_batch(batch: DataFrame, load_id: str) -> None:
         attempts.append(batch, load_id)
         weeks = attempts.partitions_of(batch)
-        folded = slot_segments(
-            attempts.rows(weeks), ["site_id"], "fetched_at", "response_id", F.col("failed"), DAY
-        )
+        folded = slot_segments(attempts.rows(weeks), ["site_id"], "fetched_at", "response_id", F.col("failed"), DAY)
         segments.replace(folded, weeks)
 
         sites = batch.select("site_id").distinct()
@@ -165,9 +163,7 @@ def track_unanswered_requests(
     stream = (
         requests.where(F.col("feed") == WINDOW.name)
         .select("request_id", "received_at")
-        .unionByName(
-            responses.select("request_id", "fetched_at", http_ok().alias("ok")), allowMissingColumns=True
-        )
+        .unionByName(responses.select("request_id", "fetched_at", http_ok().alias("ok")), allowMissingColumns=True)
     )
     return start_stream(stream, warehouse, "unanswered_requests", apply_batch, interval)
 

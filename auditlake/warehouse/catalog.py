@@ -85,10 +85,14 @@ class Warehouse:
         All rows are written and checked before any become visible; then the tables commit in the
         order given. Repeating a stopped load under its ``load_id`` completes it exactly once.
         """
-        pending = [spec for spec in rows if load_id not in self.table(spec).loads()]
-        drafts = side_by_side(self.spark, lambda spec: self.table(spec).draft(rows[spec]), pending)
-        for spec, draft in zip(pending, drafts):
-            self.table(spec).commit_append(draft, load_id)
+
+        def draft(spec: TableSpec) -> Folder | None:
+            table = self.table(spec)
+            return None if load_id in table.loads() else table.draft(rows[spec])
+
+        for spec, written in zip(rows, side_by_side(self.spark, draft, rows)):
+            if written:
+                self.table(spec).commit_append(written, load_id)
 
     def remove_own_retired_folders(self) -> None:
         """Free the space of all rows that were written and then replaced through this object."""

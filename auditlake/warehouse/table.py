@@ -129,9 +129,7 @@ class StoredTable:
         if load_id is None or load_id not in self.loads():
             self.commit_append(self.draft(rows), load_id)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: str | None = None) -> None:
         """Replace all rows, or those of some partitions. ``rows`` may read this very table."""
         if load_id is None or load_id not in self.loads():
             self.commit_replace(self.draft(rows, partitions), partitions, load_id)

@@ -35,9 +35,7 @@ def outcomes(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.function is test_plan]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["folder"]): pool.submit(
-            check, spark, case["name"], request.getfixturevalue(case["folder"])
-        )
+        (case["name"], case["folder"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["folder"]))
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

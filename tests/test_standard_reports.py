@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from auditlake import Audits, DataFolder, StoredAudits
-from auditlake.loads.merge import upsert_headers
+from auditlake.loads.merge import merge_stored_headers
 from auditlake.plans.context import CLOCK, fill
 from auditlake.reports import standard
 from auditlake.schemas import HEADERS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS
@@ -114,7 +114,7 @@ def test_reports_on_a_warehouse_skip_old_days_and_can_use_the_merged_headers(war
     assert values(recent) == values(standard.recent_observations(plain, CLOCK))
     assert "PartitionFilters: [isnotnull(observation_day" in physical_plan(recent)
 
-    upsert_headers(warehouse.read(HEADERS), warehouse)
+    merge_stored_headers(warehouse)
     merged = StoredAudits(warehouse, merged=True).current_headers
     assert values(merged) == values(plain.current_headers)
     assert "Exchange" not in physical_plan(merged)

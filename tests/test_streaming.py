@@ -105,6 +105,15 @@ def test_a_refused_response_is_quarantined_with_its_body(warehouse, tmp_path):
     assert values(warehouse.read(REFUSED_RESPONSES), "response_id", "body", "fault") == bag((2, "<html>", "parse"))
 
 
+def test_a_pattern_picks_up_new_data_folders(spark, warehouse, tmp_path):
+    for day in (1, 2):
+        response = {"response_id": day, "body": {HEADERS.name: [header(day)]}}
+        add_file(tmp_path / "raw" / str(day), WINDOW_RESPONSES, [response])
+        run(ingest.ingest_windows, [WINDOW_RESPONSES], tmp_path / "raw/*", warehouse)
+    assert values(warehouse.read(HEADERS), "observation_id") == bag(1, 2)
+    assert DataFolder(spark, str(tmp_path / "raw/*")).read(WINDOW_RESPONSES).count() == 2
+
+
 def test_a_late_success_splits_an_outage(warehouse, tmp_path):
     def arrive(*attempts):
         rows = [{"response_id": d, "fetched_at": f"2024-01-{d:02d}", "http_status": s} for d, s in attempts]
