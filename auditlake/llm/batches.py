@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 WHITESPACE = b" \t\n\v\f\r"
+CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Working arrays are tens of times larger than the text, so Arrow batches are cut to about this size.
 CHUNK_BYTES = 2 << 20
@@ -76,10 +77,6 @@ class Texts:
         """Per text, how many of its bytes are among the given ones."""
         return np.diff(np.searchsorted(np.flatnonzero(self.where(members)), self.bounds))
 
-    def code_points(self) -> np.ndarray:
-        """Per text, its length in characters."""
-        return np.diff(self.bounds) - self.count(bytes(range(0x80, 0xC0)))
-
 
 class Words:
     """The words of some texts, numbered through: text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -105,18 +102,10 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.map(xxhash.xxh3_64_intdigest, np.uint64)
-
-    def map(self, function: Callable[[bytes], float], dtype: type) -> np.ndarray:
-        """A function's value for every word. It is called once per distinct word."""
-        distinct, codes = self.vocabulary
-        return np.fromiter(map(function, distinct), dtype, len(distinct))[codes]
-
-    @cached_property
-    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
-        """The distinct words, and for every word its place among them."""
+        """Per word, a 64-bit hash."""
         numbered = self.to_arrow().dictionary_encode()
-        return numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64).take(numbered.indices)
 
     def to_arrow(self) -> pa.Array:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.texts.raw))
