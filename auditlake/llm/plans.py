@@ -9,9 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.license_texts import FAMILY_PHRASES
+from auditlake.llm.licenses import scan_licenses
+from auditlake.llm.packing import cut_into_pieces, pack
+from auditlake.llm.quality import assess_quality, fit_quality_model
+from auditlake.llm.sentence_pieces import PieceCodec, UnigramVocabulary
 from auditlake.llm.simhash import near_duplicate_groups
 from auditlake.llm.substrings import find_repeats
+from auditlake.llm.token_files import read_token_files, write_token_files
+from auditlake.llm.tokens import ID_TYPE, DocumentTokenizer, vocabulary_file
+from auditlake.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 from auditlake.operators.columns import spread
+from auditlake.scratch import scratch_folder
+
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SEQUENCE_LENGTH = 2048
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the folder's tables."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def corpus_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> DocumentTokenizer:
+    """The byte-level tokenizer, with id 0 to end each document."""
+    return DocumentTokenizer(spark, vocabulary_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir), end_id=0)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's unigram pieces, and whether decoding them gives its text back."""
+    codec = PieceCodec(spark, UnigramVocabulary.load(vocabulary_file(PIECE_MODEL, tokenizer_dir)))
+    decoded = codec.encode_documents(_documents(spark, data_dir)).withColumn("decoded", codec.decode("ids"))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == F.col("text")).alias("round_trip"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +64,53 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of the ids are ``held_out``, to judge the model by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    return score_toxicity(_documents(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, the probability that it is good, and whether it is kept."""
+    model = fit_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return assess_quality(_documents(spark, data_dir), model)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files under ``spark.checkpoint.dir``, and list what reading them gives."""
+    path = scratch_folder(spark, "tokens").path
+    write_token_files(read_table(spark, data_dir, "documents"), corpus_tokenizer(spark, tokenizer_dir), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the main families of licences, and all licences found in it."""
+    families = F.filter("spans", lambda span: span["phrase"].isin(*FAMILY_PHRASES))
+    return (
+        scan_licenses(_documents(spark, data_dir))
+        .withColumn("families", families)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("families").cast("long").alias("n_base"),
+            F.array_min("families.first_word").alias("first_word"),
+            F.array_max("families.first_word").alias("last_word"),
+            F.array_join(F.sort_array(F.array_distinct("families.label")), ",").alias("base_labels"),
+            F.array_join("labels", ",").alias("labels"),
+            "score",
+        )
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 2048 tokens."""
+    pieces = cut_into_pieces(_documents(spark, data_dir), corpus_tokenizer(spark, tokenizer_dir), SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return spread(read_table(spark, data_dir, "documents"))
