@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -111,7 +111,7 @@ class UnigramVocabulary:
 
     @cached_property
     def _wordwise(self) -> WordwiseEncoder:
-        return WordwiseEncoder(lambda words: map(self.best_path, words), self._word_starts)
+        return WordwiseEncoder(partial(map, self.best_path), self._word_starts)
 
     def _word_starts(self, texts: Texts) -> np.ndarray:
         return self._separable.take(np.roll(texts.data, 1).astype(np.uint16) << 8 | texts.data)

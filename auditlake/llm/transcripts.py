@@ -195,19 +195,19 @@ class _Lines:
         fences = [number for number in self.filled if self._lines[number].count("```") % 2]
         in_code = {number for start, end in zip(fences[::2], fences[1::2]) for number in range(start + 1, end)}
         outside = {number: found for number, found in self._markers.items() if number not in in_code}
+        names = {number: found[found.lastgroup].lower() for number, found in outside.items()}
         styles = Counter()
         for number, found in outside.items():
-            styles[found.lastgroup] += 1 + (found[found.lastgroup].lower() in _ROLE_OF_NAME) + 3 * (number == self.filled[0])
+            styles[found.lastgroup] += 1 + (names[number] in _ROLE_OF_NAME) + 3 * (number == self.filled[0])
         usual_style = max(styles, key=styles.get, default=None)
-
-        kinds, names = dict.fromkeys(self._markers, _OUT_OF_PLACE), {}
-        for number, found in outside.items():
-            if found.lastgroup == usual_style:
-                name = found[usual_style].lower()
-                if name not in _ROLE_OF_NAME:
-                    names.setdefault(name, min(_FIRST_NAME + len(names), _OUT_OF_PLACE - 1))
-                kinds[number] = _ROLE_OF_NAME.get(name, names.get(name))
-        return kinds
+        names = {number: name for number, name in names.items() if outside[number].lastgroup == usual_style}
+
+        kind_of = dict(_ROLE_OF_NAME)
+        # Where both parties go by their roles, any other name is no speaker.
+        if not {"user", "assistant"} <= {ROLES[kind_of[name]] for name in names.values() if name in kind_of}:
+            unknown = dict.fromkeys(name for name in names.values() if name not in kind_of)
+            kind_of |= {name: min(kind, _OUT_OF_PLACE - 1) for kind, name in enumerate(unknown, _FIRST_NAME)}
+        return {number: kind_of.get(names.get(number), _OUT_OF_PLACE) for number in self._markers}
 
 
 def _count_example(lines: _Lines, openings: list[dict | None], counts: np.ndarray) -> None:
