@@ -28,26 +28,59 @@ JSON_TYPE_NAMES = {
     "OBJECT": "object",
 }
 
+# Makes ``from_json`` as strict as the variant parser, and lifts its limits on the size of a value.
+JSON_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"""
+
+# Text up to this size is within the limits of the variant parser, for single strings and for the whole.
+LARGE_BYTES = 16 << 20
+
 # An escape of half a surrogate pair, followed by the rest of a key.
 _BROKEN_KEY = r'(?i)\\ud([89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\ud)[c-f]..)([^"\\]|\\.)*+"\s*:'
 
 
+def is_large(text: str) -> str:
+    """Whether text may be too much for one variant."""
+    return f"octet_length({text}) > {LARGE_BYTES}"
+
+
 def parse_document(text: str) -> str:
     """Parse text that is exactly one JSON object; anything else gives null.
 
+    An object that is too large even to be held as a variant is an error, since it is not malformed.
+    """
+    whole = f"from_json('{{\"items\": [' || {text} || ']}}', 'items variant', {JSON_OPTIONS}).items"
+    large = f"coalesce({whole}, raise_error('a JSON document is too large to read, or has a key twice'))"
+    return f"IF({is_large(text)}, IF({top_level_values(text)} IS NULL, NULL, {large}), {parse_small_document(text)})"
+
+
+def parse_small_document(text: str) -> str:
+    """:func:`parse_document` for text that is known not to be large.
+
     Spark's parser stops after the first value and would accept ``{} junk``. Parsing the text as
-    the first item of a two-item array makes it account for everything up to the end.
+    the first item of a two-item array makes it account for everything up to the end. The second
+    item is the text's digest, which the text cannot contain.
 
     A key twice in one object makes a document unreadable. So does a key that is not valid Unicode,
     because it could become equal to another once parsed, which would fail the task.
     """
-    return rf"""get(filter(
-        array(try_parse_json('[' || {text} || ',"end of document"]')),
+    return f"""get(filter(
+        array(try_parse_json('[' || {text} || ',"' || md5({text}) || '"]')),
         items -> try_variant_get(items, '$[0]', 'struct<>') IS NOT NULL
-             AND try_variant_get(items, '$[1]', 'string') = 'end of document'
-             AND try_variant_get(items, '$[2]') IS NULL
-             AND NOT ((contains({text}, r'\ud') OR contains({text}, r'\uD'))
-                      AND {text} RLIKE r'{_BROKEN_KEY}')), 0)"""
+             AND try_variant_get(items, '$[1]', 'string') = md5({text})
+             AND NOT {_has_broken_key(text)}), 0)"""
+
+
+def top_level_values(text: str) -> str:
+    """The text of each value by its key, or null unless the text is exactly one JSON object. Works at any size."""
+    marked = f"""'[' || {text} || ',{{"end": "' || md5({text}) || '"}}]'"""
+    return f"""get(get(filter(
+        array(from_json({marked}, 'array<map<string, string>>', {JSON_OPTIONS})),
+        items -> get(items, 1)['end'] = md5({text}) AND NOT {_has_broken_key(text)}), 0), 0)"""
+
+
+def _has_broken_key(text: str) -> str:
+    return rf"((contains({text}, r'\ud') OR contains({text}, r'\uD')) AND {text} RLIKE r'{_BROKEN_KEY}')"
 
 
 def value_at(path: str, as_type: str = "variant") -> str:

@@ -37,7 +37,7 @@ def bad_records(responses: DataFrame, feed: Feed) -> DataFrame:
     return (
         with_costly_column(records, "faults", F.expr(f"CASE table_name {by_table} END"))
         .where(F.array_size("faults") > 0)
-        .withColumns({"feed": F.lit(feed.name), "record_json": F.to_json("record")})
+        .withColumn("feed", F.lit(feed.name))
         .select(BAD_RECORDS.columns)
     )
 

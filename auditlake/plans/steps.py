@@ -59,7 +59,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tracers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the checklists and read them by their qualified name, as any SQL client would."""
-    return spark.table(fill(new_warehouse(spark), data_dir, TRACERS).table(TRACERS).name)
+    return spark.table(fill(new_warehouse(spark), data_dir, TRACERS).table(TRACERS).name).select(TRACERS.columns)
 
 
 def sites_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,4 +185,4 @@ def header_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     records = raw_records(responses(spark, data_dir, feed), feed, "response_id")
-    return records.select("response_id", "table_name", "position", F.to_json("record").alias("record_json"))
+    return records.select("response_id", "table_name", "position", "record_json")

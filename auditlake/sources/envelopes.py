@@ -13,7 +13,8 @@ A response has at most one *fault*, the first of these that applies, and is *sou
     required one.
 
 Every response is judged within its own row, so checking and typing a feed takes no shuffle and
-works on streams as well.
+works on streams as well. A body that is too large for one variant is taken record by record, by the
+same rules. A single record that is too large for that fails the job rather than count as a fault.
 """
 
 from __future__ import annotations
@@ -24,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake import schemas
-from auditlake.functions.json_values import DOCUMENT, parse_document, value_at
+from auditlake.functions.json_values import (
+    DOCUMENT,
+    JSON_OPTIONS,
+    is_large,
+    parse_small_document,
+    top_level_values,
+    value_at,
+)
 from auditlake.operators.columns import with_costly_column
 from auditlake.schemas import TableSpec
 from auditlake.settings import PRODUCTION
@@ -63,35 +71,38 @@ def raw_records(responses: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """One row per array element in the readable responses, whether or not they can be loaded.
 
     Besides the kept columns of the response, a row has its ``table_name``, its ``position`` from 0,
-    the ``record`` as a variant, and its ``fields`` as a map, which is null unless it is an object.
+    its ``record_json`` with the keys and numbers that were sent, and its ``fields`` as a map of
+    variants, which is null unless it is an object.
     """
-    arrays = [
-        F.struct(
-            F.lit(spec.name).alias("table_name"),
-            F.expr(value_at(spec.name, "array<variant>")).alias("records"),
-        )
-        for spec in feed.tables
-    ]
+    unreadable = f"IF({is_large('body')}, {top_level_values('body')} IS NULL, {parse_small_document('body')} IS NULL)"
+    arrays = ", ".join(
+        f"struct('{t.name}' AS table_name, zip_with({_elements(t, 'variant')}, {_elements(t, 'string')},"
+        " (value, text) -> struct(value, text)) AS records)"
+        for t in feed.tables
+    )
+    is_string = "schema_of_variant(record.value) = 'STRING'"
     return (
-        _with_document(responses)
-        .select(*keep, F.inline(F.array(*arrays)))
-        .select(*keep, "table_name", F.posexplode("records").alias("position", "record"))
-        .withColumn("fields", F.col("record").try_cast("map<string, variant>"))
+        responses.where(http_ok() & ~F.expr(unreadable))
+        .selectExpr(*keep, f"inline(array({arrays}))")
+        .selectExpr(*keep, "table_name", "posexplode(records) AS (position, record)")
+        .selectExpr(
+            *keep,
+            "table_name",
+            "position",
+            f"IF({is_string}, to_json(record.value), coalesce(record.text, 'null')) AS record_json",
+            "try_cast(record.value AS map<string, variant>) AS fields",
+        )
     )
 
 
 def judge(responses: DataFrame, feed: Feed, environment: str = PRODUCTION) -> DataFrame:
     """Add the response's ``fault``, and its typed rows in one ``<table>_rows`` column per table."""
     envelope = ", ".join(f"{t.name} {RECORDS_TYPE}" for t in feed.tables)
-    types = [f"schema_of_variant({value_at(t.name)}) AS {t.name}" for t in feed.tables]
+    types = F.expr(f"IF({is_large('body')}, {_types_record_by_record(feed)}, {_types_at_once(feed)})")
     rows = [f"{typed_rows_sql(f'records.{t.name}', t, environment)} AS {t.name}_rows" for t in feed.tables]
     typed = (
-        _with_document(responses)
-        .selectExpr(
-            *responses.columns,
-            f"IF({DOCUMENT} IS NULL, NULL, struct({', '.join(types)})) AS types",
-            f"IF({DOCUMENT} IS NULL, NULL, from_json(body, '{envelope}')) AS records",
-        )
+        responses.withColumn("types", F.when(http_ok(), types))
+        .selectExpr("*", f"IF(types IS NULL, NULL, from_json(body, '{envelope}', {JSON_OPTIONS})) AS records")
         .selectExpr("*", *rows)
     )
     return with_costly_column(typed, "fault", _fault(feed)).drop("types", "records")
@@ -112,8 +123,30 @@ def sound_rows(judged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     return exploded.select(*[c if c in from_response else f"row.{c}" for c in spec.columns], *keep)
 
 
-def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.withColumn(DOCUMENT, F.when(http_ok(), F.expr(parse_document("body"))))
+def _elements(spec: TableSpec, as_type: str) -> str:
+    """The array under a table's key, or null if it holds none."""
+    return f"from_json(body, '{spec.name} array<{as_type}>', {JSON_OPTIONS}).{spec.name}"
+
+
+def _types_at_once(feed: Feed) -> str:
+    """The variant type of what each table's key holds, or null if the body is unreadable."""
+    types = ", ".join(f"schema_of_variant({value_at(t.name)}) AS {t.name}" for t in feed.tables)
+    parsed = parse_small_document("body")
+    return f"transform(array({parsed}), {DOCUMENT} -> IF({DOCUMENT} IS NULL, NULL, struct({types})))[0]"
+
+
+def _types_record_by_record(feed: Feed) -> str:
+    """Like :func:`_types_at_once`, but with a variant per record, whose distinct types are listed."""
+
+    def held(spec: TableSpec) -> str:
+        listed = f"array_distinct(transform({_elements(spec, 'variant')}, record -> schema_of_variant(record)))"
+        return f"""coalesce('ARRAY<' || array_join({listed}, '') || '>', CASE
+            WHEN texts['{spec.name}'] IS NULL THEN 'VOID'
+            WHEN {_elements(spec, "string")} IS NULL THEN 'OTHER'
+            ELSE raise_error('a record of {spec.name} is too large to read, or has a key twice') END) AS {spec.name}"""
+
+    types = ", ".join(map(held, feed.tables))
+    return f"transform(array({top_level_values('body')}), texts -> IF(texts IS NULL, NULL, struct({types})))[0]"
 
 
 def _fault(feed: Feed) -> Column:

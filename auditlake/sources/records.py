@@ -48,7 +48,7 @@ def typed_rows_sql(records: str, spec: TableSpec, environment: str) -> str:
 def has_bad_record_sql(array_type: str, records: str, rows: str, spec: TableSpec) -> str:
     """Whether any record of an array has :func:`faults_sql`, without judging each value alone.
 
-    ``array_type`` is the array's ``schema_of_variant``, which merges the types of all its elements.
+    ``array_type`` is the array's ``schema_of_variant``, with the types of its elements merged or in a row.
     It shows elements that are no objects and values of the wrong kind, but may merge keys that differ
     in case. Comparing the ``records`` with the table and with their typed ``rows`` shows the rest.
     """
@@ -58,7 +58,7 @@ def has_bad_record_sql(array_type: str, records: str, rows: str, spec: TableSpec
         mixed = ["VARIANT"] if len(_KINDS[field.type]) > 1 else []
         return f"{field.name}: ({'|'.join(['VOID', *_KINDS[field.type], *mixed])})"
 
-    declared = f"(VOID|ARRAY<(VOID|OBJECT<(({'|'.join(map(allowed, spec.fields))})(, )?)*>)>)"
+    declared = f"(VOID|ARRAY<(VOID|OBJECT<(({'|'.join(map(allowed, spec.fields))})(, )?)*>)*+>)"
     keys = f"flatten(transform({records}, record -> map_keys(record)))"
     lost = [
         f"typed.{f.name} IS NULL" + ("" if f.required else f" AND record['{f.name}'] IS NOT NULL")

@@ -5,9 +5,14 @@ from __future__ import annotations
 import json
 from itertools import product
 
+import pytest
+
+from auditlake import DataFolder
+from auditlake.functions import json_values
 from auditlake.loads.quarantine import bad_records
 from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SUMMARY
 from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW, is_sound, judge, sound_rows
+from auditlake.validation.rules import with_documents
 from tests.support import at, bag, frame, header, physical_plan, values
 
 
@@ -36,7 +41,7 @@ def test_a_failed_call_is_not_looked_into(spark):
 
 def test_a_body_must_be_exactly_one_json_object(spark):
     broken = [None, "", " ", "null", "[]", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
-    broken += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', "{} // note"]
+    broken += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', "{} // note", '{},"end of document"] <html>']
     assert faults(spark, WINDOW, broken) == ["parse"] * len(broken)
     assert faults(spark, WINDOW, ["{}", " \n{\n}\r\n\t", '{"other": 5}']) == [None] * 3
 
@@ -135,10 +140,48 @@ def test_a_large_body_is_read_whole(spark):
     assert sound_rows(responses, DETAILS).count() == 200_000
 
 
-def test_a_body_is_parsed_once_and_without_a_shuffle(spark, sample_dir):
+def test_bodies_beyond_the_limits_of_one_variant_are_read_whole(spark):
+    long_comment = """'{"observation_details": [{"additional_information": "' || repeat('x', id) || '"}]}'"""
+    many_records = """'{"observation_details": [' || repeat('{"question_response": "' || repeat('y', 7000) || '"},', id)"""
+    for body, size, expected in [
+        (long_comment, 21_000_000, (1, 21_000_000, None)),
+        (f"{many_records} || '{{}}]}}'", 20_000, (20_001, None, 140_000_000)),
+    ]:
+        responses = judge(spark.range(size, size + 1, 1, 1).selectExpr("200 AS http_status", f"{body} AS body"), WINDOW)
+        sizes = ["count(*)", "sum(length(additional_information))", "sum(length(question_response))"]
+        assert values(sound_rows(responses, DETAILS).selectExpr(*sizes)) == bag(expected)
+
+
+@pytest.mark.parametrize("feed", [WINDOW, SNAPSHOT, MASTER], ids=lambda feed: feed.name)
+def test_record_by_record_a_body_is_judged_as_it_is_at_once(spark, awkward_dir, monkeypatch, feed):
+    def outcomes():
+        responses = DataFolder(spark, awkward_dir).read(feed.responses)
+        verdicts = judge(responses, feed).drop("body").selectExpr("IF(fault IS NULL, to_json(struct(*)), response_id || fault)")
+        return values(verdicts), values(bad_records(responses, feed).selectExpr("to_json(struct(*))"))
+
+    at_once = outcomes()
+    monkeypatch.setattr(json_values, "LARGE_BYTES", -1)
+    assert outcomes() == at_once
+    test_a_body_must_be_exactly_one_json_object(spark)
+    test_only_the_summary_feed_needs_its_table_key(spark)
+
+
+def test_a_document_may_hold_a_very_long_string(spark):
+    bodies = spark.range(2).selectExpr("""'{"a": "' || repeat('x', 21000000 + id) || '"}' || repeat('!', id) AS body""")
+    lengths = with_documents(bodies).selectExpr(f"length({json_values.string_at('a')})")
+    assert values(lengths) == bag((21_000_000,), (None,))
+
+
+def test_quarantine_keeps_the_order_of_keys_and_the_spelling_that_was_refused(spark):
+    records = ['{"question_id":7,"numerator":3.0}', '"{}"', "1.5"]
+    body = f'{{"observation_details": [{", ".join(records)}]}}'
+    assert values(bad_records(frame(spark, WINDOW.responses, [{"body": body}]), WINDOW), "record_json") == bag(*records)
+
+
+def test_no_step_repeats_the_parsing_of_a_body_and_nothing_is_shuffled(spark, sample_dir):
     responses = spark.read.parquet(f"{sample_dir}/window_responses.parquet")
     plan = physical_plan(sound_rows(judge(responses, WINDOW).where(is_sound()), HEADERS))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == plan.count("from_json(StructField(observation_headers,ArrayType(MapType") == 1
     assert "Exchange" not in plan
 
 
