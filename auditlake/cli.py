@@ -11,12 +11,15 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlake.loads import merge
 from auditlake.loads.append import append_responses
-from auditlake.loads.audit import LOAD_AUDIT
-from auditlake.loads.backfill import RESPONSE_LOG, backfill
+from auditlake.loads.audit import CALL_AUDIT, LOAD_AUDIT
+from auditlake.loads.backfill import CLAIMED_RESPONSES, RESPONSE_LOG, backfill
 from auditlake.loads.daily_rollup import refresh_daily_counts
+from auditlake.loads.feeds import serve_summary_requests, serve_window_requests
+from auditlake.loads.missing_sites import fill_missing_sites
 from auditlake.loads.organization_settings import upsert_settings
 from auditlake.loads.quarantine import BAD_RECORDS, REFUSED_RESPONSES, quarantine_records
 from auditlake.loads.snapshot import apply_snapshots
@@ -26,14 +29,22 @@ from auditlake.quality import tables
 from auditlake.reports import activity, compliance, estimates, history, identity, questions, standard
 from auditlake.reports.answer_facts import build_answer_facts
 from auditlake.reports.stored import StoredAudits
-from auditlake.schemas import CONFIG_DOCUMENTS, DETAILS, HEADERS, LOAD_REQUESTS, STORED_TABLES, WINDOW_RESPONSES
-from auditlake.scratch import clear_scratch
+from auditlake.schemas import (
+    CONFIG_DOCUMENTS,
+    DETAILS,
+    HEADERS,
+    LOAD_REQUESTS,
+    STORED_TABLES,
+    TRACERS,
+    WINDOW_RESPONSES,
+)
+from auditlake.scratch import clear_scratch, materialize_and_measure
 from auditlake.session import build_session
 from auditlake.settings import ENVIRONMENTS, PRODUCTION, Settings
 from auditlake.sources.data_folder import DataFolder
 from auditlake.sources.envelopes import FEEDS, MASTER, SNAPSHOT, WINDOW
 from auditlake.sources.fetch import fetch_snapshots, fetch_windows
-from auditlake.sources.service import HttpService
+from auditlake.sources.service import HttpService, RecordedService, Service
 from auditlake.streaming import alerts, closed_days, counts, ingest, monitors
 from auditlake.validation.settings_documents import settings_from_document
 from auditlake.warehouse import export, upkeep
@@ -112,7 +123,9 @@ _REPORTS = {
 # The tables besides the six to which every load or batch adds files.
 _GROWING_TABLES = (
     LOAD_AUDIT,
+    CALL_AUDIT,
     RESPONSE_LOG,
+    CLAIMED_RESPONSES,
     BAD_RECORDS,
     REFUSED_RESPONSES,
     alerts.FINDING_ALERTS,
@@ -126,6 +139,10 @@ _GROWING_TABLES = (
 )
 
 
+class RefusedInputError(Exception):
+    """A command has done all that it could, but some of its input was refused."""
+
+
 def main() -> None:
     """Run the command on the command line, with a log of its writes, and clean up after it."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -137,12 +154,12 @@ def main() -> None:
 
 
 def run(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Bad settings or a refused write end it with a message and a non-zero status."""
+    """Run one command. Bad settings, refused input or a refused write end it with a message and a non-zero status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         options.command(spark or build_session(), options)
-    except (ValueError, ConcurrentWriteError) as error:
+    except (ValueError, ConcurrentWriteError, RefusedInputError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -164,26 +181,42 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """call the audit service for a folder's requests and save the answers as a new data folder"""
-    feed, service = _FEEDS[options.feed], HttpService(options.url, options.connections, options.timeout_seconds)
-    fetch = fetch_windows if feed == WINDOW else fetch_snapshots
-    requests = DataFolder(spark, options.data).read(LOAD_REQUESTS)
-    fetch(requests, service, f"{options.to}/{feed.responses.name}.parquet")
+    fetch = fetch_windows if options.feed == WINDOW.name else fetch_snapshots
+    fetch(*_call_arguments(spark, options))
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """load a feed's saved responses"""
+    """load a feed's saved responses; fails afterwards if any, or the newest snapshot, was refused"""
     warehouse, feed = _open(spark, options), _FEEDS[options.feed]
     responses = DataFolder(spark, options.data).read_spread(feed.responses)
     if feed == SNAPSHOT:
-        apply_snapshots(responses, warehouse)
+        refused, what = apply_snapshots(responses, warehouse), "snapshots newer than the stored one"
     else:
-        append_responses(responses, feed, warehouse, options.load_id)
+        refused, what = append_responses(responses, feed, warehouse, options.load_id), "responses"
     if options.quarantine:
         quarantine_records(responses, feed, warehouse, options.load_id)
+    if refused:
+        raise RefusedInputError(f"{refused} {what} were refused; see {LOAD_AUDIT.name}")
+
+
+def _serve(spark: SparkSession, options: Namespace) -> None:
+    """check, fetch, load and answer a folder's requests; fails afterwards if any request did"""
+    serve = serve_window_requests if options.feed == WINDOW.name else serve_summary_requests
+    served = serve(*_call_arguments(spark, options), _open(spark, options))
+    replies, seen = materialize_and_measure(served, failed=F.count("error"))
+    _deliver(replies, options)
+    if seen["failed"]:
+        raise RefusedInputError(f"{seen['failed']} requests failed; see their replies and {CALL_AUDIT.name}")
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """fill in the missing sites of stored headers, with a data folder's window responses as evidence"""
+    warehouse, responses = _open(spark, options), DataFolder(spark, options.data).read_spread(WINDOW_RESPONSES)
+    _deliver(fill_missing_sites(warehouse.table(HEADERS), responses, warehouse.read(TRACERS)), options)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """load the days of saved window responses that are not finished yet"""
+    """load, day by day, the saved window responses that are not loaded yet"""
     responses = DataFolder(spark, options.data).read(WINDOW_RESPONSES)
     backfill(responses, _open(spark, options), options.days_per_pass)
 
@@ -222,9 +255,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 def _expire(spark: SparkSession, options: Namespace) -> None:
     """apply the retention to answers and headers"""
     warehouse = _open(spark, options)
-    days = warehouse.settings.retention_days
-    upkeep.purge_expired_answers(warehouse.table(DETAILS), warehouse.read(HEADERS), days, options.clock).show()
-    print("expired days:", *upkeep.expire_days(warehouse.table(HEADERS), days, options.clock))
+    upkeep.apply_retention(warehouse, warehouse.settings.retention_days, options.clock).show()
 
 
 def _optimize(spark: SparkSession, options: Namespace) -> None:
@@ -236,7 +267,7 @@ def _optimize(spark: SparkSession, options: Namespace) -> None:
         if table.spec.cluster_by:
             upkeep.write_clustered(table)
     for spec in (DETAILS, *_GROWING_TABLES):
-        if warehouse.folder.exists(spec.name):
+        if warehouse.has_table(spec):
             upkeep.merge_small_files(warehouse.table(spec))
 
 
@@ -261,6 +292,16 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, replace(settings, track_origin=options.track_origin))
 
 
+def _call_arguments(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Service, str]:
+    """The requests, the service that answers them, and the folder for its answers."""
+    data, responses = DataFolder(spark, options.data), _FEEDS[options.feed].responses
+    if options.url:
+        service = HttpService(options.url, options.connections, options.timeout_seconds)
+    else:
+        service = RecordedService(DataFolder(spark, options.replay).read(responses))
+    return data.read(LOAD_REQUESTS), service, f"{options.to}/{responses.name}.parquet"
+
+
 def _clock_for(job: Callable, options: Namespace) -> dict[str, datetime]:
     """The ``clock`` argument, if one was given and the job depends on the time."""
     return {"clock": options.clock} if options.clock and "clock" in inspect.signature(job).parameters else {}
@@ -290,6 +331,15 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--retention-days", type=int, default=Settings.retention_days)
     warehouse.add_argument("--track-origin", action="store_true", help="store each row's response id")
 
+    calls = ArgumentParser(add_help=False, parents=[data])
+    calls.add_argument("feed", choices=(WINDOW.name, SNAPSHOT.name))
+    service = calls.add_mutually_exclusive_group(required=True)
+    service.add_argument("--url", help="address of the feed")
+    service.add_argument("--replay", help="data folder whose saved responses stand in for the service")
+    calls.add_argument("--to", required=True, help="data folder for the answers")
+    calls.add_argument("--connections", type=int, default=HttpService.connections)
+    calls.add_argument("--timeout-seconds", type=float, default=HttpService.timeout_seconds)
+
     parser = ArgumentParser(prog="auditlake", description="A Spark warehouse for accreditation audits.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -301,12 +351,9 @@ def _parser() -> ArgumentParser:
     add(_validate).add_argument("settings", type=Path)
     add(_setup, warehouse)
     add(_import, warehouse, data, load_id)
-    fetch = add(_fetch, data)
-    fetch.add_argument("feed", choices=(WINDOW.name, SNAPSHOT.name))
-    fetch.add_argument("--url", required=True, help="address of the feed")
-    fetch.add_argument("--to", required=True, help="data folder for the answers")
-    fetch.add_argument("--connections", type=int, default=HttpService.connections)
-    fetch.add_argument("--timeout-seconds", type=float, default=HttpService.timeout_seconds)
+    add(_fetch, calls)
+    add(_serve, warehouse, calls, output)
+    add(_repair, warehouse, data, output)
     load = add(_load, warehouse, data, load_id)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("--quarantine", action="store_true", help="also store the bad records")

@@ -68,21 +68,13 @@ class Folder:
         if self.exists(name):
             self._fs.delete(hidden, False)
             raise FileExistsError(f"{self.path}/{name}")
-        self._rename(hidden, self._at(name))
-
-    def move_files_to(self, target: Folder) -> None:
-        """Move this folder's files. Calling it again after a stop moves those that are left."""
-        for name in self.names():
-            self._rename(self._at(name), target._at(name))
+        if not self._fs.rename(hidden, self._at(name)):
+            raise OSError(f"could not write {self.path}/{name}")
 
     def remove(self) -> None:
         if not self._made_here:
             raise PermissionError(f"{self.path} was not made by this run")
         self._fs.delete(self._at(), True)
 
-    def _rename(self, source, target) -> None:
-        if not self._fs.rename(source, target):
-            raise OSError(f"could not rename {source.toString()} to {target.toString()}")
-
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -75,3 +75,8 @@ def utc_month(time: Column | str) -> Column:
 def utc_midnight(day: Column | str) -> Column:
     """The moment at which a day starts in UTC."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))
+
+
+def day_order(day: str) -> tuple[int, ...]:
+    """A sort key for days as Spark writes them, which gives years beyond 0 to 9999 a sign."""
+    return tuple(map(int, day.rsplit("-", 2)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from auditlake.loads.audit import LOAD_AUDIT, response_audit
 from auditlake.scratch import materialize, staged
@@ -12,17 +13,18 @@ from auditlake.warehouse.constraints import null_report
 from auditlake.warehouse.table import StoredTable
 
 
-def append_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None) -> None:
+def append_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse, load_id: str | None = None) -> int:
     """Append the records of every sound response to the feed's tables, and audit each response.
 
     A response is all or nothing: one bad record keeps it out of every table. Nothing is
     deduplicated, so a window that was fetched twice is stored twice. To make a *run* safe to repeat,
-    give it a ``load_id``.
+    give it a ``load_id``. Returns the number of responses that were refused.
     """
-    parsed = judge(responses, feed, warehouse.settings.environment).drop("body")
-    with staged(parsed) as judged:
+    parsed, seen = judge(responses, feed, warehouse.settings.environment).drop("body"), Observation()
+    with staged(parsed.observe(seen, F.count("fault").alias("refused"))) as judged:
         rows = {spec: sound_rows(judged, spec, "response_id") for spec in feed.tables}
         warehouse.append_all(rows | {LOAD_AUDIT: response_audit(judged, feed)}, load_id)
+    return seen.get["refused"]
 
 
 def append_if_complete(rows: DataFrame, table: StoredTable) -> DataFrame:

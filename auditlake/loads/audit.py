@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.schemas import SUMMARY, Field, TableSpec, required
-from auditlake.sources.envelopes import SNAPSHOT, Feed, is_sound, record_count
+from auditlake.sources.envelopes import SNAPSHOT, WINDOW, Feed, is_sound, record_count
 
 LOAD_AUDIT = TableSpec(
     "load_audit",
@@ -20,12 +20,28 @@ LOAD_AUDIT = TableSpec(
     ),
 )
 
+# One row per call of the service. ``run_id`` is the response or snapshot that answered it, if any did.
+CALL_AUDIT = TableSpec(
+    "call_audit",
+    (
+        required("feed", "string"),
+        required("request_id", "bigint"),
+        Field("site_id", "bigint"),
+        Field("run_id", "bigint"),
+        Field("fault", "string"),
+        required("is_loaded", "boolean"),
+    ),
+)
+
 
 def response_audit(judged: DataFrame, feed: Feed) -> DataFrame:
     """Audit rows of a feed in which every response is a run of its own.
 
-    A sound response gives a row per table that it has records for, a faulty one a single row.
+    A sound response gives a row per table that it has records for, a faulty one a single row. A
+    call that got no response is audited under a number made from its request and site.
     """
+    if feed == WINDOW:
+        judged = judged.withColumn("response_id", F.coalesce("response_id", F.xxhash64("request_id", "site_id")))
     per_table = F.array(*[_entry(spec.name, record_count(spec)) for spec in feed.tables])
     loaded = F.filter(per_table, lambda entry: entry["rows_loaded"] > 0)
     return _audit(judged, feed, "response_id", loaded)

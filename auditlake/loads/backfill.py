@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,40 +29,67 @@ RESPONSE_LOG = TableSpec(
     ),
 )
 
+# Which run first saw each response. It fixes what a batch holds, whatever arrives before a restart.
+CLAIMED_RESPONSES = TableSpec(
+    "backfill_claims", (required("response_id", "bigint"), required("fetch_day", "date"), required("claim", "int"))
+)
+
+
+class Batch(NamedTuple):
+    """The responses of one UTC day of ``fetched_at`` that one run claimed."""
+
+    day: date
+    claim: int
+
+    @property
+    def load_id(self) -> str:
+        return f"backfill-{self.day}-{self.claim}"
 
-def window_rows(judged: DataFrame) -> dict[TableSpec, DataFrame]:
+
+def window_rows(judged: DataFrame, *keep: str) -> dict[TableSpec, DataFrame]:
     """What judged window responses add to each table, in the order in which the tables commit."""
-    rows = {spec: sound_rows(judged, spec, "response_id", "fetched_at") for spec in WINDOW.tables}
-    return rows | {RESPONSE_LOG: judged.select(RESPONSE_LOG.columns)}
+    rows = {spec: sound_rows(judged, spec, "response_id", "fetched_at", *keep) for spec in WINDOW.tables}
+    return rows | {RESPONSE_LOG: judged.select(*RESPONSE_LOG.columns, *keep)}
 
 
-def pending_days(responses: DataFrame, warehouse: Warehouse) -> list[date]:
-    """The UTC days of ``fetched_at`` that are not finished yet, in order."""
-    days = responses.select(utc_day("fetched_at").alias("day")).dropna().distinct().collect()
-    return _not_taken(sorted(day for (day,) in days), warehouse, RESPONSE_LOG)
+def pending_batches(responses: DataFrame, warehouse: Warehouse) -> list[Batch]:
+    """Claim the responses that are neither logged nor claimed yet, and list the unfinished batches in order."""
+    claims, log = warehouse.table(CLAIMED_RESPONSES), warehouse.table(RESPONSE_LOG)
+    known = claims.rows().select("response_id").union(log.rows().select("response_id"))
+    dated = responses.select("response_id", utc_day("fetched_at").alias("fetch_day")).dropna()
+    with staged(dated.join(known, "response_id", "anti").distinct()) as unclaimed:
+        if not unclaimed.isEmpty():
+            claims.append(unclaimed.withColumn("claim", F.lit(claims.version + 1)))
+    batches, finished = claims.rows().select("fetch_day", "claim").distinct().collect(), log.loads()
+    return sorted(batch for batch in map(Batch._make, batches) if batch.load_id not in finished)
 
 
 def backfill(
     responses: DataFrame,
     warehouse: Warehouse,
     days_per_pass: int = 1,
-    should_stop: Callable[[Sequence[date], TableSpec], bool] = lambda days, spec: False,
+    should_stop: Callable[[date, TableSpec], bool] = lambda day, spec: False,
 ) -> bool:
-    """Load each unfinished day of responses exactly once, oldest first. Returns whether all are done.
+    """Load each response exactly once, day by day and oldest first. Returns whether all are done.
 
     A day's headers are committed first, then its details, then its entries in the response log,
-    which mark it as finished. Each table records the days it has taken together with their rows, so
-    a run that is stopped between two tables resumes with the second. ``should_stop`` is asked
-    before every commit.
+    which mark it as finished. Each table records the batches it has taken together with their rows,
+    so a run that is stopped between two tables resumes with the second; it has to be given at least
+    the same responses. Those that turn up later, also for a finished day, form a batch of their own.
+    ``should_stop`` is asked before every commit.
 
-    Where single days are too small to keep the cluster busy, ``days_per_pass`` of them can share
-    their parsing, their files and their commits. Each is still recorded on its own.
+    Where single days are too small to keep the cluster busy, ``days_per_pass`` of them are parsed and
+    written side by side. Each still has its own files and commits.
     """
-    for days in batched(pending_days(responses, warehouse), days_per_pass):
-        for spec, draft in _draft_days(responses, warehouse, days).items():
-            if should_stop(days, spec):
+    for batches in batched(pending_batches(responses, warehouse), days_per_pass):
+        drafts = _draft_batches(responses, warehouse, batches)
+        while drafts:
+            batch, spec = next(iter(drafts))
+            if should_stop(batch.day, spec):
+                for unused in drafts.values():
+                    unused.remove()
                 return False
-            warehouse.table(spec).commit_append(draft, *map(_load_id, days))
+            warehouse.table(spec).commit_append(drafts.pop((batch, spec)), batch.load_id)
     return True
 
 
@@ -82,28 +110,23 @@ def stored_totals(warehouse: Warehouse, by: Column | str) -> DataFrame:
     )
 
 
-def _load_id(day: date) -> str:
-    return f"backfill-{day}"
-
-
-def _not_taken(days: Sequence[date], warehouse: Warehouse, spec: TableSpec) -> list[date]:
-    taken = warehouse.table(spec).loads()
-    return [day for day in days if _load_id(day) not in taken]
-
+def _draft_batches(
+    responses: DataFrame, warehouse: Warehouse, batches: Sequence[Batch]
+) -> dict[tuple[Batch, TableSpec], Folder]:
+    """A draft of each batch's rows for each table that lacks them, in the order of their commits."""
+    first, last = batches[0].day, batches[-1].day
+    time = F.col("fetched_at")
+    in_range = responses.where((time >= utc_midnight(F.lit(first))) & (time < utc_midnight(F.lit(last + DAY))))
+    claims = warehouse.read(CLAIMED_RESPONSES).where(F.col("fetch_day").between(first, last))
+    parsed = judge(spread(in_range), WINDOW, warehouse.settings.environment).withColumn("fetch_day", utc_day(time))
 
-def _fetched_on(days: Sequence[date]) -> Column:
-    """The plain range lets the scan skip files, and the list leaves out finished days within it."""
-    time, start, end = F.col("fetched_at"), F.lit(min(days)), F.lit(max(days) + DAY)
-    return (time >= utc_midnight(start)) & (time < utc_midnight(end)) & utc_day(time).isin(*days)
+    with staged(parsed.drop("body").join(claims, ["response_id", "fetch_day"])) as judged:
+        rows = window_rows(judged, "fetch_day", "claim")
 
+        def draft(task: tuple[Batch, TableSpec]) -> Folder:
+            batch, spec = task
+            return warehouse.table(spec).draft(rows[spec].where(f"fetch_day = '{batch.day}' AND claim = {batch.claim}"))
 
-def _draft_days(responses: DataFrame, warehouse: Warehouse, days: Sequence[date]) -> dict[TableSpec, Folder]:
-    """For each table that lacks some of the days, a draft of their rows."""
-    parsed = judge(spread(responses.where(_fetched_on(days))), WINDOW, warehouse.settings.environment)
-    with staged(parsed.drop("body")) as judged:
-        rows = {}
-        for spec, offered in window_rows(judged).items():
-            if lacking := _not_taken(days, warehouse, spec):
-                rows[spec] = offered if len(lacking) == len(days) else offered.where(_fetched_on(lacking))
-        drafts = side_by_side(warehouse.spark, lambda spec: warehouse.table(spec).draft(rows[spec]), rows)
-        return dict(zip(rows, drafts))
+        taken = {spec: warehouse.table(spec).loads() for spec in rows}
+        lacking = [(batch, spec) for batch in batches for spec in rows if batch.load_id not in taken[spec]]
+        return dict(zip(lacking, side_by_side(warehouse.spark, draft, lacking)))

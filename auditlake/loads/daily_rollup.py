@@ -24,6 +24,13 @@ DAILY_COUNTS = TableSpec(
 # The version of each observation that the counts reflect.
 COUNTED_HEADERS = TableSpec("counted_headers", HEADERS.fields, id_blocks("observation_id"))
 
+# What each block of those headers adds to the counts, so that a day can be recounted without them.
+BLOCK_COUNTS = TableSpec(
+    "daily_counts_by_block",
+    (*DAILY_COUNTS.fields, required("header_block", "string")),
+    Partitioning("week", "date", "observation_day", lambda day: F.trunc(day, "week")),
+)
+
 
 def refresh_daily_counts(headers: DataFrame, warehouse: Warehouse) -> None:
     """Take in header rows and rewrite the days whose counts they change.
@@ -31,25 +38,30 @@ def refresh_daily_counts(headers: DataFrame, warehouse: Warehouse) -> None:
     A revision can move an observation, so it affects the day it leaves as well as the day it
     joins. Those days are counted afresh rather than adjusted, and the counted versions are
     committed last. A refresh that is stopped or repeated therefore arrives at the same counts.
+
+    Only the blocks of the incoming ids and the weeks of the changed days are read.
     """
-    counted, counts = warehouse.table(COUNTED_HEADERS), warehouse.table(DAILY_COUNTS)
+    counted, shares, counts = map(warehouse.table, (COUNTED_HEADERS, BLOCK_COUNTS, DAILY_COUNTS))
     headers = headers.where(F.col("environment") == warehouse.settings.environment).select(HEADERS.columns)
     blocks = counted.partitions_of(headers)
-    before, untouched = counted.rows(blocks), counted.rows(set(counted.partitions()) - blocks)
+    before = counted.rows(blocks)
     draft = counted.draft(latest(before.union(headers), "observation_id"), blocks)
-    after = _tally(counted.read_draft(draft), +1)
+    after = _block_counts(counted.read_draft(draft))
 
-    if days := counts.partitions_of(_totals(after.union(_tally(before, -1)))):
-        counts.replace(_totals(DAILY_COUNTS.partitioning.only(after.union(_tally(untouched, +1)), days)), days)
+    changes = after.union(_block_counts(before)).groupBy(after.columns).count().where("count = 1")
+    if days := counts.partitions_of(changes):
+        weeks = shares.partitions_of(changes)
+        of_others = shares.rows(weeks).where(~F.col("header_block").isin(blocks))
+        shares.replace(of_others.unionByName(BLOCK_COUNTS.partitioning.only(after, weeks)), weeks)
+        per_site = DAILY_COUNTS.partitioning.only(shares.rows(weeks), days).groupBy("observation_day", "site_id")
+        counts.replace(per_site.agg(F.sum("observations").alias("observations")), days)
     counted.commit_replace(draft, blocks)
 
 
-def _tally(headers: DataFrame, weight: int) -> DataFrame:
-    return headers.where(F.col("site_id").isNotNull()).select(
-        utc_day("observation_date").alias("observation_day"), "site_id", F.lit(weight).alias("weight")
+def _block_counts(headers: DataFrame) -> DataFrame:
+    block = COUNTED_HEADERS.partitioning.value.cast("string")
+    return (
+        headers.where(F.col("site_id").isNotNull())
+        .groupBy(utc_day("observation_date").alias("observation_day"), "site_id", block.alias("header_block"))
+        .agg(F.count("*").alias("observations"))
     )
-
-
-def _totals(tallies: DataFrame) -> DataFrame:
-    totals = tallies.groupBy("observation_day", "site_id").agg(F.sum("weight").alias("observations"))
-    return totals.where(F.col("observations") != 0)

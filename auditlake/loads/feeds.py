@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from datetime import datetime
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from auditlake.functions.times import HOUR, time_slot, utc_day
 from auditlake.loads.append import append_responses
-from auditlake.loads.replies import snapshot_replies, window_replies
-from auditlake.loads.snapshot import apply_snapshots
-from auditlake.sources.envelopes import WINDOW
+from auditlake.loads.audit import CALL_AUDIT, LOAD_AUDIT, response_audit, snapshot_audit
+from auditlake.loads.replies import NO_RESPONSE, checked_requests, error_text, reply_json
+from auditlake.loads.snapshot import apply_snapshots, snapshot_load_id
+from auditlake.operators.columns import spread
+from auditlake.operators.joins import split_join
+from auditlake.operators.ordered import max_before, with_scans
+from auditlake.schemas import SUMMARY
+from auditlake.scratch import materialize, staged
+from auditlake.sources.envelopes import SNAPSHOT, WINDOW, Feed, is_sound, judge, record_count, sound_rows
 from auditlake.sources.fetch import fetch_snapshots, fetch_windows
 from auditlake.sources.service import Service
 from auditlake.warehouse.catalog import Warehouse
 
+# What the audit says of a sound answer that was not loaded because another of its request had a fault.
+WITHHELD = "withheld"
+
 
 def run_feeds(
     summary_responses: DataFrame,
@@ -29,24 +41,84 @@ def run_feeds(
 
 
 def serve_summary_requests(requests: DataFrame, service: Service, answers_path: str, warehouse: Warehouse) -> DataFrame:
-    """Fetch and apply the summary, and return the reply to each request.
+    """Check each summary request, fetch the snapshot, replace the table with it, and reply.
 
-    A request without auth headers is refused and causes no call. The raw answers are kept in the
-    new folder ``answers_path``.
+    Requests are served in the order of their arrival, and those of one UTC day share a call and a load.
+    A snapshot that is missing or has any fault changes nothing, and fails only its own requests. The raw
+    answers are kept, without auth headers, in the new folder ``answers_path``.
+
+    Returns per request its ``snapshot_id``, its reply, the ``rows_loaded``, and the ``table_rows`` after it.
     """
-    responses = fetch_snapshots(requests, service, answers_path)
-    apply_snapshots(responses, warehouse)
-    return snapshot_replies(requests, responses)
+    summary, answers = warehouse.table(SUMMARY), fetch_snapshots(requests, service, answers_path)
+    rows_at_start = summary.rows().count()
+    with staged(judge(spread(answers), SNAPSHOT, warehouse.settings.environment).drop("body")) as judged:
+        calls = materialize(
+            judged.groupBy("snapshot_day", "request_id", "snapshot_id").agg(
+                _first_fault("response_id").alias("fault"), F.sum(record_count(SUMMARY)).alias("records")
+            )
+        )
+        for _, snapshot_id in sorted(calls.where(is_sound()).select("snapshot_day", "snapshot_id").collect()):
+            records = sound_rows(judged.where(F.col("snapshot_id") == snapshot_id), SUMMARY)
+            summary.commit_replace(summary.draft(records), None, snapshot_load_id(snapshot_id))
+    warehouse.append_all(
+        {
+            LOAD_AUDIT: snapshot_audit(calls.dropna(subset="snapshot_id")),
+            CALL_AUDIT: _call_audit(calls, SNAPSHOT, "snapshot_id", is_sound()),
+        }
+    )
+
+    accepted_on = F.when(F.col("refusal").isNull(), utc_day("received_at"))
+    asked = checked_requests(requests, SNAPSHOT).withColumn("snapshot_day", accepted_on)
+    served = materialize(split_join(asked, calls.drop("request_id"), "snapshot_day", "left"))
+    reason, order = F.coalesce("refusal", "fault"), ["received_at", "request_id"]
+    load = F.when(reason.isNull(), F.struct(*order, "records"))
+    return with_scans(served, [], order, time_slot("received_at", HOUR), last_load=max_before(load)).select(
+        "request_id",
+        "snapshot_id",
+        *_reply(SNAPSHOT, reason),
+        F.coalesce(load["records"], F.lit(0)).alias("rows_loaded"),
+        F.coalesce(load["records"], F.col("last_load.records"), F.lit(rows_at_start)).alias("table_rows"),
+    )
 
 
 def serve_window_requests(
     requests: DataFrame, service: Service, answers_path: str, warehouse: Warehouse, load_id: str | None = None
 ) -> DataFrame:
-    """Fetch and append the requested windows, and return the reply to each request.
+    """Check each window request, fetch its sites, append their headers and answers, and reply.
 
-    A request that lacks a required key is refused and causes no call. The raw answers are kept in
-    the new folder ``answers_path``.
+    A request is all or nothing: if any of its calls goes unanswered or has a fault, none of them is
+    loaded, and other requests are not affected. The raw answers are kept, without auth headers, in the
+    new folder ``answers_path``.
+
+    Returns per request its reply and its number of ``calls``.
     """
-    responses = fetch_windows(requests, service, answers_path)
-    append_responses(responses, WINDOW, warehouse, load_id)
-    return window_replies(requests, responses)
+    answers = fetch_windows(requests, service, answers_path)
+    with staged(judge(spread(answers), WINDOW, warehouse.settings.environment).drop("body")) as judged:
+        outcomes = materialize(
+            judged.groupBy("request_id").agg(_first_fault("site_id").alias("failure"), F.count("*").alias("calls"))
+        )
+        calls = split_join(judged, outcomes.dropna().drop("calls"), "request_id", "left")
+        is_loaded = F.col("failure").isNull()
+        offered = calls.withColumn("fault", F.coalesce("fault", F.when(~is_loaded, WITHHELD)))
+        rows = {spec: sound_rows(offered, spec, "response_id") for spec in WINDOW.tables}
+        rows[LOAD_AUDIT] = response_audit(offered, WINDOW)
+        rows[CALL_AUDIT] = _call_audit(calls, WINDOW, "response_id", is_loaded)
+        warehouse.append_all(rows, load_id)
+
+    reason = F.coalesce("refusal", F.when(F.col("calls").isNull(), NO_RESPONSE), "failure")
+    served = checked_requests(requests, WINDOW).join(outcomes, "request_id", "left")
+    return served.select("request_id", *_reply(WINDOW, reason), F.coalesce("calls", F.lit(0)).alias("calls"))
+
+
+def _first_fault(order: str) -> Column:
+    """Aggregates to the fault of the lowest faulty row by a column, which may be null."""
+    return F.min(F.when(~is_sound(), F.struct(order, "fault")))["fault"]
+
+
+def _call_audit(calls: DataFrame, feed: Feed, run_id: str, is_loaded: Column) -> DataFrame:
+    return calls.withColumns({"feed": F.lit(feed.name), "run_id": F.col(run_id), "is_loaded": is_loaded})
+
+
+def _reply(feed: Feed, reason: Column) -> list[Column]:
+    status = F.when(reason.isNull(), HTTPStatus.OK.value).otherwise(HTTPStatus.INTERNAL_SERVER_ERROR.value)
+    return [status.alias("status_code"), error_text(feed, reason), reply_json(feed, reason).alias("reply")]

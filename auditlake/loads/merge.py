@@ -19,6 +19,7 @@ from auditlake.schemas import DETAILS, HEADERS, TRACERS, Field, TableSpec, id_bl
 from auditlake.scratch import materialize, staged
 from auditlake.sources.envelopes import MASTER, WINDOW, Feed, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import Progress
 
 CURRENT_HEADERS = HEADERS.named("current_headers")
 CURRENT_TRACERS = TRACERS.named("current_tracers")
@@ -41,8 +42,19 @@ def fetched_rows(responses: DataFrame, feed: Feed, spec: TableSpec, warehouse: W
 
 
 def merge_stored_headers(warehouse: Warehouse) -> None:
-    """Bring the current headers up to date with all appended ones, such as before the first merge."""
-    upsert_headers(warehouse.read(HEADERS), warehouse)
+    """Bring the current headers up to date with all appended ones, and record how far that was."""
+    current, reached = warehouse.table(CURRENT_HEADERS), _stored_headers(warehouse)
+    if not current.has_taken(reached):
+        upsert_headers(warehouse.read(HEADERS), warehouse)
+        current.note_load(reached)
+
+
+def merged_headers(warehouse: Warehouse) -> DataFrame:
+    """The table of current headers, if it reflects the last write to the appended ones."""
+    needed = _stored_headers(warehouse)
+    if not (warehouse.has_table(CURRENT_HEADERS) and warehouse.table(CURRENT_HEADERS).has_taken(needed)):
+        raise ValueError(f"{CURRENT_HEADERS.name} is absent or behind {HEADERS.name}; build it first")
+    return warehouse.read(CURRENT_HEADERS)
 
 
 def merge_fetched_headers(window_responses: DataFrame, warehouse: Warehouse) -> None:
@@ -140,3 +152,7 @@ def upsert_tracers(tracers: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     table.replace(merged)
     return merged
+
+
+def _stored_headers(warehouse: Warehouse) -> Progress:
+    return Progress(HEADERS.name, warehouse.table(HEADERS).version)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from auditlake.functions.times import instant, utc_day
 from auditlake.loads import merge, quarantine, replies
 from auditlake.loads.append import append_if_complete, append_responses
-from auditlake.loads.audit import LOAD_AUDIT
-from auditlake.loads.backfill import backfill, pending_days, stored_totals
+from auditlake.loads.audit import CALL_AUDIT, LOAD_AUDIT
+from auditlake.loads.backfill import backfill, stored_totals
 from auditlake.loads.daily_rollup import DAILY_COUNTS, refresh_daily_counts
-from auditlake.loads.feeds import run_feeds
+from auditlake.loads.feeds import run_feeds, serve_summary_requests, serve_window_requests
+from auditlake.loads.missing_sites import fill_missing_sites
 from auditlake.loads.organization_settings import ORGANIZATION_SETTINGS, upsert_settings
 from auditlake.loads.snapshot import apply_snapshots
 from auditlake.plans.context import CLOCK, fill, new_warehouse, responses, table
@@ -30,8 +31,9 @@ from auditlake.schemas import (
     SUMMARY,
     TRACERS,
 )
-from auditlake.scratch import materialize
+from auditlake.scratch import materialize, scratch_folder
 from auditlake.sources.envelopes import MASTER, SNAPSHOT, WINDOW
+from auditlake.sources.service import RecordedService, Service
 from auditlake.warehouse.catalog import Warehouse
 
 
@@ -87,17 +89,41 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOAD_AUDIT)
 
 
-def window_load_resume(spark: SparkSession, data_dir: str, days_per_pass: int = 28) -> DataFrame:
-    """A recovery drill: backfill, stop between the last day's two tables, resume, and count each day."""
+def window_load_resume(spark: SparkSession, data_dir: str, days_per_pass: int = 8) -> DataFrame:
+    """A recovery drill: backfill day by day, stop between the first day's two tables, resume, and count each day."""
     warehouse, saved = new_warehouse(spark, track_origin=True), table(spark, data_dir, WINDOW.responses)
-    last_day = max(pending_days(saved, warehouse), default=None)
-    backfill(saved, warehouse, days_per_pass, should_stop=lambda days, spec: last_day in days and spec == DETAILS)
+    backfill(saved, warehouse, should_stop=lambda day, spec: spec == DETAILS)
 
     restarted = warehouse.reopened()
     backfill(saved, restarted, days_per_pass)
     return stored_totals(restarted, utc_day("fetched_at").alias("fetch_day")).drop("last_loaded_at")
 
 
+def window_request_to_reply(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """Serve every window request, by default from the saved responses, and count the rows stored for each."""
+    warehouse, requests = new_warehouse(spark, track_origin=True), table(spark, data_dir, LOAD_REQUESTS)
+    service = service or RecordedService(table(spark, data_dir, WINDOW.responses))
+    served = serve_window_requests(requests, service, scratch_folder(spark, "answers").path, warehouse).drop("reply")
+    calls = warehouse.read(CALL_AUDIT).select("request_id", F.col("run_id").alias("response_id"))
+    for spec, name in ((HEADERS, "header_rows"), (DETAILS, "detail_rows")):
+        stored = warehouse.table(spec).rows().groupBy("response_id").count().join(calls, "response_id")
+        served = served.join(stored.groupBy("request_id").agg(F.sum("count").alias(name)), "request_id", "left")
+    return served.fillna(0)
+
+
+def summary_request_to_reply(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """Serve every summary request, by default from the saved responses, over a copy of the stored summary."""
+    warehouse, requests = fill(new_warehouse(spark), data_dir, SUMMARY), table(spark, data_dir, LOAD_REQUESTS)
+    service = service or RecordedService(table(spark, data_dir, SNAPSHOT.responses))
+    return serve_summary_requests(requests, service, scratch_folder(spark, "answers").path, warehouse).drop("reply")
+
+
+def header_site_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the missing sites of a stored copy of the headers, and report the evidence for each."""
+    headers = fill(new_warehouse(spark), data_dir, HEADERS).table(HEADERS)
+    return fill_missing_sites(headers, responses(spark, data_dir, WINDOW), table(spark, data_dir, TRACERS))
+
+
 def window_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every call of the window loader."""
     requests = table(spark, data_dir, LOAD_REQUESTS)

@@ -20,13 +20,26 @@ ERROR_PREFIXES = {
 NO_RESPONSE = "no response"
 
 
+def error_text(feed: Feed, reason: Column) -> Column:
+    """What a caller is told about a failure, or null if there is no reason."""
+    return F.concat(F.lit(ERROR_PREFIXES[feed.name]), reason).alias("error")
+
+
 def reply_json(feed: Feed, reason: Column) -> Column:
     """``{"success":true}``, or ``false`` with an ``error`` if there is a reason."""
-    error = F.concat(F.lit(ERROR_PREFIXES[feed.name]), reason)
-    reply = F.struct(reason.isNull().alias("success"), error.alias("error"))
+    reply = F.struct(reason.isNull().alias("success"), error_text(feed, reason))
     return F.to_json(reply, {"ignoreNullFields": "true"})
 
 
+def checked_requests(requests: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's requests without their bodies, and with the ``refusal`` that each has earned, if any."""
+    return (
+        with_documents(requests.where(F.col("feed") == feed.name))
+        .withColumn("refusal", F.expr(request_rule())["message"])
+        .drop("body", "document")
+    )
+
+
 def window_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """A window request succeeds if the last attempt at each of its sites was sound.
 
@@ -58,11 +71,7 @@ def snapshot_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _replies(requests: DataFrame, feed: Feed, outcomes: DataFrame, key: str) -> DataFrame:
-    checked = (
-        with_documents(requests.where(F.col("feed") == feed.name))
-        .withColumn("refusal", F.expr(request_rule())["message"])
-        .drop("body", "document")
-    )
+    checked = checked_requests(requests, feed)
     reason = F.coalesce("refusal", F.when(F.col("answered").isNull(), NO_RESPONSE), "fault")
     return split_join(checked, outcomes.withColumn("answered", F.lit(True)), key, "left").select(
         "request_id",

@@ -16,13 +16,19 @@ from auditlake.warehouse.catalog import Warehouse
 _LOAD_PREFIX = "snapshot-"
 
 
-def apply_snapshots(responses: DataFrame, warehouse: Warehouse) -> None:
+def snapshot_load_id(snapshot_id: int) -> str:
+    """The name under which the summary table remembers having taken a snapshot."""
+    return f"{_LOAD_PREFIX}{snapshot_id}"
+
+
+def apply_snapshots(responses: DataFrame, warehouse: Warehouse) -> int:
     """Replace the summary table with each loadable snapshot in turn, and audit every snapshot.
 
-    ``responses`` are saved ones or come from :func:`auditlake.loads.feeds.serve_summary_requests`.
     A snapshot is loadable only if all its responses are sound; it then replaces the rows of all
     environments at once. A snapshot that is not newer than the last one applied is passed over, so
     a repeated run changes nothing and a late one cannot roll the table back.
+
+    Returns by how many refused snapshots the table is behind afterwards.
     """
     summary, audit = warehouse.table(SUMMARY), warehouse.table(LOAD_AUDIT)
     snapshot = F.col("snapshot_id")
@@ -35,11 +41,13 @@ def apply_snapshots(responses: DataFrame, warehouse: Warehouse) -> None:
             return summary.draft(sound_rows(judged.where(snapshot == snapshot_id), SUMMARY))
 
         verdicts = snapshot_verdicts(judged)
-        # One id per commit to be made; the records themselves stay on the executors.
-        due = sorted(number for (number,) in verdicts.where(is_sound() & is_newer).select(snapshot).collect())
+        # One row per new snapshot; the records themselves stay on the executors.
+        newer = sorted(verdicts.where(is_newer).select(snapshot, is_sound()).collect())
+        due = [number for number, is_loadable in newer if is_loadable]
         for snapshot_id, rows in zip(due, side_by_side(warehouse.spark, draft, due)):
-            summary.commit_replace(rows, None, f"{_LOAD_PREFIX}{snapshot_id}")
+            summary.commit_replace(rows, None, snapshot_load_id(snapshot_id))
 
         settled = verdicts.where(~is_sound() | snapshot.isin(applied + due))
         recorded = audit.rows().where(F.col("feed") == SNAPSHOT.name)
         audit.append(snapshot_audit(settled).join(recorded, ["run_id", "success"], "anti"))
+    return sum(not due or number > due[-1] for number, _ in newer)

@@ -75,7 +75,7 @@ class Partitioning:
         return rows.withColumn(self.column, self.value).where(self.is_one_of(values)).drop(self.column)
 
 
-def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 256) -> Partitioning:
+def id_blocks(source: str, ids_per_block: int = 1 << 14, blocks: int = 1024) -> Partitioning:
     """Divide a table that has no date by runs of consecutive ids, wrapping after ``blocks`` runs.
 
     Ids that are issued around the same time share a partition, so an update touches few of them,
@@ -86,7 +86,7 @@ def id_blocks(source: str, ids_per_block: int = 1 << 24, blocks: int = 256) -> P
         run = F.floor(F.coalesce(identifier, F.lit(0)) / ids_per_block)
         return F.pmod(run, F.lit(blocks)).cast("int")
 
-    return Partitioning("id_block", "int", source, block, f"pmod(shiftright({source}, 14), 64)")
+    return Partitioning("id_block", "int", source, block, f"pmod({source} div {ids_per_block * blocks}, 64)")
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,11 @@ class TableSpec:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def sort_columns(self) -> tuple[str, ...]:
+        """What the rows of a file are sorted by: the clustering columns, or else the one that divides the table."""
+        return self.cluster_by or ((self.partitioning.source,) if self.partitioning else ())
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -10,6 +10,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,8 +33,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="auditlake-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).as_uri()
     key = (context.applicationId, shared)
     own = _own_folders.get(key) or _own_folders.setdefault(key, Folder(spark, shared).fresh("auditlake"))
     return own.fresh(label)

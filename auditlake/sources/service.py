@@ -48,9 +48,16 @@ class RecordedService:
         return calls.join(first.select(*keys, "answer.*"), keys, "left")
 
     def answer_snapshots(self, calls: DataFrame) -> DataFrame:
-        """Each call gets the responses that were saved on its day."""
-        dated = self.responses.withColumn("snapshot_day", utc_day("fetched_at"))
-        return split_join(dated, calls, "snapshot_day")
+        """Each call gets the last snapshot that began on its day, whole even past midnight, or else nulls."""
+        last_of_day = (
+            self.responses.groupBy("snapshot_id")
+            .agg(utc_day(F.min("fetched_at")).alias("snapshot_day"))
+            .groupBy("snapshot_day")
+            .agg(F.max("snapshot_id").alias("snapshot_id"))
+        )
+        matched = calls.join(last_of_day, "snapshot_day", "left")
+        unanswered = matched.where(F.col("snapshot_id").isNull())
+        return split_join(self.responses, matched, "snapshot_id").unionByName(unanswered, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

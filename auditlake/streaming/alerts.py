@@ -11,6 +11,7 @@ from auditlake.schemas import Field, TableSpec, id_blocks, required
 from auditlake.scratch import staged
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import LoadId
 
 FINDING_ALERTS = TableSpec(
     "finding_alerts",
@@ -40,7 +41,7 @@ def raise_finding_alerts(
     """
     halves = warehouse.table(ALERT_HALVES)
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         merged = (
             batch.withColumn("is_new", F.lit(True))
             .unionByName(halves.matching(batch).withColumn("is_new", F.lit(False)))

@@ -2,21 +2,27 @@
 
 A day closes a grace period after it ends. Time is the latest ``last_updated`` seen so far, that is
 when headers were entered, not when they claim to have happened. So a mistyped observation date
-cannot close days early, and replaying a backlog publishes what a live run would have.
+cannot close days early.
+
+Days are closed only once all files that were waiting have been read. The order of those files and
+the size of the batches therefore change nothing.
 """
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auditlake.functions.text import sql_string
 from auditlake.functions.times import DAY, WEEK, instant, shifted, utc_day, utc_midnight
 from auditlake.schemas import HEADERS, Field, TableSpec, required
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import LoadId, Progress
 
 _SITE_DAY = (required("site_id", "bigint"), required("observation_day", "date"))
 
@@ -26,7 +32,8 @@ CLOSED_DAY_COUNTS = TableSpec(
 )
 LATE_HEADERS = TableSpec("late_headers", HEADERS.fields)
 OPEN_OBSERVATIONS = TableSpec("open_day_observations", (*_SITE_DAY, required("observation_id", "bigint")))
-STREAM_TIME = TableSpec("closed_day_time", (Field("last_updated", "timestamp"),))
+# The latest entry time that was read, and the one up to which days have been closed, in microseconds.
+STREAM_TIME = TableSpec("closed_day_time", (Field("seen", "bigint"), Field("closed", "bigint")))
 
 
 def publish_closed_days(
@@ -41,41 +48,62 @@ def publish_closed_days(
     A header that was entered after its day closed, or that arrives after the day was published,
     goes to the table of late headers. Only the observations of open days are remembered. Entry
     times beyond the ``clock`` do not move time forward.
+
+    The call blocks while it reads what has arrived, and then closes the days that are due. With an
+    ``interval`` it does so again and again.
     """
-    still_open, stream_time = warehouse.table(OPEN_OBSERVATIONS), warehouse.table(STREAM_TIME)
-    entered, closes_at = F.col("last_updated"), shifted(utc_midnight("observation_day"), DAY + grace)
-
-    def closed_by(times: DataFrame) -> Column:
-        (reached,) = times.agg(F.unix_micros(F.max(entered))).head()
-        return F.lit(False) if reached is None else F.unix_micros(closes_at) <= reached
-
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
-        times = stream_time.rows().union(batch.where(entered <= instant(clock)).select(entered))
-        is_late, is_closed = closed_by(stream_time.rows()) | (closes_at <= entered), closed_by(times)
-        on_time = batch.where(~is_late).select(OPEN_OBSERVATIONS.columns)
-        observations = still_open.rows().union(on_time).distinct()
-        closing = (
-            observations.where(is_closed)
-            .groupBy("site_id", "observation_day")
-            .agg(closes_at.alias("closed_at"), F.count("*").alias("observations"))
-        )
-        # Outputs commit before the state they were derived from, so a replay derives the same.
-        warehouse.append_all({CLOSED_DAY_COUNTS: closing, LATE_HEADERS: batch.where(is_late)}, load_id)
-        still_open.replace(observations.where(~is_closed), load_id=load_id)
-        stream_time.replace(times.agg(F.max(entered).alias("last_updated")), load_id=load_id)
+    spark, still_open, stream_time = warehouse.spark, warehouse.table(OPEN_OBSERVATIONS), warehouse.table(STREAM_TIME)
+    entered, closes_at = F.col("last_updated"), _closing_time(grace)
+
+    def closed_until() -> int | None:
+        return stream_time.rows().agg(F.max("closed")).head()[0]
+
+    def is_closed(until: int | None) -> Column:
+        return F.lit(False) if until is None else F.unix_micros(closes_at) <= until
+
+    def take_batch(batch: DataFrame, load_id: LoadId) -> None:
+        is_late = is_closed(closed_until()) | (closes_at <= entered)
+        on_time = batch.where(~is_late).select(OPEN_OBSERVATIONS.columns).distinct()
+        seen = batch.where(entered <= instant(clock)).agg(F.unix_micros(F.max(entered)).alias("seen"))
+        late = batch.where(is_late)
+        warehouse.append_all({LATE_HEADERS: late, OPEN_OBSERVATIONS: on_time, STREAM_TIME: seen}, load_id)
+
+    def publish() -> None:
+        if (until := closed_until()) is not None:
+            observations, closing = still_open.rows().distinct(), Progress("closed_until", until)
+            counts = observations.where(is_closed(until)).groupBy("site_id", "observation_day")
+            totals = counts.agg(closes_at.alias("closed_at"), F.count("*").alias("observations"))
+            warehouse.table(CLOSED_DAY_COUNTS).append(totals, closing)
+            still_open.replace(observations.where(~is_closed(until)), load_id=closing)
 
     stream = headers.where(
         (F.col("environment") == warehouse.settings.environment) & F.col("site_id").isNotNull()
     ).withColumn("observation_day", utc_day("observation_date"))
-    return start_stream(stream, warehouse, "closed_days", apply_batch, interval)
+    # Time moves before anything is published, so a run that stopped in between is finished here.
+    publish()
+    while True:
+        backlog = start_stream(stream, warehouse, "closed_days", take_batch)
+        backlog.awaitTermination()
+        stream_time.replace(stream_time.rows().selectExpr("max(seen) AS seen", "max(seen) AS closed"))
+        publish()
+        if not interval:
+            return backlog
+        time.sleep(spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {sql_string(interval)})").head()[0])
+
 
+def published_days(warehouse: Warehouse, grace: timedelta = WEEK) -> DataFrame:
+    """The published counts, each with the number of headers that came too late for it.
 
-def published_days(warehouse: Warehouse) -> DataFrame:
-    """The published counts, each with the number of headers that came too late for it."""
+    A site's day whose headers all came too late is listed with no observations.
+    """
     late = (
         warehouse.read(LATE_HEADERS)
         .groupBy("site_id", utc_day("observation_date").alias("observation_day"))
         .agg(F.count("*").alias("late_headers"))
     )
-    published = warehouse.read(CLOSED_DAY_COUNTS).join(late, ["site_id", "observation_day"], "left")
-    return published.fillna({"late_headers": 0})
+    published = warehouse.read(CLOSED_DAY_COUNTS).join(late, ["site_id", "observation_day"], "full")
+    return published.withColumn("closed_at", F.coalesce("closed_at", _closing_time(grace))).fillna(0)
+
+
+def _closing_time(grace: timedelta) -> Column:
+    return shifted(utc_midnight("observation_day"), DAY + grace)

@@ -14,6 +14,7 @@ from auditlake.schemas import Field, Partitioning, TableSpec, id_blocks, require
 from auditlake.scratch import staged
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import LoadId
 
 SIGHTINGS = TableSpec(
     "observation_sightings",
@@ -94,7 +95,7 @@ def keep_recent_counts(headers: DataFrame, warehouse: Warehouse, interval: str |
     seen, counts = warehouse.table(SIGHTINGS), warehouse.table(RECENT_COUNTS)
     outer_windows = F.array("observation_date", shifted("observation_date", DAY - WEEK))
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         weeks = counts.partitions_of(batch.select(F.explode(outer_windows).alias("window_start")))
         earlier = seen.matching(batch)
         updated = (
@@ -125,7 +126,7 @@ def keep_program_report(
     audits = audits or Audits(warehouse.read, warehouse.settings.environment)
     report, credited = warehouse.table(PROGRAM_REPORT), warehouse.table(CREDITED_OBSERVATIONS)
 
-    def publish(additions: DataFrame, load_id: str) -> None:
+    def publish(additions: DataFrame, load_id: LoadId) -> None:
         so_far = report.rows().drop("program_name", "total_sites").distinct()
         totals = (
             so_far.unionByName(additions.select(so_far.columns))
@@ -134,7 +135,7 @@ def keep_program_report(
         )
         report.replace(standard.per_program(audits, totals), load_id=load_id)
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         known = credited.matching(batch).withColumn("total_observations", F.lit(0))
         credits = (
             split_join(batch, audits.enrolments, "site_id")

@@ -14,12 +14,13 @@ from auditlake.scratch import staged
 from auditlake.sources.envelopes import WINDOW, is_sound, judge
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import LoadId
 
 
 def ingest_windows(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append the records of sound responses, quarantine the other responses, and log them all."""
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         parsed = judge(spread(batch), WINDOW, warehouse.settings.environment)
         with staged(parsed.withColumn("body", F.when(~is_sound(), F.col("body")))) as judged:
             refused = {REFUSED_RESPONSES: judged.where(~is_sound())}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlake.functions.times import DAY, instant, shifted, utc_week
+from auditlake.functions.times import DAY, day_order, instant, shifted, utc_week
 from auditlake.operators.joins import split_join
 from auditlake.operators.runs import join_segments, slot_segments
 from auditlake.quality.feeds import feed_health_daily
@@ -16,6 +16,8 @@ from auditlake.schemas import Field, Partitioning, TableSpec, id_blocks, require
 from auditlake.sources.envelopes import FAULTS, MASTER, SNAPSHOT, WINDOW, http_ok
 from auditlake.streaming.runner import start_stream
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import LoadId
+from auditlake.warehouse.table import StoredTable
 
 FEED_HEALTH = TableSpec(
     "feed_health",
@@ -54,7 +56,8 @@ FETCH_SEGMENTS = TableSpec(
     Partitioning("week", "date", "started_at", utc_week),
 )
 
-FEED_OUTAGES = TableSpec(
+# Every run of failures, however short, by the week in which it ended. Open ones lie in the last week of all.
+FAILURE_RUNS = TableSpec(
     "feed_outages",
     (
         required("site_id", "bigint"),
@@ -64,6 +67,7 @@ FEED_OUTAGES = TableSpec(
         required("failures", "bigint"),
         Field("recovered_at", "timestamp"),
     ),
+    Partitioning("week", "date", "recovered_at", lambda time: utc_week(F.coalesce(time, instant(datetime.max)))),
 )
 
 # A row is a request, with its ``received_at``, or a response to one.
@@ -95,7 +99,7 @@ def track_feed_health(
 ) -> StreamingQuery:
     """Keep the daily health report current. Spark's state is a single row per feed and day."""
 
-    def apply_batch(whole_report: DataFrame, load_id: str) -> None:
+    def apply_batch(whole_report: DataFrame, load_id: LoadId) -> None:
         # Spark saves its state only as the rows are read, so even a replayed batch must be written.
         warehouse.table(FEED_HEALTH).replace(whole_report)
 
@@ -103,33 +107,46 @@ def track_feed_health(
     return start_stream(report, warehouse, "feed_health", apply_batch, interval, "complete", cache_batches=False)
 
 
-def track_outages(
-    responses: DataFrame, warehouse: Warehouse, interval: str | None = None, min_failures: int = 2
-) -> StreamingQuery:
-    """Keep the table of each site's runs of failed fetches, those still open included.
+def track_outages(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep the table of each site's runs of failed fetches, open ones included. Read it with :func:`outages`.
 
-    A late response can extend or split an old outage, so the attempts are kept. Only the weeks that
-    a batch touches are read again; all other weeks take part as their stored daily segments.
+    A late response can extend or split an old run, so the attempts are kept, and folded into daily
+    segments. A batch cannot change the runs that ended before its first week. So only the later ones
+    are rewritten, from the segments since the earliest of them began.
     """
-    attempts, segments, outages = map(warehouse.table, (FETCH_ATTEMPTS, FETCH_SEGMENTS, FEED_OUTAGES))
+    attempts, segments, runs = map(warehouse.table, (FETCH_ATTEMPTS, FETCH_SEGMENTS, FAILURE_RUNS))
+
+    def weeks_from(table: StoredTable, first: str) -> list[str]:
+        return [week for week in table.partitions() if day_order(week) >= day_order(first)]
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         attempts.append(batch, load_id)
-        weeks = attempts.partitions_of(batch)
+        if not (weeks := attempts.partitions_of(batch)):
+            return
         folded = slot_segments(attempts.rows(weeks), ["site_id"], "fetched_at", "response_id", F.col("failed"), DAY)
         segments.replace(folded, weeks)
 
-        sites = batch.select("site_id").distinct()
-        runs = join_segments(split_join(segments.rows(), sites, "site_id", "semi"), ["site_id"])
-        refreshed = runs.where(F.col("failures") >= min_failures).select(
-            "site_id", "first_id", "started_at", "last_failed_at", "failures", "closed_at"
+        sites, first_week = batch.select("site_id").distinct(), min(weeks, key=day_order)
+        recent_weeks = weeks_from(runs, first_week)
+        affected = split_join(runs.rows(recent_weeks), sites, "site_id", "semi")
+        since = min(segments.partitions_of(affected) | weeks, key=day_order)
+        refreshed = (
+            join_segments(split_join(segments.rows(weeks_from(segments, since)), sites, "site_id", "semi"), ["site_id"])
+            .withColumnsRenamed({"first_id": "first_response_id", "closed_at": "recovered_at"})
+            .where(FAILURE_RUNS.partitioning.value >= F.lit(first_week).cast("date"))
         )
-        outages.replace(split_join(outages.rows(), sites, "site_id", "anti").union(refreshed))
+        draft = runs.draft(split_join(runs.rows(recent_weeks), sites, "site_id", "anti").unionByName(refreshed))
+        runs.commit_replace(draft, runs.partitions_of(runs.read_draft(draft)).union(recent_weeks))
 
     stream = responses.withColumn("failed", ~http_ok()).select(FETCH_ATTEMPTS.columns)
     return start_stream(stream, warehouse, "feed_outages", apply_batch, interval)
 
 
+def outages(warehouse: Warehouse, min_failures: int = 2) -> DataFrame:
+    """The runs of failed fetches that are long enough to count as an outage."""
+    return warehouse.read(FAILURE_RUNS).where(F.col("failures") >= min_failures)
+
+
 def track_unanswered_requests(
     requests: DataFrame,
     responses: DataFrame,
@@ -144,7 +161,7 @@ def track_unanswered_requests(
     """
     events, unanswered = warehouse.table(REQUEST_EVENTS), warehouse.table(UNANSWERED_REQUESTS)
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
+    def apply_batch(batch: DataFrame, load_id: LoadId) -> None:
         events.append(batch, load_id)
         known, blocks = events.matching(batch), unanswered.partitions_of(batch)
         asked = known.where(F.col("received_at").isNotNull()).select(

@@ -70,7 +70,7 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a site's fetches kept failing."""
     data, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
     monitors.track_outages(data.stream(WINDOW_RESPONSES), warehouse).awaitTermination()
-    return warehouse.read(monitors.FEED_OUTAGES)
+    return monitors.outages(warehouse)
 
 
 def stream_request_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

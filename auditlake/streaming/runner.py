@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.warehouse.catalog import Warehouse
+from auditlake.warehouse.commits import Progress
 
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame, str], None],
+    apply_batch: Callable[[DataFrame, Progress], None],
     interval: str | None = None,
     output_mode: str = "append",
     cache_batches: bool = True,
@@ -33,7 +34,7 @@ def start_stream(
         # What the last batch replaced was left until now for readers that were still using it.
         warehouse.remove_own_retired_folders()
         try:
-            apply_batch(rows.persist() if cache_batches else rows, f"{name}#{batch_id}")
+            apply_batch(rows.persist() if cache_batches else rows, Progress(name, batch_id))
         finally:
             rows.unpersist()
 

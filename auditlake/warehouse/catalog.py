@@ -15,7 +15,7 @@ from auditlake.functions.text import sql_string
 from auditlake.schemas import STORED_TABLES, TableSpec
 from auditlake.session import side_by_side
 from auditlake.settings import Settings, check_environment
-from auditlake.warehouse.commits import Commits
+from auditlake.warehouse.commits import Commits, LoadId
 from auditlake.warehouse.table import StoredTable
 from auditlake.warehouse.views import VIEWS, view_name, view_sql
 
@@ -52,6 +52,10 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def has_table(self, spec: TableSpec) -> bool:
+        """Whether anything was ever written to a table."""
+        return self.folder.exists(f"{spec.name}/commits")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table, with the columns of its description."""
         return self.table(spec).rows().select(spec.columns)
@@ -79,7 +83,7 @@ class Warehouse:
         name = view_name(report, environment or self.settings.environment)
         return self.spark.table(f"{self.database}.{name}")
 
-    def append_all(self, rows: Mapping[TableSpec, DataFrame], load_id: str | None = None) -> None:
+    def append_all(self, rows: Mapping[TableSpec, DataFrame], load_id: LoadId | None = None) -> None:
         """Append to several tables as one load.
 
         All rows are written and checked before any become visible; then the tables commit in the
@@ -88,14 +92,14 @@ class Warehouse:
 
         def draft(spec: TableSpec) -> Folder | None:
             table = self.table(spec)
-            return None if load_id in table.loads() else table.draft(rows[spec])
+            return None if table.has_taken(load_id) else table.draft(rows[spec])
 
         for spec, written in zip(rows, side_by_side(self.spark, draft, rows)):
             if written:
                 self.table(spec).commit_append(written, load_id)
 
     def remove_own_retired_folders(self) -> None:
-        """Free the space of all rows that were written and then replaced through this object."""
+        """Free the space of what this process wrote to the open tables and they no longer read."""
         for table in list(self._tables.values()):
             table.remove_own_retired_folders()
 

@@ -17,7 +17,7 @@ DOCUMENT_SCHEMA = """
 
 # Spark's default time format would round to milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_HEADER_FIELDS = ("observation_id", "site_id", "tracer_id", "observation_date", "observation_note")
+_HEADER_FIELDS = ("site_id", "tracer_id", "observation_date", "observation_note")
 _ANSWER_FIELDS = ("question_id", "numerator", "denominator", "is_not_applicable", "question_response")
 
 
@@ -32,9 +32,8 @@ def observation_documents(audits: Audits) -> DataFrame:
         .groupBy("observation_id")
         .agg(F.sort_array(F.collect_set(F.struct(*_ANSWER_FIELDS))).alias("answers"))
     )
-    return audits.current_headers.join(answers, "observation_id", "left").select(
-        *_HEADER_FIELDS, F.coalesce("answers", F.array()).alias("answers")
-    )
+    documents = audits.current_headers(*_HEADER_FIELDS).join(answers, "observation_id", "left")
+    return documents.withColumn("answers", F.coalesce("answers", F.array()))
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

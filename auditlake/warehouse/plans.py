@@ -102,6 +102,18 @@ def expired_answer_purge(
     return upkeep.purge_expired_answers(details, headers, retention_days, clock)
 
 
+def retention_reclaim(
+    spark: SparkSession, data_dir: str, retention_days: int = 90, clock: datetime = CLOCK
+) -> DataFrame:
+    """Store three tables, supersede the summary, reopen the warehouse, apply the retention and free the storage.
+
+    All of it can be freed here because this same process wrote it.
+    """
+    warehouse = fill(new_warehouse(spark), data_dir, HEADERS, DETAILS, SUMMARY)
+    warehouse.table(SUMMARY).replace(warehouse.read(SUMMARY))
+    return upkeep.apply_retention(warehouse.reopened(), retention_days, clock, free_storage=True)
+
+
 def observation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each observation with its answers as JSON, and read the files back."""
     path = scratch_folder(spark, "export").path

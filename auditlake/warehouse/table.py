@@ -9,32 +9,43 @@ retried doubles its rows. So every write here takes three steps:
 
 A stop before step 2 changes nothing, and step 3 is finished by whoever opens the table next. That
 also restores the table in a session whose catalog is not persistent.
+
+No data file is ever moved. Each write's folder becomes a catalog partition of its own, under the
+helper column ``load_slot``, so an append is one statement however many files it has.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.folders import Folder
 from auditlake.functions.text import sql_string
-from auditlake.functions.times import instant
+from auditlake.functions.times import instant, shifted
 from auditlake.operators.joins import split_join
 from auditlake.schemas import Field, TableSpec
 from auditlake.session import side_by_side
-from auditlake.warehouse.commits import DRAFT_LABEL, Commit, Commits
+from auditlake.warehouse.commits import DRAFT_LABEL, Commit, Commits, LoadId, Part
 from auditlake.warehouse.constraints import null_counts, refuse_nulls, with_defaults
 
+SLOT = "load_slot"
+
 # A table that is not partitioned is recorded as a single partition with this value.
 _WHOLE = ""
 
 # So many partitions can each get a file from every task without the files becoming small.
 _FEW_PARTITIONS = 4
 
+# A lookup by id tells the scan at most this many ranges of ids.
+_PUSHED_RANGES = 32
+
+# The committed folders that this process wrote, by table and path. No others are ever deleted.
+_written_here: dict[str, dict[str, Folder]] = {}
+
 _log = logging.getLogger(__name__)
 
 
@@ -53,17 +64,19 @@ class StoredTable:
         self.environment = environment
         self._commits = Commits(folder)
         self._published = Commit()
-        self._own_folders: dict[str, Folder] = {}
+        self._own_folders = _written_here.setdefault(folder.path, {})
+        self._empty_drafts: set[str] = set()
 
     def create(self) -> None:
         """Create the table if it is absent, and finish a write that was stopped after its commit."""
         columns = [self._column_ddl(column) for column in self.spec.fields]
         partitioning = self.spec.partitioning
-        layout = f"PARTITIONED BY ({partitioning.column} {partitioning.type})" if partitioning else ""
+        levels = [f"{partitioning.column} {partitioning.type}"] if partitioning else []
         empty = self.folder / "empty"
         empty.make()
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}) USING parquet {layout}
+            CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)}) USING parquet
+            PARTITIONED BY ({", ".join([*levels, f"{SLOT} int"])})
             LOCATION {sql_string(empty.path)}
             TBLPROPERTIES ('required_columns' = '{",".join(self.spec.required_columns)}',
                            'clustered_by' = '{",".join(self.spec.cluster_by)}',
@@ -77,14 +90,17 @@ class StoredTable:
         """A property of the table as the catalog holds it."""
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ({sql_string(key)})").head()["value"]
 
+    @property
+    def version(self) -> int:
+        """How many writes the table has taken."""
+        return self._current().number
+
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, without the helper column of the partitioning."""
-        stored = self.spark.table(self.name)
-        if not (partitioning := self.spec.partitioning):
-            return stored
-        if partitions is not None:
-            stored = stored.where(partitioning.is_one_of(partitions))
-        return stored.drop(partitioning.column)
+        """All rows, or those of some partitions, without the helper columns."""
+        stored = self._stored()
+        if partitions is not None and self.spec.partitioning:
+            stored = stored.where(self.spec.partitioning.is_one_of(partitions))
+        return self._without_helpers(stored)
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Rows from ``start`` to just before ``end``, reading only the partitions in that range.
@@ -95,18 +111,18 @@ class StoredTable:
             raise ValueError(f"a read of {self.spec.name} needs a start or an end")
         partitioning = self.spec.partitioning
         time, partition = F.col(partitioning.source), F.col(partitioning.column)
-        stored = self.spark.table(self.name)
+        stored = self._stored()
         if start is not None:
-            bound = instant(start)
-            stored = stored.where((time >= bound) & (partition >= partitioning.derive(bound)))
+            first = instant(start)
+            stored = stored.where((time >= first) & (partition >= partitioning.derive(first)))
         if end is not None:
-            bound = instant(end)
-            stored = stored.where((time < bound) & (partition <= partitioning.derive(bound)))
-        return stored.drop(partitioning.column)
+            last = shifted(instant(end), -timedelta.resolution)
+            stored = stored.where((time <= last) & (partition <= partitioning.derive(last)))
+        return self._without_helpers(stored)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows."""
-        return sorted(self._commits.last.live)
+        return sorted({part.partition for part in self._commits.last.parts})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that rows belong to: days, or one of a fixed number of id blocks."""
@@ -114,29 +130,53 @@ class StoredTable:
         return {value for (value,) in values.collect()}
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the id of any given row, for a table in blocks of that id."""
-        key = self.spec.partitioning.source
-        return split_join(self.rows(self.partitions_of(rows)), rows.select(key).distinct(), key, "semi")
+        """The stored rows that have the id of any given row, for a table in blocks of that id.
+
+        Only the blocks of those ids are opened. Their files are sorted by id, and the scan is told the
+        ranges in which the ids lie, so it skips the rest of them too.
+        """
+        partitioning = self.spec.partitioning
+        key, block = partitioning.source, partitioning.value.cast("string")
+        spans = rows.dropna(subset=key).groupBy(block).agg(F.min(key), F.max(key)).collect()
+        ranges = _covering_ranges([(low, high) for _, low, high in spans], _PUSHED_RANGES)
+        in_reach = " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges) or "false"
+        candidates = self.rows([value for value, _, _ in spans]).where(in_reach)
+        return split_join(candidates, rows.select(key).distinct(), key, "semi")
 
     def loads(self) -> set[str]:
-        """The ids of the loads that the table has taken."""
-        self._catch_up()
-        self._publish()
-        return set(self._commits.last.loads)
+        """The names of the loads that the table has taken."""
+        return set(self._current().loads)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def has_taken(self, load_id: LoadId | None) -> bool:
+        """Whether a load is in the table already. One without an id never is."""
+        return load_id is not None and self._current().has_taken(load_id)
+
+    def append(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
         """Add rows."""
-        if load_id is None or load_id not in self.loads():
+        if not self.has_taken(load_id):
             self.commit_append(self.draft(rows), load_id)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: LoadId | None = None
+    ) -> None:
         """Replace all rows, or those of some partitions. ``rows`` may read this very table."""
-        if load_id is None or load_id not in self.loads():
+        if not self.has_taken(load_id):
             self.commit_replace(self.draft(rows, partitions), partitions, load_id)
 
+    def delete_matching(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows that share their keys with a given one. Only the loads that hold any are rewritten."""
+        holding = split_join(self._stored(), rows, keys, "semi").select(SLOT).distinct()
+        if slots := {slot for (slot,) in holding.collect()}:
+            remaining = split_join(self._stored().where(F.col(SLOT).isin(slots)), rows, keys, "anti")
+            self._commit(self.draft(remaining), lambda part: part.slot in slots)
+
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the others."""
-        self._commit({value: path for value, path in self._commits.last.live.items() if value not in partitions})
+        self._commit(None, lambda part: part.partition in partitions)
+
+    def note_load(self, load_id: LoadId) -> None:
+        """Record a load as taken, without changing a row."""
+        self._commit(None, lambda part: False, [load_id])
 
     def draft(self, rows: DataFrame, partitions: Collection[str] | None = None, by_range: bool = False) -> Folder:
         """Fill defaults and write rows in the table's layout, without making them visible.
@@ -151,7 +191,7 @@ class StoredTable:
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.column, partitioning.value)
             folders.append(partitioning.column)
-        order = [*folders, *self.spec.cluster_by]
+        order = [*folders, *self.spec.sort_columns]
         if by_range:
             # The last key lets a long stretch of equal rows span several files.
             rows = rows.repartitionByRange(*order, F.spark_partition_id())
@@ -169,6 +209,8 @@ class StoredTable:
         except Exception:
             draft.remove()
             raise
+        if not counts.get["total_rows"]:
+            self._empty_drafts.add(draft.path)
         _log.info("%s: wrote %d rows to %s", self.spec.name, counts.get["total_rows"], draft.path)
         return draft
 
@@ -176,54 +218,70 @@ class StoredTable:
         """The rows of a draft, for a job that has more to derive from them before it commits."""
         return self.spark.read.schema(self.spec.schema).parquet(draft.path, recursiveFileLookup=True)
 
-    def commit_append(self, draft: Folder, *load_ids: str | None) -> None:
+    def rows_in_storage(self) -> DataFrame:
+        """The rows of all data files in the table's folder, whether or not it still reads them."""
+        reader = self.spark.read.schema(self.spec.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+    def commit_append(self, draft: Folder, *load_ids: LoadId | None) -> None:
         """Add a draft's rows to the table."""
-        self._catch_up()
-        live, added = self._commits.last.live, self._folders_of(draft)
-        self._commit(added | live, {value: path for value, path in added.items() if value in live}, load_ids)
+        self._commits.catch_up()
+        self._commit(draft, lambda part: False, load_ids)
 
-    def commit_replace(self, draft: Folder, partitions: Collection[str] | None, *load_ids: str | None) -> None:
+    def commit_replace(self, draft: Folder, partitions: Collection[str] | None, *load_ids: LoadId | None) -> None:
         """Put a draft's rows in the place of those in some partitions, or of all rows.
 
         This would undo what another job has written since the table was opened, so it then raises
         :class:`~auditlake.warehouse.commits.ConcurrentWriteError`.
         """
-        kept, added = {}, self._folders_of(draft)
-        if partitions is not None:
-            if stray := sorted(set(added) - set(partitions)):
-                raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {stray}")
-            kept = {value: path for value, path in self._commits.last.live.items() if value not in partitions}
-        self._commit(kept | added, load_ids=load_ids)
+        if partitions is not None and (stray := sorted(set(self._folders_of(draft)) - set(partitions))):
+            raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {stray}")
+        self._commit(draft, lambda part: partitions is None or part.partition in partitions, load_ids)
 
     def remove_own_retired_folders(self) -> None:
-        """Delete the folders that this object wrote and that the table no longer reads."""
-        self._publish()
-        for path in set(self._own_folders) - set(self._commits.last.live.values()):
+        """Delete the folders that this process wrote and that the table no longer reads."""
+        for path in set(self._own_folders) - {part.path for part in self._current().parts}:
             self._own_folders.pop(path).remove()
 
+    def _stored(self) -> DataFrame:
+        # Spark looks at the size of a partitioned table's files only if there is a filter on its partitions.
+        return self.spark.table(self.name).where(f"{SLOT} > 0")
+
+    def _without_helpers(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(SLOT, *([self.spec.partitioning.column] if self.spec.partitioning else []))
+
     def _column_ddl(self, column: Field) -> str:
         not_null = " NOT NULL" if column.required else ""
         default = f" DEFAULT {column.default.sql(self.environment)}" if column.default else ""
         return f"{column.name} {column.type}{not_null}{default}"
 
-    def _folders_of(self, draft: Folder) -> dict[str, str]:
-        folders = {_WHOLE: draft}
+    def _folders_of(self, draft: Folder) -> dict[str, Folder]:
         if self.spec.partitioning:
-            folders = {name.partition("=")[2]: draft / name for name in draft.names()}
-        paths = {value: f.path.removeprefix(f"{self.folder.path}/") for value, f in folders.items()}
-        self._own_folders |= {paths[value]: folder for value, folder in folders.items()}
-        return paths
+            return {name.partition("=")[2]: draft / name for name in draft.names()}
+        return {} if draft.path in self._empty_drafts else {_WHOLE: draft}
 
-    def _catch_up(self) -> None:
-        if self._commits.catch_up():
-            # The other job may have added its files to our folders, so they are no longer ours to delete.
-            self._own_folders.clear()
+    def _current(self) -> Commit:
+        """The last commit, including those of other jobs."""
+        self._commits.catch_up()
+        self._publish()
+        return self._commits.last
 
     def _commit(
-        self, live: dict[str, str], incoming: dict[str, str] | None = None, load_ids: Collection[str | None] = ()
+        self, draft: Folder | None, is_replaced: Callable[[Part], bool], load_ids: Collection[LoadId | None] = ()
     ) -> None:
+        """A new part takes the slot of one that it replaces, so that readers see either the one or the other."""
         self._publish()
-        self._commits.add(live, incoming or {}, [load_id for load_id in load_ids if load_id])
+        last, folders = self._commits.last, self._folders_of(draft) if draft else {}
+        freed = {part.partition: part.slot for part in last.parts if is_replaced(part)}
+        added = [
+            Part(value, freed.get(value, last.number + 1), folder.path.removeprefix(f"{self.folder.path}/"))
+            for value, folder in folders.items()
+        ]
+        self._commits.add([part for part in last.parts if not is_replaced(part)] + added, list(filter(None, load_ids)))
+        self._own_folders.update({part.path: folders[part.partition] for part in added})
+        if draft and not folders:
+            self._empty_drafts.discard(draft.path)
+            draft.remove()
         self._publish()
         _log.info("%s: published commit %d", self.spec.name, self._commits.last.number)
 
@@ -232,33 +290,32 @@ class StoredTable:
         last = self._commits.last
         if last.number == self._published.number:
             return
+        old, new = ({self._partition_sql(p): p.path for p in commit.parts} for commit in (self._published, last))
 
-        def move_in(value: str) -> None:
-            (self.folder / last.incoming[value]).move_files_to(self.folder / last.live[value])
+        def location(partition: str) -> str:
+            return "LOCATION " + sql_string(f"{self.folder.path}/{new[partition]}")
 
-        side_by_side(self.spark, move_in, last.incoming)
-        self._repoint(self._published.live, last.live)
+        if added := [partition for partition in new if partition not in old]:
+            self._alter("ADD IF NOT EXISTS " + " ".join(f"{partition} {location(partition)}" for partition in added))
+        moved = [partition for partition, path in new.items() if old.get(partition, path) != path]
+        side_by_side(self.spark, self._alter, [f"{partition} SET {location(partition)}" for partition in moved])
+        if dropped := [partition for partition in old if partition not in new]:
+            self._alter("DROP IF EXISTS " + ", ".join(dropped))
         self._alter(f"SET TBLPROPERTIES ('commits' = '{last.number}')")
         self.spark.catalog.refreshTable(self.name)
         self._published = last
 
-    def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
-        def location(value: str) -> str:
-            return "LOCATION " + sql_string(f"{self.folder.path}/{new[value]}")
-
-        def partition(value: str) -> str:
-            return f"PARTITION ({self.spec.partitioning.column} = {sql_string(value)})"
-
-        if not self.spec.partitioning:
-            if new != old:
-                self._alter(f"SET {location(_WHOLE)}")
-            return
-        if added := [value for value in new if value not in old]:
-            self._alter("ADD IF NOT EXISTS " + " ".join(f"{partition(v)} {location(v)}" for v in added))
-        moved = [value for value in new if old.get(value, new[value]) != new[value]]
-        side_by_side(self.spark, self._alter, [f"{partition(v)} SET {location(v)}" for v in moved])
-        if dropped := [value for value in old if value not in new]:
-            self._alter("DROP IF EXISTS " + ", ".join(map(partition, dropped)))
+    def _partition_sql(self, part: Part) -> str:
+        value = f"{self.spec.partitioning.column} = {sql_string(part.partition)}, " if self.spec.partitioning else ""
+        return f"PARTITION ({value}{SLOT} = {part.slot})"
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
+
+
+def _covering_ranges(spans: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most so many ranges that cover all spans and leave out the widest gaps between them."""
+    lows, highs = sorted(low for low, _ in spans), sorted(high for _, high in spans)
+    gaps = [(high, low) for high, low in zip(highs, lows[1:]) if low > high + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    return list(zip(lows[:1] + [low for _, low in widest], [high for high, _ in widest] + highs[-1:]))

@@ -5,17 +5,23 @@ Every job can be stopped and run again, and leaves the old rows readable until i
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.times import as_utc, utc_day
+from auditlake.functions.times import as_utc, day_order, utc_day
 from auditlake.operators.joins import split_join
+from auditlake.schemas import DETAILS, HEADERS, SUMMARY
 from auditlake.scratch import materialize, staged
 from auditlake.settings import check_retention
+from auditlake.warehouse.catalog import Warehouse
 from auditlake.warehouse.table import StoredTable
 
+_OBSERVATION = ("observation_id", "environment")
+
 
 def first_retained_day(retention_days: int, clock: datetime | None = None) -> date:
     """The oldest UTC day that is kept. It stays whole, as do all later days."""
@@ -37,17 +43,19 @@ def stored_days(headers: StoredTable) -> DataFrame:
     )
 
 
-def expire_days(table: StoredTable, retention_days: int, clock: datetime | None = None) -> list[str]:
+def expire_days(
+    table: StoredTable, retention_days: int, clock: datetime | None = None, free_storage: bool = True
+) -> list[str]:
     """Drop the days that are past their retention, and return them. No row is read or rewritten.
 
-    Their files are deleted if this run wrote them. Files from earlier runs are only detached and
-    show up in :meth:`~auditlake.warehouse.catalog.Warehouse.retired_folders`.
+    ``free_storage`` deletes their files if this run wrote them. Files from earlier runs are only detached
+    and show up in :meth:`~auditlake.warehouse.catalog.Warehouse.retired_folders`.
     """
     first_day = first_retained_day(retention_days, clock).isoformat()
-    # Days sort as text, except that years beyond 9999 are written with a leading plus.
-    expired = [day for day in table.partitions() if day < first_day and not day.startswith("+")]
+    expired = [day for day in table.partitions() if day_order(day) < day_order(first_day)]
     if expired:
         table.drop_partitions(expired)
+    if free_storage:
         table.remove_own_retired_folders()
     return expired
 
@@ -58,34 +66,51 @@ def purge_expired_answers(
     """Remove the answers all of whose headers have expired, and report rows by outcome.
 
     Answers without a header stay, because it may yet arrive. Run this before :func:`expire_days`,
-    which removes the only evidence of an answer's age.
+    which removes the only evidence of an answer's age. Only the loads that hold such answers are rewritten.
     """
-    keys = ["observation_id", "environment"]
-    expired = utc_day(F.max("observation_date")) < F.lit(first_retained_day(retention_days, clock))
-    verdicts = headers.groupBy(*keys).agg(F.when(expired, "purged").otherwise("kept").alias("outcome"))
+    with staged(_expiry_verdicts(headers, retention_days, clock)) as verdicts:
 
-    with staged(verdicts) as verdicts:
+        def totals(*aggregates: Column) -> DataFrame:
+            counted = split_join(details.rows().groupBy(*_OBSERVATION).count(), verdicts, _OBSERVATION, "left")
+            return counted.fillna({"outcome": "no_header"}).groupBy("environment", "outcome").agg(*aggregates)
 
-        def with_outcome(rows: DataFrame) -> DataFrame:
-            return split_join(rows, verdicts, keys, "left").fillna({"outcome": "no_header"})
+        observations = F.count("observation_id").alias("n_observations")
+        before = materialize(totals(F.sum("count").alias("rows_before"), observations))
+        details.delete_matching(verdicts.where(F.col("outcome") == "purged"), _OBSERVATION)
+        after = totals(F.sum("count").alias("rows_after"))
+        return materialize(before.join(after, ["environment", "outcome"], "left").fillna({"rows_after": 0}))
 
-        before = details.rows()
-        details.replace(split_join(before, verdicts.where(F.col("outcome") == "purged"), keys, "anti"))
-        counts = (
-            before.select(*keys, F.lit(True).alias("is_before"))
-            .union(details.rows().select(*keys, F.lit(False)))
-            .groupBy(*keys)
-            .agg(F.count_if("is_before").alias("before"), F.count_if(~F.col("is_before")).alias("after"))
-        )
-        return materialize(
-            with_outcome(counts)
-            .groupBy("environment", "outcome")
-            .agg(
-                F.sum("before").alias("rows_before"),
-                F.count("observation_id").alias("n_observations"),
-                F.sum("after").alias("rows_after"),
-            )
-        )
+
+def apply_retention(
+    warehouse: Warehouse, retention_days: int, clock: datetime | None = None, free_storage: bool = False
+) -> DataFrame:
+    """Purge expired answers and headers. Returns, per table and environment, its rows before and after.
+
+    ``rows_in_files`` counts the rows of all its files that are still in storage, in use or not. With
+    ``free_storage``, the folders that the tables have given up are deleted if this process wrote them.
+    Those of other runs never are: they stay in that count and in ``Warehouse.retired_folders``.
+    """
+    check_retention(retention_days)
+    tables = headers, details, _ = [warehouse.table(spec) for spec in (HEADERS, DETAILS, SUMMARY)]
+
+    def counted(name: str, rows_of: Callable[[StoredTable], DataFrame]) -> DataFrame:
+        tagged = [rows_of(table).select(F.lit(table.spec.name).alias("table_name"), "environment") for table in tables]
+        return reduce(DataFrame.union, tagged).groupBy("table_name", "environment").agg(F.count("*").alias(name))
+
+    report = materialize(counted("rows_before", StoredTable.rows))
+    with staged(_expiry_verdicts(headers.rows(), retention_days, clock).where("outcome = 'purged'")) as expired:
+        details.delete_matching(expired, _OBSERVATION)
+    expire_days(headers, retention_days, clock, free_storage=False)
+    if free_storage:
+        warehouse.remove_own_retired_folders()
+    for name, rows_of in (("rows_after", StoredTable.rows), ("rows_in_files", StoredTable.rows_in_storage)):
+        report = report.join(counted(name, rows_of), ["table_name", "environment"], "left")
+    return materialize(report.fillna(0))
+
+
+def _expiry_verdicts(headers: DataFrame, retention_days: int, clock: datetime | None) -> DataFrame:
+    expired = utc_day(F.max("observation_date")) < F.lit(first_retained_day(retention_days, clock))
+    return headers.groupBy(*_OBSERVATION).agg(F.when(expired, "purged").otherwise("kept").alias("outcome"))
 
 
 def compact_copies(table: StoredTable) -> DataFrame:

@@ -11,10 +11,10 @@ from datetime import datetime
 from auditlake.functions.text import sql_string
 from auditlake.functions.times import DAY, instant_sql, micros
 from auditlake.reports.standard import ACCREDITED, PUBLISHED, RECENT
-from auditlake.schemas import HEADERS
+from auditlake.schemas import HEADERS, SITES, TRACERS
 
 ACTIVE_TRACERS = """
-    SELECT * FROM {database}.tracer_details
+    SELECT {tracer_columns} FROM {database}.tracer_details
     WHERE environment = {environment} AND tracer_status = {published}
 """
 
@@ -28,7 +28,7 @@ RECENT_OBSERVATIONS = """
 
 ACCREDITED_ORGANIZATIONS = """
     WITH sites AS (
-        SELECT * FROM {database}.hco_details
+        SELECT {site_columns} FROM {database}.hco_details
         WHERE environment = {environment} AND accreditation_status = {accredited}
     ), licences AS (
         SELECT * FROM {database}.observation_summary
@@ -91,6 +91,8 @@ def view_sql(report: str, database: str, environment: str, clock: datetime | Non
         published=sql_string(PUBLISHED),
         accredited=sql_string(ACCREDITED),
         header_columns=", ".join(HEADERS.columns),
+        site_columns=", ".join(SITES.columns),
+        tracer_columns=", ".join(TRACERS.columns),
         since=f"unix_micros({instant_sql(clock)}) - {micros(RECENT)}",
         day=micros(DAY),
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake import Audits, Warehouse, schemas
 from auditlake.schemas import TableSpec
+from auditlake.warehouse.table import StoredTable
 
 ALL_TABLES = (
     *schemas.STORED_TABLES,
@@ -98,6 +99,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute rows, and tell how many its file scans had to read for that."""
+    return _metric(rows, "Scan parquet", "numOutputRows")
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Compute rows, and tell how many bytes were written to shuffles for that."""
+    return _metric(rows, "Exchange", "shuffleBytesWritten")
+
+
+def data_files(table: StoredTable) -> set[Path]:
+    """All files with rows in a table's folder, whether or not it reads them."""
+    return {path for path in local_path(table.folder.path).rglob("*.parquet") if pq.read_metadata(path).num_rows}
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -169,6 +185,18 @@ def header(observation_id: int = 1, **fields) -> dict:
     return {"tracer_id": 1, "observation_id": observation_id, "observation_title": "t", **times, **fields}
 
 
+def _metric(rows: DataFrame, operator: str, name: str) -> int:
+    def total(node) -> int:
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply(name).value() if kind.startswith(operator) else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     rows = zip(*(column.to_pylist() for column in columns))

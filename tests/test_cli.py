@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from auditlake import cli
 from auditlake.plans.statements import statement
+from auditlake.schemas import HEADERS, LOAD_REQUESTS, WINDOW_RESPONSES
 from auditlake.validation.settings_documents import DATASET, ENVIRONMENT, RETENTION
 from auditlake.warehouse.export import read_documents
 from tests.awkward import settings_with
-from tests.support import assert_same_as_sql, duckdb_over
+from tests.support import add_file, assert_same_as_sql, duckdb_over, header
 
 
 @pytest.fixture
@@ -31,7 +33,9 @@ def command(spark, tmp_path):
 def test_separate_commands_build_on_each_other(spark, command, awkward_dir, tmp_path, capsys):
     command("setup")
     command("import", "--data", awkward_dir)
-    command("load", "summary", "--data", awkward_dir, "--quarantine")
+    with pytest.raises(SystemExit, match="1"):
+        command("load", "summary", "--data", awkward_dir, "--quarantine")
+    assert "snapshots newer than the stored one were refused" in capsys.readouterr().err
     command("stream", "window-ingest", "--data", awkward_dir)
     command("optimize")
     command("report", "program_summary", "--output", tmp_path / "report")
@@ -41,12 +45,13 @@ def test_separate_commands_build_on_each_other(spark, command, awkward_dir, tmp_
     command("expire")
     command("retired")
     printed = capsys.readouterr().out
-    assert "expired days: 1969-12-30" in printed and "observation_day=1969-12-30" in printed
+    assert "rows_in_files" in printed and "observation_day=1969-12-30" in printed
 
 
 def test_merges_builds_and_exports_work_on_the_stored_tables(spark, command, awkward_dir, tmp_path):
     command("import", "--data", awkward_dir)
     command("stream", "current-headers", "--data", awkward_dir)
+    command("build", "current-headers")
     command("report", "weakest_questions", "--merged", "--output", tmp_path / "weakest")
     command("report", "overdue_tracers", "--output", tmp_path / "overdue")
     command("export", "--to", tmp_path / "documents")
@@ -63,6 +68,24 @@ def test_merges_builds_and_exports_work_on_the_stored_tables(spark, command, awk
     assert all((tmp_path / "warehouse" / t / "commits").exists() for t in ("organization_settings", "daily_sketches"))
 
 
+@pytest.mark.parametrize("job", ["load", "serve"])
+def test_a_command_loads_what_it_can_and_fails_if_anything_was_refused(command, tmp_path, job):
+    def run(*statuses):
+        data = tmp_path / uuid.uuid4().hex
+        body = {"auth_headers": {}, "site_ids": "1", "from_date": "", "thru_date": ""}
+        for n, status in enumerate(statuses):
+            add_file(data, LOAD_REQUESTS, [{"request_id": n, "feed": "window", "body": body}])
+            answer = {"http_status": status, "body": {HEADERS.name: [header(observation_date="2024-01-29T00:00:00")]}}
+            add_file(data, WINDOW_RESPONSES, [{"request_id": n, "response_id": n} | answer])
+        command(job, "window", "--data", data, *(["--replay", data, "--to", data / "answers"] if job == "serve" else []))
+
+    run(200)
+    with pytest.raises(SystemExit, match="1"):
+        run(503, 200)
+    command("report", "recent_observations", "--output", tmp_path / "recent")
+    assert len(pq.read_table(tmp_path / "recent")) == 2
+
+
 def test_settings_can_be_validated_on_their_own(spark, tmp_path, capsys):
     (tmp_path / "settings.json").write_text(json.dumps(settings_with({})))
     cli.run(["validate", str(tmp_path / "settings.json")], spark)

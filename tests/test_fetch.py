@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from auditlake.loads.append import append_responses
+from auditlake.loads.audit import CALL_AUDIT, LOAD_AUDIT
 from auditlake.loads.feeds import serve_summary_requests, serve_window_requests
 from auditlake.loads.snapshot import apply_snapshots
 from auditlake.schemas import DETAILS, LOAD_REQUESTS, SUMMARY
-from auditlake.sources.envelopes import WINDOW
+from auditlake.sources.envelopes import SNAPSHOT, WINDOW
 from auditlake.sources.fetch import fetch_snapshots, fetch_windows
-from auditlake.sources.service import HttpService
+from auditlake.sources.service import HttpService, RecordedService
 from tests.support import bag, frame, values
 
 AUTH = {"auth_headers": {"Authorization": "Bearer made-up-token"}}
@@ -88,7 +89,47 @@ def test_every_request_is_told_how_its_fetch_and_load_went(spark, warehouse, ser
 
     windows = serve_window_requests(requests, service, str(tmp_path / "windows"), warehouse)
     summaries = serve_summary_requests(requests, service, str(tmp_path / "summaries"), warehouse)
-    reasons = [None, "http", "Missing required field: site_ids", None, "Missing required authentication headers"]
-    assert values(windows.union(summaries), "request_id", "reason") == bag(*enumerate(reasons))
-    assert values(warehouse.read(DETAILS), "question_id") == bag(5, 5)
+    failed = '{{"success":false,"error":"Observation {} processing failed: {}"}}'.format
+    assert values(windows, "request_id", "status_code", "reply") == bag(
+        (0, 200, '{"success":true}'),
+        (1, 500, failed("details", "http")),
+        (2, 500, failed("details", "Missing required field: site_ids")),
+    )
+    assert values(summaries, "request_id", "status_code", "reply") == bag(
+        (3, 200, '{"success":true}'), (4, 500, failed("summary", "Missing required authentication headers"))
+    )
+    assert values(warehouse.read(DETAILS), "question_id") == bag(5)
     assert values(warehouse.read(SUMMARY), "site_id") == bag(6)
+
+
+def test_an_unanswered_call_is_audited_and_holds_back_only_its_own_request(spark, warehouse, tmp_path):
+    window = AUTH | {"from_date": "2024-01-01", "thru_date": "2024-01-02"}
+    asked = [{"request_id": n, "feed": "window", "body": window | {"site_ids": s}} for n, s in enumerate(["1", "1,2", "x"])]
+    saved = [{"response_id": 10 + n, "request_id": n, "body": {DETAILS.name: [{"question_id": n}]}} for n in (0, 1)]
+    replayed, path = RecordedService(frame(spark, WINDOW.responses, saved)), str(tmp_path / "answers")
+
+    served = serve_window_requests(frame(spark, LOAD_REQUESTS, asked), replayed, path, warehouse)
+    assert values(served, "request_id", "status_code", "calls") == bag((0, 200, 1), (1, 500, 2), (2, 500, 0))
+    assert values(warehouse.read(DETAILS), "question_id") == bag(0)
+    assert values(warehouse.read(CALL_AUDIT).drop("feed")) == bag(
+        (0, 1, 10, None, True), (1, 1, 11, None, False), (1, 2, None, "http", False)
+    )
+    assert values(warehouse.read(LOAD_AUDIT), "error") == bag(None, "withheld", "http")
+    assert append_responses(spark.read.parquet(path), WINDOW, warehouse) == 1
+
+
+@pytest.mark.parametrize(("status", "sites"), [(200, [1, 2]), (500, [7, 8, 9])])
+def test_a_snapshot_that_runs_past_midnight_is_all_or_nothing(spark, warehouse, tmp_path, status, sites):
+    warehouse.table(SUMMARY).append(frame(spark, SUMMARY, [{"site_id": site} for site in (7, 8, 9)]))
+    saved = [
+        {"response_id": n, "fetched_at": time, "http_status": code, "body": {SUMMARY.name: [{"site_id": n}]}}
+        for n, time, code in [(1, "2024-01-02 23:59", 200), (2, "2024-01-03 00:01", status)]
+    ]
+    asked = [{"request_id": day, "feed": "summary", "body": AUTH, "received_at": f"2024-01-0{day}"} for day in (1, 2, 3)]
+    replayed = RecordedService(frame(spark, SNAPSHOT.responses, saved))
+    served = serve_summary_requests(frame(spark, LOAD_REQUESTS, asked), replayed, str(tmp_path / "answers"), warehouse)
+    assert values(served, "request_id", "snapshot_id", "status_code", "table_rows") == bag(
+        (1, None, 500, 3), (2, 1, status, len(sites)), (3, None, 500, len(sites))
+    )
+    assert values(warehouse.read(SUMMARY), "site_id") == bag(*sites)
+    assert values(warehouse.read(CALL_AUDIT), "run_id") == bag(None, 1, None)

@@ -7,13 +7,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake import DataFolder
+from auditlake import DataFolder, StoredAudits
 from auditlake.loads import merge
 from auditlake.loads.append import append_responses
 from auditlake.loads.audit import LOAD_AUDIT
-from auditlake.loads.backfill import backfill, pending_days, stored_totals
-from auditlake.loads.daily_rollup import DAILY_COUNTS, refresh_daily_counts
+from auditlake.loads.backfill import backfill, pending_batches, stored_totals
+from auditlake.loads.daily_rollup import COUNTED_HEADERS, DAILY_COUNTS, refresh_daily_counts
 from auditlake.loads.feeds import run_feeds
+from auditlake.loads.missing_sites import fill_missing_sites
 from auditlake.loads.organization_settings import ORGANIZATION_SETTINGS, upsert_settings
 from auditlake.loads.snapshot import apply_snapshots
 from auditlake.plans.statements import statement
@@ -26,6 +27,7 @@ from tests.support import (
     assert_same_as_sql,
     at,
     bag,
+    data_files,
     duckdb_over,
     frame,
     header,
@@ -105,7 +107,7 @@ def test_a_refresh_that_stopped_before_its_audit_writes_it_on_the_rerun(spark, w
     assert values(rerun.read(LOAD_AUDIT), "run_id", "rows_loaded") == bag((1, 1))
 
 
-@pytest.mark.parametrize("commit", [2, 3, 4, 5])
+@pytest.mark.parametrize("commit", [2, 3, 4, 5, 6])
 def test_a_backfill_that_dies_at_any_commit_resumes_exactly(spark, traced_warehouse, commit):
     rows = [
         window(1, [header(), header()], [{}], fetched_at="2024-01-01 23:59:59"),
@@ -116,14 +118,14 @@ def test_a_backfill_that_dies_at_any_commit_resumes_exactly(spark, traced_wareho
     with stop_at(Commits, "add", commit), pytest.raises(Stopped):
         backfill(responses, traced_warehouse)
     resumed = after_restart(traced_warehouse)
-    assert len(pending_days(responses, resumed)) == (1 if commit > 3 else 2)
+    assert len(pending_batches(responses, resumed)) == (1 if commit > 4 else 2)
     assert backfill(responses, resumed, days_per_pass=1)
     with stop_at(Commits, "add"):
         assert backfill(responses, resumed)
     assert values(stored_totals(resumed, "site_id")) == bag((1, 3, 1, 3, 3, at("2024-01-02")))
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3])
+@pytest.mark.parametrize("commit", [1, 3, 6])
 def test_days_that_share_a_pass_are_loaded_once_even_if_more_arrive_before_the_restart(spark, traced_warehouse, commit):
     def responses(*days):
         rows = [window(day, [header()], [{}] * day, fetched_at=f"2024-01-0{day}") for day in days]
@@ -137,6 +139,66 @@ def test_days_that_share_a_pass_are_loaded_once_even_if_more_arrive_before_the_r
     assert stored == bag(*[(day, 1, 1, day) for day in (1, 2, 3, 4)])
 
 
+def test_days_that_share_a_pass_are_committed_one_by_one(spark, warehouse):
+    rows = [window(day, [header(day)], [{"observation_id": day}], fetched_at=f"2024-01-0{day}") for day in (3, 1, 2)]
+    stop = (date(2024, 1, 2), DETAILS)
+    assert not backfill(frame(spark, WINDOW.responses, rows), warehouse, 7, lambda *commit: commit == stop)
+    assert values(warehouse.read(HEADERS), "observation_id") == bag(1, 2)
+    assert values(warehouse.read(DETAILS), "observation_id") == bag(1)
+    assert not warehouse.uncommitted_drafts()
+
+
+@pytest.mark.parametrize("stop_before", [DETAILS, None], ids=["half loaded", "finished"])
+def test_a_later_response_of_a_day_that_was_begun_is_loaded_once(spark, traced_warehouse, stop_before):
+    rows = [window(hour, [header()], [{}], fetched_at=f"2024-01-01 {hour:02}:00") for hour in (8, 20)]
+    backfill(frame(spark, WINDOW.responses, rows[:1]), traced_warehouse, should_stop=lambda _, spec: spec == stop_before)
+    for _ in range(2):
+        assert backfill(frame(spark, WINDOW.responses, rows), traced_warehouse)
+    stored = values(stored_totals(traced_warehouse, "response_id"), "response_id", "header_rows", "detail_rows")
+    assert stored == bag((8, 1, 1), (20, 1, 1))
+
+
+def test_a_missing_site_is_filled_from_the_first_source_that_knows_exactly_one(spark, warehouse):
+    unplaced = [header(n, tracer_id=n, observation_note="kept") for n in (1, 1, 2, 3, 4, 5)]
+    placed = [header(n, site_id=site, observation_date="2024-01-20") for n, site in [(1, 10), (2, 20), (2, 21)]]
+    table = warehouse.table(HEADERS)
+    table.append(frame(spark, HEADERS, [*unplaced, *placed, header(1, environment="testing")]))
+    responses = [window(1, [header(n) for n in (1, 2, 3)], [], site_id=30), window(2, [header(4)], [1], site_id=31)]
+    tracers = [{"tracer_id": n, "site_id": 40, "is_locked_system_tracer": n == 5} for n in range(1, 6)]
+    evidence = frame(spark, WINDOW.responses, responses), frame(spark, TRACERS, tracers)
+
+    assert values(fill_missing_sites(table, *evidence)) == bag(
+        ("production", 1, 2, "version", 1, 10),
+        ("production", 2, 1, "version", 2, None),
+        ("production", 3, 1, "response", 1, 30),
+        ("production", 4, 1, "tracer", 1, 40),
+        ("production", 5, 1, None, 0, None),
+        ("testing", 1, 1, None, 0, None),
+    )
+    stored = values(table.rows().where("observation_note = 'kept'"), "observation_id", "site_id")
+    assert stored == bag((1, 10), (1, 10), (2, None), (3, 30), (4, 40), (5, None)) and table.rows().count() == 10
+    with stop_at(Commits, "add"):
+        assert values(fill_missing_sites(table, *evidence), "site_id") == bag(None, None, None)
+
+
+def test_merged_headers_are_refused_while_they_are_absent_or_behind(spark, warehouse):
+    audits = StoredAudits(warehouse, merged=True)
+    for number in (1, 2):
+        warehouse.table(HEADERS).append(frame(spark, HEADERS, [header(number, site_id=number)]))
+        with pytest.raises(ValueError, match="absent or behind"):
+            audits.site_headers()
+        merge.merge_stored_headers(warehouse)
+        assert audits.site_headers().count() == number
+
+
+def test_a_rollup_refresh_opens_no_block_of_other_ids(spark, warehouse):
+    refresh_daily_counts(frame(spark, HEADERS, [header(1, site_id=1)]), warehouse)
+    for path in data_files(warehouse.table(COUNTED_HEADERS)):
+        path.write_bytes(b"deliberately corrupted for the test")
+    refresh_daily_counts(frame(spark, HEADERS, [header(20_000, site_id=1)]), warehouse)
+    assert values(warehouse.read(DAILY_COUNTS)) == bag((date(2024, 1, 10), 1, 2))
+
+
 def test_a_revision_moves_its_observation_and_a_stale_version_does_nothing(spark, warehouse):
     def upsert(*versions):
         rows = [dict(zip(("observation_id", "observation_date", "last_updated"), row)) for row in versions]
@@ -181,13 +243,13 @@ def test_settings_may_be_submitted_twice_and_out_of_order(spark, warehouse, awkw
     assert_same_as_sql(stored, duckdb_over(awkward_dir), statement("config_settings_upsert"))
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [1, 2, 3])
 def test_a_stopped_rollup_refresh_can_be_rerun_and_spares_other_days(spark, warehouse, commit):
     def files(counts):
         return values(counts.rows({"2024-01-09"}).select(F.input_file_name()))
 
     early = [header(1, site_id=1), header(2, site_id=1, observation_date="2024-01-09")]
-    far_away = header(2**30, site_id=2, observation_date="2024-01-11")
+    far_away = header(2**20, site_id=2, observation_date="2024-01-11")
     refresh_daily_counts(frame(spark, HEADERS, [*early, far_away]), warehouse)
     untouched = files(warehouse.table(DAILY_COUNTS))
 

@@ -29,3 +29,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.scratch_folder(session, "result")
+
+
+def test_a_single_machine_gets_a_temporary_folder_without_a_change_to_its_session(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_own_folders", {})
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
+    monkeypatch.setattr(scratch.tempfile, "tempdir", str(tmp_path))
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda context: None)
+    monkeypatch.delattr(type(spark.sparkContext), "setCheckpointDir")
+    assert local_path(scratch.materialize(spark.range(1)).inputFiles()[0]).is_relative_to(tmp_path)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from auditlake import DataFolder, Warehouse
 from auditlake.folders import Folder
 from auditlake.loads.append import append_if_complete
-from auditlake.loads.merge import CURRENT_ANSWERS
-from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, STRICT_HEADERS, TRACERS
+from auditlake.loads.merge import CURRENT_ANSWERS, replace_answers
+from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, STRICT_HEADERS, SUMMARY, TRACERS
+from auditlake.warehouse import table as stored_tables
 from auditlake.warehouse import upkeep
-from auditlake.warehouse.commits import Commits, ConcurrentWriteError
-from auditlake.warehouse.constraints import NullValuesError
+from auditlake.warehouse.commits import Commits, ConcurrentWriteError, Progress
+from auditlake.warehouse.constraints import NullValuesError, with_defaults
 from auditlake.warehouse.table import StoredTable
 from tests.support import (
     Stopped,
@@ -25,8 +26,10 @@ from tests.support import (
     at,
     bag,
     configured,
+    data_files,
     frame,
     local_path,
+    rows_scanned,
     stop_at,
     values,
 )
@@ -53,6 +56,17 @@ def files_by_partition(table):
     return found
 
 
+@pytest.fixture
+def in_another_process(monkeypatch):
+    """Reopens a warehouse with no memory of what was written before."""
+
+    def reopen(warehouse):
+        monkeypatch.setattr(stored_tables, "_written_here", {})
+        return warehouse.reopened()
+
+    return reopen
+
+
 def test_omitted_columns_take_their_defaults(spark, warehouse):
     programs = warehouse.table(PROGRAMS)
     programs.append(spark.sql("SELECT 'Lab' AS program_name, 1 AS program_id"))
@@ -106,7 +120,7 @@ def test_replacing_some_days_leaves_the_files_of_the_others(spark, warehouse):
 @pytest.mark.parametrize("restart", [Warehouse.reopened, after_restart], ids=["catalog kept", "catalog lost"])
 @pytest.mark.parametrize(
     "point",
-    [(Commits, "add", 1), (Folder, "move_files_to", 2), (StoredTable, "_alter", 1), (StoredTable, "_alter", 2)],
+    [(Commits, "add", 1), (StoredTable, "_alter", 1), (StoredTable, "_alter", 2)],
     ids=lambda point: f"{point[1]}-{point[2]}",
 )
 def test_a_stopped_append_is_completed_exactly_once(spark, warehouse, point, restart):
@@ -129,23 +143,46 @@ def test_a_replacement_cannot_undo_what_another_job_appended(spark, warehouse):
     assert ids(after_restart(warehouse).table(HEADERS)) == bag(1, 2)
 
 
-def test_a_folder_that_another_job_added_to_is_never_deleted(spark, warehouse):
+def test_what_another_process_appended_is_never_deleted(spark, warehouse, in_another_process):
     table = warehouse.table(HEADERS)
     table.append(headers_on(spark, {1: "2020-01-01"}))
-    warehouse.reopened().table(HEADERS).append(headers_on(spark, {2: "2020-01-01"}))
+    own_files = data_files(table)
+    in_another_process(warehouse).table(HEADERS).append(headers_on(spark, {2: "2020-01-01"}))
     table.append(headers_on(spark, {3: "2024-01-29"}))
-    old_files = files_by_partition(table)["2020-01-01"]
+    all_files = data_files(table)
     upkeep.expire_days(table, 7, CLOCK)
     assert ids(table) == bag(3)
-    assert len(old_files) == 2 and all(path.exists() for path in old_files)
+    assert len(all_files) == 3 and data_files(table) == all_files - own_files
+
+
+@pytest.mark.parametrize("spec", [HEADERS, DETAILS], ids=["partitioned", "plain"])
+def test_an_append_moves_no_file_and_shows_with_one_statement(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.append(headers_on(spark, {1: "2024-01-01"}))
+    draft = table.draft(headers_on(spark, {2: "2024-01-01", 3: "2024-01-02"}))
+    written = data_files(table)
+    assert ids(table) == bag(1)
+    with stop_at(StoredTable, "_alter", 2), pytest.raises(Stopped):
+        table.commit_append(draft)
+    assert ids(table) == bag(1, 2, 3)
+    assert set(sum(files_by_partition(table).values(), [])) == written == data_files(table)
+
+
+def test_any_name_of_a_load_is_safe_to_retry(spark, warehouse):
+    table = warehouse.table(DETAILS)
+    for number in (1, 2, 1):
+        table.append(frame(spark, DETAILS, [{"observation_id": number}]), f"ticket#{number}")
+    assert ids(table) == bag(1, 2)
 
 
 def test_the_record_of_a_stream_s_loads_does_not_grow(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    Commits(folder).add({}, {}, ["monday"])
+    Commits(folder).add([], ["monday"])
     for batch in range(12):
-        Commits(folder).add({}, {}, [f"ingest#{batch}"])
-    assert (Commits(folder).last.number, Commits(folder).last.loads) == (13, ["monday", "ingest#11"])
+        Commits(folder).add([], [Progress("ingest", batch)])
+    last = Commits(folder).last
+    assert (last.number, last.loads, last.progress) == (13, ["monday"], {"ingest": 11})
+    assert last.has_taken(Progress("ingest", 3)) and not last.has_taken(Progress("ingest", 12))
 
 
 def test_one_database_name_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
@@ -161,6 +198,7 @@ def test_a_bounded_read_needs_a_bound_and_opens_no_other_day(spark, warehouse):
     for path in stored["2024-01-01"] + stored["2024-01-04"]:
         path.write_bytes(b"deliberately corrupted for the test")
     assert values(table.between(at(times[2]), at(times[3])), "observation_id") == bag(2)
+    assert values(table.between(at("2024-01-02"), at("2024-01-04")), "observation_id") == bag(1, 2, 3)
     with pytest.raises(ValueError, match="needs a start or an end"):
         table.between()
 
@@ -178,11 +216,11 @@ def test_expiry_deletes_the_expired_days_that_this_run_wrote(spark, warehouse):
             upkeep.expire_days(table, days, CLOCK)
 
 
-def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, warehouse):
+def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, warehouse, in_another_process):
     warehouse.table(HEADERS).append(headers_on(spark, {1: "2020-01-01", 2: "2024-01-29"}))
     (old_file,) = files_by_partition(warehouse.table(HEADERS))["2020-01-01"]
-    later = warehouse.reopened()
-    upkeep.expire_days(later.table(HEADERS), 7, CLOCK)
+    later = in_another_process(warehouse)
+    assert values(upkeep.apply_retention(later, 7, CLOCK, free_storage=True)) == bag((HEADERS.name, "production", 2, 1, 2))
     assert ids(later.table(HEADERS)) == bag(2)
     assert old_file.exists()
     assert list(map(local_path, later.retired_folders())) == [old_file.parent]
@@ -228,6 +266,33 @@ def test_answers_are_purged_only_when_all_their_headers_have_expired(spark, ware
     assert values(first) - values(second) == bag(("production", "purged", 2, 1, 0))
 
 
+def test_a_purge_rewrites_only_the_loads_with_expired_answers_and_a_second_one_nothing(spark, warehouse):
+    details, headers = warehouse.table(DETAILS), headers_on(spark, {1: "2020-01-01", 3: "2024-01-29"})
+    details.append(frame(spark, DETAILS, [{"observation_id": 3}]))
+    recent = data_files(details)
+    details.append(frame(spark, DETAILS, [{"observation_id": 1}, {"observation_id": 2}]))
+    upkeep.purge_expired_answers(details, headers, 7, CLOCK)
+    assert ids(details) == bag(2, 3) and recent < set(files_by_partition(details)[""])
+    with stop_at(StoredTable, "draft"):
+        upkeep.purge_expired_answers(details, headers, 7, CLOCK)
+
+
+def test_retention_frees_storage_only_on_request_also_after_a_stop(spark, warehouse):
+    headers = headers_on(spark, {1: "2020-01-01", 2: "2024-01-29"})
+    warehouse.append_all({HEADERS: headers, DETAILS: headers, SUMMARY: headers})
+    warehouse.table(SUMMARY).replace(headers)
+    with stop_at(Commits, "add", 2), pytest.raises(Stopped):
+        upkeep.apply_retention(warehouse, 7, CLOCK, free_storage=True)
+
+    def left(**options):
+        report = upkeep.apply_retention(warehouse.reopened(), 7, CLOCK, **options)
+        return values(report, "table_name", "rows_after", "rows_in_files")
+
+    assert left() == bag((HEADERS.name, 1, 2), (DETAILS.name, 1, 3), (SUMMARY.name, 2, 4))
+    with stop_at(StoredTable, "draft"):
+        assert left(free_storage=True) == bag((HEADERS.name, 1, 1), (DETAILS.name, 1, 1), (SUMMARY.name, 2, 2))
+
+
 def test_every_file_is_sorted_by_the_clustering_columns(spark, warehouse, awkward_dir):
     table = warehouse.table(HEADERS)
     table.append(DataFolder(spark, awkward_dir).read(HEADERS))
@@ -263,8 +328,29 @@ def test_a_day_full_of_one_observation_is_written_by_several_tasks(spark, wareho
 
 def test_a_lookup_by_id_opens_only_the_blocks_of_those_ids(spark, warehouse):
     table = warehouse.table(CURRENT_ANSWERS)
-    table.append(frame(spark, DETAILS, [{"observation_id": n} for n in (None, 1, 1, 2, -1, 2**24, 2**63 - 1)]))
+    table.append(frame(spark, DETAILS, [{"observation_id": n} for n in (None, 1, 1, 2, -1, 2**14, 2**63 - 1)]))
     for path in files_by_partition(table)["1"]:
         path.write_bytes(b"deliberately corrupted for the test")
     wanted = frame(spark, DETAILS, [{"observation_id": n} for n in (1, 1, -1, 7)])
     assert values(table.matching(wanted), "observation_id") == bag(1, 1, -1)
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_table_with_dense_ids(spark, warehouse):
+    table = warehouse.table(CURRENT_ANSWERS)
+    table.append(spark.range(400_000).selectExpr("id AS observation_id", "1 AS question_id"))
+    batch = spark.range(398_000, 401_000).selectExpr("id AS observation_id", "2 AS question_id", "1 AS response_id")
+    batch = with_defaults(batch, CURRENT_ANSWERS, "production")
+    assert rows_scanned(table.matching(batch)) < 20_000
+
+    before = data_files(table)
+    replace_answers(batch, warehouse)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(table) - before) < 20_000
+    assert values(table.rows().groupBy("question_id").count()) == bag((1, 398_000), (2, 3000))
+
+
+def test_a_lookup_by_id_skips_the_other_ids_that_share_its_block(spark, warehouse):
+    table = warehouse.table(CURRENT_ANSWERS)
+    table.append(spark.range(400_000).selectExpr("shiftleft(id % 40, 24) + id div 40 AS observation_id"))
+    matches = table.matching(spark.range(100).selectExpr("shiftleft(7, 24) + id AS observation_id"))
+    assert table.partitions() == ["0"] and matches.count() == 100
+    assert rows_scanned(matches) <= 40_000

@@ -6,6 +6,8 @@ import random
 from contextlib import suppress
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,6 +27,7 @@ from tests.support import (
     assert_same_as_sql,
     at,
     bag,
+    data_files,
     duckdb_over,
     header,
     values,
@@ -46,7 +49,7 @@ JOBS = {
         [feed.responses for feed in FEEDS],
         lambda w: w.read(monitors.FEED_HEALTH),
     ),
-    "stream_feed_outages": (monitors.track_outages, [WINDOW_RESPONSES], lambda w: w.read(monitors.FEED_OUTAGES)),
+    "stream_feed_outages": (monitors.track_outages, [WINDOW_RESPONSES], monitors.outages),
     "stream_request_timeouts": (
         monitors.track_unanswered_requests,
         [LOAD_REQUESTS, WINDOW_RESPONSES],
@@ -66,8 +69,9 @@ def run_with_crashes(start, specs, folder, warehouse, monkeypatch) -> None:
 
     def add_and_die(commits, *state):
         add(commits, *state)
-        if commits._folder.path not in crashed:
-            crashed.add(commits._folder.path)
+        step = (commits._folder.path, *state[1])
+        if step not in crashed:
+            crashed.add(step)
             raise Stopped
 
     with monkeypatch.context() as patched:
@@ -75,7 +79,7 @@ def run_with_crashes(start, specs, folder, warehouse, monkeypatch) -> None:
         restarts = -1
         while restarts < len(crashed):
             restarts += 1
-            with suppress(StreamingQueryException):
+            with suppress(StreamingQueryException, Stopped):
                 run(start, specs, folder, warehouse)
     assert crashed
 
@@ -119,7 +123,7 @@ def test_a_late_success_splits_an_outage(warehouse, tmp_path):
         rows = [{"response_id": d, "fetched_at": f"2024-01-{d:02d}", "http_status": s} for d, s in attempts]
         add_file(tmp_path, WINDOW_RESPONSES, rows)
         run(monitors.track_outages, [WINDOW_RESPONSES], tmp_path, warehouse)
-        return values(warehouse.read(monitors.FEED_OUTAGES), "first_response_id", "failures", "recovered_at")
+        return values(monitors.outages(warehouse), "first_response_id", "failures", "recovered_at")
 
     assert arrive((1, 500), (9, None), (20, 500)) == bag((1, 3, None))
     assert arrive((15, 200)) == bag((1, 2, at("2024-01-15")))
@@ -153,3 +157,33 @@ def test_a_day_is_published_once_and_then_forgotten(warehouse, tmp_path, monkeyp
     assert arrive((5, "2024-01-01", "2024-01-01")) == bag((date(2024, 1, 1), 2, 2))
     assert values(warehouse.read(closed_days.LATE_HEADERS), "observation_id") == bag(3, 5)
     assert values(warehouse.read(closed_days.OPEN_OBSERVATIONS), "observation_id") == bag(4, 9)
+
+
+def test_a_backlog_closes_the_same_days_in_any_order_of_files_and_size_of_batches(spark, warehouse, sample_dir, tmp_path):
+    headers = pq.read_table(f"{sample_dir}/{HEADERS.name}.parquet").sort_by([("last_updated", "descending")])
+    for part in headers.to_batches(len(headers) // 3 + 1):
+        add_file(tmp_path, HEADERS, pa.Table.from_batches([part]))
+    file_by_file = DataFolder(spark, str(tmp_path)).stream(HEADERS, batch_bytes=1)
+    query = closed_days.publish_closed_days(file_by_file, warehouse, clock=at("2024-01-30 12:00"))
+    assert query.lastProgress.batchId == 2
+    published = closed_days.published_days(warehouse)
+    assert_same_as_sql(published, duckdb_over(sample_dir), statement("stream_closed_day_counts"))
+    assert sum(values(published, "late_headers").elements()) == warehouse.read(closed_days.LATE_HEADERS).count()
+
+
+def test_a_new_batch_opens_no_old_segments_or_outages(warehouse, tmp_path):
+    def arrive(*attempts):
+        rows = [{"response_id": d, "fetched_at": f"2024-01-{d:02d}", "http_status": s} for d, s in attempts]
+        add_file(tmp_path, WINDOW_RESPONSES, rows)
+        run(monitors.track_outages, [WINDOW_RESPONSES], tmp_path, warehouse)
+
+    arrive((1, 500), (2, 500), (3, 200))
+    tables = map(warehouse.table, (monitors.FETCH_ATTEMPTS, monitors.FETCH_SEGMENTS, monitors.FAILURE_RUNS))
+    old = {path: path.read_bytes() for table in tables for path in data_files(table)}
+    for path in old:
+        path.write_bytes(b"deliberately corrupted for the test")
+    arrive((10, 500))
+    arrive((20, 500), (21, 200))
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert values(monitors.outages(warehouse), "first_response_id", "failures") == bag((1, 2), (10, 2))
