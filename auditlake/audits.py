@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from auditlake import schemas
 from auditlake.functions.times import instant
 from auditlake.operators.joins import split_join
-from auditlake.operators.versions import latest
+from auditlake.operators.versions import latest, latest_columns
 from auditlake.schemas import TableSpec
 from auditlake.settings import PRODUCTION
 
@@ -74,14 +74,13 @@ class Audits:
         """System tracers share their id across sites, so the site is part of the key."""
         return latest(self.tracers, "site_id", "tracer_id")
 
-    @property
-    def current_headers(self) -> DataFrame:
-        return latest(self.headers, "observation_id")
+    def current_headers(self, *columns: str) -> DataFrame:
+        """Each ``observation_id`` with some columns of its current header. Headers are wide, so ask for few."""
+        return latest_columns(self.headers, "observation_id", columns)
 
-    @property
-    def site_headers(self) -> DataFrame:
-        """The current headers that name their site."""
-        return self.current_headers.where(F.col("site_id").isNotNull())
+    def site_headers(self, *columns: str) -> DataFrame:
+        """The current headers that name their site, with ``site_id`` and any further columns."""
+        return self.current_headers("site_id", *columns).where(F.col("site_id").isNotNull())
 
     @property
     def enrolments(self) -> DataFrame:
@@ -144,6 +143,6 @@ def answer_totals() -> list[Column]:
     ]
 
 
-def with_header(rows: DataFrame, headers: DataFrame, *columns: Column | str) -> DataFrame:
+def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add header columns to rows about an observation, leaving out rows without a header."""
-    return split_join(rows, headers.select("observation_id", *columns), "observation_id")
+    return split_join(rows, headers, "observation_id")

@@ -24,7 +24,7 @@ _PRIOR_ANSWERS = 20
 def site_features(audits: Audits) -> DataFrame:
     """Every site with its label and with how it did compared to others on the same questions."""
     cells = materialize(
-        with_header(audits.scored_answers, audits.site_headers, "site_id")
+        with_header(audits.scored_answers, audits.site_headers())
         .groupBy("site_id", "question_id")
         .agg(
             F.count("*").alias("n"),

@@ -27,7 +27,7 @@ def adjusted_site_scores(
     Every adjusted score is provably within the relative ``tolerance`` of the exact solution.
     """
     cells, overall = materialize_and_measure(
-        with_header(audits.scored_answers, audits.site_headers, "site_id")
+        with_header(audits.scored_answers, audits.site_headers())
         .groupBy("site_id", "question_id")
         .agg(F.count("*").alias("n"), F.sum(F.col("numerator") / F.col("denominator")).alias("score")),
         mean=F.try_divide(F.sum("score"), F.sum("n")),

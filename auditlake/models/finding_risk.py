@@ -33,22 +33,22 @@ GROUPINGS = {
 _PRIOR_CASES = 8
 _FOLDS = 5
 _RATES, _WEIGHTS = "rates", "weights.json"
-_RATES_SCHEMA = "group bigint, evidence double, held_out_evidence double, grouping string"
+_RATES_SCHEMA = "group bigint, evidence double, evidence_without_fold array<double>, grouping string"
 
 
 def finding_cases(audits: Audits) -> DataFrame:
     """Every scored question of an observation, with what was known before it was answered."""
-    known = ("site_id", "tracer_id", normalized("department").alias("department"), "observation_date")
-    return with_header(audits.checks, audits.current_headers, *known)
+    known = audits.current_headers("site_id", "tracer_id", "department", "observation_date")
+    return with_header(audits.checks, known.withColumn("department", normalized("department")))
 
 
 def train(cases: DataFrame, path: str) -> None:
     """Learn from past cases and save the model in a new folder.
 
-    A rate predicts the cases it was made from too well. So the weights are fitted on one fold of
-    the observations, against rates from the other folds; the saved rates use every case.
+    A rate predicts the cases it was made from too well. So the observations are dealt into folds, and
+    the weights are fitted on every case against rates from the other folds. The saved rates use all.
     """
-    failed, held_out = F.col("failed"), F.pmod(F.xxhash64("observation_id"), F.lit(_FOLDS)) == 0
+    failed, fold = F.col("failed"), F.pmod(F.xxhash64("observation_id"), F.lit(_FOLDS)).cast("int")
     total, failures = cases.agg(F.count("*"), F.count_if(failed)).head()
     overall = smoothed_rate(failures, total)
 
@@ -57,14 +57,15 @@ def train(cases: DataFrame, path: str) -> None:
         passes = F.count_if(counted & ~failed) + _PRIOR_CASES * (1 - overall)
         return F.log(misses / passes) - log_odds(overall)
 
+    without_folds = F.array(*[evidence(F.col("fold") != number) for number in range(_FOLDS)])
     rates = save(
-        cases.select("observation_id", failed, *[F.xxhash64(*by).alias(g) for g, by in GROUPINGS.items()])
-        .unpivot(["observation_id", "failed"], list(GROUPINGS), "grouping", "group")
+        cases.select(fold.alias("fold"), failed, *[F.xxhash64(*by).alias(g) for g, by in GROUPINGS.items()])
+        .unpivot(["fold", "failed"], list(GROUPINGS), "grouping", "group")
         .groupBy("grouping", "group")
-        .agg(evidence(F.lit(True)).alias("evidence"), evidence(~held_out).alias("held_out_evidence")),
+        .agg(evidence(F.lit(True)).alias("evidence"), without_folds.alias("evidence_without_fold")),
         f"{path}/{_RATES}",
     )
-    examples = _with_evidence(cases.where(held_out), rates, "held_out_evidence")
+    examples = _with_evidence(cases, rates, F.col("evidence_without_fold")[fold])
     with staged(examples.select(*GROUPINGS, failed)) as examples:
         model = fit_logistic(examples, list(GROUPINGS), "failed")
     Folder(cases.sparkSession, path).write_text(_WEIGHTS, json.dumps(asdict(model)))
@@ -75,7 +76,7 @@ def score(cases: DataFrame, path: str) -> DataFrame:
     spark = cases.sparkSession
     model = Logistic(**json.loads(Folder(spark, path).read_text(_WEIGHTS)))
     rates = spark.read.schema(_RATES_SCHEMA).parquet(f"{path}/{_RATES}")
-    return _with_evidence(cases, rates, "evidence").select(*cases.columns, model.probability().alias("risk"))
+    return _with_evidence(cases, rates, F.col("evidence")).select(*cases.columns, model.probability().alias("risk"))
 
 
 def backtest(audits: Audits, cutoff: datetime, path: str) -> DataFrame:
@@ -86,8 +87,9 @@ def backtest(audits: Audits, cutoff: datetime, path: str) -> DataFrame:
     return score(cases.where(~is_past), path).select("observation_id", "question_id", "failed", "risk")
 
 
-def _with_evidence(cases: DataFrame, rates: DataFrame, column: str) -> DataFrame:
+def _with_evidence(cases: DataFrame, rates: DataFrame, evidence: Column) -> DataFrame:
     for grouping, by in GROUPINGS.items():
-        lookup = rates.where(F.col("grouping") == grouping).select("group", F.col(column).alias(grouping))
-        cases = split_join(cases.withColumn("group", F.xxhash64(*by)), lookup, "group", "left")
-    return cases.fillna(0.0, list(GROUPINGS)).drop("group")
+        lookup = rates.where(F.col("grouping") == grouping)
+        matched = split_join(cases.withColumn("group", F.xxhash64(*by)), lookup, "group", "left")
+        cases = matched.select(*cases.columns, F.coalesce(evidence, F.lit(0.0)).alias(grouping))
+    return cases

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from auditlake.audits import Audits
 from auditlake.operators.joins import split_join
+from auditlake.operators.ordered import sum_before, with_scans
 from auditlake.reports.compliance import compliance, site_category_totals, summed
-from auditlake.scratch import materialize
+from auditlake.scratch import materialize, materialize_and_measure
 from auditlake.session import side_by_side
 
-_MAX_DIMENSIONS = 128
-
 
 def site_profile_clusters(audits: Audits, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Each site's overall compliance, its cluster, and its distance from the cluster's mean.
@@ -26,24 +26,28 @@ def site_profile_clusters(audits: Audits, clusters: int = 4, restarts: int = 3)
     totals = materialize(site_category_totals(audits))
     sites = totals.groupBy("site_id").agg(*summed("met", "checked")).select("site_id", compliance())
     gap = F.col("met") / F.col("checked") - F.col("compliance")
-    profiles = split_join(totals, sites, "site_id").withColumn("gap", gap)
+    profiles = materialize(split_join(totals, sites, "site_id").withColumn("gap", gap))
     members = materialize(split_join(profiles, _assign(profiles, clusters, restarts), "site_id"))
     return _distances(members).select("site_id", "compliance", "cluster", "distance")
 
 
 def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    """Each site's ``cluster``."""
-    found = profiles.select("category_name").distinct().limit(_MAX_DIMENSIONS + 1).collect()
-    if not found:
+    """Each site's ``cluster``. Every category has a dimension of its own, and profiles are sparse."""
+    names = profiles.select("category_name").distinct()
+    bucket = F.pmod(F.hash("category_name"), F.lit(1024))
+    categories, found = materialize_and_measure(
+        with_scans(names, [], ["category_name"], bucket, dimension=sum_before(F.lit(1))), dimensions=F.count("*")
+    )
+    if not found["dimensions"]:
         return profiles.select("site_id", F.lit(0).alias("cluster"))
-    if len(found) <= _MAX_DIMENSIONS:
-        dimensions = [F.col("category_name") == name for (name,) in sorted(found)]
-    else:
-        # Categories have to share dimensions here; the reported distances still keep them apart.
-        slot = F.pmod(F.hash("category_name"), F.lit(_MAX_DIMENSIONS))
-        dimensions = [slot == number for number in range(_MAX_DIMENSIONS)]
-    coordinates = [F.sum(F.when(chosen, F.col("gap")).otherwise(0.0)) for chosen in dimensions]
-    vectors = materialize(profiles.groupBy("site_id").agg(array_to_vector(F.array(*coordinates)).alias("features")))
+    # SQL has no function that makes a sparse vector, but it can read one from JSON.
+    sparse = f"array(struct(0 AS type, {found['dimensions']} AS size, cells.dimension AS indices, cells.gap AS values))"
+    vectors = materialize(
+        split_join(profiles, categories, "category_name")
+        .groupBy("site_id")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "gap"))).alias("cells"))
+        .select("site_id", F.from_json(F.to_json(F.expr(sparse)), ArrayType(VectorUDT()))[0].alias("features"))
+    )
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(vectors)

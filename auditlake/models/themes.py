@@ -1,7 +1,7 @@
 """Recurring themes in what auditors write about failed answers.
 
-A theme is a phrase that keeps coming up in comments on findings and is much rarer in comments on
-answers that passed. The contrast separates problems ("seal broken") from the names of equipment and
+A theme is a run of words that keeps coming up in comments on findings and is much rarer in comments
+on answers that passed. The contrast separates problems ("seal broken") from the names of equipment and
 from stock remarks ("told the shift lead"), which occur in both, and needs no list of stop words in
 any language.
 """
@@ -19,41 +19,59 @@ from auditlake.scratch import materialize, materialize_and_measure
 NO_THEME = "(other)"
 
 
-def phrases(comment: Column | str) -> Column:
-    """The distinct lower-case stretches of words between the punctuation and numbers of a text."""
+def phrases(comment: Column | str, max_words: int) -> Column:
+    """The distinct lower-case runs of up to ``max_words`` words that no punctuation or number interrupts."""
     spaced = F.regexp_replace(F.lower(comment), r"\h+", " ")
-    return F.array_distinct(F.regexp_extract_all(spaced, F.lit(r"\p{L}[\p{L}\p{M}'’ -]*[\p{L}\p{M}]"), 0))
+    clauses = F.array_distinct(F.regexp_extract_all(spaced, F.lit(r"\p{L}[\p{L}\p{M}'’ -]*[\p{L}\p{M}]"), 0))
 
+    def runs(words: Column) -> Column:
+        def starting_at(_: Column, start: Column) -> Column:
+            return F.array(*[F.array_join(F.slice(words, start + 1, size + 1), " ") for size in range(max_words)])
 
-def finding_themes(audits: Audits, min_findings: int = 5, min_lift: float = 3.0) -> DataFrame:
+        return F.flatten(F.transform(words, starting_at))
+
+    return F.array_distinct(F.flatten(F.transform(F.transform(clauses, lambda clause: F.split(clause, " ")), runs)))
+
+
+def finding_themes(audits: Audits, min_findings: int = 5, min_lift: float = 3.0, max_words: int = 6) -> DataFrame:
     """The commented findings per site, month and theme.
 
     A theme occurs in at least ``min_findings`` comments on findings, and ``min_lift`` times as often
-    there as in comments on passes; if no pass has a comment, recurring is enough. A finding counts
-    under each of its themes, or under ``(other)`` if it has none.
+    there as in comments on passes; if no pass has a comment, recurring is enough. A run gives way
+    to a longer one that accounts for most of its findings, and so the longest common wording is left. A
+    finding counts under each of its themes, or under ``(other)`` if it has none.
     """
     check = ["observation_id", "question_id"]
     comments, seen = materialize_and_measure(
         audits.details.where(is_scorable() & (F.trim("additional_information") != ""))
-        .select(*check, is_finding().alias("failed"), phrases("additional_information").alias("phrases"))
+        .select(*check, is_finding().alias("failed"), "additional_information")
         .distinct(),
         findings=F.count_if("failed"),
         passes=F.count_if(~F.col("failed")),
     )
-    mentions = comments.select(*check, "failed", F.explode_outer("phrases").alias("phrase"))
+    phrase = F.explode_outer(phrases("additional_information", max_words))
+    mentions = comments.select(*check, "failed", phrase.alias("phrase"))
     in_findings, in_passes = F.col("in_findings"), F.col("in_passes")
     stands_out = in_findings * float(seen["passes"]) >= min_lift * seen["findings"] * in_passes
-    themes = materialize(
+    candidates = materialize(
         mentions.groupBy("phrase")
         .agg(F.count_if("failed").alias("in_findings"), F.count_if(~F.col("failed")).alias("in_passes"))
         .where((in_findings >= min_findings) & stands_out)
+    )
+    shortened = F.array(*[F.regexp_replace("phrase", end, "") for end in (r"^\S+ ?", r" ?\S+$")])
+    extended = candidates.select(F.explode(shortened).alias("phrase"), in_findings).groupBy("phrase").agg(
+        F.max(in_findings).alias("in_longer")
+    )
+    themes = (
+        candidates.join(extended, "phrase", "left")
+        .where("2 * coalesce(in_longer, 0) <= in_findings")
         .select("phrase", F.col("phrase").alias("theme"))
     )
     tagged = split_join(mentions.where("failed"), themes, "phrase", "left").select(*check, "theme")
     unthemed = tagged.groupBy(*check).agg(F.count("theme").alias("themes")).where("themes = 0")
     findings = tagged.where("theme IS NOT NULL").distinct().union(unthemed.select(*check, F.lit(NO_THEME)))
     return (
-        with_header(findings, audits.site_headers, "site_id", utc_month("observation_date").alias("month"))
-        .groupBy("site_id", "month", "theme")
+        with_header(findings, audits.site_headers("observation_date"))
+        .groupBy("site_id", utc_month("observation_date").alias("month"), "theme")
         .agg(F.count("*").alias("findings"), F.count_distinct("observation_id").alias("observations"))
     )

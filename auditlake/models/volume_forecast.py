@@ -2,10 +2,12 @@
 
 Most sites make too few observations to show a pattern of their own. So the total over all sites is
 forecast, as a linear trend times a weekday factor, and is shared out by each site's recent volume.
+All earlier days take part in both, with a weight that halves every ``half_life_days``.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import numpy as np
@@ -19,30 +21,27 @@ from auditlake.scratch import materialize
 _MIN_TREND_WEEKS = 4
 
 
-def observation_volume_forecast(
-    audits: Audits, first_day: date, days: int = 14, history_weeks: int = 26, half_life_days: int = 90
-) -> DataFrame:
+def observation_volume_forecast(audits: Audits, first_day: date, days: int = 14, half_life_days: int = 90) -> DataFrame:
     """The ``forecast`` and the ``actual`` count per day, for every site seen before ``first_day``."""
     counts = materialize(
-        audits.site_headers.groupBy("site_id", utc_day("observation_date").alias("forecast_day")).agg(
-            F.count("*").alias("actual")
-        )
+        audits.site_headers("observation_date")
+        .groupBy("site_id", utc_day("observation_date").alias("forecast_day"))
+        .agg(F.count("*").alias("actual"))
     )
     age = F.datediff(F.lit(first_day), "forecast_day")
-    in_history = age.between(1, 7 * history_weeks)
+    history = counts.where(age > 0)
 
-    # One total per day of the history, oldest first.
-    totals = np.zeros(7 * history_weeks)
-    for days_ago, total in counts.where(in_history).groupBy(age).agg(F.sum("actual")).collect():
-        totals[-days_ago] = total
+    # One total per calendar day since the first observation, oldest first, filled up to whole weeks.
+    by_age = dict(history.groupBy(age).agg(F.sum("actual")).collect())
+    totals = np.zeros(7 * math.ceil(max(by_age, default=1) / 7))
+    totals[[-days_ago for days_ago in by_age]] = list(by_age.values())
     decay = 0.5 ** (1 / half_life_days)
     all_volume = float(totals @ decay ** np.arange(len(totals), 0, -1)) or 1.0
 
-    volume = F.sum(F.when(in_history, F.col("actual") * F.pow(decay, age)).otherwise(0.0))
-    shares = counts.where(age > 0).groupBy("site_id").agg((volume / all_volume).alias("share"))
+    shares = history.groupBy("site_id").agg((F.sum(F.col("actual") * F.pow(decay, age)) / all_volume).alias("share"))
     ahead = [
         F.struct(F.lit(first_day + n * DAY).alias("forecast_day"), (F.col("share") * total).alias("forecast"))
-        for n, total in enumerate(project_totals(totals, days).tolist())
+        for n, total in enumerate(project_totals(totals, days, decay).tolist())
     ]
     return (
         shares.select("site_id", F.inline(F.array(*ahead)))
@@ -51,19 +50,22 @@ def observation_volume_forecast(
     )
 
 
-def project_totals(totals: np.ndarray, days: int) -> np.ndarray:
-    """Continue a series of daily totals that covers whole weeks.
+def project_totals(totals: np.ndarray, days: int, decay: float = 1.0) -> np.ndarray:
+    """Continue a series of daily totals that covers whole weeks. Each day weighs ``decay`` times the next.
 
-    The weeks in which recording was only starting up would feign a steep trend, and are left out.
+    Stray dates and the weeks in which recording was only starting up would feign a steep trend. So the
+    trend begins after the first week that has half the volume of the week of a typical observation.
     """
     weeks = totals.reshape(-1, 7)
     sums = weeks.sum(axis=1)
     if not sums.any():
         return np.zeros(days)
-    started = int(np.argmax(sums >= np.median(sums[sums > 0]) / 2))
+    started = int(np.argmax(sums >= np.quantile(sums, 0.5, weights=sums, method="inverted_cdf") / 2))
     weeks = weeks[started + 1 :] if weeks[started + 1 :].any() else weeks[started:]
 
     sums, ahead = weeks.sum(axis=1), np.arange(days)
-    trend = np.polyfit(np.arange(len(sums)), sums, 1 if len(sums) >= _MIN_TREND_WEEKS else 0)
-    weekly = np.maximum(np.polyval(trend, len(sums) + ahead // 7), 0)
-    return weekly * (weeks.sum(axis=0) / sums.sum())[ahead % 7]
+    weeks_ago = np.arange(len(sums), 0, -1)
+    weights = decay ** (7.0 * weeks_ago)
+    trend = np.polyfit(-weeks_ago, sums, 1 if len(sums) >= _MIN_TREND_WEEKS else 0, w=np.sqrt(weights))
+    weekdays = weights @ weeks / (weights @ sums or 1.0)
+    return np.maximum(np.polyval(trend, ahead // 7), 0) * weekdays[ahead % 7]

@@ -74,7 +74,7 @@ def unpublished_tracer_use(audits: Audits) -> DataFrame:
     null if no version of the checklist is known from before then.
     """
     key = ["site_id", "tracer_id"]
-    observations = materialize(audits.site_headers.select(*key, "observation_date"))
+    observations = materialize(audits.site_headers("tracer_id", "observation_date").drop("observation_id"))
     versions = audits.tracers.withColumnRenamed("last_updated", "observation_date")
     return (
         with_value_as_of(observations, versions, key, "observation_date", "tracer_status")
@@ -93,7 +93,7 @@ def auditor_leniency(audits: Audits) -> DataFrame:
     """
     place = ["site_id", "question_id"]
     cells = materialize(
-        with_header(audits.checks, audits.site_headers, "site_id", auditor().alias("auditor"))
+        with_header(audits.checks, audits.site_headers("updated_by_email").withColumn("auditor", auditor()))
         .where("auditor IS NOT NULL")
         .groupBy(*place, "auditor")
         .agg(F.count("*").alias("checks"), F.count_if("failed").alias("findings"))
@@ -121,7 +121,8 @@ def auditor_rounds(audits: Audits, max_pause: timedelta = HOUR) -> DataFrame:
     walker = ["auditor", "site_id"]
     span = [F.min("round_start").alias("round_start"), F.max("round_end").alias("round_end")]
     uses = (
-        audits.site_headers.withColumn("auditor", auditor())
+        audits.site_headers("tracer_id", "observation_date", "updated_by_email")
+        .withColumn("auditor", auditor())
         .where(F.col("auditor").isNotNull())
         .groupBy(*walker, time_slot("observation_date", max_pause).alias("slot"), "tracer_id")
         .agg(
@@ -186,12 +187,8 @@ def review_sample(audits: Audits, per_site: int = 5, seed: str = "review-1:") ->
     The draw takes the lowest SHA-256 digests of the seed followed by the observation's id, so
     anyone can repeat it without Spark.
     """
-    tickets = audits.site_headers.select(
-        "site_id",
-        "observation_id",
-        "observation_date",
-        F.sha2(F.concat(F.lit(seed), F.col("observation_id").cast("string")), 256).alias("ticket"),
-    )
+    ticket = F.sha2(F.concat(F.lit(seed), F.col("observation_id").cast("string")), 256)
+    tickets = audits.site_headers("observation_date").withColumn("ticket", ticket)
     populations = tickets.groupBy("site_id").agg(F.count("*").alias("population"))
     return (
         first_per_group(tickets, ["site_id"], ["ticket"], per_site, "draw")

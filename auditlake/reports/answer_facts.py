@@ -35,12 +35,13 @@ def answer_facts(audits: Audits) -> DataFrame:
     A lookup without a match leaves nulls. The lookups are made per observation, so the answers,
     which are ten times as many, go through a single join.
     """
+    headers = audits.current_headers("observation_date", "site_id", "tracer_id", "department")
     tracers = audits.current_tracers.select("site_id", "tracer_id", "category_name", "program_id")
     programs = audits.current_programs.select("program_id", "program_name")
     sites = audits.current_sites.select("site_id", "hco_id", "state")
 
     checklists = split_join(tracers, programs, "program_id", "left")
-    observations = split_join(audits.current_headers, checklists, ["site_id", "tracer_id"], "left")
+    observations = split_join(headers, checklists, ["site_id", "tracer_id"], "left")
     observations = split_join(observations, sites, "site_id", "left")
     return split_join(audits.scored_answers, observations, "observation_id").select(ANSWER_FACTS.columns)
 

@@ -6,6 +6,7 @@ are summed to the coarsest level a report allows before each join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,11 +33,12 @@ def summed(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def site_totals(audits: Audits, *by: Column | str) -> DataFrame:
-    """Scored ``observations``, ``met`` and ``checked`` per site and further header columns."""
+def site_totals(audits: Audits, *columns: str, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Scored ``observations``, ``met`` and ``checked`` per site and header ``columns``, or expressions ``by`` them."""
     return (
-        audits.site_headers.join(audits.observation_totals, "observation_id")
-        .groupBy("site_id", *by)
+        audits.site_headers(*columns)
+        .join(audits.observation_totals, "observation_id")
+        .groupBy("site_id", *(by or columns))
         .agg(F.count("*").alias("observations"), *summed("met", "checked"))
     )
 
@@ -55,7 +57,8 @@ def observation_scores(audits: Audits) -> DataFrame:
     """Every observation's score. One without scored answers has zeros and no compliance."""
     totals = ["scored_answers", "findings", "met", "checked"]
     return (
-        audits.current_headers.join(audits.observation_totals, "observation_id", "left")
+        audits.current_headers("site_id", "tracer_id", "observation_date")
+        .join(audits.observation_totals, "observation_id", "left")
         .fillna(0, totals)
         .select("observation_id", "site_id", "tracer_id", "observation_date", *totals, compliance())
     )
@@ -67,7 +70,8 @@ def program_monthly_compliance(audits: Audits) -> DataFrame:
     An observation counts once for each program to which its checklist was ever assigned.
     """
     assignments = audits.tracers.select("site_id", "tracer_id", "program_id").distinct()
-    used = site_totals(audits, "tracer_id", utc_month("observation_date").alias("month"))
+    month = utc_month("observation_date").alias("month")
+    used = site_totals(audits, "tracer_id", "observation_date", by=["tracer_id", month])
     months = Window.partitionBy("program_id").orderBy("month")
     follows_on = F.lag("month").over(months) == F.add_months("month", -1)
     return (
@@ -85,7 +89,7 @@ def department_rollup(audits: Audits) -> DataFrame:
     keys = ["site_id", *DEPARTMENT_LEVELS]
     depth = len(DEPARTMENT_LEVELS) - F.bit_count(F.grouping_id())
     return (
-        site_totals(audits, *path)
+        site_totals(audits, *DEPARTMENT_LEVELS, by=path)
         .groupingSets([keys[:length] for length in range(1, len(keys) + 1)], *keys)
         .agg(depth.alias("depth"), *summed("observations", "met", "checked"))
         .fillna("", list(DEPARTMENT_LEVELS))
@@ -115,7 +119,7 @@ def weakest_questions(audits: Audits, count: int = 5, min_answers: int = 5) -> D
     Ties go to the question with more evidence, then to the lower id.
     """
     questions = (
-        with_header(audits.scored_answers, audits.site_headers, "site_id")
+        with_header(audits.scored_answers, audits.site_headers())
         .groupBy("site_id", "question_id")
         .agg(*answer_totals())
         .where((F.col("scored_answers") >= min_answers) & (F.col("met") < F.col("checked")))
@@ -166,7 +170,7 @@ def compliance_drop_alerts(
     )
     shortfall = met_before * checked - met * checked_before
     return (
-        site_totals(audits, utc_week("observation_date").alias("week_start"))
+        site_totals(audits, "observation_date", by=[utc_week("observation_date").alias("week_start")])
         .withColumns({f"baseline_{name}": F.sum(name).over(baseline) for name in ("met", "checked")})
         .where((checked >= min_checked) & (checked_before >= min_checked))
         .where(shortfall * drop.denominator >= checked * checked_before * drop.numerator)

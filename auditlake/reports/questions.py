@@ -15,12 +15,13 @@ from auditlake.operators.ordered import first_per_group
 from auditlake.operators.runs import failure_runs
 from auditlake.scratch import materialize
 
+_QUESTIONS_PER_BLOCK = 256
 _PAIR = ["question_a", "question_b"]
 
 
 def finding_episodes(audits: Audits) -> DataFrame:
     """Each stretch in which a question kept failing at a site, and when it next passed."""
-    checks = with_header(audits.checks, audits.site_headers, "site_id", "observation_date")
+    checks = with_header(audits.checks, audits.site_headers("observation_date"))
     keys = ["site_id", "question_id"]
     return failure_runs(checks, keys, "observation_date", "observation_id", F.col("failed")).select(
         *keys,
@@ -101,7 +102,21 @@ def _may_fail_together(checks: DataFrame, times: int) -> DataFrame:
     """
     failures = checks.where("failed")
     aside = first_per_group(failures, ["question_id"], [F.desc("width"), "observation_id"], times - 1, "nth")
-    return _paired(split_join(failures, aside, ["observation_id", "question_id"], "anti")).select(_PAIR)
+    return _paired_in_blocks(split_join(failures, aside, ["observation_id", "question_id"], "anti"))
+
+
+def _paired_in_blocks(checks: DataFrame) -> DataFrame:
+    """The pairs of questions within each observation, those of a very wide one shared out over many tasks.
+
+    The number of tasks is fixed, because adaptive execution sees only the small input and would use one.
+    """
+    blocks, keys = f"int(ceil(width / {_QUESTIONS_PER_BLOCK}))", ["observation_id", "block"]
+    tasks = int(checks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, second = (
+        checks.selectExpr("observation_id", f"{block} AS block", f"question_id AS {name}").repartition(tasks, *keys)
+        for name, block in zip(_PAIR, (f"pmod(hash(question_id), {blocks})", f"explode(sequence(0, {blocks} - 1))"))
+    )
+    return first.join(second.hint("merge"), keys).where("question_a < question_b").select(_PAIR)
 
 
 def _looked_up(pairs: DataFrame, checks: DataFrame) -> DataFrame:

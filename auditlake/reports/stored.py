@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from auditlake.audits import Audits
-from auditlake.loads.merge import CURRENT_HEADERS
+from auditlake.loads.merge import merged_headers
 from auditlake.schemas import HEADERS
 from auditlake.warehouse.catalog import Warehouse
 
@@ -15,9 +15,8 @@ from auditlake.warehouse.catalog import Warehouse
 class StoredAudits(Audits):
     """The records of a warehouse's own environment.
 
-    Picking the current headers is the costliest step of most reports, since a tie can hinge on any
-    column. If a merge or a stream keeps the table of current headers up to date, pass ``merged``
-    and reports read just the columns they need from there.
+    Picking the current headers takes a shuffle in most reports. If the table of current headers is
+    kept up to date, pass ``merged`` and they are read from there. One that is behind is refused.
     """
 
     def __init__(self, warehouse: Warehouse, merged: bool = False) -> None:
@@ -29,8 +28,7 @@ class StoredAudits(Audits):
         """Opens no day before ``start``."""
         return self.in_environment(self._warehouse.table(HEADERS).between(start).select(HEADERS.columns))
 
-    @property
-    def current_headers(self) -> DataFrame:
+    def current_headers(self, *columns: str) -> DataFrame:
         if self._merged:
-            return self.in_environment(self._warehouse.read(CURRENT_HEADERS))
-        return super().current_headers
+            return self.in_environment(merged_headers(self._warehouse)).select("observation_id", *columns)
+        return super().current_headers(*columns)

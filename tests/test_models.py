@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake import Audits, DataFolder
-from auditlake.models import finding_risk, site_clusters
+from auditlake.models import finding_risk
 from auditlake.models import plans as models
 from auditlake.models.accreditation_risk import accreditation_risk
+from auditlake.models.logistic import Logistic
 from auditlake.models.themes import finding_themes
 from auditlake.models.volume_forecast import observation_volume_forecast, project_totals
 from auditlake.plans.statements import statement
-from auditlake.schemas import DETAILS, HEADERS, SITES
+from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SITES, TRACERS
 from tests.awkward import awkward_tables
-from tests.support import at, audits_of, bag, duckdb_over, header, values
+from tests.support import add_file, at, audits_of, bag, duckdb_over, header, values
 
 
 def pandas_of(rows, *order: str) -> pd.DataFrame:
@@ -73,6 +74,18 @@ def test_a_saved_finding_model_scores_cases_without_an_outcome(spark, awkward_di
     assert scored.where("risk > 0 AND risk < 1").count() == cases.count()
 
 
+def test_the_finding_weights_are_fitted_on_every_case_without_its_own_outcome(spark, tmp_path, monkeypatch):
+    def fit(examples, features, label):
+        fitted.extend(examples.select("by_site").collect())
+        return Logistic(0.0, dict.fromkeys(features, 0.0))
+
+    fitted = []
+    monkeypatch.setattr(finding_risk, "fit_logistic", fit)
+    ids = [f"id AS {name}_id" for name in ("observation", "question", "site", "tracer")]
+    finding_risk.train(spark.range(50).selectExpr(*ids, "'' AS department", "id < 9 AS failed"), str(tmp_path / "model"))
+    assert [row.by_site for row in fitted] == pytest.approx([0] * 50)
+
+
 def test_accreditation_risk_separates_the_labelled_sites(spark, large_dir):
     result = pandas_of(models.accreditation_risk_model(spark, large_dir), "site_id")
     labelled = result.dropna(subset="at_risk")
@@ -116,12 +129,24 @@ def test_clusters_explain_a_good_part_of_the_spread(spark, large_dir):
     assert (result.distance**2).sum() <= 0.85 * to_overall.sum()
 
 
-@pytest.mark.parametrize("dimensions", [128, 2], ids=["own dimensions", "shared dimensions"])
-def test_cluster_distances_are_exact_on_few_sites(spark, awkward_dir, monkeypatch, dimensions):
-    monkeypatch.setattr(site_clusters, "_MAX_DIMENSIONS", dimensions)
+def test_cluster_distances_are_exact_on_few_sites(spark, awkward_dir):
     cluster_distances(spark, awkward_dir)
 
 
+def test_sites_that_are_weak_in_the_same_of_hundreds_of_categories_share_a_cluster(spark, tmp_path):
+    cells = [{"site_id": site, "tracer_id": category} for site in range(40) for category in range(300)]
+    weak = [cell["site_id"] % 4 == cell["tracer_id"] % 4 for cell in cells]
+    scores = np.random.default_rng(1).integers(7, 11, len(cells)) - 5 * np.array(weak)
+    answers = [{"observation_id": n, "question_id": 1, "numerator": s, "denominator": 10} for n, s in enumerate(scores)]
+    tracers = [cell | {"category_name": str(cell["tracer_id"])} for cell in cells]
+    headers = [header(n, **cell) for n, cell in enumerate(cells)]
+    for spec, rows in {TRACERS: tracers, HEADERS: headers, DETAILS: answers, PROGRAMS: [], SITES: []}.items():
+        add_file(tmp_path, spec, rows)
+    result, to_means, _ = cluster_distances(spark, str(tmp_path))
+    assert (to_means.argmin(1) == result.cluster).all()
+    assert len(set(zip(result.site_id % 4, result.cluster))) == result.cluster.nunique() == 4
+
+
 def test_the_forecast_follows_daily_totals_and_beats_a_constant(spark, large_dir):
     result = pandas_of(models.observation_volume_forecast(spark, large_dir), "site_id")
     daily = result.groupby("forecast_day")[["actual", "forecast"]].sum()
@@ -140,6 +165,13 @@ def test_later_observations_do_not_affect_the_forecast(spark):
     assert values(busy.where("actual > 0"), "forecast_day", "actual") == bag((date(2024, 1, 8), 3))
 
 
+def test_a_site_with_only_old_history_gets_a_share_by_its_age(spark):
+    past = [header(1, site_id=1, observation_date="2023-01-12"), header(2, site_id=2, observation_date="2024-01-07")]
+    forecast = observation_volume_forecast(audits_of(spark, {HEADERS: past}), date(2024, 1, 8), half_life_days=90)
+    old, recent = pandas_of(forecast, "site_id").groupby("site_id").forecast.sum()
+    assert old > 0 and old / recent == pytest.approx(0.5**4)
+
+
 def test_totals_are_continued_by_trend_and_weekday_ignoring_the_time_before_recording():
     week = np.array([3, 3, 3, 3, 2, 1, 0])
     totals = np.concatenate([np.eye(7)[0], np.zeros(7), *[week * level for level in range(10, 16)]])
@@ -160,3 +192,15 @@ def test_themes_are_the_phrases_that_set_findings_apart(spark):
     assert values(finding_themes(audits), "month", "theme", "findings") == bag(
         (date(2024, 1, 1), "seal broken", 6), (date(2024, 1, 1), "(other)", 2)
     )
+
+
+def test_a_theme_is_found_within_sentences_that_all_differ(spark):
+    # The comments are made up for the test.
+    things = "cart door tray box bag kit lid jar bin rack".split()
+    comments = [(met, f"the seal was {state} on the {thing}") for met, state in enumerate(["broken", "fine"]) for thing in things]
+    answers = [
+        {"observation_id": n, "question_id": 1, "numerator": met, "denominator": 1, "additional_information": text}
+        for n, (met, text) in enumerate(comments)
+    ]
+    audits = audits_of(spark, {DETAILS: answers, HEADERS: [header(n, site_id=1) for n in range(20)]})
+    assert values(finding_themes(audits), "theme", "findings") == bag(("the seal was broken on the", 10))

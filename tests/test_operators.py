@@ -25,11 +25,11 @@ from auditlake.operators.ordered import (
     with_value_as_of,
 )
 from auditlake.operators.runs import failure_runs
-from auditlake.operators.versions import latest
+from auditlake.operators.versions import latest, latest_columns
 from auditlake.plans.statements import statement
 from auditlake.reports.questions import question_cofailure
-from auditlake.schemas import DETAILS
-from tests.support import assert_same_as_sql, at, audits_of, bag, configured, duckdb_over, physical_plan, values
+from auditlake.schemas import DETAILS, HEADERS
+from tests.support import assert_same_as_sql, at, audits_of, bag, bytes_shuffled, configured, duckdb_over, frame, header, physical_plan, values
 
 # Makes a few hundred kilobytes look like a large table.
 AS_IF_LARGE = {
@@ -144,3 +144,30 @@ def test_an_observation_in_which_everything_fails_is_counted_but_not_paired_out(
     failed = [(0, question) for question in range(300_000)] + [(n, q) for n in (1, 2) for q in (7, 8)]
     answers = [{"observation_id": n, "question_id": q, "numerator": 0, "denominator": 1} for n, q in failed]
     assert values(question_cofailure(audits_of(spark, {DETAILS: answers}))) == bag((7, 8, 3, 3, 3, 3, 1.0))
+
+
+def test_a_narrow_pick_of_headers_breaks_ties_by_columns_that_it_does_not_return(spark):
+    rows = [
+        header(1, site_id=9, observation_note="a"),
+        header(1, site_id=3, observation_note="b"),
+        header(2, site_id=9),
+        header(2, site_id=None, observation_note=""),
+        header(3, site_id=9, observation_note="z", last_updated="2020-01-01"),
+        *[header(3, site_id=4, observation_note=note) for note in "xyy"],
+    ]
+    picked = latest_columns(frame(spark, HEADERS, rows), "observation_id", ["site_id"])
+    assert values(picked) == bag((1, 3), (2, None), (3, 4))
+
+
+def test_a_narrow_pick_of_headers_leaves_long_notes_out_of_the_shuffle(spark):
+    note = "array_join(transform(sequence(1, 30), n -> md5(string(id * 100 + n))), '')"
+    headers = spark.range(0, 10_000, 1, 4).selectExpr(
+        "id % 5000 AS observation_id",
+        f"{note} AS observation_note",
+        "timestamp_seconds(0) AS last_updated",
+        "IF(id < 50, 1, 2) AS site_id",
+    )
+    whole = latest(headers, "observation_id").select("observation_id", "site_id")
+    narrow = latest_columns(headers, "observation_id", ["site_id"])
+    assert values(narrow) == values(whole)
+    assert bytes_shuffled(narrow) < bytes_shuffled(whole) / 10
