@@ -77,7 +77,9 @@ def test_a_command_loads_what_it_can_and_fails_if_anything_was_refused(command,
             add_file(data, LOAD_REQUESTS, [{"request_id": n, "feed": "window", "body": body}])
             answer = {"http_status": status, "body": {HEADERS.name: [header(observation_date="2024-01-29T00:00:00")]}}
             add_file(data, WINDOW_RESPONSES, [{"request_id": n, "response_id": n} | answer])
-        command(job, "window", "--data", data, *(["--replay", data, "--to", data / "answers"] if job == "serve" else []))
+        command(
+            job, "window", "--data", data, *(["--replay", data, "--to", data / "answers"] if job == "serve" else [])
+        )
 
     run(200)
     with pytest.raises(SystemExit, match="1"):

@@ -142,10 +142,11 @@ def test_a_large_body_is_read_whole(spark):
 
 def test_bodies_beyond_the_limits_of_one_variant_are_read_whole(spark):
     long_comment = """'{"observation_details": [{"additional_information": "' || repeat('x', id) || '"}]}'"""
-    many_records = """'{"observation_details": [' || repeat('{"question_response": "' || repeat('y', 7000) || '"},', id)"""
+    record = """'{"question_response": "' || repeat('y', 7000) || '"},'"""
+    many_records = f"""'{{"observation_details": [' || repeat({record}, id) || '{{}}]}}'"""
     for body, size, expected in [
         (long_comment, 21_000_000, (1, 21_000_000, None)),
-        (f"{many_records} || '{{}}]}}'", 20_000, (20_001, None, 140_000_000)),
+        (many_records, 20_000, (20_001, None, 140_000_000)),
     ]:
         responses = judge(spark.range(size, size + 1, 1, 1).selectExpr("200 AS http_status", f"{body} AS body"), WINDOW)
         sizes = ["count(*)", "sum(length(additional_information))", "sum(length(question_response))"]
@@ -156,7 +157,9 @@ def test_bodies_beyond_the_limits_of_one_variant_are_read_whole(spark):
 def test_record_by_record_a_body_is_judged_as_it_is_at_once(spark, awkward_dir, monkeypatch, feed):
     def outcomes():
         responses = DataFolder(spark, awkward_dir).read(feed.responses)
-        verdicts = judge(responses, feed).drop("body").selectExpr("IF(fault IS NULL, to_json(struct(*)), response_id || fault)")
+        verdicts = judge(responses, feed).drop("body").selectExpr(
+            "IF(fault IS NULL, to_json(struct(*)), response_id || fault)"
+        )
         return values(verdicts), values(bad_records(responses, feed).selectExpr("to_json(struct(*))"))
 
     at_once = outcomes()

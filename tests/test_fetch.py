@@ -104,7 +104,9 @@ def test_every_request_is_told_how_its_fetch_and_load_went(spark, warehouse, ser
 
 def test_an_unanswered_call_is_audited_and_holds_back_only_its_own_request(spark, warehouse, tmp_path):
     window = AUTH | {"from_date": "2024-01-01", "thru_date": "2024-01-02"}
-    asked = [{"request_id": n, "feed": "window", "body": window | {"site_ids": s}} for n, s in enumerate(["1", "1,2", "x"])]
+    asked = [
+        {"request_id": n, "feed": "window", "body": window | {"site_ids": s}} for n, s in enumerate(["1", "1,2", "x"])
+    ]
     saved = [{"response_id": 10 + n, "request_id": n, "body": {DETAILS.name: [{"question_id": n}]}} for n in (0, 1)]
     replayed, path = RecordedService(frame(spark, WINDOW.responses, saved)), str(tmp_path / "answers")
 
@@ -125,7 +127,9 @@ def test_a_snapshot_that_runs_past_midnight_is_all_or_nothing(spark, warehouse,
         {"response_id": n, "fetched_at": time, "http_status": code, "body": {SUMMARY.name: [{"site_id": n}]}}
         for n, time, code in [(1, "2024-01-02 23:59", 200), (2, "2024-01-03 00:01", status)]
     ]
-    asked = [{"request_id": day, "feed": "summary", "body": AUTH, "received_at": f"2024-01-0{day}"} for day in (1, 2, 3)]
+    asked = [
+        {"request_id": day, "feed": "summary", "body": AUTH, "received_at": f"2024-01-0{day}"} for day in (1, 2, 3)
+    ]
     replayed = RecordedService(frame(spark, SNAPSHOT.responses, saved))
     served = serve_summary_requests(frame(spark, LOAD_REQUESTS, asked), replayed, str(tmp_path / "answers"), warehouse)
     assert values(served, "request_id", "snapshot_id", "status_code", "table_rows") == bag(

@@ -151,7 +151,9 @@ def test_days_that_share_a_pass_are_committed_one_by_one(spark, warehouse):
 @pytest.mark.parametrize("stop_before", [DETAILS, None], ids=["half loaded", "finished"])
 def test_a_later_response_of_a_day_that_was_begun_is_loaded_once(spark, traced_warehouse, stop_before):
     rows = [window(hour, [header()], [{}], fetched_at=f"2024-01-01 {hour:02}:00") for hour in (8, 20)]
-    backfill(frame(spark, WINDOW.responses, rows[:1]), traced_warehouse, should_stop=lambda _, spec: spec == stop_before)
+    backfill(
+        frame(spark, WINDOW.responses, rows[:1]), traced_warehouse, should_stop=lambda _, spec: spec == stop_before
+    )
     for _ in range(2):
         assert backfill(frame(spark, WINDOW.responses, rows), traced_warehouse)
     stored = values(stored_totals(traced_warehouse, "response_id"), "response_id", "header_rows", "detail_rows")

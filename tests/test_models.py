@@ -82,7 +82,8 @@ def test_the_finding_weights_are_fitted_on_every_case_without_its_own_outcome(sp
     fitted = []
     monkeypatch.setattr(finding_risk, "fit_logistic", fit)
     ids = [f"id AS {name}_id" for name in ("observation", "question", "site", "tracer")]
-    finding_risk.train(spark.range(50).selectExpr(*ids, "'' AS department", "id < 9 AS failed"), str(tmp_path / "model"))
+    cases = spark.range(50).selectExpr(*ids, "'' AS department", "id < 9 AS failed")
+    finding_risk.train(cases, str(tmp_path / "model"))
     assert [row.by_site for row in fitted] == pytest.approx([0] * 50)
 
 
@@ -197,7 +198,7 @@ def test_themes_are_the_phrases_that_set_findings_apart(spark):
 def test_a_theme_is_found_within_sentences_that_all_differ(spark):
     # The comments are made up for the test.
     things = "cart door tray box bag kit lid jar bin rack".split()
-    comments = [(met, f"the seal was {state} on the {thing}") for met, state in enumerate(["broken", "fine"]) for thing in things]
+    comments = [(met, f"the seal was {['broken', 'fine'][met]} on the {thing}") for met in (0, 1) for thing in things]
     answers = [
         {"observation_id": n, "question_id": 1, "numerator": met, "denominator": 1, "additional_information": text}
         for n, (met, text) in enumerate(comments)

@@ -29,7 +29,19 @@ from auditlake.operators.versions import latest, latest_columns
 from auditlake.plans.statements import statement
 from auditlake.reports.questions import question_cofailure
 from auditlake.schemas import DETAILS, HEADERS
-from tests.support import assert_same_as_sql, at, audits_of, bag, bytes_shuffled, configured, duckdb_over, frame, header, physical_plan, values
+from tests.support import (
+    assert_same_as_sql,
+    at,
+    audits_of,
+    bag,
+    bytes_shuffled,
+    configured,
+    duckdb_over,
+    frame,
+    header,
+    physical_plan,
+    values,
+)
 
 # Makes a few hundred kilobytes look like a large table.
 AS_IF_LARGE = {

@@ -220,7 +220,9 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, warehouse,
     warehouse.table(HEADERS).append(headers_on(spark, {1: "2020-01-01", 2: "2024-01-29"}))
     (old_file,) = files_by_partition(warehouse.table(HEADERS))["2020-01-01"]
     later = in_another_process(warehouse)
-    assert values(upkeep.apply_retention(later, 7, CLOCK, free_storage=True)) == bag((HEADERS.name, "production", 2, 1, 2))
+    assert values(upkeep.apply_retention(later, 7, CLOCK, free_storage=True)) == bag(
+        (HEADERS.name, "production", 2, 1, 2)
+    )
     assert ids(later.table(HEADERS)) == bag(2)
     assert old_file.exists()
     assert list(map(local_path, later.retired_folders())) == [old_file.parent]

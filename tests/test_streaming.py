@@ -159,7 +159,7 @@ def test_a_day_is_published_once_and_then_forgotten(warehouse, tmp_path, monkeyp
     assert values(warehouse.read(closed_days.OPEN_OBSERVATIONS), "observation_id") == bag(4, 9)
 
 
-def test_a_backlog_closes_the_same_days_in_any_order_of_files_and_size_of_batches(spark, warehouse, sample_dir, tmp_path):
+def test_a_backlog_closes_the_same_days_in_any_order_and_batch_size(spark, warehouse, sample_dir, tmp_path):
     headers = pq.read_table(f"{sample_dir}/{HEADERS.name}.parquet").sort_by([("last_updated", "descending")])
     for part in headers.to_batches(len(headers) // 3 + 1):
         add_file(tmp_path, HEADERS, pa.Table.from_batches([part]))

@@ -144,8 +144,8 @@ def test_an_episode_lasts_until_a_check_passes(run):
 
 def test_open_episodes_count_in_the_resolution_curve_for_as_long_as_they_have_lasted(run):
     audits = [audit(1, "2024-01-01", FAIL, FAIL), audit(2, "2024-01-02", PASS), audit(3, "2024-01-15", PASS, PASS)]
-    still_open = audit(4, "2024-01-20", FAIL)
-    assert run(reports.finding_resolution_curve, table(SITES, "organization_type", ["Lab"]), *audits, still_open) == bag(
+    still_open, sites = audit(4, "2024-01-20", FAIL), table(SITES, "organization_type", ["Lab"])
+    assert run(reports.finding_resolution_curve, sites, *audits, still_open) == bag(
         ("Lab", 1, 3, 1, 0.6667), ("Lab", 2, 2, 0, 0.6667), ("Lab", 3, 1, 1, 0.0)
     )
 
@@ -166,7 +166,9 @@ def test_site_activity_counts_from_exactly_seven_days_ago(run):
     sites = table(SITES, "accreditation_status", ["Accredited"], ["Denied"])
     licences = table(SUMMARY, "site_id program_id has_active_license", (1, 1, True), (1, 2, True), (1, 3, None))
     tracers = table(TRACERS, "tracer_id tracer_status", (1, "Published"), (2, "Published"), (3, "Draft"))
-    uses = [audit(1, "2024-01-23 12:00"), audit(2, "2024-01-23 11:59", tracer_id=2), audit(3, "2024-01-29", tracer_id=3)]
+    uses = [
+        audit(1, "2024-01-23 12:00"), audit(2, "2024-01-23 11:59", tracer_id=2), audit(3, "2024-01-29", tracer_id=3)
+    ]
     assert run(reports.accredited_site_activity, sites, licences, tracers, *uses) == bag(
         (1, 1, 2, 1, 1, "2024-01-23 12:00"), (1, 2, 0, 0, 0, None)
     )
@@ -217,19 +219,32 @@ def test_the_sample_is_the_five_lowest_tickets(run):
 
 def test_snapshots_are_compared_across_a_spoiled_one(run):
     def enrolled(*licences):
-        return {SUMMARY.name: [{"site_id": site, "program_id": 1, "has_active_license": held} for site, held in licences]}
+        return {
+            SUMMARY.name: [{"site_id": site, "program_id": 1, "has_active_license": held} for site, held in licences]
+        }
 
-    snapshots = [enrolled((1, True), (2, True), (3, True)), "<html>", enrolled((1, None), ("2", True), (2, False), (4, True))]
+    snapshots = [
+        enrolled((1, True), (2, True), (3, True)), "<html>", enrolled((1, None), ("2", True), (2, False), (4, True))
+    ]
     responses = table(SUMMARY_RESPONSES, "response_id snapshot_id body", *[(n, n, s) for n, s in enumerate(snapshots)])
     assert run(reports.snapshot_changes, responses) == bag(
-        (2, 0, 1, 1, "license_lost", True, False), (2, 0, 3, 1, "removed", True, None), (2, 0, 4, 1, "added", None, True)
+        (2, 0, 1, 1, "license_lost", True, False),
+        (2, 0, 3, 1, "removed", True, None),
+        (2, 0, 4, 1, "added", None, True),
     )
 
 
 def test_a_period_of_accreditation_ends_where_the_next_begins(run):
-    stored = table(SITES, "accreditation_status last_updated", ("A", "2024-01-02"), (None, "2024-01-02"), ("A", "2024-01-03"))
-    fetched = table(MASTER_RESPONSES, "fetched_at body", ("2024-01-04", {SITES.name: [{"hco_id": 1, "site_id": 1, "site_name": "x"}]}))
-    assert run(reports.accreditation_history, stored, fetched, *[audit(n, f"2024-01-0{n}") for n in range(1, 5)]) == bag(
+    stored = table(
+        SITES, "accreditation_status last_updated", ("A", "2024-01-02"), (None, "2024-01-02"), ("A", "2024-01-03")
+    )
+    fetched = table(
+        MASTER_RESPONSES,
+        "fetched_at body",
+        ("2024-01-04", {SITES.name: [{"hco_id": 1, "site_id": 1, "site_name": "x"}]}),
+    )
+    audits = [audit(n, f"2024-01-0{n}") for n in range(1, 5)]
+    assert run(reports.accreditation_history, stored, fetched, *audits) == bag(
         (1, "A", "2024-01-02", "2024-01-04", 2), (1, None, "2024-01-04", None, 1)
     )
 
@@ -281,8 +296,14 @@ def test_adjacent_windows_leave_no_gap_and_unreadable_ones_cover_nothing(run):
 
 def test_a_fetched_header_is_new_revised_or_repeated(run):
     records = [header(1), header(1, last_updated="2024-01-11T00:00:00"), header(2), header(2)]
-    responses = table(WINDOW_RESPONSES, "response_id fetched_at body", *[(n, f"2024-01-2{n}", {HEADERS.name: records}) for n in (1, 2)])
-    assert run(quality.fetch_yield_daily, responses, audit(1)) == bag(("2024-01-21", 4, 1, 1, 2), ("2024-01-22", 4, 0, 0, 4))
+    responses = table(
+        WINDOW_RESPONSES,
+        "response_id fetched_at body",
+        *[(n, f"2024-01-2{n}", {HEADERS.name: records}) for n in (1, 2)],
+    )
+    assert run(quality.fetch_yield_daily, responses, audit(1)) == bag(
+        ("2024-01-21", 4, 1, 1, 2), ("2024-01-22", 4, 0, 0, 4)
+    )
 
 
 def test_drift_counts_each_field_by_its_spelling_and_type(run):
@@ -308,19 +329,26 @@ def test_loaded_observations_are_counted_within_the_reported_period(run):
     summary = table(SUMMARY, "site_id program_id observations_found updated_from updated_thru", *reported)
     entered = [audit(n, last_updated=f"2024-01-0{n}") for n in (1, 2, 2, 3, 4)]
     assert run(quality.summary_reconciliation, summary, table(TRACERS, "program_id", [1], [2], [3]), *entered) == bag(
-        (1, 1, 2, 2, 0, "match"), (1, 2, 1, 4, 3, "extra"), (1, 3, None, 4, None, "unreported"), (1, 4, 5, 0, -5, "missing")
+        (1, 1, 2, 2, 0, "match"),
+        (1, 2, 1, 4, 3, "extra"),
+        (1, 3, None, 4, None, "unreported"),
+        (1, 4, 5, 0, -5, "missing"),
     )
 
 
 def test_other_environments_are_held_against_production_apart_from_times(run):
     programs = [(1, "a"), (2, "b"), (1, "a", "testing", "2020-01-01"), (2, "B", "testing"), (3, "c", "testing")]
-    assert run(quality.environment_drift, table(PROGRAMS, "program_id program_name environment last_updated", *programs)) == bag(
-        (PROGRAMS.name, "testing", None, 2, "differs", "program_name"), (PROGRAMS.name, "testing", None, 3, "missing", None)
+    stored = table(PROGRAMS, "program_id program_name environment last_updated", *programs)
+    assert run(quality.environment_drift, stored) == bag(
+        (PROGRAMS.name, "testing", None, 2, "differs", "program_name"),
+        (PROGRAMS.name, "testing", None, 3, "missing", None),
     )
 
 
 def test_a_profile_tells_null_from_blank(run):
-    profile = run(quality.column_profile, table(PROGRAMS, "program_description", [None], [""], [" "], ["é😀\t"], ["é😀\t"]))
+    profile = run(
+        quality.column_profile, table(PROGRAMS, "program_description", [None], [""], [" "], ["é😀\t"], ["é😀\t"])
+    )
     assert profile >= bag(
         (PROGRAMS.name, "program_description", 5, 1, 3, 2, 2, 3),
         (PROGRAMS.name, "program_id", 5, 0, 1, 5, None, None),
@@ -330,7 +358,9 @@ def test_a_profile_tells_null_from_blank(run):
 
 def test_answers_break_rules_by_their_numbers_or_by_disagreeing(run):
     rows = [(None, 1, 9, 1), (1, 1, 1, None), (1, 2, 0, 0), (1, 3, 2, 1), (1, 3, 1, 1), (1, 4, 2, 1, True)]
-    answers = table(DETAILS, "observation_id question_id numerator denominator is_not_applicable", *rows, *[(1, 5, 1, 1)] * 2)
+    answers = table(
+        DETAILS, "observation_id question_id numerator denominator is_not_applicable", *rows, *[(1, 5, 1, 1)] * 2
+    )
     assert run(quality.answer_rule_violations, answers) == bag(
         (None, 1, "missing_id", 1),
         (1, 1, "half_score", 1),
