@@ -8,6 +8,7 @@ so all of it is packed as one problem, and the pieces then find their places in
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -127,25 +128,28 @@ def fullest_combination(available: Mapping[int, int], capacity: int) -> Counter[
     Bit ``s`` of ``sums`` says that some pieces add up to ``s``. Of equally full combinations, the one
     with the longest pieces wins, which saves the short ones for gaps that nothing else can fill.
     """
-    feasible, sums, steps = (2 << capacity) - 1, 1, []
+    lengths, feasible, sums = list(available), (2 << capacity) - 1, 1
+    sums_of_shortest = [sums]
     for length, count in available.items():
-        steps.append((length, count, sums))
+        if sums >> length == feasible >> length:
+            # Every sum from this length on is reached already, so longer pieces add none.
+            break
         bundle = 1
-        while count and bundle * length <= capacity and sums != feasible:
-            bundle = bundle if bundle < count else count
-            sums |= sums << bundle * length & feasible
-            count -= bundle
-            bundle *= 2
-
-    taken, gap = Counter(), sums.bit_length() - 1
-    for length, count, sums_of_shorter in reversed(steps):
-        if length <= gap:
-            number = min(count, gap // length)
-            while not sums_of_shorter >> (gap - number * length) & 1:
-                number -= 1
-            if number:
-                taken[length] = number
-                gap -= number * length
+        while count and bundle * length <= capacity:
+            bundle = min(bundle, count)
+            sums |= (sums << bundle * length) & feasible
+            count, bundle = count - bundle, 2 * bundle
+        sums_of_shortest.append(sums)
+
+    taken, gap, place = Counter(), sums.bit_length() - 1, len(lengths)
+    while gap:
+        place = bisect_right(lengths, gap, hi=place) - 1
+        length, shorter = lengths[place], sums_of_shortest[place] if place < len(sums_of_shortest) else sums
+        number = min(available[length], gap // length)
+        while not shorter >> (gap - number * length) & 1:
+            number -= 1
+        if number:
+            taken[length], gap = number, gap - number * length
     return taken
 
 
