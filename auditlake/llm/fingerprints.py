@@ -192,6 +192,7 @@ def _compared_wider(old_digests: str, new_digests: str, width: int) -> str:
         _compared("old_cells", _entries(new_digests, -1, "wider"), "wider"),
     )
     return (
-        f"aggregate(array({', '.join(widths)}), cast(NULL AS {_CHANGE}), (change, wider) -> coalesce(change, {attempt}),"
+        f"aggregate(array({', '.join(widths)}), cast(NULL AS {_CHANGE}),"
+        f" (change, wider) -> coalesce(change, {attempt}),"
         " change -> coalesce(change, raise_error('no table is wide enough for the difference of two texts')))"
     )

@@ -121,7 +121,8 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
     )
 
     def evidence_without(fold: int) -> Column:
-        clean, toxic = (f"({' + '.join(counters[2 * f + label] for f in range(folds) if f != fold)})" for label in (0, 1))
+        counted = counters[: 2 * fold] + counters[2 * fold + 2 :]
+        clean, toxic = (f"({' + '.join(counted[label::2])})" for label in (0, 1))
         seen = f"({clean} + {toxic})"
         for_toxic = f"{toxic} * ln({toxic} / {seen} / {toxic_share}D)"
         for_clean = f"{clean} * ln(greatest({clean}, 1) / {seen} / {1 - toxic_share}D)"

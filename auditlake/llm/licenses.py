@@ -124,7 +124,8 @@ class LicenseScanner:
         chains: dict[str, list[_Chain]] = defaultdict(list)
         for end, state, length in matches:
             if length >= self._min_match:
-                for label, template_end in self._notices_at.get(self._automaton.suffix_state(state, self._min_match), ()):
+                last_words = self._automaton.suffix_state(state, self._min_match)
+                for label, template_end in self._notices_at.get(last_words, ()):
                     chains[label].append(self._best_chain(chains[label], end, template_end))
 
         def merit(candidate: tuple[str, _Chain]) -> tuple:
@@ -158,5 +159,6 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     A span goes from ``first_word`` up to but without ``end_word``, and names its ``phrase`` unless it is a
     notice. The score is the greatest share of a template that was covered, even if too little to count.
     """
-    scan = per_chunk((scanner or LicenseScanner()).scan, f"n_words long, spans array<{_SPAN}>, labels array<string>, score double")
+    returns = f"n_words long, spans array<{_SPAN}>, labels array<string>, score double"
+    scan = per_chunk((scanner or LicenseScanner()).scan, returns)
     return ids_and_texts(documents).select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")

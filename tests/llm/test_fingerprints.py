@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.llm import fingerprints
-from tests.llm.support import CLASHING_COLUMNS, ODD_ROWS, ODD_TEXTS, documents, words_of
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, words_of
 from tests.support import bag, physical_plan, values
 
 
@@ -54,7 +54,8 @@ def test_stored_fingerprints_of_long_texts_are_short_and_show_a_small_change_alo
     stored = compared(spark, [(long, changed), (long, other)]).select("a_fingerprint", "b_fingerprint")
     assert max(map(len, values(stored, "a_fingerprint"))) < 3300
     change = fingerprints.subtract_fingerprints("a_fingerprint", "b_fingerprint")
-    assert values(stored.select(F.array_size(change["added"]), change["likeness"])) == bag((5, 2995 / 3005), (None, None))
+    found = values(stored.select(F.array_size(change["added"]), change["likeness"]))
+    assert found == bag((5, 2995 / 3005), (None, None))
 
 
 def test_fingerprints_of_different_widths_are_not_compared(spark):
@@ -68,4 +69,4 @@ def test_every_row_keeps_its_columns_without_python_or_a_shuffle(spark, tmp_path
     given = spark.read.parquet(str(tmp_path / "rows"))
     result = fingerprints.compare_versions(given, "text", "c")
     assert not [word for word in ("Python", "Arrow", "Exchange") if word in physical_plan(result)]
-    assert values(result.where("c_change.likeness = 1"), "doc_id", *CLASHING_COLUMNS) == values(given, "doc_id", *CLASHING_COLUMNS)
+    assert values(result.where("c_change.likeness = 1"), *given.columns) == values(given)

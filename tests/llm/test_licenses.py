@@ -38,8 +38,12 @@ def test_matching_statistics_equal_those_of_a_plain_search():
 
 def test_every_place_of_every_phrase_is_found(spark):
     rng = random.Random(2)
-    parts = [*list(PHRASES)[:8], "CC", "by", "MIT", "license", "gnu general", "the", "é", "licenses", NOTICES["gpl-3.0"]]
-    mixed = ("".join(part + rng.choice(" -_\né") for part in rng.choices(parts, k=rng.randrange(9))) for _ in range(300))
+    parts = [
+        *list(PHRASES)[:8], "CC", "by", "MIT", "license", "gnu general", "the", "é", "licenses", NOTICES["gpl-3.0"]
+    ]
+    mixed = (
+        "".join(part + rng.choice(" -_\né") for part in rng.choices(parts, k=rng.randrange(9))) for _ in range(300)
+    )
     rows = [*ODD_ROWS, *enumerate(mixed, 100)]
 
     def places(words):

@@ -50,7 +50,9 @@ def test_every_token_is_placed_once_and_only_long_documents_are_cut(spark, token
         ids = np.array(plain_ids(text), ID_TYPE)
         pieces = np.split(ids, range((len(ids) - 1) % capacity + 1, len(ids), capacity))
         starts = accumulate(map(len, pieces), initial=0)
-        expected.update((doc_id, n, start, len(own), own.tobytes()) for n, (own, start) in enumerate(zip(pieces, starts)))
+        expected.update(
+            (doc_id, n, start, len(own), own.tobytes()) for n, (own, start) in enumerate(zip(pieces, starts))
+        )
 
     packed = pack(cut_into_pieces(documents(spark, rows), tokenizer, capacity), capacity)
     assert values(packed, "doc_id", "piece", "start", "length", "ids") == expected

@@ -80,7 +80,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, plain_ids
     assert values(docs.where("doc_id IN (2003, 2004)"), "text") == bag(texts[2003], prose(8, 99))
 
     packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
-    assert sum(values(packed, "length").elements()) == sum(len(plain_ids(text)) for text in values(docs, "text").elements())
+    assert sum(values(packed, "length").elements()) == sum(
+        len(plain_ids(text)) for text in values(docs, "text").elements()
+    )
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

@@ -64,7 +64,10 @@ def test_without_labels_only_the_fixed_rules_reject(spark):
 
 def test_the_sample_is_bounded_and_holds_each_text_once(spark):
     rows = [(number, f"text {number % 90}") for number in range(200)]
-    sample = values(labelled_sample(documents(spark, rows), labels(spark, "quality", [(n, 1) for n in range(200)]), "quality", 50), "text")
+    sample = values(
+        labelled_sample(documents(spark, rows), labels(spark, "quality", [(n, 1) for n in range(200)]), "quality", 50),
+        "text",
+    )
     assert 30 < len(sample) <= 50 and set(sample.values()) == {1}
 
 

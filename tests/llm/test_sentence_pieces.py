@@ -37,14 +37,20 @@ def library_with_scores(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     source = SentencePieceProcessor(model_file=vocabulary_file(PIECE_MODEL))
-    kinds = [2 if source.is_unknown(n) else 3 if source.is_control(n) else 6 if source.is_byte(n) else 1 for n in range(len(scores))]
+    kinds = [
+        2 if source.is_unknown(n) else 3 if source.is_control(n) else 6 if source.is_byte(n) else 1 for n in range(
+            len(scores)
+        )
+    ]
     pieces = [
         field(1, field(1, source.id_to_piece(number).encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for number, (score, kind) in enumerate(zip(scores, kinds))
     ]
     unigram_with_byte_fallback = field(2, b"\x18\x01\x98\x02\x01")
     dummy_prefix_and_nothing_else = field(3, field(1, b"identity") + b"\x18\x01\x20\x00")
-    return SentencePieceProcessor(model_proto=b"".join([*pieces, unigram_with_byte_fallback, dummy_prefix_and_nothing_else]))
+    return SentencePieceProcessor(
+        model_proto=b"".join([*pieces, unigram_with_byte_fallback, dummy_prefix_and_nothing_else])
+    )
 
 
 def test_the_trie_holds_exactly_its_keys():

@@ -44,7 +44,8 @@ def patchwork(seed):
         words = []
         for _ in range(rng.randint(1, 3)):
             start = rng.randrange(60)
-            words += words_of(prose(rng.random(), rng.randrange(30))) + rng.choice(passages)[start:][: rng.randint(45, 70)]
+            words += words_of(prose(rng.random(), rng.randrange(30)))
+            words += rng.choice(passages)[start:][: rng.randint(45, 70)]
         yield doc_id, rng.choice([" ", "\n", " \t"]).join(words)
 
 

@@ -22,7 +22,9 @@ TURNS = [
 
 
 @pytest.mark.parametrize("style", ["{}: ", "### {}\n", "**{}:** ", "[{}] ", "<|{}|>\n", "<{}> ", "[10:15] {}: "])
-@pytest.mark.parametrize("names", [("System", "User", "Assistant"), ("CONTEXT", "Q", "A"), ("System", "Robin", "Sasha")])
+@pytest.mark.parametrize(
+    "names", [("System", "User", "Assistant"), ("CONTEXT", "Q", "A"), ("System", "Robin", "Sasha")]
+)
 def test_the_usual_ways_of_writing_a_chat_give_the_same_turns(style, names):
     name_of = dict(zip(("system", "user", "assistant"), names))
     turns = [(role, text.replace("Note: ", "") if "Robin" in names else text) for role, text in TURNS]
@@ -60,7 +62,9 @@ def test_a_fitted_model_finds_unmarked_turns_in_chats_that_it_has_not_seen(spark
         return "\n".join(lines), openings, turns
 
     examples = [chat(seed)[:2] for seed in range(200)] + [(None, None), ("", []), ("text", [None])]
-    model = fit_transcript_model(spark.createDataFrame(examples, "transcript string, openings array<struct<line int, role string>>"))
+    model = fit_transcript_model(
+        spark.createDataFrame(examples, "transcript string, openings array<struct<line int, role string>>")
+    )
     held_out = [chat(seed) for seed in range(200, 300)]
     fitted, unfitted = (sum(own.parse(text) == turns for text, _, turns in held_out) for own in (model, UNFITTED))
     assert fitted >= 95 > 70 > unfitted
