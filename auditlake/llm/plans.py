@@ -40,8 +40,7 @@ def corpus_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> D
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's unigram pieces, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, UnigramVocabulary.load(vocabulary_file(PIECE_MODEL, tokenizer_dir)))
-    decoded = codec.encode_documents(_documents(spark, data_dir)).withColumn("decoded", codec.decode("ids"))
-    return decoded.select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),

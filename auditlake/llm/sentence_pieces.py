@@ -142,3 +142,13 @@ class PieceCodec:
     def encode_documents(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``text`` and its ``ids``."""
         return ids_and_texts(documents).withColumn("ids", self.encode("text"))
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Like :meth:`encode_documents`, and the text ``decoded`` from the ids, with one Python worker for both."""
+
+        def encode_and_decode(texts: Texts) -> dict:
+            encoded = self._vocabulary.value.encode(texts)
+            return {"ids": encoded.to_arrow(), "decoded": self._vocabulary.value.decode(encoded)}
+
+        both = per_chunk(encode_and_decode, "ids binary, decoded binary", ENCODING_CHUNK_BYTES)("text")
+        return ids_and_texts(documents).withColumns({"ids": both["ids"], "decoded": both["decoded"].cast("string")})
