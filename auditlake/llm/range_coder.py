@@ -3,254 +3,227 @@
 The probability of the next id is a weighted sum of three predictions:
 
 - order 0: how often each id has occurred in the block so far,
-- order 1: the id that last followed the previous id,
-- order 2: the id that last followed the previous two ids.
+- order 1: the id that tends to follow the previous id,
+- order 2: the id that tends to follow the previous two ids.
 
-The weights follow how often each order has been right of late. All of it is integer arithmetic, so
-every machine decodes the same.
+Every context learns its own weight from how often its prediction comes true. A block starts from an
+empty model and has its own checksums, so it can be decoded alone and damage stays within it.
 
-A block starts from an empty model and has its own checksums, so it can be decoded alone and damage
-stays within it. That also lets many blocks advance together, one array element each::
+A block is cut into *lanes* of consecutive ids. Each has a range of its own, and all advance in step,
+one array element each, while they learn one model together. Their digits are stored in the order in
+which the decoder asks for them::
 
-    block    = number of ids, CRC-32 of alphabet and code, CRC-32 of the ids (u32 each), alphabet, code
-    alphabet = the gaps between the block's distinct ids (u32), byte plane by byte plane, deflated
+    block    = number of ids, checksum, CRC-32 of the ids (u32 each), alphabet, digits (u16)
+    checksum = the CRC-32 of alphabet and digits, started from the number of ids
+    alphabet = the gaps between the block's distinct ids (u32), deflated
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
 from auditlake.llm.tokens import ID_TYPE
 
-# An id's order-0 share is kept in 32 bits: the counts below it, and its own.
-MAX_BLOCK_IDS = 1 << 14
+# Even if all its ids differ, the shares of so large a block add up to no more than 2^30.
+MAX_BLOCK_IDS = 1 << 21
 
 _HEADER = struct.Struct("<3I")
+_LANE_IDS = 600
 
-# The range is kept between 2^36 and 2^60, and grows by one digit of three bytes when it falls below.
-_DIGIT_BITS = 24
-_FLOOR_BITS = 36
-_FULL_RANGE = 1 << (_FLOOR_BITS + _DIGIT_BITS)
+# A range is three digits wide at most, and grows by one digit whenever it falls below two.
+_DIGIT = np.dtype("<u2")
+_DIGIT_BITS = 16
+_RANGE_DIGITS = 3
+_FULL_RANGE = 1 << (_RANGE_DIGITS * _DIGIT_BITS)
+_NARROW_RANGE = _FULL_RANGE >> _DIGIT_BITS
 
-# Probabilities are multiples of 2^-28. Order 0 keeps enough weight that no id needs more than one digit.
-_TOTAL_BITS = 28
-_WEIGHT_CEILING = 127 << (_TOTAL_BITS - 7)
+# A context's entry is a rank, and below it a weight out of 256. One that fades below a newcomer's is replaced.
+_WEIGHT_BITS = 8
+_FULL_WEIGHT = 1 << _WEIGHT_BITS
+_NEW_WEIGHT = 16
 
-_REWEIGH_EVERY = 16
-_FIRST_RECOUNT = 288
-_ORDER_2_SLOTS = 1 << 12
-_LARGEST_LOOKUP = 1 << 20
+# A weight moves a quarter of the way to its goal, rounded down, so that hits bring it up to exactly 255.
+_LEARNING_SHIFT = 2
+_GOAL_OF_HIT = 258
+
+_ORDER_2_SLOTS = 1 << 18
+_LARGEST_LOOKUP = 1 << 22
 
 
 class CorruptBlockError(ValueError):
     """Stored bytes do not match their checksum."""
 
 
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Code each block of 1 to ``MAX_BLOCK_IDS`` ids. Its bytes do not depend on the other blocks."""
-    lengths = np.array([len(ids) for ids in blocks])
-    if not 0 < lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code 1 to ``MAX_BLOCK_IDS`` unsigned 32-bit ids."""
+    if not 0 < len(ids) <= MAX_BLOCK_IDS:
         raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
-    ranks = np.zeros((len(blocks), lengths.max()), np.uint16)
-    alphabets = [_rank(ids, into=row) for ids, row in zip(blocks, ranks)]
-    model = _Model([len(alphabet) for alphabet in alphabets])
-    ranks = _transposed(ranks)
-
-    low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
-    digits, next_digit = np.zeros(ranks.size, np.uint32), np.arange(len(blocks)) * len(ranks)
-    codes, ends = [b""] * len(blocks), set(lengths.tolist())
-    for done, rank in enumerate(ranks, 1):
+    alphabet, ranks = _alphabet_and_ranks(ids)
+    lanes, steps = _shape(len(ids))
+    model = _Model(len(alphabet), lanes)
+
+    # An id takes two digits at most.
+    digits = np.zeros((2 * steps + _RANGE_DIGITS) * lanes, np.int32)
+    low, width, next_digit = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE), np.arange(lanes)
+
+    def shift_out(chosen: np.ndarray) -> np.ndarray:
+        leaving, places = low[chosen], next_digit[chosen]
+        digits[places] = leaving // _NARROW_RANGE
+        low[chosen] = (leaving & (_NARROW_RANGE - 1)) << _DIGIT_BITS
+        next_digit[chosen] = places + lanes
+        return places
+
+    read_order = [np.arange(_RANGE_DIGITS * lanes)]
+    for rank in np.pad(ranks, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():
         below, share = model.advance(rank)
-        width >>= _TOTAL_BITS
+        width >>= model.total_bits
         low += width * below
         width *= share
-        narrow = (width < 1 << _FLOOR_BITS).nonzero()[0]
-        leaving, place = low[narrow], next_digit[narrow]
-        digits[place] = leaving >> _FLOOR_BITS
-        next_digit[narrow] = place + 1
-        low[narrow] = (leaving << _DIGIT_BITS) & (_FULL_RANGE - 1)
-        width[narrow] <<= _DIGIT_BITS
-        if done in ends:
-            for block in np.flatnonzero(lengths == done):
-                codes[block] = _finish_code(digits[block * len(ranks) : next_digit[block]], int(low[block]))
-    return [_frame(*parts) for parts in zip(blocks, alphabets, codes)]
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each coded block. Raises :class:`CorruptBlockError` rather than return wrong ones."""
-    lengths, checksums, alphabets, codes = zip(*map(_unframe, blocks))
-    model = _Model([len(alphabet) for alphabet in alphabets])
-    # Each element overlaps the digit before it by one byte, which is masked off when it is read.
-    code = b"".join([b"\0", *codes])
-    digits = np.ndarray(len(code) // 3, ">i4", code, strides=3) & ((1 << _DIGIT_BITS) - 1)
-    next_digit = np.cumsum([0, *(len(own) // 3 for own in codes[:-1])])
-
-    # How far the code lies above the low end of the range.
-    offset, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
-    for _ in range(3):
-        offset = offset << _DIGIT_BITS | digits[next_digit]
-        next_digit += 1
-    ranks = np.zeros((max(lengths), len(blocks)), np.uint16)
-    for row in ranks:
-        width >>= _TOTAL_BITS
-        row[:] = model.rank_at((offset // width).astype(np.int32))
-        below, share = model.advance(row)
+        while len(narrow := (width < _NARROW_RANGE).nonzero()[0]):
+            read_order.append(shift_out(narrow) + _RANGE_DIGITS * lanes)
+            width[narrow] <<= _DIGIT_BITS
+    for _ in range(_RANGE_DIGITS):
+        shift_out(np.arange(lanes))
+
+    rows = digits.reshape(-1, lanes)
+    for row in range(next_digit.max() // lanes - 1, 0, -1):
+        rows[row - 1] += rows[row] >> _DIGIT_BITS
+    code = digits.take(np.concatenate(read_order)).astype(_DIGIT)
+    body = zlib.compress(np.diff(alphabet, prepend=0).astype(ID_TYPE)) + code.tobytes()
+    return _HEADER.pack(len(ids), zlib.crc32(body, len(ids)), zlib.crc32(np.ascontiguousarray(ids, ID_TYPE))) + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a coded block. Raises :class:`CorruptBlockError` rather than return wrong ones."""
+    length, body_checksum, checksum = _HEADER.unpack_from(block.ljust(_HEADER.size))
+    if zlib.crc32(body := block[_HEADER.size :], length) != body_checksum or not 0 < length <= MAX_BLOCK_IDS:
+        raise CorruptBlockError("a block does not match its checksum")
+    inflater = zlib.decompressobj()
+    alphabet = np.cumsum(np.frombuffer(inflater.decompress(body), ID_TYPE), dtype=ID_TYPE)
+    digits = np.frombuffer(inflater.unused_data, _DIGIT)
+    lanes, steps = _shape(length)
+    model = _Model(len(alphabet), lanes)
+
+    # How far the code lies above the low end of the range. All these whole numbers are exact as doubles.
+    offset, width, read = np.zeros(lanes), np.full(lanes, float(_FULL_RANGE)), _RANGE_DIGITS * lanes
+    for first_digits in digits[:read].reshape(_RANGE_DIGITS, lanes):
+        offset = offset * (1 << _DIGIT_BITS) + first_digits
+    ranks = np.empty((steps, lanes), np.int32)
+    for rank in ranks:
+        width = np.floor(width * 0.5**model.total_bits)
+        rank[:] = model.rank_at((offset / width).astype(np.int32))
+        below, share = model.advance(rank)
         offset -= width * below
         width *= share
-        narrow = (width < 1 << _FLOOR_BITS).nonzero()[0]
-        place = next_digit[narrow]
-        offset[narrow] = offset[narrow] << _DIGIT_BITS | digits.take(place, mode="clip")
-        next_digit[narrow] = place + 1
-        width[narrow] <<= _DIGIT_BITS
-
-    decoded = [alphabet.take(own[:length]) for alphabet, own, length in zip(alphabets, _transposed(ranks), lengths)]
-    if tuple(map(zlib.crc32, decoded)) != checksums:
+        while len(narrow := (width < _NARROW_RANGE).nonzero()[0]):
+            offset[narrow] = offset[narrow] * (1 << _DIGIT_BITS) + digits[read : read + len(narrow)]
+            width[narrow] *= 1 << _DIGIT_BITS
+            read += len(narrow)
+
+    ids = alphabet.take(ranks.T.ravel()[:length])
+    if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("decoded ids do not match their checksum")
-    return decoded
+    return ids
+
+
+class _Followers:
+    """The prediction of one higher order: per context, a rank and the weight that it has earned."""
+
+    def __init__(self, slots: int, lanes: int) -> None:
+        self._entries = np.zeros(slots, np.int32)
+        self.look_up(np.zeros(lanes, np.int32))
+
+    def look_up(self, context: np.ndarray) -> None:
+        self._slots = context.astype(np.intp)
+        entries = self._entries.take(self._slots)
+        self.guess, self.weight = entries >> _WEIGHT_BITS, entries & (_FULL_WEIGHT - 1)
+
+    def learn(self, rank: np.ndarray, hit: np.ndarray) -> None:
+        """Move each context's weight toward its outcome. Of lanes in the same context, the last one counts."""
+        weight = self.weight + ((hit * _GOAL_OF_HIT - self.weight) >> _LEARNING_SHIFT)
+        guess = self.guess + (rank - self.guess) * (weight < _NEW_WEIGHT)
+        self._entries[self._slots] = guess << _WEIGHT_BITS | np.maximum(weight, _NEW_WEIGHT)
 
 
 class _Model:
-    """The mixed distribution of the next id's rank in its alphabet, for many blocks at once.
+    """The mixed distribution of each lane's next id, by its rank in the alphabet.
 
-    The ranks divide the total among them in ascending order. Each gets its order-0 share, and ahead
-    of that the whole weight of every higher order that predicts it.
+    The ranks divide ``2 ** total_bits`` among them in ascending order. Each gets its order-0 share, and
+    ahead of that the whole mass of a higher order that predicts it.
     """
 
-    def __init__(self, alphabet_sizes: Sequence[int]) -> None:
-        blocks = len(alphabet_sizes)
-        self._sizes = np.array(alphabet_sizes, np.int32)
-        self._last_rank = (self._sizes - 1).astype(np.uint16)
-        self._first_cell = np.cumsum(self._sizes) - self._sizes
-        self._counts = np.ones(self._sizes.sum(), np.int32)
-        self._uncounted: list[np.ndarray] = []
-        self._seen = 0
-
-        self._followers_1 = np.zeros(len(self._counts), np.uint16)
-        self._followers_2 = np.zeros(blocks * _ORDER_2_SLOTS, np.uint16)
-        self._first_slot_2 = np.arange(blocks) * _ORDER_2_SLOTS
-        self._slot_1, self._slot_2 = self._first_cell, self._first_slot_2
-        self._previous = self._guess_1 = self._guess_2 = np.zeros(blocks, np.uint16)
-
-        self._hits_1: list[np.ndarray] = []
-        self._hits_2: list[np.ndarray] = []
-        self._weight_1 = self._weight_2 = np.full(blocks, _WEIGHT_CEILING // 16, np.int32)
-        self._recount()
-        self._reweigh()
+    def __init__(self, alphabet_size: int, lanes: int) -> None:
+        self._order_0_bits = max((alphabet_size - 1).bit_length() + 1, 17)
+        self.total_bits = self._order_0_bits + _WEIGHT_BITS
+        self._counts, self._uncounted, self._steps = np.ones(alphabet_size, np.int64), [], 0
+        self._order_1, self._order_2 = _Followers(alphabet_size, lanes), _Followers(_ORDER_2_SLOTS, lanes)
+        self._previous = np.zeros(lanes, np.int32)
+        # Order 1 has few contexts, which many lanes teach well enough in every few steps.
+        self._order_1_pause = 1 + lanes // 1024
+        self._share_out()
+        self._mix()
 
     def rank_at(self, point: np.ndarray) -> np.ndarray:
         """The rank whose share holds a point."""
-        in_order = self._guess_1 <= self._guess_2
-        start_1 = self._unit * (self._shares.take(self._first_cell + self._guess_1) >> 16) + self._weight_2 * ~in_order
-        start_2 = self._unit * (self._shares.take(self._first_cell + self._guess_2) >> 16) + self._weight_1 * in_order
-        passed = np.minimum(np.maximum(point, start_1) - start_1, self._weight_1)
-        passed += np.minimum(np.maximum(point, start_2) - start_2, self._weight_2)
-        if self._rank_by_count is None:
-            ranks = np.arange(len(self._counts)) - np.repeat(self._first_cell, self._sizes)
-            self._rank_by_count = np.repeat(ranks.astype(np.uint16), self._counts)
-        rank = self._rank_by_count.take(self._first_count + (point - passed) // self._unit, mode="clip")
-        # A block that has ended runs on with meaningless points until the longest is done.
-        return np.minimum(rank, self._last_rank)
+        guess_1, guess_2 = self._order_1.guess, self._order_2.guess
+        start_1 = self._weight_0 * self._starts.take(guess_1) + self._mass_2 * (guess_2 < guess_1)
+        start_2 = self._weight_0 * self._starts.take(guess_2) + self._mass_1 * (guess_1 < guess_2)
+        passed = np.minimum(np.maximum(point, start_1) - start_1, self._mass_1)
+        passed += np.minimum(np.maximum(point, start_2) - start_2, self._mass_2)
+        return self._rank_by_point.take(((point - passed) / self._weight_0).astype(np.intp))
 
     def advance(self, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the rank that came. Returns the start and size of the share that it had."""
-        cell = self._first_cell + rank
-        order_0 = self._shares.take(cell)
-        hit_1, hit_2 = self._guess_1 == rank, self._guess_2 == rank
-        below = self._unit * (order_0 >> 16)
-        below += self._weight_1 * (self._guess_1 < rank) + self._weight_2 * (self._guess_2 < rank)
-        share = self._unit * (order_0 & 0xFFFF) + self._weight_1 * hit_1 + self._weight_2 * hit_2
-
-        self._followers_1[self._slot_1] = self._followers_2[self._slot_2] = rank
-        self._slot_1 = cell
-        self._slot_2 = self._first_slot_2 + ((self._previous * 2531 + rank) & (_ORDER_2_SLOTS - 1))
-        self._guess_1, self._guess_2 = self._followers_1.take(self._slot_1), self._followers_2.take(self._slot_2)
+        guess_1, guess_2, place = self._order_1.guess, self._order_2.guess, rank.astype(np.intp)
+        hit_1, hit_2 = (guess_1 == rank).astype(np.int32), (guess_2 == rank).astype(np.int32)
+        below = self._weight_0 * self._starts.take(place)
+        below += self._mass_1 * (guess_1 < rank) + self._mass_2 * (guess_2 < rank)
+        share = self._weight_0 * self._shares.take(place) + self._mass_1 * hit_1 + self._mass_2 * hit_2
+
+        if self._steps % self._order_1_pause == 0:
+            self._order_1.learn(rank, hit_1)
+        self._order_2.learn(rank, hit_2)
+        self._order_1.look_up(place)
+        self._order_2.look_up((self._previous * 162_013 + rank) & (_ORDER_2_SLOTS - 1))
         self._previous = rank
-
         self._uncounted.append(rank)
-        self._hits_1.append(hit_1)
-        self._hits_2.append(hit_2)
-        self._seen += 1
-        if self._seen == self._next_recount:
-            self._recount()
-        if self._seen % _REWEIGH_EVERY == 0:
-            self._reweigh()
+        self._steps += 1
+        # Sharing out order 0 anew is costly, so it waits until the ids seen have doubled.
+        if self._steps.bit_count() == 1:
+            self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+            self._uncounted.clear()
+            self._share_out()
+        self._mix()
         return below, share
 
-    def _reweigh(self) -> None:
-        """Move the weights a quarter of the way to the latest hit rates. Order 0 gets what they leave.
-
-        Where both higher orders were right only order 2 is credited, which keeps their sum below the ceiling.
-        """
-        if self._seen:
-            hits_1, hits_2 = np.array(self._hits_1), np.array(self._hits_2)
-            per_hit = _WEIGHT_CEILING // _REWEIGH_EVERY
-            self._weight_1 = (3 * self._weight_1 + per_hit * (hits_1 > hits_2).sum(0, np.int32)) >> 2
-            self._weight_2 = (3 * self._weight_2 + per_hit * hits_2.sum(0, np.int32)) >> 2
-        self._unit = ((1 << _TOTAL_BITS) - self._weight_1 - self._weight_2) // self._counted
-        self._hits_1, self._hits_2 = [], []
-
-    def _recount(self) -> None:
-        """Bring the order-0 shares up to date. That is costly, so it waits until the ids seen have doubled."""
-        if self._seen:
-            recent = _transposed(np.array(self._uncounted))
-            self._counts += np.concatenate([np.bincount(own, minlength=size) for own, size in zip(recent, self._sizes)])
-        self._counted = self._sizes + self._seen
-        self._first_count = np.cumsum(self._counted) - self._counted
-        below = np.cumsum(self._counts) - self._counts - np.repeat(self._first_count, self._sizes)
-        self._shares = below.astype(np.int32) << 16 | self._counts
-        self._uncounted, self._rank_by_count = [], None
-        self._next_recount = max(2 * self._seen, _FIRST_RECOUNT)
-
-
-def _transposed(matrix: np.ndarray, at_once: int = 32) -> np.ndarray:
-    """A transposed copy, made in strips that fit the processor's cache."""
-    result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for start in range(0, len(matrix), at_once):
-        result[:, start : start + at_once] = np.pad(matrix[start : start + at_once], ((0, 0), (0, 32)))[:, :-32].T
-    return result
-
-
-def _rank(ids: np.ndarray, into: np.ndarray) -> np.ndarray:
-    """Return a block's distinct ids in ascending order, and write down each id's place among them."""
-    ids = ids.astype(np.int64)
-    if (span := ids.max() + 1) > _LARGEST_LOOKUP:
-        alphabet, into[: len(ids)] = np.unique(ids, return_inverse=True)
-        return alphabet
-    present, ranks = np.zeros(span, bool), np.empty(span, np.uint16)
-    present[ids] = True
-    alphabet = np.flatnonzero(present)
-    ranks[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
-    into[: len(ids)] = ranks.take(ids)
-    return alphabet
-
-
-def _finish_code(digits: np.ndarray, low: int) -> bytes:
-    """Add up the digits, each of which may carry into the one before it, and the rest of the low end."""
-    value = _number(digits) + (_number(digits >> _DIGIT_BITS) << _DIGIT_BITS)
-    return (value * _FULL_RANGE + low).to_bytes(3 * (len(digits) + 3))
-
-
-def _number(digits: np.ndarray) -> int:
-    """The number that the lower three bytes of the elements spell."""
-    return int.from_bytes(digits.astype(">u4").view("u1, V3")["f1"].copy())
-
-
-def _frame(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:
-    gaps = alphabet.astype(ID_TYPE)
-    gaps[1:] -= gaps[:-1].copy()
-    body = zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.copy(), 1) + code
-    return _HEADER.pack(len(ids), zlib.crc32(body), zlib.crc32(np.ascontiguousarray(ids, ID_TYPE))) + body
-
-
-def _unframe(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
-    body = block[_HEADER.size :]
-    length, body_checksum, checksum = _HEADER.unpack_from(block.ljust(_HEADER.size))
-    if zlib.crc32(body) != body_checksum or not 0 < length <= MAX_BLOCK_IDS:
-        raise CorruptBlockError("a block does not match its checksum")
-    inflater = zlib.decompressobj()
-    planes = np.frombuffer(inflater.decompress(body), np.uint8).reshape(4, -1)
-    return length, checksum, np.cumsum(planes.T.copy().view(ID_TYPE), dtype=ID_TYPE), inflater.unused_data
+    def _mix(self) -> None:
+        """Order 2 takes its weight first, order 1 its part of the rest unless it only agrees, and order 0 the rest."""
+        rest = _FULL_WEIGHT - self._order_2.weight
+        weight_1 = (rest * self._order_1.weight >> _WEIGHT_BITS) * (self._order_1.guess != self._order_2.guess)
+        self._weight_0 = rest - weight_1
+        self._mass_1, self._mass_2 = weight_1 << self._order_0_bits, self._order_2.weight << self._order_0_bits
+
+    def _share_out(self) -> None:
+        spare = (1 << self._order_0_bits) - len(self._counts)
+        self._shares = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._shares, dtype=np.int32) - self._shares
+        self._rank_by_point = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._shares)
+
+
+def _shape(length: int) -> tuple[int, int]:
+    """The number of lanes for so many ids, and their length. The last ones are filled up."""
+    lanes = -(-length // _LANE_IDS)
+    return lanes, -(-length // lanes)
+
+
+def _alphabet_and_ranks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each id's place among them. Small ids need no sorting for that."""
+    if ids.max() >= _LARGEST_LOOKUP:
+        alphabet, ranks = np.unique(ids, return_inverse=True)
+        return alphabet, ranks.astype(np.int32)
+    places = ids.astype(np.intp)
+    present = np.bincount(places) > 0
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(places)

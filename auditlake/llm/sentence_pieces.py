@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from auditlake.llm.batches import CONTINUATION_BYTES, Texts, ids_and_texts, per_chunk
-from auditlake.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, WordwiseEncoder
+from auditlake.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, WordwiseEncoder, packed_ids
 from auditlake.llm.trie import ROOT, DoubleArrayTrie
 
 MARKER = "▁"
@@ -111,7 +111,10 @@ class UnigramVocabulary:
 
     @cached_property
     def _wordwise(self) -> WordwiseEncoder:
-        return WordwiseEncoder(partial(map, self.best_path), self._word_starts)
+        return WordwiseEncoder(self._best_paths, self._word_starts)
+
+    def _best_paths(self, words: pa.Array) -> pa.Array:
+        return packed_ids(map(self.best_path, Texts.of(words)))
 
     def _word_starts(self, texts: Texts) -> np.ndarray:
         return self._separable.take(np.roll(texts.data, 1).astype(np.uint16) << 8 | texts.data)

@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.batches import Texts, chunks, ids_and_texts, show_package_to_workers
-from auditlake.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
-from auditlake.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, DocumentTokenizer
+from auditlake.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_block, encode_block
+from auditlake.llm.tokens import ID_TYPE, DocumentTokenizer
 from auditlake.operators.ordered import sum_before, with_scans
 from auditlake.scratch import staged
 
@@ -43,7 +43,11 @@ _DOCUMENTS_PER_BATCH = 512
 
 
 def write_token_files(
-    documents: DataFrame, tokenizer: DocumentTokenizer, path: str, block_ids: int = 8192, shard_ids: int = 8 << 20
+    documents: DataFrame,
+    tokenizer: DocumentTokenizer,
+    path: str,
+    block_ids: int = MAX_BLOCK_IDS,
+    shard_ids: int = 8 << 20,
 ) -> None:
     """Tokenize documents and write their ids, in ascending order of ``doc_id``, to a new folder.
 
@@ -64,7 +68,7 @@ def write_token_files(
             return pa.record_batch({"shard": pa.array([shard], pa.binary())})
 
         for batch in batches:
-            for rows, texts in chunks(batch["text"], min(ENCODING_CHUNK_BYTES, shard_ids)):
+            for rows, texts in chunks(batch["text"], shard_ids):
                 encoded = tokenizer.encode(texts)
                 entries += _document_entries(batch["doc_id"][rows], np.diff(encoded.bounds) // ID_TYPE.itemsize)
                 ids += encoded.raw
@@ -121,7 +125,7 @@ def _document_entries(doc_ids: pa.Array, lengths: np.ndarray) -> bytes:
 
 
 def _pack_shard(part: int, number: int, entries: bytes, ids: np.ndarray, block_ids: int) -> bytes:
-    blocks = encode_blocks([ids[start : start + block_ids] for start in range(0, len(ids), block_ids)])
+    blocks = [encode_block(block) for block in np.array_split(ids, -(-len(ids) // block_ids))]
     header = _HEADER.pack(_MAGIC, part, number, len(ids), len(entries) // _DOCUMENT.itemsize, len(blocks))
     head = header + entries + np.array([len(block) for block in blocks], _SIZE).tobytes()
     return b"".join([head, zlib.crc32(head).to_bytes(4), *blocks])
@@ -135,7 +139,7 @@ def _unpack_shard(shard: bytes, start: int) -> Iterator[pa.RecordBatch]:
         raise CorruptBlockError("a shard's header does not match its checksum")
     entries = np.frombuffer(shard, _DOCUMENT, documents, _HEADER.size)
     edges = np.cumsum([checksum_at + 4, *np.frombuffer(shard, _SIZE, blocks, sizes_at).tolist()])
-    ids = b"".join(decode_blocks([shard[first:end] for first, end in pairwise(edges)]))
+    ids = b"".join(decode_block(shard[first:end]) for first, end in pairwise(edges))
 
     bounds = np.cumsum([0, *entries["n_tokens"].tolist()])
     for first in range(0, documents, _DOCUMENTS_PER_BATCH):

@@ -5,25 +5,31 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from auditlake.llm.batches import Texts, per_chunk
 
 ID_TYPE = np.dtype("<u4")
 
 # Known words are looked up once per chunk, so larger chunks than usual pay off.
-ENCODING_CHUNK_BYTES = 6 << 20
+ENCODING_CHUNK_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 16_384
+
+# Latin, Greek or Cyrillic words, which the split pattern never divides, and how many are merged in one go.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ѿ]+\z"
+_PLAIN_WORDS_PER_STRING = 128
 
 # Control characters, and the first bytes of Unicode's other white space in UTF-8.
 _MAY_START_WHITESPACE = bytes([*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -67,9 +73,7 @@ class WordwiseEncoder:
     or depend on what lies beyond it, the ids are exactly those of the whole text.
     """
 
-    def __init__(
-        self, tokenize: Callable[[list[bytes]], Iterable[Sequence[int]]], word_starts: Callable[[Texts], np.ndarray]
-    ) -> None:
+    def __init__(self, tokenize: Callable[[pa.Array], pa.Array], word_starts: Callable[[Texts], np.ndarray]) -> None:
         self._tokenize = tokenize
         self._word_starts = word_starts
         self._forget()
@@ -89,17 +93,20 @@ class WordwiseEncoder:
         """Each word's place among the known ones, which are extended by those that are new."""
         known = len(self._words)
         numbered = pa.chunked_array([self._words, words]).dictionary_encode().combine_chunks()
-        ids = [self._ids]
-        for start in range(known, len(numbered.dictionary), _WORDS_PER_CALL):
-            found = self._tokenize(list(Texts.of(numbered.dictionary[start : start + _WORDS_PER_CALL])))
-            ids.append(pa.array([pack(f"<{len(own)}I", *own) for own in found], pa.large_binary()))
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays(ids)
+        starts = range(known, len(numbered.dictionary), _WORDS_PER_CALL)
+        found = [self._tokenize(numbered.dictionary[start : start + _WORDS_PER_CALL]) for start in starts]
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *found])
         return numbered.indices[known:]
 
     def _forget(self) -> None:
         self._words = self._ids = pa.array([], pa.large_binary())
 
 
+def packed_ids(sequences: Iterable[Sequence[int]]) -> pa.Array:
+    """One binary value for each sequence of ids."""
+    return pa.array([pack(f"<{len(ids)}I", *ids) for ids in sequences], pa.large_binary())
+
+
 def never_cut(texts: Texts) -> np.ndarray:
     """The word starts for a tokenizer that has to see whole texts."""
     return np.zeros(len(texts.raw), bool)
@@ -150,8 +157,45 @@ def _encoder_for(definition: str) -> WordwiseEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def tokenize(words: list[bytes]) -> Iterable[list[int]]:
-        strings = [word.decode(errors="replace") for word in words]
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+    parts = json.loads(definition)
+    word_starts = _word_starts_for(parts)
+    has_plain_special = any(token["content"].strip().isalpha() for token in parts["added_tokens"])
+    if word_starts is not never_cut and _has_free_separator(parts["model"]) and not has_plain_special:
+        return WordwiseEncoder(_PlainWordMerger(tokenizer), word_starts)
+    return WordwiseEncoder(partial(_tokenize_each, tokenizer), word_starts)
+
+
+def _tokenize_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    strings = [word.decode(errors="replace") for word in Texts.of(words)]
+    return packed_ids(encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+
+
+def _has_free_separator(model: dict) -> bool:
+    """Whether a model only merges pairs, and never with the zero byte, which its vocabulary spells as Ā."""
+    extras = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain = model.get("type") == "BPE" and not any(map(model.get, extras))
+    return is_plain and [token for token in model["vocab"] if "Ā" in token] == ["Ā"]
+
+
+class _PlainWordMerger:
+    """Tokenizes words like :func:`_tokenize_each`, where most of the time goes to splitting and to each call.
+
+    Plain words need no splitting, so they go to the tokenizer's model many at once, kept apart by zero bytes.
+    """
 
-    return WordwiseEncoder(tokenize, _word_starts_for(json.loads(definition)))
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._unsplit = tokenizer, Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        (self._separator,) = self._unsplit.encode("\0").ids
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD))
+        plain = words.filter(is_plain).view(pa.large_string())
+        groups = pa.LargeListArray.from_arrays([*range(0, len(plain), _PLAIN_WORDS_PER_STRING), len(plain)], plain)
+        strings = [f"{joined}\0" for joined in pc.binary_join(groups, pa.scalar("\0", plain.type)).to_pylist()]
+        encodings = self._unsplit.encode_batch_fast(strings, add_special_tokens=False)
+        ids = Texts.of(packed_ids(encoding.ids for encoding in encodings)).data.view(ID_TYPE)
+        ends = np.flatnonzero(ids == self._separator) - np.arange(len(plain))
+        merged = Texts(ids[ids != self._separator].tobytes(), np.append(0, ends) * ID_TYPE.itemsize).to_arrow()
+        both = pa.concat_arrays([merged, _tokenize_each(self._tokenizer, words.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
