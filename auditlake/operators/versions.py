@@ -36,16 +36,18 @@ def latest_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 
     The other columns matter only where a key's last rows tie on ``last_updated`` and differ in the wanted
     ones. Those keys are marked in a bitmap, and a second scan shuffles whole rows only if their bit is
-    set. A key that shares a bit by chance costs a little more, but its result is the same.
+    set. A key that shares a bit by chance costs a little more, but its result is the same. Rows
+    without a key are left out.
     """
-    wanted = F.struct(*columns)
+    rows, wanted = rows.where(F.col(key).isNotNull()), F.struct(*columns)
     newest_first = -F.unix_micros("last_updated")
     extremes = [
         F.max(F.struct("last_updated", wanted.alias("wanted")))["wanted"].alias("greatest"),
         F.min(F.struct(newest_first, wanted.alias("wanted")))["wanted"].alias("least"),
     ]
     narrow = rows.groupBy(key).agg(*extremes)
-    word, bit = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+    # Unlike a remainder, a mask cannot be null. So no filter sets the two uses of ``narrow`` apart, and it runs once.
+    word, bit = F.xxhash64(key).bitwiseAND(_BITMAP_WORDS - 1), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
     bitmap = (
         narrow.where("greatest != least")
         .groupBy(word.alias("word"))
