@@ -10,7 +10,7 @@ import pytest
 
 from auditlake import cli
 from auditlake.plans.statements import statement
-from auditlake.schemas import HEADERS, LOAD_REQUESTS, WINDOW_RESPONSES
+from auditlake.schemas import HEADERS, LOAD_REQUESTS, SUMMARY, SUMMARY_RESPONSES, WINDOW_RESPONSES
 from auditlake.validation.settings_documents import DATASET, ENVIRONMENT, RETENTION
 from auditlake.warehouse.export import read_documents
 from tests.awkward import settings_with
@@ -33,9 +33,7 @@ def command(spark, tmp_path):
 def test_separate_commands_build_on_each_other(spark, command, awkward_dir, tmp_path, capsys):
     command("setup")
     command("import", "--data", awkward_dir)
-    with pytest.raises(SystemExit, match="1"):
-        command("load", "summary", "--data", awkward_dir, "--quarantine")
-    assert "snapshots newer than the stored one were refused" in capsys.readouterr().err
+    command("load", "summary", "--data", awkward_dir, "--quarantine")
     command("stream", "window-ingest", "--data", awkward_dir)
     command("optimize")
     command("report", "program_summary", "--output", tmp_path / "report")
@@ -88,6 +86,16 @@ def test_a_command_loads_what_it_can_and_fails_if_anything_was_refused(command,
     assert len(pq.read_table(tmp_path / "recent")) == 2
 
 
+def test_loading_the_summary_fails_for_as_long_as_its_newest_snapshot_is_refused(command, tmp_path, capsys):
+    add_file(tmp_path, SUMMARY_RESPONSES, [{"snapshot_id": 1, "http_status": 503}])
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="1"):
+            command("load", "summary", "--data", tmp_path)
+        assert "1 snapshots newer than the stored one were refused" in capsys.readouterr().err
+    add_file(tmp_path, SUMMARY_RESPONSES, [{"response_id": 2, "snapshot_id": 2, "body": {SUMMARY.name: []}}])
+    command("load", "summary", "--data", tmp_path)
+
+
 def test_settings_can_be_validated_on_their_own(spark, tmp_path, capsys):
     (tmp_path / "settings.json").write_text(json.dumps(settings_with({})))
     cli.run(["validate", str(tmp_path / "settings.json")], spark)
