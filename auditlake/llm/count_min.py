@@ -39,13 +39,16 @@ class FrequentKeys:
     table: DataFrame
 
     def filter(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is estimated to reach the threshold. None that truly does is left out."""
-        block = F.shiftrightunsigned(key, DEPTH * _COLUMN_BITS) % self.blocks
-        found = split_join(rows.withColumn("sketch_block", block), self.table, "sketch_block")
+        """The rows whose key is estimated to reach the threshold, without the key. None that truly does is lost."""
+        address = {
+            "sketch_block": F.shiftrightunsigned(key, DEPTH * _COLUMN_BITS) % self.blocks,
+            "sketch_columns": F.pmod(key, F.lit(_COLUMNS**DEPTH)).cast("int"),
+        }
+        found = split_join(rows.withColumns(address), self.table, "sketch_block")
         for row in range(DEPTH):
-            column = F.shiftrightunsigned(key, row * _COLUMN_BITS).bitwiseAND(_COLUMNS - 1).cast("int")
+            column = F.shiftright("sketch_columns", row * _COLUMN_BITS) % _COLUMNS
             found = found.where(F.getbit(f"sketch_row_{row}", column) == 1)
-        return found.select(rows.columns)
+        return found.select(rows.drop(key).columns)
 
 
 def frequent_keys(rows: DataFrame, keys: str, blocks: int, threshold: int = 2) -> FrequentKeys:

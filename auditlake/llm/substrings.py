@@ -42,6 +42,9 @@ _KEY = ["doc_id", "version"]
 
 _REMEMBERED_WINDOWS = 400_000
 
+# A range of windows is shuffled as one number: its length in the upper half, and its first window in the lower.
+_LENGTH_UNIT = 1 << 32
+
 
 def find_repeats(documents: DataFrame, window: int = 50, sketch_blocks: int | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and the ``text`` that is left.
@@ -100,13 +103,13 @@ def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None)
         sketch_blocks or total["runs"] // KEYS_PER_BLOCK + 1,
     )
     each_run = runs.select(*_KEY, "edges", F.posexplode("minimizers").alias("run", "minimizer")).selectExpr(
-        *_KEY, "minimizer", "edges[run] AS start", "edges[run + 1] AS end"
+        *_KEY, "minimizer", f"(edges[run + 1] - edges[run]) * {_LENGTH_UNIT} + edges[run] AS range"
     )
     suspects = _ranges_by_text(sketch.filter(each_run, "minimizer"))
 
     # An outer join like the one that applies the result, so that both use one shuffle of the texts.
     digests = texts.join(suspects, _KEY, "left").mapInArrow(
-        partial(_window_digests, window), "doc_id long, version long, start int, end int, high long, low long"
+        partial(_window_digests, window), "high long, low long, range long, doc_id long, version long"
     )
     is_settled = F.col("high").isNull()
     equal_windows = Window.partitionBy("low", "high")
@@ -116,7 +119,7 @@ def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None)
 
 
 def _ranges_by_text(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+    return ranges.groupBy(*_KEY).agg(F.collect_set("range").alias("windows"))
 
 
 def _minimizer_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +159,8 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 def _window_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row with the digest ``(high, low)`` for each suspect window.
 
-    A window that this task has seen under a smaller id is settled here. Runs of such windows become
-    one row, without ``high``, so that even a passage in every document reaches the shuffle about once per task.
+    A window that this task has seen under a smaller id is settled here. Runs of such windows become one
+    row that is keyed by its document, so even a passage in every document makes no large group.
     """
     first_ids: dict[bytes, int] = {}
     for batch in batches:
@@ -176,26 +179,23 @@ def _window_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             continues = np.zeros(len(starts), bool)
             continues[1:] = settled[1:] & settled[:-1] & (np.diff(starts) == 1) & (np.diff(owners) == 0)
             sent = np.flatnonzero(~continues)
-            own_starts = (starts - words.bounds[owners])[sent]
             high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[sent].T
             yield pa.record_batch(
                 {
+                    "high": pa.array(high, mask=settled[sent]),
+                    "low": np.where(settled[sent], doc_ids[sent], low),
+                    "range": np.diff(sent, append=len(starts)) * _LENGTH_UNIT + (starts - words.bounds[owners])[sent],
                     "doc_id": doc_ids[sent],
                     "version": versions[sent],
-                    "start": own_starts.astype(np.int32),
-                    "end": (own_starts + np.diff(sent, append=len(starts))).astype(np.int32),
-                    "high": pa.array(high, mask=settled[sent]),
-                    "low": low,
                 }
             )
 
 
 def _covered(words: Words, ranges: pa.ListArray, length: int) -> np.ndarray:
     """Per word, whether it is among the ``length`` words from some place in one of its text's ranges."""
-    flat = ranges.flatten()
-    first_word = np.repeat(words.bounds[:-1], ranges.value_lengths().fill_null(0).to_numpy())
-    opened = np.bincount(first_word + flat.field("start").to_numpy(), minlength=len(words) + 1)
-    closed = np.bincount(first_word + flat.field("end").to_numpy() + length - 1, minlength=len(words) + 1)
+    sizes, firsts = np.divmod(ranges.flatten().to_numpy(), _LENGTH_UNIT)
+    firsts += np.repeat(words.bounds[:-1], ranges.value_lengths().fill_null(0).to_numpy())
+    opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (firsts, firsts + sizes + length - 1))
     return np.cumsum(opened - closed)[:-1] > 0
 
 
