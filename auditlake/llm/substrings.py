@@ -107,8 +107,10 @@ def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None)
     )
     suspects = _ranges_by_text(sketch.filter(each_run, "minimizer"))
 
-    # An outer join like the one that applies the result, so that both use one shuffle of the texts.
-    digests = texts.join(suspects, _KEY, "left").mapInArrow(
+    # An outer join like the one that applies the result, so that both use one shuffle of the texts. What a
+    # task settles depends on the order of its rows, so that is fixed, or a repeated task could send other rows.
+    in_order = texts.join(suspects, _KEY, "left").sortWithinPartitions(*_KEY)
+    digests = in_order.mapInArrow(
         partial(_window_digests, window), "high long, low long, range long, doc_id long, version long"
     )
     is_settled = F.col("high").isNull()
