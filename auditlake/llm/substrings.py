@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -111,13 +112,11 @@ def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None)
     # task settles depends on the order of its rows, so that is fixed, or a repeated task could send other rows.
     in_order = texts.join(suspects, _KEY, "left").sortWithinPartitions(*_KEY)
     digests = in_order.mapInArrow(
-        partial(_window_digests, window), "high long, low long, range long, doc_id long, version long"
+        partial(_window_digests, window), "high long, low long, range long, doc_id long, version long, again array<long>"
     )
-    is_settled = F.col("high").isNull()
     equal_windows = Window.partitionBy("low", "high")
-    return _ranges_by_text(
-        digests.withColumn("first", F.min("doc_id").over(equal_windows)).where(is_settled | F.expr("first < doc_id"))
-    )
+    repeats = digests.withColumn("first", F.min("doc_id").over(equal_windows)).where("high IS NULL OR first < doc_id")
+    return _ranges_by_text(repeats.selectExpr(*_KEY, "explode(array_append(ifnull(again, array()), range)) AS range"))
 
 
 def _ranges_by_text(ranges: DataFrame) -> DataFrame:
@@ -162,7 +161,8 @@ def _window_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """A row with the digest ``(high, low)`` for each suspect window.
 
     A window that this task has seen under a smaller id is settled here. Runs of such windows become one
-    row that is keyed by its document, so even a passage in every document makes no large group.
+    row that is keyed by its document, so even a passage in every document makes no large group. Nor does a
+    window that one text has many times: its row lists where it comes ``again``.
     """
     first_ids: dict[bytes, int] = {}
     for batch in batches:
@@ -178,21 +178,33 @@ def _window_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             digests = list(map(xxh3_128_digest, map(words.texts.raw.__getitem__, spans)))
             settled = np.fromiter(map(first_ids.setdefault, digests, doc_ids.tolist()), np.int64) < doc_ids
 
+            first = np.fromiter(map({}.setdefault, digests, count()), np.int64)
+            is_again = ~settled & (first < np.arange(len(first))) & (owners[first] == owners)
             continues = np.zeros(len(starts), bool)
             continues[1:] = settled[1:] & settled[:-1] & (np.diff(starts) == 1) & (np.diff(owners) == 0)
-            sent = np.flatnonzero(~continues)
+            ranges = starts - words.bounds[owners]
+            ranges[~continues] += np.diff(np.flatnonzero(~continues), append=len(starts)) * _LENGTH_UNIT
+            sent = np.flatnonzero(~continues & ~is_again)
             high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[sent].T
             yield pa.record_batch(
                 {
                     "high": pa.array(high, mask=settled[sent]),
                     "low": np.where(settled[sent], doc_ids[sent], low),
-                    "range": np.diff(sent, append=len(starts)) * _LENGTH_UNIT + (starts - words.bounds[owners])[sent],
+                    "range": ranges[sent],
                     "doc_id": doc_ids[sent],
                     "version": versions[sent],
+                    "again": _listed_by(sent, first[is_again], ranges[is_again]),
                 }
             )
 
 
+def _listed_by(keys: np.ndarray, key_of_value: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """For each of some ascending keys, the list of its values, or null if it has none."""
+    order = np.argsort(key_of_value, kind="stable")
+    bounds = np.append(np.searchsorted(key_of_value[order], keys), len(values))
+    return pa.ListArray.from_arrays(bounds, values[order], mask=pa.array(np.diff(bounds) == 0))
+
+
 def _covered(words: Words, ranges: pa.ListArray, length: int) -> np.ndarray:
     """Per word, whether it is among the ``length`` words from some place in one of its text's ranges."""
     sizes, firsts = np.divmod(ranges.flatten().to_numpy(), _LENGTH_UNIT)
