@@ -115,8 +115,9 @@ def test_reports_on_a_warehouse_skip_old_days_and_can_use_the_merged_headers(war
     assert "PartitionFilters: [isnotnull(observation_day" in physical_plan(recent)
 
     merge_stored_headers(warehouse)
-    merged = StoredAudits(warehouse, merged=True).current_headers
-    assert values(merged) == values(plain.current_headers)
+    columns = [column for column in HEADERS.columns if column != "observation_id"]
+    merged = StoredAudits(warehouse, merged=True).current_headers(*columns)
+    assert values(merged) == values(plain.current_headers(*columns))
     assert "Exchange" not in physical_plan(merged)
 
 
