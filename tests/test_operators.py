@@ -29,6 +29,7 @@ from auditlake.operators.versions import latest, latest_columns
 from auditlake.plans.statements import statement
 from auditlake.reports.questions import question_cofailure
 from auditlake.schemas import DETAILS, HEADERS
+from auditlake.warehouse.constraints import with_defaults
 from tests.support import (
     assert_same_as_sql,
     at,
@@ -183,3 +184,11 @@ def test_a_narrow_pick_of_headers_leaves_long_notes_out_of_the_shuffle(spark):
     narrow = latest_columns(headers, "observation_id", ["site_id"])
     assert values(narrow) == values(whole)
     assert bytes_shuffled(narrow) < bytes_shuffled(whole) / 10
+
+
+def test_wide_observations_that_fail_again_and_again_are_paired_in_blocks(spark):
+    answers = spark.range(3 * 600).selectExpr(
+        "id % 3 AS observation_id", "id div 3 AS question_id", "0 AS numerator", "1 AS denominator"
+    )
+    pairs = question_cofailure(Audits(lambda spec: with_defaults(answers, spec, "production")))
+    assert values(pairs.groupBy("both_failed").count()) == bag((3, 600 * 599 // 2))
