@@ -52,29 +52,29 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     """
     prints = _fingerprints(documents, shingle_words)
     return split_join(prints, _leaders(prints, max_distance), "fingerprint").select(
-        "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
+        "doc_id", "fingerprint", F.when(~F.col("leader.no_id"), F.col("leader.id")).alias("component_id")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row, with all its columns, of each group of :func:`near_duplicate_groups`: one with the smallest id."""
-    leaders = _leaders(_fingerprints(documents, shingle_words), max_distance).where("leader = first").select("leader")
-    rows = documents.select(_identity().alias("leader"), F.struct("*").alias("row"))
-    # Rows that agree in id and text are told apart by their other columns.
-    tie_break = F.to_json(F.col("row").dropFields("text"))
-    single = first_per_group(rows, ["leader"], [tie_break], 1, "copy")
-    return single.join(leaders, "leader", "semi").select("row.*")
+    leaders = _leaders(_fingerprints(documents, shingle_words), max_distance).where("leader = first").select("leader.*")
+    rows = documents.select(*_identity(), F.struct("*").alias("row"))
+    # Rows that agree in id and text are told apart by their other columns. The join needs no further shuffle of them.
+    single = first_per_group(rows, leaders.columns, [F.to_json(F.col("row").dropFields("text"))], 1, "copy")
+    return single.join(leaders, leaders.columns, "semi").select("row.*")
 
 
-def _identity() -> Column:
-    """Tells rows apart by id and text, and orders them by id with nulls last."""
+def _identity() -> list[Column]:
+    """Tells rows apart by id and text, and orders them by id with nulls last. None of its columns is null."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(text_of()).alias("version"))
+    version = F.xxhash64(text_of())
+    return [doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), version.alias("version")]
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    return materialize(ids_and_texts(documents).select("doc_id", _identity().alias("identity"), fingerprint))
+    return materialize(ids_and_texts(documents).select("doc_id", F.struct(*_identity()).alias("identity"), fingerprint))
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:

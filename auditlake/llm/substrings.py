@@ -33,7 +33,6 @@ from auditlake.llm.batches import (
     scramble,
     sequence_hashes,
     show_package_to_workers,
-    text_of,
 )
 from auditlake.llm.count_min import KEYS_PER_BLOCK, frequent_keys
 from auditlake.scratch import materialize_and_measure
@@ -41,6 +40,7 @@ from auditlake.scratch import materialize_and_measure
 # Rows that share an id are told apart by a hash of their text.
 _KEY = ["doc_id", "version"]
 
+_RUNS_SCHEMA = "doc_id long, version long, minimizers array<long>, edges array<int>"
 _REMEMBERED_WINDOWS = 400_000
 
 # A range of windows is shuffled as one number: its length in the upper half, and its first window in the lower.
@@ -68,34 +68,28 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     ``n_chars``, if there is such a column, follows the text. A document that loses nothing is not
     changed at all, and one that loses everything stays with an empty text.
     """
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _version().alias("version"))
-    marked = rows.join(_repeated_windows(_keyed(ids_and_texts(documents)), window, None), _KEY, "left")
+    # Other columns travel with the texts, so that finding the repeats and applying them share one shuffle.
+    others = F.struct("*").dropFields("text").alias("others")
+    texts = _keyed(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others))
     changed = F.col("windows").isNotNull()
-    left = _cut(F.when(changed, F.col("row.text")), window)["text"]
-    new = {"text": F.col("left"), "n_chars": F.length("left")}
-
-    def column(name: str) -> Column:
-        old = F.col("row")[name]
-        return (F.when(changed, new[name]).otherwise(old) if name in new else old).alias(name)
-
-    return marked.withColumn("left", left).select(*map(column, documents.columns))
-
-
-def _version() -> Column:
-    return F.xxhash64(text_of())
+    left = F.when(changed, _cut(F.when(changed, F.col("text")), window)["text"])
+    new = {"text": F.coalesce("left", "text"), "n_chars": F.coalesce(F.length("left"), "others.n_chars")}
+    return (
+        texts.join(_repeated_windows(texts, window, None), _KEY, "left")
+        .withColumn("left", left)
+        .select(*[new.get(name, F.col("others")[name]).alias(name) for name in documents.columns])
+    )
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("version", _version())
+    return texts.withColumn("version", F.xxhash64("text"))
 
 
 def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None) -> DataFrame:
     """Per text with any, the ranges of ``windows`` that a smaller id has too."""
     show_package_to_workers()
     runs, total = materialize_and_measure(
-        texts.dropna().mapInArrow(
-            partial(_minimizer_runs, window), "doc_id long, version long, minimizers array<long>, edges array<int>"
-        ),
+        texts.select(*_KEY, "text").dropna().mapInArrow(partial(_minimizer_runs, window), _RUNS_SCHEMA),
         runs=F.coalesce(F.sum(F.size("minimizers")), F.lit(0)),
     )
     sketch = frequent_keys(
@@ -112,7 +106,8 @@ def _repeated_windows(texts: DataFrame, window: int, sketch_blocks: int | None)
     # task settles depends on the order of its rows, so that is fixed, or a repeated task could send other rows.
     in_order = texts.join(suspects, _KEY, "left").sortWithinPartitions(*_KEY)
     digests = in_order.mapInArrow(
-        partial(_window_digests, window), "high long, low long, range long, doc_id long, version long, again array<long>"
+        partial(_window_digests, window),
+        "high long, low long, range long, doc_id long, version long, again array<long>",
     )
     equal_windows = Window.partitionBy("low", "high")
     repeats = digests.withColumn("first", F.min("doc_id").over(equal_windows)).where("high IS NULL OR first < doc_id")

@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from auditlake.llm import __main__ as command_line
 from auditlake.llm import plans
+from auditlake.llm.simhash import drop_near_duplicates
+from auditlake.llm.substrings import remove_repeats
 from auditlake.llm.tokens import ID_TYPE
 from auditlake.plans.statements import statement
 from auditlake.scratch import materialize
 from tests.llm.support import ODD_ROWS, abusive, documents, junk, labels, prose
-from tests.support import assert_same_as_sql, bag, values
+from tests.support import assert_same_as_sql, bag, bytes_shuffled, configured, values
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +92,15 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, "quality", []).withColumn("toxic", F.col("quality")).write.parquet(f"{tmp_path}/labels.parquet")
     assert values(corpus_pipeline.run(spark, str(tmp_path))) == bag()
+
+
+def test_a_plan_runs_by_name(spark, sample_dir, tmp_path):
+    command_line.run(["license_mentions", "--data", sample_dir, "--output", f"{tmp_path}/found"], spark)
+    assert spark.read.parquet(f"{tmp_path}/found").count() == plans.read_table(spark, sample_dir, "documents").count()
+
+
+@pytest.mark.parametrize("stage", [drop_near_duplicates, remove_repeats])
+def test_deduplication_shuffles_the_texts_only_once(spark, stage):
+    docs = materialize(documents(spark, [(number, prose(number, 3000)) for number in range(100)]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_shuffled(stage(docs)) < 1.9 * bytes_shuffled(docs.repartition("doc_id"))
