@@ -7,21 +7,30 @@ keep with the columns that they were given, extra ones included.
 A null text counts as empty, so the quality stage drops it. Of repeated rows, the near-duplicate stage
 keeps one. Rows without an id are filtered and packed like others, but lose no passages. An empty
 table stays empty.
+
+``python corpus_pipeline.py --help`` tells how to run it as a job.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.packing import cut_into_pieces, pack
+from auditlake.folders import Folder
+from auditlake.llm.packing import assemble_sequences, cut_into_pieces, pack
 from auditlake.llm.plans import SEQUENCE_LENGTH, corpus_tokenizer, read_table
 from auditlake.llm.quality import drop_low_quality, fit_quality_model
 from auditlake.llm.simhash import drop_near_duplicates
+from auditlake.llm.stages import finished_stages, run_stages
 from auditlake.llm.substrings import remove_repeats
 from auditlake.llm.toxicity import drop_toxic, fit_toxicity_model
 from auditlake.operators.columns import spread
-from auditlake.scratch import materialize
+from auditlake.scratch import clear_scratch, scratch_folder
+from auditlake.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +70,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written under ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    Results go under ``spark.checkpoint.dir``, or to a shared ``work_dir``, where a later run finds them
+    and goes on after the last finished stage.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    work = Folder(spark, work_dir) if work_dir else scratch_folder(spark, "pipeline")
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(docs, stages, work, [*docs.inputFiles(), *labels.inputFiles()])
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the training sequences as Parquet, and print how many rows each stage gave."""
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--work", required=True, help="folder for the stages' results; name it again to resume")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options, spark = parser.parse_args(arguments), spark or build_session()
+    assemble_sequences(run(spark, options.data, options.work)).write.parquet(options.output)
+    for receipt in finished_stages(Folder(spark, options.work)):
+        print(f"{receipt.stage}: {receipt.rows} rows in {receipt.path}")
+
+
+if __name__ == "__main__":
+    try:
+        main()
+    finally:
+        clear_scratch()
