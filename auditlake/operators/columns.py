@@ -13,8 +13,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     into it, which would parse a JSON body again for every condition. It cannot do so through a
     generator, so the value is produced by exploding a one-element array.
     """
-    others = [column for column in rows.columns if column != name]
-    return rows.select(*others, F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
