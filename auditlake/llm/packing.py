@@ -8,6 +8,7 @@ so all of it is packed as one problem, and the pieces then find their places in
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -71,8 +72,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # At most one row per length, and in all a few places per pattern: the capacity bounds its size.
     places = F.broadcast(_places_by_length(pieces.sparkSession, counts, minimum_slack_plan(counts, capacity)))
+    # Spark cannot hash maps or variants, so rows that hold any are ordered by the hash of their JSON.
+    hashable = F.to_json("piece") if re.search("map<|variant", pieces.schema.simpleString()) else F.col("piece")
     ranked = with_scans(
-        rows.join(places.select("length", "buckets"), "length").withColumn("order", F.xxhash64("piece")),
+        rows.join(places.select("length", "buckets"), "length").withColumn("order", F.xxhash64(hashable)),
         ["length"],
         ["order"],
         F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("buckets")),

@@ -78,3 +78,10 @@ def test_an_empty_table_makes_no_sequence(spark, tokenizer):
 def test_pieces_that_cannot_be_placed_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces have no length"):
         pack(spark.sql("SELECT explode(array(0, 1, 8, 9, NULL)) AS length"), 8)
+
+
+def test_columns_that_cannot_be_hashed_are_passed_on(spark):
+    pieces = spark.sql("SELECT 4 AS length, map('id', id) AS tags, parse_json(string(id)) AS raw FROM range(4)")
+    packed = pack(pieces, 8)
+    assert values(packed, "sequence_id", "offset") == bag((0, 0), (0, 4), (1, 0), (1, 4))
+    assert values(packed.selectExpr("tags.id", "int(raw)")) == bag(*zip(range(4), range(4)))
