@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,22 @@ _KEY = ["doc_id", "version"]
 
 _RUNS_SCHEMA = "doc_id long, version long, minimizers array<long>, edges array<int>"
 _REMEMBERED_WINDOWS = 400_000
+_WINDOWS_AT_ONCE = 100_000
 
 # A range of windows is shuffled as one number: its length in the upper half, and its first window in the lower.
 _LENGTH_UNIT = 1 << 32
 
 
+class _Suspects(NamedTuple):
+    """Per window: its digest, its first word within its text, a number that tells the texts apart, and their key."""
+
+    digests: list[bytes]
+    places: np.ndarray
+    owners: np.ndarray
+    doc_ids: np.ndarray
+    versions: np.ndarray
+
+
 def find_repeats(documents: DataFrame, window: int = 50, sketch_blocks: int | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and the ``text`` that is left.
 
@@ -160,37 +172,45 @@ def _window_digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     window that one text has many times: its row lists where it comes ``again``.
     """
     first_ids: dict[bytes, int] = {}
+    for digests, places, owners, doc_ids, versions in _suspect_windows(window, batches):
+        if len(first_ids) > _REMEMBERED_WINDOWS:
+            first_ids.clear()
+        settled = np.fromiter(map(first_ids.setdefault, digests, doc_ids.tolist()), np.int64) < doc_ids
+
+        first = np.fromiter(map({}.setdefault, digests, count()), np.int64)
+        is_again = ~settled & (first < np.arange(len(first))) & (owners[first] == owners)
+        continues = np.zeros(len(places), bool)
+        continues[1:] = settled[1:] & settled[:-1] & (np.diff(places) == 1) & (np.diff(owners) == 0)
+        ranges = places.copy()
+        ranges[~continues] += np.diff(np.flatnonzero(~continues), append=len(places)) * _LENGTH_UNIT
+        sent = np.flatnonzero(~continues & ~is_again)
+        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[sent].T
+        yield pa.record_batch(
+            {
+                "high": pa.array(high, mask=settled[sent]),
+                "low": np.where(settled[sent], doc_ids[sent], low),
+                "range": ranges[sent],
+                "doc_id": doc_ids[sent],
+                "version": versions[sent],
+                "again": _listed_by(sent, first[is_again], ranges[is_again]),
+            }
+        )
+
+
+def _suspect_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Suspects]:
+    """The ``windows`` of some texts in their order, a bounded number at a time however long a text is."""
     for batch in batches:
         batch = batch.filter(batch["windows"].is_valid())
         for rows, texts in chunks(batch["text"]):
-            if len(first_ids) > _REMEMBERED_WINDOWS:
-                first_ids.clear()
             words = Words(Texts.of(pa.array([b" ".join(text.split()) for text in texts], pa.large_binary())))
-            starts = np.flatnonzero(_covered(words, batch["windows"][rows], 1))
-            owners = words.owners[starts]
-            doc_ids, versions = (batch[name][rows].to_numpy()[owners] for name in _KEY)
-            spans = map(slice, words.starts[starts].tolist(), words.ends[starts + window - 1].tolist())
-            digests = list(map(xxh3_128_digest, map(words.texts.raw.__getitem__, spans)))
-            settled = np.fromiter(map(first_ids.setdefault, digests, doc_ids.tolist()), np.int64) < doc_ids
-
-            first = np.fromiter(map({}.setdefault, digests, count()), np.int64)
-            is_again = ~settled & (first < np.arange(len(first))) & (owners[first] == owners)
-            continues = np.zeros(len(starts), bool)
-            continues[1:] = settled[1:] & settled[:-1] & (np.diff(starts) == 1) & (np.diff(owners) == 0)
-            ranges = starts - words.bounds[owners]
-            ranges[~continues] += np.diff(np.flatnonzero(~continues), append=len(starts)) * _LENGTH_UNIT
-            sent = np.flatnonzero(~continues & ~is_again)
-            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[sent].T
-            yield pa.record_batch(
-                {
-                    "high": pa.array(high, mask=settled[sent]),
-                    "low": np.where(settled[sent], doc_ids[sent], low),
-                    "range": ranges[sent],
-                    "doc_id": doc_ids[sent],
-                    "version": versions[sent],
-                    "again": _listed_by(sent, first[is_again], ranges[is_again]),
-                }
-            )
+            suspects = np.flatnonzero(_covered(words, batch["windows"][rows], 1))
+            for done in range(0, len(suspects), _WINDOWS_AT_ONCE):
+                starts = suspects[done : done + _WINDOWS_AT_ONCE]
+                spans = map(slice, words.starts[starts].tolist(), words.ends[starts + window - 1].tolist())
+                digests = list(map(xxh3_128_digest, map(words.texts.raw.__getitem__, spans)))
+                owners = words.owners[starts]
+                keys = (batch[name][rows].to_numpy()[owners] for name in _KEY)
+                yield _Suspects(digests, starts - words.bounds[owners], owners, *keys)
 
 
 def _listed_by(keys: np.ndarray, key_of_value: np.ndarray, values: np.ndarray) -> pa.ListArray:

@@ -62,6 +62,12 @@ def test_texts_of_few_distinct_words(spark, window):
     assert found(spark, rows, window=window) == Counter(brute_force(rows, window))
 
 
+def test_texts_with_more_windows_than_a_task_takes_at_once(spark):
+    long, looping = prose(1, 130_000), f"{prose(2, 70)} " * 1600
+    rows = [(1, long), (2, f"{long[:400_000]} in between {long[400_000:]}"), (3, looping), (4, f"first {looping} last")]
+    assert found(spark, rows) == Counter(brute_force(rows, 50))
+
+
 def test_documents_keep_their_columns_and_their_layout(spark):
     passage = " ".join(words_of(prose(1, 50)))
     rows = [(1, f" {passage} "), (2, f"Before\n\n{passage}\nand\tafter"), (3, passage), (4, None), (None, passage)]
