@@ -71,10 +71,10 @@ def compare_versions(rows: DataFrame, old: str, *new: str, width: int = DEFAULT_
     """
     digests = {name: f"digests_{uuid.uuid4().hex}" for name in [old, *new]}
     for name, own in digests.items():
-        rows = with_costly_column(rows, own, paragraph_digests(f"`{name}`"))
+        rows = with_costly_column(rows, own, paragraph_digests(_quoted(name)))
         rows = with_costly_column(rows, f"{name}_fingerprint", fingerprint(own, width))
     for name in new:
-        at_once = subtract_fingerprints(f"`{old}_fingerprint`", f"`{name}_fingerprint`")
+        at_once = subtract_fingerprints(_quoted(f"{old}_fingerprint"), _quoted(f"{name}_fingerprint"))
         retried = F.expr(_compared_wider(digests[old], digests[name], width))
         rows = with_costly_column(rows, f"{name}_change", F.coalesce(at_once, retried))
     return rows.drop(*digests.values())
@@ -84,6 +84,10 @@ def compare_versions(rows: DataFrame, old: str, *new: str, width: int = DEFAULT_
 # of the same name, so each function evaluates its arguments before it binds a name that they might use.
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _let(values: dict[str, str], body: str) -> str:
     """Evaluate expressions once each, in order, and name them for the later ones and the body."""
     for name, value in reversed(values.items()):

@@ -70,3 +70,9 @@ def test_every_row_keeps_its_columns_without_python_or_a_shuffle(spark, tmp_path
     result = fingerprints.compare_versions(given, "text", "c")
     assert not [word for word in ("Python", "Arrow", "Exchange") if word in physical_plan(result)]
     assert values(result.where("c_change.likeness = 1"), *given.columns) == values(given)
+
+
+def test_columns_may_have_any_name(spark):
+    rows = spark.sql(r"SELECT 'a\nb' AS `v1.text`, 'a' AS `v2``text`, 7 AS `meta.size`, 0 AS `V1.TEXT_fingerprint`")
+    (found,) = fingerprints.compare_versions(rows, "v1.text", "v2`text").collect()
+    assert (found["v2`text_change"].likeness, found["meta.size"]) == (0.5, 7)
