@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.audits import Audits, is_applicable
+from auditlake.operators.grouping import aggregate_in_shares
 from auditlake.operators.joins import split_join
 from auditlake.operators.versions import changed_columns, version_of
 from auditlake.schemas import DETAILS, HEADERS, PROGRAMS, SITES, STORED_TABLES, SUMMARY, TRACERS, Field, TableSpec
@@ -204,13 +205,10 @@ def answer_rule_violations(audits: Audits) -> DataFrame:
     conflict = varies("numerator") | varies("denominator") | varies("is_not_applicable")
     identified = F.col("observation_id").isNotNull() & F.col("question_id").isNotNull()
     key = ["observation_id", "question_id"]
-    return (
-        audits.details.groupBy(*key)
-        .agg(
-            F.count_if(~identified).alias("missing_id"),
-            *[F.count_if(identified & is_applicable() & bad).alias(r) for r, bad in faults.items()],
-            F.when(identified & conflict, rows).alias("conflict"),
-        )
-        .unpivot(key, None, "rule", "n_rows")
-        .where(F.col("n_rows") > 0)
-    )
+    counts = [
+        F.count_if(~identified).alias("missing_id"),
+        *[F.count_if(identified & is_applicable() & bad).alias(r) for r, bad in faults.items()],
+        F.when(identified & conflict, rows).alias("conflict"),
+    ]
+    per_question = aggregate_in_shares(audits.details, key, counts)
+    return per_question.unpivot(key, None, "rule", "n_rows").where(F.col("n_rows") > 0)

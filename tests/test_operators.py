@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from auditlake import Audits, DataFolder
 from auditlake.operators.components import component_roots
+from auditlake.operators.grouping import aggregate_in_shares
 from auditlake.operators.joins import expanding_left_join, split_join
 from auditlake.operators.ordered import (
     distribution,
@@ -27,6 +28,7 @@ from auditlake.operators.ordered import (
 from auditlake.operators.runs import failure_runs
 from auditlake.operators.versions import latest, latest_columns
 from auditlake.plans.statements import statement
+from auditlake.quality.tables import answer_rule_violations
 from auditlake.reports.questions import question_cofailure
 from auditlake.schemas import DETAILS, HEADERS
 from auditlake.warehouse.constraints import with_defaults
@@ -192,3 +194,32 @@ def test_wide_observations_that_fail_again_and_again_are_paired_in_blocks(spark)
     )
     pairs = question_cofailure(Audits(lambda spec: with_defaults(answers, spec, "production")))
     assert values(pairs.groupBy("both_failed").count()) == bag((3, 600 * 599 // 2))
+
+
+def test_no_task_checks_the_rules_of_all_answers_in_a_large_split(spark):
+    answers = spark.range(0, 1_200_000, 1, 2).selectExpr(
+        "id div 10 AS observation_id", "id % 10 AS question_id", "1 AS numerator"
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        violations = answer_rule_violations(Audits(lambda spec: with_defaults(answers, spec, "production")))
+        _, shuffle, before_shuffle = physical_plan(violations).rpartition("Exchange")
+        per_task = list(values(violations.groupBy(F.spark_partition_id()).count(), "count").elements())
+    assert shuffle and "Aggregate" not in before_shuffle
+    assert sum(per_task) == 1_200_000 and max(per_task) < 500_000
+
+
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_more_rows_make_more_shares_and_not_larger_ones(spark, size):
+    groups = aggregate_in_shares(spark.range(0, size, 1, 1), ["id"], [F.count("*")], rows_per_task=1_000)
+    per_task = values(groups.select(F.spark_partition_id()))
+    assert per_task.total() == size and max(per_task.values()) < 1_200
+
+
+def test_hot_keys_are_combined_before_the_shuffle_and_lose_no_row(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN id WHEN id % 2 = 0 THEN 7 END AS key", "xxhash64(id) AS value"
+    )
+    aggregates = [F.count("*"), F.min("value"), F.bit_xor("value")]
+    groups = aggregate_in_shares(rows, ["key"], aggregates, rows_per_task=1_000)
+    assert bytes_shuffled(groups) < bytes_shuffled(rows.repartition("key").groupBy("key").agg(*aggregates)) / 10
+    assert values(groups) == values(rows.groupBy("key").agg(*aggregates))
