@@ -8,27 +8,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.operators.shares import row_bytes, share_bytes
+
 _BUCKETS = 4096
 
 
 def aggregate_in_shares(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], rows_per_task: int = 500_000
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], rows_per_task: int | None = 500_000
 ) -> DataFrame:
     """``rows.groupBy(*keys).agg(*aggregates)``, with as many tasks as it takes to keep each one's groups few.
 
     A plain aggregate holds every group of a scan split before it shuffles, which saves nothing when
     keys hardly repeat, and a well compressed split has tens of millions of them. So the rows are
-    shuffled first, into shares of about ``rows_per_task`` at most.
+    shuffled first, into shares of about ``rows_per_task`` at most. With ``None``, the shares are
+    measured in bytes instead, which suits keys that hold texts of any length.
 
     That would put a hot key in one task. The rows are therefore counted by buckets of keys, in a job
     that runs at once, and those of an overfull bucket are aggregated the plain way. The counts affect
     the cost but not the result. ``rows`` is read up to three times, so it should be cheap and repeatable.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    overfull = sum(sizes.values()) / _BUCKETS + rows_per_task
+    sizes = dict(rows.groupBy(bucket).agg(F.count("*") if rows_per_task else F.sum(row_bytes(rows))).collect())
+    share = rows_per_task or share_bytes(rows.sparkSession, sum(sizes.values()))
+    overfull = sum(sizes.values()) / _BUCKETS + share
     hot = [number for number, size in sizes.items() if size > overfull]
-    shares = math.ceil(sum(size for size in sizes.values() if size <= overfull) / rows_per_task)
+    shares = math.ceil(sum(size for size in sizes.values() if size <= overfull) / share)
     tasks = max(shares, rows.sparkSession.sparkContext.defaultParallelism)
 
     usual = rows.where(~bucket.isin(hot)).repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)

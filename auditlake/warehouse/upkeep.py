@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import as_utc, day_order, utc_day
+from auditlake.operators.grouping import aggregate_in_shares
 from auditlake.operators.joins import split_join
 from auditlake.schemas import DETAILS, HEADERS, SUMMARY
 from auditlake.scratch import materialize, staged
@@ -117,14 +118,13 @@ def compact_copies(table: StoredTable) -> DataFrame:
     """Keep one of each set of identical rows, and report the effect per environment.
 
     Only partitions that hold copies are rewritten. Where rows record their origin, it does not
-    tell copies apart, and the first response is kept.
+    tell copies apart, and the first response is kept. Rows are compared in shares of bounded size,
+    so no task has to hold all the rows of the files that it reads.
     """
     origin = [column for column in table.spec.columns if column == "response_id"]
     content = [column for column in table.spec.columns if column not in origin]
-    counted = table.rows().groupBy(content).agg(
-        F.count("*").alias("copies"), *[F.min(column).alias(column) for column in origin]
-    )
-    with staged(counted) as distinct:
+    aggregates = [F.count("*").alias("copies"), *[F.min(column).alias(column) for column in origin]]
+    with staged(aggregate_in_shares(table.rows(), content, aggregates, rows_per_task=None)) as distinct:
         repeated = distinct.where(F.col("copies") > 1)
         if not table.spec.partitioning:
             if not repeated.isEmpty():

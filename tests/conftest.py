@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from auditlake import Settings, Warehouse, build_session
+from auditlake.operators import shares
 from tests.awkward import awkward_tables
 from tests.support import ALL_TABLES, add_file
 
@@ -75,3 +76,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def traced_warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "traced"), Settings("test", uuid.uuid4().hex, track_origin=True))
+
+
+@pytest.fixture
+def tiny_shares(monkeypatch) -> int:
+    """Lets a few thousand rows fill many tasks. Returns the bytes that one task gets."""
+    monkeypatch.setattr(shares, "_LARGEST_SHARE", 100_000)
+    return 100_000

@@ -215,6 +215,14 @@ def test_more_rows_make_more_shares_and_not_larger_ones(spark, size):
     assert per_task.total() == size and max(per_task.values()) < 1_200
 
 
+@pytest.mark.parametrize("length", [100, 500])
+def test_longer_texts_make_more_shares_and_not_larger_ones(spark, tiny_shares, length):
+    rows = spark.range(0, 10_000, 1, 1).selectExpr(f"lpad(id, {length}, '0') AS text")
+    groups = aggregate_in_shares(rows, ["text"], [F.count("*")], rows_per_task=None)
+    per_task = values(groups.select(F.spark_partition_id()))
+    assert per_task.total() == 10_000 and max(per_task.values()) * length < 1.3 * tiny_shares
+
+
 def test_hot_keys_are_combined_before_the_shuffle_and_lose_no_row(spark):
     rows = spark.range(0, 200_000, 1, 4).selectExpr(
         "CASE WHEN id % 100 = 0 THEN id WHEN id % 2 = 0 THEN 7 END AS key", "xxhash64(id) AS value"

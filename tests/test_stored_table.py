@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +30,7 @@ from tests.support import (
     data_files,
     frame,
     local_path,
+    physical_plan,
     rows_scanned,
     stop_at,
     values,
@@ -240,6 +242,25 @@ def test_compaction_rewrites_only_the_days_with_copies(spark, warehouse):
     assert files_by_partition(table)["2024-01-05"] == untouched
 
 
+def test_compaction_does_not_group_rows_in_the_task_that_scans_them(spark, warehouse):
+    table = warehouse.table(DETAILS)
+    table.append(frame(spark, DETAILS, [{"observation_id": n} for n in (1, 1, 2)]))
+    with patch.object(upkeep, "staged", wraps=upkeep.staged) as staged:
+        upkeep.compact_copies(table)
+    after_shuffle, before_shuffle = physical_plan(staged.call_args.args[0]).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_compaction_counts_nulls_blanks_and_a_row_with_very_many_copies(spark, warehouse, tiny_shares):
+    table = warehouse.table(DETAILS)
+    assert values(upkeep.compact_copies(table)) == bag()
+    texts = [None] * 5_000 + ["", "", " ", "a", "A"]
+    table.append(frame(spark, DETAILS, [{"question_response": text} for text in texts] + [{"environment": "testing"}]))
+    report = values(upkeep.compact_copies(table).drop("table_name"))
+    assert report == bag(("production", 5_005, 5, 2, 5_000), ("testing", 1, 1, 0, 1))
+    assert values(table.rows(), "question_response") == bag(None, None, "", " ", "a", "A")
+
+
 @pytest.mark.parametrize("spec", [HEADERS, DETAILS], ids=["partitioned", "plain"])
 def test_many_small_files_are_merged_and_few_are_left_alone(spark, warehouse, spec):
     table = warehouse.table(spec)
