answer_merge: stop reshuffling stored answers for the write

Symptom: A merge shuffled over eleven times the bytes that it read.
Evidence: On 0.05 GB, the answers were shuffled by observation for the join (220 MB) and again by block for the write (174 MB).
Fix: Deal the answers by block into bounded shares before the join, spreading hot observations, so one shuffle and sort serve both steps. If the latest fetches are within the session's broadcast threshold, rewrite each large stored file in the task that reads it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 1290 s, shuffle 6.78 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.06 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6027 -> 5762 s, shuffle 36.68 -> 24.30 GB, spill 1.29 -> 1.45 GB, read 9.60 -> 12.13 GB, longest task 72 -> 82 s, peak JVM execution memory of a task 805 -> 909 MB; with hot keys, at 1 GB of input CPU 1306 -> 1328 s, shuffle 6.97 -> 4.84 GB, spill 0.34 -> 0.00 GB, read 1.81 -> 2.25 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -6,20 +6,23 @@ can be stopped at any point, and merging the same rows again changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.joins import split_join
+from auditlake.operators.joins import fits_broadcast, split_join
+from auditlake.operators.shares import SHARE, OrderedShares
 from auditlake.operators.versions import latest, version_of
 from auditlake.schemas import DETAILS, HEADERS, TRACERS, Field, TableSpec, id_blocks
 from auditlake.scratch import materialize, staged
+from auditlake.session import task_per_file
 from auditlake.sources.envelopes import MASTER, WINDOW, Feed, judge, sound_rows
 from auditlake.warehouse.catalog import Warehouse
 from auditlake.warehouse.commits import Progress
+from auditlake.warehouse.table import FEW_PARTITIONS, StoredTable
 
 CURRENT_HEADERS = HEADERS.named("current_headers")
 CURRENT_TRACERS = TRACERS.named("current_tracers")
@@ -32,6 +35,12 @@ CURRENT_ANSWERS = replace(
 OBSERVATION_KEY = ("observation_id", "environment")
 TRACER_KEY = ("site_id", "tracer_id", "environment")
 
+# Smaller files of answers are folded into the new ones, so that merges do not pile them up.
+_SMALL_FILE_BYTES = 1 << 20
+
+# A block of answers is dealt to tasks in so many pieces, each of whole observations.
+_PIECES_PER_BLOCK = 64
+
 
 @contextmanager
 def fetched_rows(responses: DataFrame, feed: Feed, spec: TableSpec, warehouse: Warehouse) -> Iterator[DataFrame]:
@@ -104,6 +113,9 @@ def replace_answers(answers: DataFrame, warehouse: Warehouse) -> None:
 
     ``answers`` carry the ``fetched_at`` and ``response_id`` of their response. Questions that the
     latest fetch no longer lists disappear. Answers without an observation are ignored.
+
+    A plain write to more than a few blocks would shuffle all their rows again, only to put them back
+    where they were. So such a merge arranges its rows itself.
     """
     table = warehouse.table(CURRENT_ANSWERS)
     answers = answers.select(table.spec.columns).where(F.col("observation_id").isNotNull())
@@ -113,12 +125,14 @@ def replace_answers(answers: DataFrame, warehouse: Warehouse) -> None:
     stored = table.rows(blocks).withColumn("is_stored", F.lit(True))
     incoming = answers.withColumn("is_stored", F.lit(False))
 
-    # Stored rows win against the very fetch that they came from, so a repeat changes nothing.
-    fetch = F.struct("fetched_at", "response_id", "is_stored")
     fetched = incoming.union(stored.where("response_id IS NOT NULL"))
-    with staged(fetched.groupBy(*OBSERVATION_KEY).agg(F.max(fetch).alias("winner"))) as winners:
-        merged = split_join(stored.union(incoming.distinct()), winners, OBSERVATION_KEY, "left")
-        table.replace(merged.where(F.col("winner").isNull() | (fetch == F.col("winner"))), blocks)
+    with staged(fetched.groupBy(*OBSERVATION_KEY).agg(F.max(_fetch()).alias("winner"))) as winners:
+        if len(blocks) <= FEW_PARTITIONS:
+            table.replace(_unreplaced(stored.union(incoming.distinct()), winners), blocks)
+        elif fits_broadcast(winners):
+            _rewrite_by_file(table, blocks, stored, incoming, F.broadcast(winners))
+        else:
+            _rewrite_by_share(table, blocks, stored, incoming, winners)
 
 
 def upsert_tracers(tracers: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -156,3 +170,38 @@ def upsert_tracers(tracers: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _stored_headers(warehouse: Warehouse) -> Progress:
     return Progress(HEADERS.name, warehouse.table(HEADERS).version)
+
+
+def _fetch() -> Column:
+    """Stored rows win against the very fetch that they came from, so a repeat changes nothing."""
+    return F.struct("fetched_at", "response_id", "is_stored")
+
+
+def _unreplaced(answers: DataFrame, winners: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """The answers of each observation's winning fetch, and of observations that were never fetched."""
+    return split_join(answers, winners, keys, "left").where(F.col("winner").isNull() | (_fetch() == F.col("winner")))
+
+
+def _rewrite_by_file(
+    table: StoredTable, blocks: set[str], stored: DataFrame, incoming: DataFrame, winners: DataFrame
+) -> None:
+    """For broadcast winners: rewrite each stored file in the task that reads it, and shuffle only the rest."""
+    block, is_small = table.spec.partitioning, F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    staying = _unreplaced(stored.where(~is_small), winners).select(*table.spec.columns, block.value.alias(block.column))
+    moving = _unreplaced(stored.where(is_small).union(incoming.distinct()), winners)
+    # A task sorts what it writes. One file is no more than the task that wrote it had to sort.
+    with task_per_file(table.spark):
+        table.replace(staying.union(table.arrange(moving)), blocks, arranged=True)
+
+
+def _rewrite_by_share(
+    table: StoredTable, blocks: set[str], stored: DataFrame, incoming: DataFrame, winners: DataFrame
+) -> None:
+    """For any number of winners: shuffle by block before the join, so that one shuffle serves it and the write."""
+    block, piece = table.spec.partitioning, F.pmod(F.hash("observation_id"), F.lit(_PIECES_PER_BLOCK))
+    shares = OrderedShares(stored.union(incoming), block.value * _PIECES_PER_BLOCK + piece)
+    answers = shares.deal(stored.union(incoming.distinct())).withColumn(block.column, block.value)
+    winners = shares.replicate(winners).withColumn(block.column, block.value)
+    # The join sorts by its keys. With the block first, the write need not sort again.
+    merged = _unreplaced(answers, winners, [block.column, *OBSERVATION_KEY, SHARE])
+    table.replace(merged.select(*table.spec.columns, block.column), blocks, arranged=True)

@@ -24,6 +24,12 @@ def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the size up to which the session broadcasts the side of a join by itself."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def expanding_left_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may have a large share of all children.
 

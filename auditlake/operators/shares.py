@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The column that holds the number of the task that a row was dealt to.
+SHARE = "share"
+
 _SMALLEST_SHARE = 4 << 20
 _USUAL_SHARE = 32 << 20
 _LARGEST_SHARE = 128 << 20
@@ -28,3 +33,41 @@ def share_bytes(spark: SparkSession, total_bytes: int) -> int:
     streamed_shares = max(1, int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")))
     wanted = min(total_bytes / context.defaultParallelism, _USUAL_SHARE)
     return math.ceil(min(max(wanted, total_bytes / streamed_shares, _SMALLEST_SHARE), _LARGEST_SHARE))
+
+
+class OrderedShares:
+    """Shuffles both sides of a join so that each task gets a bounded stretch of neighbouring buckets.
+
+    A join with :data:`SHARE` among its keys then needs no shuffle of its own, and its result stays in
+    that order. ``bucket`` is computed from the other join keys and is one of a fixed number of integers.
+    The buckets of ``rows`` are measured in a job that runs at once, and no other buckets can be dealt.
+    """
+
+    def __init__(self, rows: DataFrame, bucket: Column) -> None:
+        spark = rows.sparkSession
+        sizes = sorted(rows.groupBy(bucket).agg(F.sum(row_bytes(rows))).collect())
+        borders = list(accumulate((size for _, size in sizes), initial=0))
+        share = share_bytes(spark, borders[-1])
+        spans = {
+            "bucket": [number for number, _ in sizes],
+            "first_share": [start // share for start in borders[:-1]],
+            "last_share": [(end - 1) // share for end in borders[1:]],
+        }
+        self._spans = spark.createDataFrame(pa.table(spans), "bucket int, first_share int, last_share int")
+        self._bucket = bucket
+        self._tasks = max(1, math.ceil(borders[-1] / share))
+
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Send each row to one of its bucket's tasks. The rows of a hot key are spread over many."""
+        first, last = F.col("first_share"), F.col("last_share")
+        # The scanning task is part of the salt, so that even equal rows do not all meet.
+        salt = F.hash(*facts.columns).cast("bigint") + F.spark_partition_id()
+        return self._send(facts, (first + F.pmod(salt, last - first + 1)).cast("int"))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Send each row to all of its bucket's tasks. Most buckets have only one."""
+        return self._send(lookup, F.explode(F.sequence("first_share", "last_share")))
+
+    def _send(self, rows: DataFrame, share: Column) -> DataFrame:
+        placed = rows.withColumn("bucket", self._bucket).join(F.broadcast(self._spans), "bucket")
+        return placed.select(*rows.columns, share.alias(SHARE)).repartitionById(self._tasks, SHARE)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,3 +41,15 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+@contextmanager
+def task_per_file(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session's scans do not pack several files into one task."""
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -38,7 +38,7 @@ SLOT = "load_slot"
 _WHOLE = ""
 
 # So many partitions can each get a file from every task without the files becoming small.
-_FEW_PARTITIONS = 4
+FEW_PARTITIONS = 4
 
 # A lookup by id tells the scan at most this many ranges of ids.
 _PUSHED_RANGES = 32
@@ -157,11 +157,15 @@ class StoredTable:
             self.commit_append(self.draft(rows), load_id)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, load_id: LoadId | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        load_id: LoadId | None = None,
+        arranged: bool = False,
     ) -> None:
         """Replace all rows, or those of some partitions. ``rows`` may read this very table."""
         if not self.has_taken(load_id):
-            self.commit_replace(self.draft(rows, partitions), partitions, load_id)
+            self.commit_replace(self.draft(rows, partitions, arranged=arranged), partitions, load_id)
 
     def delete_matching(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove the rows that share their keys with a given one. Only the loads that hold any are rewritten."""
@@ -178,28 +182,40 @@ class StoredTable:
         """Record a load as taken, without changing a row."""
         self._commit(None, lambda part: False, [load_id])
 
-    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None, by_range: bool = False) -> Folder:
-        """Fill defaults and write rows in the table's layout, without making them visible.
+    def arrange(self, rows: DataFrame, partitions: Collection[str] | None = None, by_range: bool = False) -> DataFrame:
+        """Fill defaults, add the partition column, and deal rows to the tasks that will write them.
 
         Rows are shuffled by partition, unless they are known to lie in a few ``partitions``.
         ``by_range`` gives each file its own range of the clustering columns, at the price of a
-        sampling pass. A null in a required column raises
-        :class:`~auditlake.warehouse.constraints.NullValuesError`.
+        sampling pass.
         """
         rows = with_defaults(rows, self.spec, self.environment)
         folders = []
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.column, partitioning.value)
             folders.append(partitioning.column)
-        order = [*folders, *self.spec.sort_columns]
         if by_range:
             # The last key lets a long stretch of equal rows span several files.
-            rows = rows.repartitionByRange(*order, F.spark_partition_id())
-        elif partitioning and (partitions is None or len(partitions) > _FEW_PARTITIONS):
+            rows = rows.repartitionByRange(*folders, *self.spec.sort_columns, F.spark_partition_id())
+        elif partitioning and (partitions is None or len(partitions) > FEW_PARTITIONS):
             # Unlike a repartition, a rebalance splits a busy day and packs quiet ones together.
             sliced = rows.withColumn("slice", F.expr(partitioning.slice))
             rows = sliced.hint("rebalance", *folders, "slice").drop("slice")
-        if order:
+        return rows
+
+    def draft(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, by_range: bool = False, arranged: bool = False
+    ) -> Folder:
+        """Write rows in the table's layout, without making them visible.
+
+        They go through :meth:`arrange`, unless they are ``arranged`` already: they have just the columns
+        that it gives, and each task holds few partitions. A null in a required column raises
+        :class:`~auditlake.warehouse.constraints.NullValuesError`.
+        """
+        if not arranged:
+            rows = self.arrange(rows, partitions, by_range)
+        folders = [self.spec.partitioning.column] if self.spec.partitioning else []
+        if order := [*folders, *self.spec.sort_columns]:
             rows = rows.sortWithinPartitions(*order)
 
         draft, counts = self.folder.fresh(DRAFT_LABEL), Observation()
