@@ -9,6 +9,7 @@ Spark in one piece, which is much faster than building as many ``Column`` object
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from auditlake.functions.text import sql_string, sql_strings
@@ -59,15 +60,16 @@ def parse_small_document(text: str) -> str:
 
     Spark's parser stops after the first value and would accept ``{} junk``. Parsing the text as
     the first item of a two-item array makes it account for everything up to the end. The second
-    item is the text's digest, which the text cannot contain.
+    item is a random marker, which no text can guess.
 
     A key twice in one object makes a document unreadable. So does a key that is not valid Unicode,
     because it could become equal to another once parsed, which would fail the task.
     """
+    marker = secrets.token_hex(16)
     return f"""get(filter(
-        array(try_parse_json('[' || {text} || ',"' || md5({text}) || '"]')),
+        array(try_parse_json('[' || {text} || ',"{marker}"]')),
         items -> try_variant_get(items, '$[0]', 'struct<>') IS NOT NULL
-             AND try_variant_get(items, '$[1]', 'string') = md5({text})
+             AND try_variant_get(items, '$[1]', 'string') = '{marker}'
              AND NOT {_has_broken_key(text)}), 0)"""
 
 

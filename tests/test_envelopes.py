@@ -188,6 +188,27 @@ def test_no_step_repeats_the_parsing_of_a_body_and_nothing_is_shuffled(spark, sa
     assert "Exchange" not in plan
 
 
+def test_records_are_parsed_typed_and_checked_in_one_step(spark, sample_dir):
+    responses = spark.read.parquet(f"{sample_dir}/window_responses.parquet")
+    steps = physical_plan(judge(responses, WINDOW)).splitlines()
+    assert sum(any(work in step for work in ("parseJson", "from_json", "zip_with")) for step in steps) == 1
+
+
+def test_the_end_of_a_small_body_is_found_without_digesting_it(spark, sample_dir):
+    responses = spark.read.parquet(f"{sample_dir}/window_responses.parquet")
+    assert "md5" not in physical_plan(responses.selectExpr(f"{json_values.parse_small_document('body')} AS parsed"))
+
+
+def test_every_response_keeps_its_row_whether_repeated_empty_or_without_an_id(spark):
+    twice = {"response_id": 1, "body": {DETAILS.name: [{}, {}, {"observation_id": None, "question_id": "5"}]}}
+    rows = [twice, twice, {"response_id": None, "body": None}, {"response_id": 2, "body": {DETAILS.name: []}}]
+    responses = judge(frame(spark, WINDOW.responses, rows), WINDOW)
+    assert responses.columns == [*WINDOW.responses.columns, f"{HEADERS.name}_rows", f"{DETAILS.name}_rows", "fault"]
+    assert values(responses, "response_id", "fault") == bag((1, None), (1, None), (None, "parse"), (2, None))
+    assert values(sound_rows(responses, DETAILS), "question_id") == bag(*[None, None, 5] * 2)
+    assert values(judge(frame(spark, WINDOW.responses, []), WINDOW), "fault") == bag()
+
+
 def test_quarantine_keeps_the_record_with_all_its_faults(spark):
     record = header(observation_id="x", observation_title=None, Tracer_id=1)
     body = {HEADERS.name: [header(), record, None], DETAILS.name: "no array"}
